@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.catalog import equivalent_sql
 from beatledger.schemas import TABLE_SCHEMAS
+from beatledger.sources.commits import Snapshot
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -69,6 +71,11 @@ def part_texts(folder: Path | str) -> list[str]:
     return [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*"))]
 
 
+def folder_state(folder: Path) -> dict[Path, bytes]:
+    """The name and content of every file below `folder`."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return _in_order(map(tuple, frame.collect()))
@@ -85,6 +92,10 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(sql, data_dir))
 
 
+def sql_columns(name: str, data_dir: str) -> list[str]:
+    return run_sql(equivalent_sql(name), data_dir).column_names
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check names, types and rows of `result` against the SQL that restates query `name`."""
     expected = run_sql(equivalent_sql(name), data_dir)
@@ -118,6 +129,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_commit(version: int, after_commit: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, it publishes the snapshot numbered `version`."""
+    commit = Snapshot.commit
+
+    def commit_or_stop(snapshot: Snapshot, batch_id: int | None = None) -> None:
+        stops = snapshot.version + 1 == version
+        if after_commit or not stops:
+            commit(snapshot, batch_id)
+        if stops:
+            raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(Snapshot, "commit", commit_or_stop):
+        yield
+
+
 def _tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
