@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.changes.versions import VERSION_ORDER, all_versions, type_key
 from beatledger.operators.ordered import scan, slice_groups
+from beatledger.sources.files import output_mode
 from beatledger.sources.tables import write_table
 
 TRACKED_COLUMNS = ("primary_type", "location_type", "arrest", "district_id")
@@ -40,7 +41,8 @@ def incident_history(records: DataFrame, updates: DataFrame) -> DataFrame:
 
 def write_history(records: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     """Rebuild the history table at `path` from the stored rows and the whole feed."""
-    return write_table(incident_history(records, updates), path, "overwrite")
+    mode = output_mode(records.sparkSession, path, replace=True)
+    return write_table(incident_history(records, updates), path, mode)
 
 
 def reclassifications(records: DataFrame, updates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from beatledger.changes.versions import VERSION_COLUMNS, feed_versions, stored_v
 from beatledger.operators.aggregates import side_by_side, sum_by_key
 from beatledger.plans.concurrency import run_together
 from beatledger.reports.keys import by_report, count_named_columns, key_columns, with_column_keys
-from beatledger.sources.commits import Snapshot, existing_snapshot, first_snapshot
+from beatledger.sources.commits import existing_snapshot, first_snapshot
 from beatledger.sources.count_files import read_reports, write_reports
 
 _LEDGER = define_ledger(", ".join(f"{column} string" for column in key_columns()))

@@ -38,14 +38,18 @@ def merge_updates(updates: DataFrame, root: str) -> None:
     """Apply change messages to the incident table under `root`, in one commit.
 
     Only the years that gain or lose a row are rewritten. If no message is newer than what is
-    stored, nothing is.
+    stored, nothing is. The stored rows are not shuffled unless the feed is too large to broadcast.
     """
     snapshot = existing_snapshot(updates.sparkSession, root)
-    held = snapshot.read(_SCHEMA, *snapshot.datasets).select("incident_id", *VERSION_ORDER, _year())
-    incoming = last_versions(feed_versions(updates).select(*_COLUMNS))
-    winners = checkpointed(superseding(incoming, held))
-
-    touched = winners.select(F.explode(F.array(_year(), "replaced.year"))).dropna().distinct()
+    incoming = checkpointed(last_versions(feed_versions(updates).select(*_COLUMNS)))
+    held = (
+        snapshot.read(_SCHEMA, *snapshot.datasets)
+        .join(broadcast_if_small(incoming.select("incident_id")), "incident_id", "left_semi")
+        .select("incident_id", *VERSION_ORDER, _year())
+    )
+    winners = checkpointed(superseding(incoming, held).select("*", _year()))
+
+    touched = winners.select(F.explode(F.array("year", "replaced.year"))).dropna().distinct()
     years = [year for (year,) in touched.collect()]
     if not years:
         return
@@ -53,7 +57,7 @@ def merge_updates(updates: DataFrame, root: str) -> None:
     unchanged = snapshot.read(_SCHEMA, *years).join(superseded, "incident_id", "left_anti")
     for year in years:
         snapshot.assign(year, [])
-    _commit_years(snapshot, unchanged.unionByName(winners.select(*_COLUMNS)))
+    _commit_years(snapshot, unchanged.union(winners.hint("rebalance", "year").select(*_COLUMNS)))
 
 
 def read_incidents(

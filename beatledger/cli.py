@@ -14,8 +14,9 @@ from beatledger import catalog
 from beatledger.changes import history, refresh, table
 from beatledger.estimates import sampling
 from beatledger.ingest import export, loading
-from beatledger.models import arrests, crime_types
-from beatledger.reports import incremental, jobs
+from beatledger.models import arrests, beat_groups, crime_types
+from beatledger.quality import rules
+from beatledger.reports import headers, incremental, jobs
 from beatledger.session import build_session
 from beatledger.sources.commits import existing_snapshot
 from beatledger.sources.inbox import Inbox
@@ -57,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "count-by-arrest": jobs.run_arrest_report,
     "arrests-by-district": jobs.run_district_report,
     "count-by-field": jobs.run_field_report,
+    "count-by-header": headers.count_by_header_name,
     "sample-then-full": jobs.run_sample_then_full,
     "run-all-reports": jobs.run_all_reports,
     "merge-counts": jobs.merge_count_files,
@@ -66,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "draw-sample": sampling.write_sample_file,
     "load": loading.load_incidents,
     "export": export.export_incidents,
+    "validate": rules.validate_incidents,
     "create-table": table.create_incident_table,
     "merge-updates": table.merge_updates,
     "write-history": history.write_history,
@@ -73,8 +76,11 @@ COMMANDS: dict[str, Callable] = {
     "refresh-reports": refresh.refresh_reports,
     "train-arrest-model": arrests.train_arrest_model,
     "score-arrests": arrests.score_arrests,
+    "backtest-arrests": arrests.backtest,
     "train-type-model": crime_types.train_type_model,
     "predict-types": crime_types.predict_types,
+    "backtest-types": crime_types.backtest,
+    "group-beats": beat_groups.group_beats,
     "stream-reports": exports.start_report_counts,
     "stream-load": exports.start_incident_load,
     "stream-upserts": incidents.start_upserts,

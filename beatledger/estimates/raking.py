@@ -48,10 +48,10 @@ def _count_combinations(lines: DataFrame) -> DataFrame:
 def _fit_in_memory(cells: DataFrame, passes: int) -> DataFrame:
     table = cells.toArrow()
     lines = table["sample_n"].to_numpy()
-    margins = [
-        (np.unique(table[key].to_numpy(), return_inverse=True)[1], table[f"{key}_target"].to_numpy())
-        for key in _KEYS
-    ]
+    margins = []
+    for key in _KEYS:
+        _, groups = np.unique(table[key].to_numpy(), return_inverse=True)
+        margins.append((groups, table[f"{key}_target"].to_numpy()))
     weights = np.ones(len(table))
     for groups, targets in margins * passes:
         sums = np.bincount(groups, weights * lines)[groups]

@@ -15,7 +15,7 @@ from beatledger.plans.hints import with_columns_once
 from beatledger.plans.lineage import checkpointed
 from beatledger.reports.keys import count_reports
 from beatledger.schemas import HEADER_MARKER, STANDARD_HEADER
-from beatledger.sources.files import output_mode
+from beatledger.sources.files import require_new
 from beatledger.sources.tables import small_table
 from beatledger.sources.text import write_lines
 
@@ -42,13 +42,15 @@ def draw_lines(lines: DataFrame, size: int, seed: int) -> DataFrame:
         cutoff *= 4
 
 
-def write_sample_file(lines: DataFrame, output: str, size: int = 10_000, seed: int = 0) -> DataFrame:
+def write_sample_file(
+    lines: DataFrame, output: str, size: int = 10_000, seed: int = 0
+) -> DataFrame:
     """Draw a trial file: the standard header and `size` random lines, in their original order.
 
     The file is the only one in the new folder `output`. Returns the drawn rows.
     """
     spark = lines.sparkSession
-    output_mode(spark, output)
+    require_new(spark, output)
     drawn = draw_lines(lines, size, seed)
     header = small_table(spark, [(None, STANDARD_HEADER)], "line_id bigint, line string")
     file_lines = header.union(drawn.select("line_id", "line")).repartition(1)

@@ -23,9 +23,9 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def summarise_cases(lines: DataFrame) -> DataFrame:
     """Per type and year: `n_lines`, and `cases`, a HyperLogLog sketch of the case numbers."""
     keyed = keyed_data_lines(lines, ["type", "year"]).dropna(subset=["type_key", "year_key"])
-    case = F.lower(trim_white_space(field(FIELD_INDEX["case_number"])))
+    numbered = keyed.withColumn("case_number", field(FIELD_INDEX["case_number"]))
     return (
-        with_columns_once(keyed, case=case)
+        with_columns_once(numbered, case=F.lower(trim_white_space("case_number")))
         .where(F.col("case") != "")
         .groupBy("type_key", "year_key")
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("case", _REGISTER_BITS).alias("cases"))

@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+The parsers that a load applies to field after field take a column name and are written in SQL.
+Every `Column` operation is a call into the JVM, and hundreds of them would delay a job's start.
+"""

@@ -57,7 +57,8 @@ def split_quoted(line: Column | str) -> Column:
     )
 
 
-def unquote(value: Column) -> Column:
+def unquoted_field(index: int, column: str = "fields") -> Column:
     """A field from `split_quoted` without its enclosing quotes, doubled quotes made single."""
-    inner = F.substring(value, 2, F.length(value) - 2)
-    return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
+    value = f"get({column}, {index:d})"
+    inner = f"substr({value}, 2, length({value}) - 2)"
+    return F.expr(f"""if(startswith({value}, '"'), replace({inner}, '""', '"'), {value})""")

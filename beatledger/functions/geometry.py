@@ -11,6 +11,11 @@ def is_placed() -> Column:
     return (F.col("x_m") > 0) & (F.col("y_m") > 0)
 
 
+def is_unplaced() -> Column:
+    """The opposite of `is_placed`, and true where a coordinate is null."""
+    return ~is_placed().eqNullSafe(True)
+
+
 def cell_index(metres: Column | str, cell_m: int) -> Column:
     """The index, along one axis, of the square cell that holds a coordinate."""
     return F.floor(as_column(metres) / cell_m).cast("int")

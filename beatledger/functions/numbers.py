@@ -9,16 +9,14 @@ from beatledger.functions.text import as_column
 _SAFE_DIGITS = {"int": 9, "bigint": 18}
 
 
-def parse_digits(text: Column, integer_type: str = "bigint") -> Column:
-    """The number that `text` spells in plain ASCII digits; null for anything else."""
-    return F.when(
-        text.rlike(rf"\A[0-9]{{1,{_SAFE_DIGITS[integer_type]}}}\z"), text.try_cast(integer_type)
-    )
+def parse_digits(column: str, integer_type: str = "bigint") -> Column:
+    """The number that `column` spells in plain ASCII digits; null for anything else."""
+    return _cast_if_matches(column, f"[0-9]{{1,{_SAFE_DIGITS[integer_type]}}}", integer_type)
 
 
-def parse_signed(text: Column) -> Column:
+def parse_signed(column: str) -> Column:
     """An optional sign and ASCII digits within 64 bits; null for anything else."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    return _cast_if_matches(column, "[+-]?[0-9]+", "bigint")
 
 
 def widen(number: Column | str) -> Column:
@@ -43,3 +41,8 @@ def uniform(identity: Column | str, seed: int) -> Column:
     Unlike `rand`, it survives a retried task and any change of row order or partitioning.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / float(1 << 53)
+
+
+def _cast_if_matches(column: str, pattern: str, integer_type: str) -> Column:
+    matches = rf"{column} RLIKE r'\A{pattern}\z'"
+    return F.expr(f"if({matches}, try_cast({column} AS {integer_type}), NULL)")

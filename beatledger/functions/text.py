@@ -20,21 +20,24 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def trim_white_space(text: Column | str) -> Column:
-    """`text` without white space at either end.
+def trim_white_space(column: str) -> Column:
+    """The text in `column` without white space at either end.
 
     `btrim` decodes the whole string, which costs more than splitting it. Nearly all lines begin
     and end with a printable ASCII byte, and those are passed through untouched.
     """
-    text = as_column(text)
-    raw = text.cast("binary")
-    starts_plain, ends_plain = (F.substring(raw, at, 1).between(b"!", b"~") for at in (1, -1))
-    return F.when(starts_plain & ends_plain, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    has_plain_ends = F.expr(
+        f"""substr(binary({column}), 1, 1) BETWEEN binary('!') AND binary('~')
+        AND substr(binary({column}), -1, 1) BETWEEN binary('!') AND binary('~')"""
+    )
+    return F.when(has_plain_ends, F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def clean_key(text: Column | str) -> Column:
     """`text` without leading white space; null if a `key<TAB>n` line could not carry it."""
-    key = F.ltrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    stripped = F.regexp_replace(text, f"^[{WHITE_SPACE}]+", "")
+    key = F.when(text.between("!", "~"), text).otherwise(stripped)
     return F.when((key != "") & ~key.contains("\t"), key)
 
 

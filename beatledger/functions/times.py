@@ -15,16 +15,15 @@ EXPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 _EXPORT_TIME = r"\A\d\d/\d\d/(?:19|[2-9]\d)\d\d (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
-def parse_export_time(text: Column) -> Column:
-    """The time that `text` spells in the export's format; null unless it is exact and real."""
+def parse_export_time(column: str) -> Column:
+    """The time that `column` spells in the export's format; null unless it is exact and real."""
     month, day, year, hour, minute, second = (
-        F.substring(text, start, width).try_cast("int")
+        f"try_cast(substr({column}, {start}, {width}) AS int)"
         for start, width in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
     )
-    hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-    return F.when(
-        text.rlike(_EXPORT_TIME), F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    )
+    hour = f"{hour} % 12 + if(endswith({column}, 'PM'), 12, 0)"
+    time = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})"
+    return F.expr(f"if({column} RLIKE r'{_EXPORT_TIME}', {time}, NULL)")
 
 
 def hours(count: int) -> Column:
@@ -39,10 +38,15 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def time_slot(time: Column | str, slot_hours: int) -> Column:
     """The number of the slot that holds `time` when the calendar is cut into equal slots."""
-    elapsed = seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), time)
+    elapsed = seconds_between(start_of_year(1), time)
     return F.floor(elapsed / (slot_hours * 3600))
 
 
+def start_of_year(year: int) -> Column:
+    """The first instant of `year`. Unlike a test on `year()`, one against this reaches the scan."""
+    return F.expr(f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'")
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of `time`."""
     return as_column(time).cast("date")

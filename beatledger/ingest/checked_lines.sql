@@ -8,7 +8,10 @@ WITH readings AS (
             if(regexp_full_match(cell, '[0-9]{1,18}'), try_cast(cell AS BIGINT), NULL)
             FOR cell IN texts
         ] AS numbers,
-        [CASE lower(cell) WHEN 'true' THEN true WHEN 'false' THEN false END FOR cell IN texts] AS flags,
+        [
+            CASE lower(cell) WHEN 'true' THEN true WHEN 'false' THEN false END
+            FOR cell IN texts
+        ] AS flags,
         [
             CASE
                 WHEN regexp_full_match(cell, '\d\d/\d\d/\d{4} \d\d:\d\d:\d\d [AP]M')

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.times import EXPORT_TIME_FORMAT
 from beatledger.schemas import EXPORT_FIELDS, STANDARD_HEADER, ExportField
-from beatledger.sources.files import output_mode
+from beatledger.sources.files import require_new
 from beatledger.sources.text import read_lines
 
 
@@ -15,8 +15,8 @@ def export_incidents(incidents: DataFrame, output: str) -> None:
     A field is quoted exactly when it holds a comma or a quote. Line breaks in text become
     spaces, so that every incident stays on one line; all other characters are kept.
     """
-    mode = output_mode(incidents.sparkSession, output)
-    incidents.select(*map(_export_value, EXPORT_FIELDS)).write.mode(mode).options(
+    require_new(incidents.sparkSession, output)
+    incidents.select(*map(_export_value, EXPORT_FIELDS)).write.options(
         header=True,
         escape='"',
         emptyValue="",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.fields import split_quoted
-from beatledger.functions.text import fingerprint
 from beatledger.ingest.parsing import accepted_lines, rejected_lines, with_typed_columns
 from beatledger.plans.concurrency import run_together
 from beatledger.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -41,7 +40,8 @@ def read_loaded_incidents(spark: SparkSession, output: str) -> DataFrame:
 
 def write_quarantine(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the lines that a load rejects, divided by `reason`, and return that table."""
-    return write_table(rejected_lines(lines), path, mode, divide_by="reason")
+    rejected = rejected_lines(lines).hint("rebalance", "reason")
+    return write_table(rejected, path, mode, divide_by="reason")
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
@@ -53,11 +53,13 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     """
     incidents = (
         accepted_lines(lines)
+        .groupBy("incident_id", "updated_at", "text")
+        .agg(F.max("line_id").alias("line_id"), F.count("*").alias("copies"))
         .groupBy("incident_id")
         .agg(
             F.max(F.struct("updated_at", "line_id", "text")).alias("winner"),
-            F.count("*").alias("n_lines"),
-            F.count_distinct(fingerprint("text")).alias("n_versions"),
+            F.sum("copies").alias("n_lines"),
+            F.count("*").alias("n_versions"),
         )
     )
     # The text is smaller in a shuffle than its 15 columns, so only the winners are typed in full.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.fields import field, split_quoted, unquote
+from beatledger.functions.fields import split_quoted, unquoted_field
 from beatledger.functions.numbers import parse_digits
 from beatledger.functions.text import trim_white_space
 from beatledger.functions.times import parse_export_time
@@ -54,18 +54,16 @@ def with_typed_columns(split: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _field_text(column: str) -> Column:
-    return F.trim(unquote(field(FIELD_INDEX[column])))
+    return F.trim(unquoted_field(FIELD_INDEX[column]))
 
 
 def _typed(column: str) -> Column:
-    text = F.col(column)
     match EXPORT_FIELDS[FIELD_INDEX[column]].type:
         case "string":
-            return F.when(text != "", text)
+            return F.expr(f"nullif({column}, '')")
         case "boolean":
-            word = F.lower(text)
-            return F.when(word == "true", True).when(word == "false", False)
+            return F.expr(f"CASE lower({column}) WHEN 'true' THEN true WHEN 'false' THEN false END")
         case "timestamp_ntz":
-            return parse_export_time(text)
+            return parse_export_time(column)
         case integer_type:
-            return parse_digits(text, integer_type)
+            return parse_digits(column, integer_type)

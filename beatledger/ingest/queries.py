@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.ingest import export, loading
+from beatledger.ingest import export, loading, parsing, repair
 from beatledger.sources.replay import as_text_files
 from beatledger.sources.tables import read_table, write_table
 from beatledger.sources.workspace import session_path
@@ -23,6 +23,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("line_id", "source_file", "reason", "line")
 
 
+def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines that can be mended mechanically, ready to be loaded."""
+    lines = read_table(spark, data_dir, "incident_lines")
+    return repair.repair_lines(parsing.rejected_lines(lines))
+
+
 def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per incident of the raw export, however often it was copied or restated."""
     winners = loading.latest_versions(read_table(spark, data_dir, "incident_lines"))

@@ -1,4 +1,6 @@
-"""How likely an incident is to end in an arrest: logistic regression on what is known at filing."""
+"""How likely an arrest is: logistic regression on what is known when an incident is filed."""
+
+import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -7,10 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.functions.numbers import or_zero
 from beatledger.functions.text import name_key
+from beatledger.functions.times import start_of_year
 from beatledger.operators.aggregates import count_by, count_with_arrests, overall, union_all
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
-from beatledger.sources.tables import small_table
+from beatledger.sources.files import require_new
+from beatledger.sources.tables import small_table, write_table
+
+log = logging.getLogger(__name__)
 
 _TRAITS = ["type_key", "location_key", "channel_key", "domestic", "district_id", "part_of_day"]
 
@@ -20,6 +28,9 @@ _FEATURES = 1 << 14
 # How strongly a trait's effect is pulled towards none, so that rare values stay harmless.
 _PRIOR_PRECISION = 2.0
 
+# More passes of the solver no longer lower the error on later years.
+_SOLVER_PASSES = 15
+
 
 def train_arrest_model(incidents: DataFrame, model_path: str) -> None:
     """Fit the model to the incidents whose `arrest` is known, and save it in a new folder.
@@ -27,8 +38,8 @@ def train_arrest_model(incidents: DataFrame, model_path: str) -> None:
     Incidents with the same traits and outcome are merged into one weighted row, so the solver's
     passes read a table that hardly grows with the data.
     """
-    known = _with_traits(incidents).withColumn("label", F.col("arrest").cast("double"))
-    outcomes = count_by(known.dropna(subset=["label"]), [*_TRAITS, "label"])
+    label = F.col("arrest").cast("double").alias("label")
+    outcomes = count_by(_with_traits(having(incidents, "arrest")), [*_TRAITS, label])
     # Laplace's rule: one outcome of each kind keeps the fit defined on any input.
     prior = small_table(incidents.sparkSession, [(0.0, 1), (1.0, 1)], "label double, n bigint")
     examples = checkpointed(union_all([outcomes, prior]))
@@ -37,7 +48,10 @@ def train_arrest_model(incidents: DataFrame, model_path: str) -> None:
         inputCols=_TRAITS, categoricalCols=_TRAITS, outputCol="features", numFeatures=_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="n", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4
+        weightCol="n",
+        regParam=_PRIOR_PRECISION / total,
+        standardization=False,
+        maxIter=_SOLVER_PASSES,
     )
     Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 
@@ -51,22 +65,47 @@ def score_arrests(incidents: DataFrame, model_path: str) -> DataFrame:
 def compare_with_type_rates(scored: DataFrame, training: DataFrame) -> DataFrame:
     """One row with the mean squared error of the model, and of predicting each type's rate."""
     type_key = name_key("primary_type").alias("type_key")
-    rates = count_with_arrests(training.dropna(subset=["arrest"]), type_key)
-    city_rate = overall(rates, F.sum("arrests") / F.sum("n"))
-    outcome = F.col("arrest").cast("double")
+    trained = checkpointed(count_with_arrests(having(training, "arrest"), type_key))
+    rates = trained.select("type_key", (F.col("arrests") / F.col("n")).alias("rate"))
+    rate = F.coalesce("rate", overall(trained, F.sum("arrests") / F.sum("n")))
+    miss = F.col("probability") - F.col("arrest").cast("double")
+    n, arrests = F.col("n"), F.col("arrests")
     return (
-        scored.dropna(subset=["arrest"])
-        .select(type_key, "arrest", "probability")
+        having(scored, "arrest")
+        .groupBy(type_key)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("arrest").alias("arrests"),
+            F.sum(miss * miss).alias("model"),
+        )
         .join(rates, "type_key", "left")
-        .withColumn("baseline", F.coalesce(F.col("arrests") / F.col("n"), city_rate))
+        .withColumn("baseline", arrests * (1 - rate) ** 2 + (n - arrests) * rate**2)
         .agg(
-            F.count("*").alias("incidents"),
-            F.avg((F.col("probability") - outcome) ** 2).alias("model_error"),
-            F.avg((F.col("baseline") - outcome) ** 2).alias("baseline_error"),
+            or_zero(F.sum(n)).alias("incidents"),
+            (F.sum("model") / F.sum(n)).alias("model_error"),
+            (F.sum("baseline") / F.sum(n)).alias("baseline_error"),
         )
     )
 
 
+def backtest(incidents: DataFrame, first_scored_year: int, output: str) -> DataFrame:
+    """Train the arrest model on the years before `first_scored_year`, and score the later ones.
+
+    The new folder `output` gets the `model`, the `scores`, which are also returned, and the
+    `errors` of the model and of the baseline, which are also logged.
+    """
+    require_new(incidents.sparkSession, output)
+    is_earlier = F.col("occurred_at") < start_of_year(first_scored_year)
+    train_arrest_model(incidents.where(is_earlier), f"{output}/model")
+    scored = score_arrests(incidents.where(~is_earlier), f"{output}/model")
+    scores = write_table(
+        scored.select("incident_id", "primary_type", "arrest", "probability"), f"{output}/scores"
+    )
+    errors = compare_with_type_rates(scores, incidents.where(is_earlier))
+    log.info("arrest model: %s", write_table(errors, f"{output}/errors").first().asDict())
+    return scores.drop("primary_type")
+
+
 def _with_traits(incidents: DataFrame) -> DataFrame:
     return incidents.withColumns(
         {

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import or_zero
-from beatledger.functions.text import name_key
 from beatledger.operators.aggregates import count_by
+from beatledger.operators.incidents import having
 from beatledger.plans.concurrency import run_together
 from beatledger.plans.lineage import checkpointed
+from beatledger.sources.tables import write_table
 
 # The commonest types get an axis each and any others share one, which bounds a mix's length.
 _TYPE_AXES = 512
@@ -18,16 +19,16 @@ _STARTS = 3
 
 
 def group_beats(
-    incidents: DataFrame, groups: int = 5, min_incidents: int = 10
-) -> tuple[DataFrame, DataFrame]:
+    incidents: DataFrame, mixes_output: str, groups: int = 5, min_incidents: int = 10
+) -> DataFrame:
     """Divide the beats into `groups` with similar mixes; fewer only if fewer mixes differ.
 
-    Returns two tables. The first has each `beat_id` with `n`, `top_type` and `group_id`, the
-    group's smallest beat; a beat under `min_incidents` is too noisy to be grouped. The second
-    has each group's mean mix: `group_id`, `type_key` and `share`.
+    Returns each `beat_id` with `n`, `top_type` and `group_id`, the group's smallest beat; a beat
+    under `min_incidents` is too noisy to be grouped. Each group's mean mix is saved as `group_id`,
+    `type_key` and `share` in a new table at `mixes_output`.
     """
-    used = incidents.select("beat_id", name_key("primary_type").alias("type_key")).dropna()
-    counts = checkpointed(count_by(used, used.columns).withColumnRenamed("n", "type_n"))
+    keys = ["beat_id", "type_key"]
+    counts = checkpointed(count_by(having(incidents, *keys), keys).withColumnRenamed("n", "type_n"))
     beats = counts.groupBy("beat_id").agg(
         F.sum("type_n").alias("n"),
         F.min_by("type_key", F.struct(-F.col("type_n"), "type_key")).alias("top_type"),
@@ -48,24 +49,24 @@ def group_beats(
         .groupBy("group_id", "type_key")
         .agg(F.sum(F.col("share") / F.col("beats")).alias("share"))
     )
-    return beats.join(members.select("beat_id", "group_id"), "beat_id", "left"), mean_mixes
+    write_table(mean_mixes, mixes_output)
+    return beats.join(members.select("beat_id", "group_id"), "beat_id", "left")
 
 
 def _mix_vectors(shares: DataFrame) -> DataFrame:
     """`beat_id` and `mix`, its shares as an array with the same axes for all beats."""
-    commonest = shares.groupBy("type_key").agg(F.sum("share").alias("weight"))
-    types = [row.type_key for row in commonest.orderBy(F.desc("weight"), "type_key").take(_TYPE_AXES)]
-    axis = F.array_position(F.lit(sorted(types)).cast("array<string>"), F.col("type_key"))
+    weights = shares.groupBy("type_key").agg(F.sum("share").alias("weight"))
+    commonest = weights.orderBy(F.desc("weight"), "type_key").take(_TYPE_AXES)
+    types = sorted(row.type_key for row in commonest)
+    axis = F.array_position(F.lit(types).cast("array<string>"), F.col("type_key"))
     axes = F.sequence(F.lit(0), F.lit(len(types)))
+    mix = F.transform(axes, lambda index: or_zero(F.try_element_at("by_axis", index)))
     return (
         shares.groupBy("beat_id", axis.cast("int").alias("axis"))
         .agg(F.sum("share").alias("share"))
         .groupBy("beat_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("by_axis"))
-        .select(
-            "beat_id",
-            F.transform(axes, lambda index: or_zero(F.try_element_at("by_axis", index))).alias("mix"),
-        )
+        .select("beat_id", mix.alias("mix"))
     )
 
 

@@ -1,63 +1,107 @@
 """The crime type that an incident's description and location suggest: naive Bayes on words."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    IndexToString,
+    SQLTransformer,
+    StringIndexerModel,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.text import name_key
+from beatledger.functions.times import start_of_year
 from beatledger.operators.aggregates import count_by
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
+from beatledger.sources.files import require_new
+from beatledger.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 # The model holds a weight for each type and word, so these keep it within 64 MB.
 _MODEL_TYPES = 512
 _MODEL_WORDS = 1 << 14
 
 
-def train_type_model(incidents: DataFrame, model_path: str) -> None:
-    """Fit the model to the incidents that have a type, and save it in a new folder.
+def fit_type_model(incidents: DataFrame) -> PipelineModel:
+    """Fit the model to the incidents that have a type.
 
-    Without any such incident the saved model predicts null.
+    Naive Bayes needs only how often each word occurs with each type, so the texts are read once
+    and the model is fitted to those counts. Without any typed incident it predicts null.
     """
-    labelled = with_recorded_type(incidents).dropna(subset=["recorded_type"])
-    commonest = count_by(labelled, "recorded_type").orderBy(F.desc("n"), "recorded_type")
-    types = [row.recorded_type for row in commonest.take(_MODEL_TYPES)]
+    labelled = _with_words(having(incidents, "type_key"))
+    sightings = labelled.select("type_key", F.explode("words").alias("word"))
+    counts = checkpointed(count_by(sightings, sightings.columns))
+    types = _commonest(counts, "type_key", _MODEL_TYPES)
     if not types:
         no_answer = "SELECT *, CAST(NULL AS STRING) AS predicted_type FROM __THIS__"
-        PipelineModel([SQLTransformer(statement=no_answer)]).save(model_path)
-        return
-    indexer = StringIndexerModel.from_labels(types, "recorded_type", "label", handleInvalid="skip")
-    examples = checkpointed(_with_words(indexer.transform(labelled)).select("words", "label"))
+        return PipelineModel([SQLTransformer(statement=no_answer)])
+    indexer = StringIndexerModel.from_labels(types, "type_key", "label", handleInvalid="skip")
+    vocabulary = _commonest(counts, "word", _MODEL_WORDS)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MODEL_WORDS),
-        NaiveBayes(),
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        NaiveBayes(weightCol="n"),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    examples = indexer.transform(counts).withColumn("words", F.array("word"))
+    return Pipeline(stages=stages).fit(examples)
+
+
+def predict_with(model: PipelineModel, incidents: DataFrame) -> DataFrame:
+    """Add the model's `predicted_type`. Words that it has not seen are ignored."""
+    return model.transform(_with_words(incidents)).select(*incidents.columns, "predicted_type")
+
+
+def train_type_model(incidents: DataFrame, model_path: str) -> None:
+    """Fit the type model and save it in a new folder."""
+    fit_type_model(incidents).save(model_path)
 
 
 def predict_types(incidents: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's `predicted_type`. Words that it has not seen are ignored."""
-    scored = PipelineModel.load(model_path).transform(_with_words(incidents))
-    return scored.select(*incidents.columns, "predicted_type")
+    """Add the `predicted_type` of a saved type model."""
+    return predict_with(PipelineModel.load(model_path), incidents)
+
 
+def backtest(incidents: DataFrame, first_scored_year: int, output: str) -> DataFrame:
+    """Train the type model on the years before `first_scored_year`, and try it on all other rows.
 
-def with_recorded_type(incidents: DataFrame) -> DataFrame:
-    """Add `recorded_type`: the type as filed, in the spelling that predictions use."""
-    return incidents.withColumn("recorded_type", name_key("primary_type"))
+    Those include undated incidents and earlier ones without a type. The new folder `output` gets
+    the `model`, the `predictions`, which are also returned, and the `agreement` per recorded type.
+    """
+    require_new(incidents.sparkSession, output)
+    named = incidents.withColumn("recorded_type", name_key("primary_type"))
+    is_earlier = F.col("occurred_at") < start_of_year(first_scored_year)
+    train_type_model(incidents.where(is_earlier), f"{output}/model")
+    unseen = named.where(~is_earlier.eqNullSafe(True) | F.col("recorded_type").isNull())
+    predicted = predict_types(unseen, f"{output}/model")
+    predictions = write_table(
+        predicted.select("incident_id", "recorded_type", "predicted_type"), f"{output}/predictions"
+    )
+    agreement = write_table(_agreement_by_type(predictions), f"{output}/agreement")
+    for row in agreement.orderBy(F.desc("n")).take(_MODEL_TYPES):
+        log.info("%s: %d incidents, agreement %.3f", *row)
+    return predictions
 
 
-def agreement_by_type(predictions: DataFrame) -> DataFrame:
-    """Per `recorded_type`: its incidents, and the share for which the model agrees."""
-    agrees = (F.col("predicted_type").eqNullSafe(F.col("recorded_type"))).cast("double")
+def _agreement_by_type(predictions: DataFrame) -> DataFrame:
+    agrees = F.col("predicted_type").eqNullSafe(F.col("recorded_type")).cast("double")
     return (
-        predictions.dropna(subset=["recorded_type"])
+        having(predictions, "recorded_type")
         .groupBy("recorded_type")
         .agg(F.count("*").alias("n"), F.avg(agrees).alias("agreement"))
     )
 
 
+def _commonest(counts: DataFrame, column: str, limit: int) -> list[str]:
+    ranked = counts.groupBy(column).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), column)
+    return [row[column] for row in ranked.take(limit)]
+
+
 def _with_words(incidents: DataFrame) -> DataFrame:
     """Add `words`: the different words of the whole description, and the location as one more."""
     text = F.lower(F.coalesce("description", F.lit("")))

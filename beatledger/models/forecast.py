@@ -10,8 +10,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.text import name_key
 from beatledger.operators.aggregates import count_by, overall
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 
 # A type's own seasons and the city's weigh the same when it has this many incidents.
@@ -25,12 +25,12 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
     Only earlier incidents are learned from. `actual` and `n_year_before` stand beside the
     forecast, so that it can be judged against what happened and against simple repetition.
     """
-    used = incidents.select(
-        name_key("primary_type").alias("type_key"),
+    used = having(incidents, "type_key", "occurred_at").select(
+        "type_key",
         (F.year("occurred_at") - year).alias("offset"),
         F.month("occurred_at").alias("month_no"),
     )
-    counts = checkpointed(count_by(used.dropna(), used.columns))
+    counts = checkpointed(count_by(used, used.columns))
     offset = F.col("offset")
     past = counts.where(offset < 0)
     sums = counts.groupBy("type_key", "month_no").agg(

@@ -1,51 +1,32 @@
-"""The models trained on the earlier incidents of a data folder and tried on the later ones.
-
-Models and quality reports are saved in the session's working folder, and logged.
-"""
-
-import logging
+"""The models trained on the earlier incidents of a data folder and tried on the later ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beatledger.models import arrests, beat_groups, crime_types, forecast
-from beatledger.sources.tables import read_table, write_table
+from beatledger.models import arrests, beat_groups, crime_types, forecast, retired_types
+from beatledger.sources.tables import read_table
 from beatledger.sources.workspace import session_path
 
-log = logging.getLogger(__name__)
-
 FIRST_SCORED_YEAR = 2023
 FORECAST_YEAR = 2024
 
 
 def predict_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of an arrest for incidents from 2023 on, learned from the earlier ones."""
-    earlier, others = _split_by_time(spark, data_dir)
-    folder = session_path(spark, "arrests")
-    arrests.train_arrest_model(earlier, f"{folder}/model")
-    scored = arrests.score_arrests(others.dropna(subset=["occurred_at"]), f"{folder}/model")
-    scored = write_table(
-        scored.select("incident_id", "primary_type", "arrest", "probability"), f"{folder}/scores"
-    )
-    errors = write_table(arrests.compare_with_type_rates(scored, earlier), f"{folder}/errors")
-    log.info("arrest model in %s: %s", folder, errors.first().asDict())
-    return scored.drop("primary_type")
+    incidents = read_table(spark, data_dir, "incident_records")
+    return arrests.backtest(incidents, FIRST_SCORED_YEAR, session_path(spark, "arrests"))
 
 
 def predict_type_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type suggested by each later or undated incident's text, beside the recorded one."""
-    earlier, others = _split_by_time(spark, data_dir)
-    folder = session_path(spark, "types")
-    crime_types.train_type_model(earlier, f"{folder}/model")
-    untyped = crime_types.with_recorded_type(earlier).where(F.col("recorded_type").isNull())
-    unseen = crime_types.with_recorded_type(others).union(untyped)
-    predictions = crime_types.predict_types(unseen, f"{folder}/model")
-    predictions = write_table(
-        predictions.select("incident_id", "recorded_type", "predicted_type"), f"{folder}/predictions"
+    """The type that the text suggests for incidents from 2023 on, undated or without a type."""
+    incidents = read_table(spark, data_dir, "incident_records")
+    return crime_types.backtest(incidents, FIRST_SCORED_YEAR, session_path(spark, "types"))
+
+
+def suggest_type_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime types that fell out of use and their likely successors, to check the rename list."""
+    return retired_types.suggest_renames(
+        read_table(spark, data_dir, "incident_records"), read_table(spark, data_dir, "type_renames")
     )
-    write_table(crime_types.agreement_by_type(predictions), f"{folder}/agreement")
-    log.info("type model and its agreement per recorded type are in %s", folder)
-    return predictions
 
 
 def forecast_monthly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +36,5 @@ def forecast_monthly_type_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def cluster_beats_by_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patrol beats in five groups with a similar mix of crime types, for comparison with peers."""
-    beats, mean_mixes = beat_groups.group_beats(read_table(spark, data_dir, "incident_records"))
-    path = session_path(spark, "mean_mixes")
-    write_table(mean_mixes, path)
-    log.info("the groups' mean mixes are in %s", path)
-    return beats
-
-
-def _split_by_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The incidents before the first scored year, and all others, undated ones included."""
     incidents = read_table(spark, data_dir, "incident_records")
-    cutoff = F.lit(f"{FIRST_SCORED_YEAR}-01-01").cast("timestamp_ntz")
-    time = F.col("occurred_at")
-    return incidents.where(time < cutoff), incidents.where((time >= cutoff) | time.isNull())
+    return beat_groups.group_beats(incidents, session_path(spark, "mean_mixes"))

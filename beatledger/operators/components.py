@@ -2,15 +2,20 @@
 
 Every node merges into the first of its neighbours, itself included, in a random order of the
 nodes. That shrinks the graph by a constant factor per step whatever its shape, so a chain of a
-million nodes takes about twenty steps, each smaller than the last. See Boegeholz, Brand and
+million nodes takes some twenty steps, each smaller than the last. See Boegeholz, Brand and
 Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.plans.lineage import checkpointed
-from beatledger.plans.skew import HotKeys, find_hot_keys, hot_key_rows, salted_join
+from beatledger.plans.skew import find_hot_keys, hot_key_rows, salted_join
+
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,56 +23,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are integers. A component's label is one of its nodes, but not a particular one.
     """
-    edges = checkpointed(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    no_labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    steps: list[tuple[DataFrame, HotKeys]] = []
+    edges = checkpointed(edges.select("a", "b").where("a != b"))
+    steps: list[tuple[DataFrame, Join]] = []
     while size := edges.count():
-        ends = edges.select(
-            F.inline(F.array(_end("a", "b"), _end("b", "a"))),
-        )
-        may_have_hubs = size >= hot_key_rows(edges.sparkSession)
-        hubs = find_hot_keys(ends, ["node"]) if may_have_hubs else HotKeys()
-        parents = _choose_parents(ends, len(steps))
-        steps.append((parents, hubs))
-        edges = checkpointed(_contract(edges, parents, hubs))
-
-    labels = no_labels
-    for parents, hubs in reversed(steps):
-        of_parent = labels.withColumnRenamed("node", "parent")
-        labels = salted_join(parents, of_parent, ["parent"], "left", hubs).select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
+        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        parents, join = _choose_parents(ends, len(steps)), _choose_join(ends, size)
+        steps.append((parents, join))
+        edges = checkpointed(_contract(edges, parents, join))
+
+    # Undo the steps: a node has the label of its parent, or is labelled by the parent itself.
+    labels = edges.toDF("node", "component").limit(0)
+    for parents, join in reversed(steps):
+        inherited = join(parents, labels.toDF("parent", "component"), ["parent"], "left")
+        labels = inherited.select("node", F.coalesce("component", "parent").alias("component"))
     return checkpointed(labels)
 
 
-def _end(node: str, neighbour: str):
-    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-
-
 def _choose_parents(ends: DataFrame, step: int) -> DataFrame:
-    """The node that each node merges into.
+    """The `parent` that each `node` merges into.
 
     The first step uses the natural order, which collapses a star around its smallest node at
     once. Each random order then serves two steps, the second of which collapses any other star.
     """
 
-    def ranked(node: str):
-        rank = F.xxhash64(F.lit((step + 1) // 2), node) if step else F.col(node)
-        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+    def ranked(node: str) -> Column:
+        rank = f"xxhash64({(step + 1) // 2}, {node})" if step else node
+        return F.expr(f"struct({rank} AS rank, {node} AS id)")
 
     first = F.least(ranked("node"), F.min(ranked("neighbour")))
     return ends.groupBy("node").agg(first["id"].alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame, hubs: HotKeys) -> DataFrame:
+def _choose_join(ends: DataFrame, edge_count: int) -> Join:
+    """How to look up nodes: by broadcast once few edges are left, else with the hubs salted."""
+    if edge_count < hot_key_rows(ends.sparkSession):
+        return lambda rows, nodes, keys, how: rows.join(F.broadcast(nodes), keys, how)
+    return partial(salted_join, hot=find_hot_keys(ends, ["node"]))
+
+
+def _contract(edges: DataFrame, parents: DataFrame, join: Join) -> DataFrame:
     """The edges that are left between different parents."""
     for end in ("a", "b"):
-        edges = salted_join(edges, parents.toDF(end, f"parent_{end}"), [end], hot=hubs)
+        edges = join(edges, parents.toDF(end, f"parent_{end}"), [end], "left")
     return (
-        edges.where(F.col("parent_a") != F.col("parent_b"))
-        .select(
-            F.least("parent_a", "parent_b").alias("a"),
-            F.greatest("parent_a", "parent_b").alias("b"),
-        )
+        edges.where("parent_a != parent_b")
+        .selectExpr("least(parent_a, parent_b) AS a", "greatest(parent_a, parent_b) AS b")
         .distinct()
     )

@@ -3,11 +3,10 @@
 A window function sends each group to one task. Here a large group is first cut into *slices*,
 consecutive stretches of its order. The window then runs within each slice, and a summary with
 one row per slice carries totals and values across the cuts.
-
-The order is always ascending with nulls first. To scan downwards, order by a negated column.
 """
 
 from collections.abc import Mapping, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,18 +14,40 @@ from pyspark.sql import functions as F
 from beatledger.functions.numbers import or_zero
 from beatledger.plans.lineage import checkpointed
 from beatledger.plans.skew import find_hot_keys
+from beatledger.sources.tables import small_table
 
 SLICE = "_slice"
 
 
+def slice_table(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Prepare `rows` for `running_totals` by cutting the whole table into slices."""
+    return _number_partitions(rows.repartitionByRange(*order))
+
+
+def running_totals(sliced: DataFrame, order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """Add the sums of integer expressions over a whole sliced table, up to and including each row.
+
+    Only one row of sums per slice is gathered, to find where each slice starts.
+    """
+    sums = sliced.groupBy(SLICE).agg(*(or_zero(F.sum(value)) for value in totals.values()))
+    starts, reached = [], [0] * len(totals)
+    for piece, *added in sorted(sums.collect()):
+        starts.append((piece, *reached))
+        reached = list(map(add, reached, added))
+    columns = [(SLICE, dict(sliced.dtypes)[SLICE]), *((name, "bigint") for name in totals)]
+    offsets = small_table(sliced.sparkSession, starts, ", ".join(map(" ".join, columns)))
+
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()}
+    return sliced.join(F.broadcast(offsets), SLICE).withColumns(running).drop(SLICE)
+
+
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Prepare `rows` for `scan` by cutting their hot groups into slices.
 
-    Without `keys` the whole table is one group, and is always cut. Groups of ordinary size are
-    left whole, and if all are, `rows` is returned as it is.
+    Groups of ordinary size are left whole, and if all are, `rows` is returned as it is. The
+    `keys` must not be null. The `order` is ascending with nulls first.
     """
-    if not keys:
-        return _number_partitions(rows.repartitionByRange(*order))
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows

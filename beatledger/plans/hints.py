@@ -15,7 +15,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     rows = rows.withColumns(columns)
     for name in columns:
-        rows = rows.withColumn(name, F.explode(F.array(name)))
+        rows = rows.withColumn(name, F.expr(f"explode(array(`{name}`))"))
     return rows
 
 

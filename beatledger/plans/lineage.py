@@ -2,10 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from beatledger.sources.workspace import shared_folder
+from beatledger.sources.tables import write_table
+from beatledger.sources.workspace import session_path, shared_folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into the shared checkpoint folder, for use by several later steps."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the column identities of its source, and the optimizer can confuse the two
+    # when they meet again in a union or join. Renaming there and back gives it its own.
+    neutral_names = (f"_c{position}" for position in range(len(rows.columns)))
+    return rows.toDF(*neutral_names).checkpoint().toDF(*rows.columns)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table: slower to write, several times faster to read.
+
+    It suits a large result that is scanned many times.
+    """
+    return write_table(rows, session_path(rows.sparkSession, "step"))

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.text import name_key
 from beatledger.operators.components import connected_components
-from beatledger.plans.skew import salted_join
+from beatledger.operators.incidents import having
+from beatledger.plans.hints import broadcast_if_small
+from beatledger.plans.lineage import checkpointed
+from beatledger.plans.skew import lookup_join, salted_join
+from beatledger.reports.keys import by_report, with_column_keys
 
 
 def link_double_entries(incidents: DataFrame) -> DataFrame:
@@ -14,29 +17,45 @@ def link_double_entries(incidents: DataFrame) -> DataFrame:
     Records are linked by the same case number, or by the same block, type and time. Missing
     values link nothing. An event is all that links connect, over any number of steps.
     """
-    by_case = incidents.select("incident_id", name_key("case_number").alias("case"))
-    by_scene = incidents.select(
+    return incidents.join(_linked_records(incidents), "incident_id", "left").select(
         "incident_id",
-        "occurred_at",
-        name_key("street_block").alias("block"),
-        name_key("primary_type").alias("type"),
+        F.coalesce("event_id", "incident_id").alias("event_id"),
+        F.coalesce("event_size", F.lit(1)).alias("event_size"),
     )
-    members = connected_components(_links(by_case).union(_links(by_scene)))
+
+
+def count_events(incidents: DataFrame) -> DataFrame:
+    """The four reports counted as `records` and as `events`, each under its first record's keys."""
+    records = with_column_keys(incidents).join(_linked_records(incidents), "incident_id", "left")
+    is_first = F.col("event_id").isNull() | (F.col("event_id") == F.col("incident_id"))
+    return (
+        by_report(records.withColumn("is_first", is_first), keep=["is_first"])
+        .groupBy("report", "key")
+        .agg(F.count("*").alias("records"), F.count_if("is_first").alias("events"))
+    )
+
+
+def _linked_records(incidents: DataFrame) -> DataFrame:
+    """`incident_id`, `event_id` and `event_size` of the records that have any link."""
+    by_case = _links(incidents, ["case_key"])
+    by_scene = _links(incidents, ["occurred_at", "block_key", "type_key"])
+    members = connected_components(by_case.union(by_scene))
     events = members.groupBy("component").agg(
         F.min("node").alias("event_id"), F.count("*").alias("event_size")
     )
     linked = salted_join(members, events, ["component"]).withColumnRenamed("node", "incident_id")
-    return incidents.join(linked, "incident_id", "left").select(
-        "incident_id",
-        F.coalesce("event_id", "incident_id").alias("event_id"),
-        F.coalesce("event_size", F.lit(1)).alias("event_size"),
-    )
+    return broadcast_if_small(checkpointed(linked.drop("component")))
 
 
-def _links(traits: DataFrame) -> DataFrame:
-    """An edge from each record to the first that shares all its traits: a star, not all pairs."""
-    known = traits.dropna()
-    keys = [column for column in traits.columns if column != "incident_id"]
-    groups = known.groupBy(*keys).agg(F.min("incident_id").alias("a"), F.count("*").alias("n"))
-    linked = salted_join(known, groups.where(F.col("n") > 1), keys)
-    return linked.select("a", F.col("incident_id").alias("b"))
+def _links(incidents: DataFrame, keys: list[str]) -> DataFrame:
+    """An edge from each record to the first that shares its `keys`: a star, not all pairs.
+
+    Most groups are pairs, whose edge the aggregate already gives. Only larger ones are looked up.
+    """
+    known = having(incidents, *keys).select("incident_id", *keys)
+    groups = known.groupBy(*keys).agg(
+        F.min("incident_id").alias("a"), F.max("incident_id").alias("b"), F.count("*").alias("n")
+    )
+    groups = checkpointed(groups.where(F.col("n") > 1))
+    stars = lookup_join(known, groups.where(F.col("n") > 2), keys)
+    return groups.where(F.col("n") == 2).select("a", "b").union(stars.select("a", "incident_id"))

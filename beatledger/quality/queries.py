@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.quality import (
     accounting,
+    beats,
     double_entries,
     profiling,
     quoting,
@@ -12,7 +13,7 @@ from beatledger.quality import (
     spelling,
 )
 from beatledger.reports.keys import count_reports
-from beatledger.sources.tables import read_table, write_table
+from beatledger.sources.tables import read_table
 from beatledger.sources.workspace import session_path
 
 
@@ -44,10 +45,16 @@ def suggest_key_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many typed incidents have missing, impossible or conflicting values, rule by rule."""
-    incidents = read_table(spark, data_dir, "incident_records")
-    violations = rules.find_violations(incidents, read_table(spark, data_dir, "districts"))
-    findings = write_table(violations, session_path(spark, "findings"))
-    return rules.summarise_violations(incidents, findings)
+    return rules.validate_incidents(
+        read_table(spark, data_dir, "incident_records"),
+        read_table(spark, data_dir, "districts"),
+        session_path(spark, "findings"),
+    )
+
+
+def beat_district_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents filed under another district than the one that their beat belongs to."""
+    return beats.district_conflicts(read_table(spark, data_dir, "incident_records"))
 
 
 def canonical_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +67,8 @@ def canonical_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that each record belongs to, so that double entries can be counted once."""
     return double_entries.link_double_entries(read_table(spark, data_dir, "incident_records"))
+
+
+def count_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four reports with double entries counted once, beside the counts of records."""
+    return double_entries.count_events(read_table(spark, data_dir, "incident_records"))

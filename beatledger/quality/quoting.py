@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.fields import split_quoted, unquote
+from beatledger.functions.fields import split_quoted, unquoted_field
 from beatledger.operators.records import drop_blank_lines, split_fields
 from beatledger.plans.hints import with_columns_once
 from beatledger.reports.keys import REPORT_FIELDS, by_report, with_field_keys
@@ -22,7 +22,7 @@ def compare_splits(lines: DataFrame) -> DataFrame:
         quoted_fields=F.when(has_quotes, split_quoted("line")),
     )
     plain = F.col("fields")
-    unquoted = F.array(*(unquote(F.get("quoted_fields", index)) for index in range(last_index + 1)))
+    unquoted = F.array(*(unquoted_field(index, "quoted_fields") for index in range(last_index + 1)))
     readings = F.when(
         has_quotes,
         F.array(_reading(plain, quoted=False), _reading(unquoted, plain=False)),

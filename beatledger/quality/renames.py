@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.text import name_key
 from beatledger.operators.aggregates import count_with_arrests
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 
 
@@ -40,7 +41,7 @@ def resolve_renames(renames: DataFrame) -> DataFrame:
 
 def count_current_types(incidents: DataFrame, renames: DataFrame) -> DataFrame:
     """Incidents and arrests per `current_type`, and how many recorded names each one merges."""
-    recorded = count_with_arrests(incidents, name_key("primary_type").alias("name")).dropna()
+    recorded = count_with_arrests(having(incidents, "type_key"), F.col("type_key").alias("name"))
     return (
         recorded.join(resolve_renames(renames), "name", "left")
         .groupBy(F.coalesce("current_type", "name").alias("current_type"))

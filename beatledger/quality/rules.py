@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geometry import is_placed
+from beatledger.functions.geometry import is_unplaced
 from beatledger.functions.numbers import or_zero
 from beatledger.functions.text import name_key
 from beatledger.operators.aggregates import count_by
-from beatledger.plans.skew import salted_join
+from beatledger.operators.incidents import having
+from beatledger.plans.lineage import checkpointed
+from beatledger.plans.skew import lookup_join
+from beatledger.sources.tables import write_table
 
 # The condition under which a row breaks each rule that needs no other incident.
 _ROW_RULES = {
@@ -15,7 +18,7 @@ _ROW_RULES = {
     "missing_type": lambda: name_key("primary_type").isNull(),
     "missing_arrest": lambda: F.col("arrest").isNull(),
     "unknown_district": lambda: F.col("is_listed").isNull(),
-    "unplaced": lambda: ~is_placed().eqNullSafe(True),
+    "unplaced": is_unplaced,
     "updated_before_occurred": lambda: F.col("updated_at") < F.col("occurred_at"),
 }
 _SHARED_CASE = "shared_case_number"
@@ -31,14 +34,18 @@ def find_violations(incidents: DataFrame, districts: DataFrame) -> DataFrame:
         .select("incident_id", F.explode(broken).alias("rule"))
         .dropna()
     )
-    cases = incidents.select("incident_id", name_key("case_number").alias("case")).dropna()
-    shared = count_by(cases, "case").where(F.col("n") > 1)
-    by_case = salted_join(cases, shared, ["case"], "left_semi")
+    cases = having(incidents, "case_key").select("incident_id", "case_key")
+    shared = checkpointed(count_by(cases, "case_key").where(F.col("n") > 1))
+    by_case = lookup_join(cases, shared, ["case_key"], "left_semi")
     return by_row.union(by_case.select("incident_id", F.lit(_SHARED_CASE)))
 
 
-def summarise_violations(incidents: DataFrame, violations: DataFrame) -> DataFrame:
-    """One row per rule: the rows `checked`, those that `failed`, and the first of them."""
+def validate_incidents(incidents: DataFrame, districts: DataFrame, findings: str) -> DataFrame:
+    """Write every violation to a new table at `findings`, and sum them up.
+
+    Returns one row per rule: the rows `checked`, those that `failed`, and the first of them.
+    """
+    violations = write_table(find_violations(incidents, districts), findings)
     failures = violations.groupBy("rule").agg(
         F.count("*").alias("failed"), F.min("incident_id").alias("first_incident_id")
     )

@@ -15,7 +15,8 @@ measured AS (
     SELECT
         *,
         array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS bytes,
-        levenshtein(translate(key, letters, bytes), translate(suggested_key, letters, bytes)) AS edits
+        levenshtein(translate(key, letters, bytes), translate(suggested_key, letters, bytes))
+            AS edits
     FROM pairs
 )
 SELECT key, n, suggested_key, suggested_n, edits::INTEGER AS distance

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.text import fingerprint
 from beatledger.operators.aggregates import count_by, sum_by_key, union_all
 from beatledger.plans.lineage import checkpointed
 from beatledger.reports.keys import with_line_keys
@@ -49,20 +48,21 @@ def replay_deliveries(lines: DataFrame, root: str, runs: int = 2) -> DataFrame:
     """
     spark = lines.sparkSession
     # A delivery is a folder, so that many tasks can write it, named so that any name is safe.
-    delivery = F.hex(fingerprint("source_file")).alias("delivery")
+    delivery = F.xxhash64("source_file").cast("string").alias("delivery")
     names = lines.select("source_file").distinct().repartitionByRange(runs, "source_file")
     names = checkpointed(names.select("source_file", delivery, F.spark_partition_id().alias("run")))
     spans = names.groupBy("run").agg(F.min("source_file"), F.max("source_file")).collect()
     with temporary_path(spark, "inbox") as inbox:
         for _, first, last in sorted(spans):
             arrived = lines.where(F.col("source_file").between(first, last))
-            arrived.select("line", delivery).write.mode("append").partitionBy("delivery").text(inbox)
+            files = arrived.select("line", delivery).write.partitionBy("delivery")
+            files.mode("append").text(inbox)
             update_type_totals(spark, inbox, root)
 
     added = (
         read_counted_files(spark, root)
         .where(F.col("key").isNotNull())
-        .groupBy(F.regexp_extract("path", "delivery=([0-9A-F]+)/[^/]+$", 1).alias("delivery"), "key")
+        .groupBy(F.regexp_extract("path", "delivery=(-?[0-9]+)/[^/]+$", 1).alias("delivery"), "key")
         .agg(F.sum("n").alias("added"))
         .join(names, "delivery")
     )

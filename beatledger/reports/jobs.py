@@ -24,7 +24,7 @@ from beatledger.sources.count_files import (
     write_counts,
     write_reports,
 )
-from beatledger.sources.files import is_complete, output_mode
+from beatledger.sources.files import is_complete, output_mode, require_new
 from beatledger.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def run_sample_then_full(spark: SparkSession, sample: str, full: str, output: st
     by side, with each key's share of its input.
     """
     sample_output, full_output = f"{output}/sample", f"{output}/full"
-    output_mode(spark, full_output)
+    require_new(spark, full_output)
     run_type_report(spark, sample, sample_output)
     run_type_report(spark, full, full_output)
     in_sample, in_full = read_counts(spark, sample_output), read_counts(spark, full_output)
@@ -145,13 +145,13 @@ def run_all_reports(
 
 def merge_count_files(spark: SparkSession, sources: Sequence[str], output: str) -> None:
     """Sum the count files of one report into a new result folder, skipping malformed lines."""
-    mode = output_mode(spark, output)
+    require_new(spark, output)
     totals = sum_by_key(parse_counts(read_lines(spark, sources)))
-    write_counts(totals, output, mode, single_file=False)
+    write_counts(totals, output, single_file=False)
 
 
 def merge_report_roots(spark: SparkSession, sources: Sequence[str], output: str) -> None:
     """Sum several report roots into a new one, report by report, skipping malformed lines."""
-    mode = output_mode(spark, output)
+    require_new(spark, output)
     saved = union_all(read_reports(spark, source) for source in sources)
-    write_reports(sum_by_key(saved, ["report", "key"]), output, mode)
+    write_reports(sum_by_key(saved, ["report", "key"]), output, single_file=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import parse_signed
 from beatledger.functions.text import trim_white_space
-from beatledger.operators.ordered import SLICE, scan
+from beatledger.operators.ordered import SLICE, running_totals
 from beatledger.plans.hints import with_columns_once
 from beatledger.sources.files import is_complete, list_names
 from beatledger.sources.tables import small_table
@@ -22,23 +22,22 @@ def check_count_lines(lines: DataFrame) -> DataFrame:
     The other statuses are `blank`, `no_tab` and `bad_count`. The line is trimmed before it is
     split, so an empty key or an empty count shows as `no_tab`.
     """
-    parts = with_columns_once(lines, parts=F.split(trim_white_space("line"), "\t", 2))
-    key, count_text = F.get("parts", 0), F.get("parts", 1)
-    counted = with_columns_once(parts, n=parse_signed(trim_white_space(count_text)))
     is_ok = F.col("n").isNotNull()
     status = (
         F.when(is_ok, "ok")
-        .when(count_text.isNotNull(), "bad_count")
-        .when(key != "", "no_tab")
+        .when(F.col("count_text").isNotNull(), "bad_count")
+        .when(F.col("key") != "", "no_tab")
         .otherwise("blank")
     )
     kept = [column for column in lines.columns if column != "line"]
-    return counted.select(*kept, status.alias("status"), F.when(is_ok, key).alias("key"), "n")
+    return _split_count_lines(lines).select(
+        *kept, status.alias("status"), F.when(is_ok, F.col("key")).alias("key"), "n"
+    )
 
 
 def parse_counts(lines: DataFrame) -> DataFrame:
     """Replace `line` by `key` and `n`, dropping the lines that are not usable."""
-    return check_count_lines(lines).where(F.col("n").isNotNull()).drop("status")
+    return _split_count_lines(lines).where("n IS NOT NULL").drop("line", "count_text")
 
 
 def write_counts(
@@ -74,7 +73,7 @@ def read_numbered_counts(spark: SparkSession, path: str) -> DataFrame:
     _require_complete(spark, path)
     file_block = F.struct("_metadata.file_name", "_metadata.file_block_start")
     lines = read_lines(spark, path).select("line", file_block.alias(SLICE))
-    return scan(parse_counts(lines), [], ["key"], totals={"position": F.lit(1)}).drop(SLICE)
+    return running_totals(parse_counts(lines), ["key"], position=F.lit(1))
 
 
 def report_folder(root: str, report: str) -> str:
@@ -82,9 +81,17 @@ def report_folder(root: str, report: str) -> str:
     return f"{root}/report={report}"
 
 
-def write_reports(counts: DataFrame, root: str, mode: str = "errorifexists") -> None:
-    """Write `report`, `key` and `n` as a report root, all in one commit."""
-    lines = counts.orderBy("report", "key").select("report", _count_line())
+def write_reports(
+    counts: DataFrame, root: str, mode: str = "errorifexists", single_file: bool = True
+) -> None:
+    """Write `report`, `key` and `n` as a report root, all in one commit.
+
+    Each report is one sorted file, or with `single_file=False` as many as its size calls for.
+    """
+    ranges = (
+        counts.repartition("report") if single_file else counts.repartitionByRange("report", "key")
+    )
+    lines = ranges.sortWithinPartitions("report", "key").select("report", _count_line())
     lines.write.mode(mode).partitionBy("report").text(root)
 
 
@@ -98,6 +105,14 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     return parse_counts(lines.fillna("", "report"))
 
 
+def _split_count_lines(lines: DataFrame) -> DataFrame:
+    """Add `key` and `count_text`, from either side of the first tab, and the count `n`."""
+    parts = F.split(trim_white_space("line"), "\t", 2)
+    split = lines.withColumns({"key": F.get(parts, 0), "count_text": F.get(parts, 1)})
+    trimmed = split.withColumn("count_text", trim_white_space("count_text"))
+    return with_columns_once(trimmed, n=parse_signed("count_text"))
+
+
 def _count_line() -> Column:
     return F.concat_ws("\t", "key", F.col("n").cast("string")).alias("line")
 

@@ -1,10 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+# What Spark puts into an output folder: part files, and a folder for each value of a column.
+_OUTPUT_NAME = re.compile(r"part-\d+.*|\w+=.*")
+
 
 def locate(spark: SparkSession, path: str):
     """The JVM's file system and path objects for `path`."""
@@ -61,20 +65,28 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def require_new(spark: SparkSession, output: str) -> None:
+    """Refuse an existing `output` now; Spark would notice only after scanning the input."""
+    if exists(spark, output):
+        raise FileExistsError(f"output folder {output} already exists")
+
+
 def output_mode(
-    spark: SparkSession, output: str, replace: bool = False, sources: Iterable[str] = ()
+    spark: SparkSession, output: str, replace: bool, sources: Iterable[str] = ()
 ) -> str:
     """The save mode for `output`, after checking that it may be written.
 
-    Spark finds an existing folder only once the input has been scanned; this finds it before.
-    It also refuses to replace a folder that holds one of the job's own `sources`.
+    Only earlier output is ever replaced: not a folder that holds one of the job's own `sources`,
+    and not one with files that no job has written.
     """
     if not replace:
-        if exists(spark, output):
-            raise FileExistsError(f"output folder {output} already exists")
+        require_new(spark, output)
         return "errorifexists"
     prefix = qualified(spark, output).rstrip("/") + "/"
     for source in sources:
         if f"{qualified(spark, source)}/".startswith(prefix):
             raise ValueError(f"replacing {output} would destroy the input {source}")
+    for name in list_names(spark, output):
+        if not _OUTPUT_NAME.fullmatch(name):
+            raise FileExistsError(f"{output} holds {name}, which is not the output of a job")
     return "overwrite"

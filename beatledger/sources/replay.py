@@ -37,20 +37,19 @@ def as_report_root(count_lines: DataFrame) -> Iterator[str]:
 
 @contextmanager
 def as_line_inbox(lines: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Inbox]:
-    """An inbox of text files that a stream takes in about `batches` batches."""
-    spark = lines.sparkSession
-    with temporary_path(spark, "inbox") as path:
-        lines_per_batch = math.ceil(lines.count() / batches)
-        lines.select("line").write.option("maxRecordsPerFile", lines_per_batch).text(path)
-        yield _in_name_order(spark, path, batches)
+    """An inbox of text files that a stream takes in `batches` batches."""
+    if lines.rdd.getNumPartitions() < batches * (batches - 1):
+        lines = lines.repartition(batches * (batches - 1))
+    with as_text_files(lines) as path:
+        yield _in_name_order(lines.sparkSession, path, batches)
 
 
 @contextmanager
 def as_feed_inbox(updates: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Inbox]:
     """An inbox of feed files that a stream takes in `batches` batches, by `received_at`."""
     spark = updates.sparkSession
+    files = batches * max(updates.rdd.getNumPartitions(), 1)
     with temporary_path(spark, "inbox") as path:
-        files = batches * math.ceil(max(updates.rdd.getNumPartitions(), 1) / batches)
         updates.repartitionByRange(files, "received_at", "update_id").write.parquet(path)
         yield _in_name_order(spark, path, batches)
 
@@ -61,4 +60,4 @@ def _in_name_order(spark: SparkSession, path: str, batches: int) -> Inbox:
     for second, name in enumerate(names, start=int(time.time()) - len(names)):
         file_system, file = locate(spark, f"{path}/{name}")
         file_system.setTimes(file, second * 1000, -1)
-    return Inbox(path, files_per_batch=max(len(names) // batches, 1))
+    return Inbox(path, files_per_batch=math.ceil(len(names) / batches))

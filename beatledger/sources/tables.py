@@ -20,13 +20,10 @@ def write_table(
 ) -> DataFrame:
     """Write `rows` as a Parquet table and return that table as it reads back.
 
-    With `divide_by`, each value of that column gets its own folder. The rows are rebalanced
-    first, which gathers a rare value into one file and spreads a common one over many tasks.
+    With `divide_by`, each value of that column gets its own folder. Nothing is shuffled, so rows
+    that are spread thinly over many tasks should be rebalanced first, or make many tiny files.
     """
-    if divide_by is None:
-        rows.write.parquet(path, mode)
-    else:
-        rows.hint("rebalance", divide_by).write.parquet(path, mode, partitionBy=divide_by)
+    rows.write.parquet(path, mode, partitionBy=divide_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -3,7 +3,7 @@
 This is a space-time permutation scan (Kulldorff and others, PLoS Medicine 2005) over square
 zones of a grid. A zone is expected to have its usual share of what the whole city recorded for
 the type in a recent period, so neither a standing hot spot nor a citywide season or trend
-raises an alarm. The usual share is the larger of the zone's share all year round and its share
+raises an alarm. The usual share is the larger of the zone's share at all times and its share
 at this time of year, so a place with a season of its own raises none either.
 
 Significance comes from a tail bound instead of simulations: the chance of an excess this large
@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import cell_of, is_placed
-from beatledger.functions.text import name_key
 from beatledger.functions.times import day_of
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 from beatledger.spatial.grid import CELL, shift_cells, square
 
 _DAYS_PER_YEAR = 365.25
-_COUNTS = ("recent", "in_season", "ever")
 
 
 def emerging_clusters(
@@ -43,17 +42,15 @@ def emerging_clusters(
     less. It `is_significant` if `p_value`, which allows for the whole search, is at most
     `significance`; the other rows are a watch list.
     """
-    used = incidents.where(is_placed()).select(
-        name_key("primary_type").alias("type_key"), day_of("occurred_at").alias("day"), "x_m", "y_m"
-    )
-    used = used.dropna().withColumns(cell_of(cell_m))
+    used = having(incidents, "type_key", "occurred_at").where(is_placed())
+    used = used.withColumns({"day": day_of("occurred_at"), **cell_of(cell_m)})
     last_day = F.lit(until or used.agg(F.max("day")).first()[0]).cast("date")
     cells = checkpointed(_count_cells(used, last_day, period_days))
 
-    zones = _score_zones(cells, max_radius)
+    zones = _score_zones(cells, max_radius, period_days)
     listed = _strongest_apart(zones.where(F.exp(-F.col("score")) <= watch_level), max_radius)
     zones_per_cell = sum(len(square(radius)) for radius in range(max_radius + 1))
-    tried = F.col("occupied_cells") * zones_per_cell * len(period_days)
+    tried = F.col("city_cells") * zones_per_cell * len(period_days)
     p_value = F.least(F.exp(-F.col("score")) * tried, F.lit(1.0))
     return listed.select(
         "type_key",
@@ -72,38 +69,51 @@ def emerging_clusters(
 
 
 def _count_cells(used: DataFrame, last_day: Column, period_days: Sequence[int]) -> DataFrame:
-    """Per type, cell and period: incidents in it, in that part of any year, and at any time."""
+    """Per type and cell: incidents `ever`, in each period, and in that part of any year."""
     age = F.col("age")
-    periods = (
-        F.struct(
-            F.lit(days).alias("days"),
-            F.count_if(age < days).alias("recent"),
-            F.count_if(age % _DAYS_PER_YEAR < days).alias("in_season"),
-        )
-        for days in period_days
-    )
     return (
         used.withColumn("age", F.datediff(last_day, "day"))
         .where(age >= 0)
         .groupBy("type_key", *CELL)
-        .agg(F.count("*").alias("ever"), F.array(*periods).alias("periods"))
-        .select("type_key", *CELL, "ever", F.inline("periods"))
+        .agg(
+            F.count("*").alias("ever"),
+            *(F.count_if(age < days).alias(f"recent_{days}") for days in period_days),
+            *(
+                F.count_if(age % _DAYS_PER_YEAR < days).alias(f"in_season_{days}")
+                for days in period_days
+            ),
+        )
     )
 
 
-def _score_zones(cells: DataFrame, max_radius: int) -> DataFrame:
-    """Every zone and period with a recent incident, with its `expected` count and `score`."""
-    city = cells.groupBy("type_key", "days").agg(
-        F.count("*").alias("occupied_cells"),
-        *(F.sum(count).alias(f"city_{count}") for count in _COUNTS),
+def _sum_by_period(cells: DataFrame, keys: Sequence[str], period_days: Sequence[int]) -> DataFrame:
+    """Sum the cells by `keys`, then unfold into a row for each period with a recent incident."""
+    periods = ", ".join(
+        f"struct({days} AS days, sum(recent_{days}) AS recent, sum(in_season_{days}) AS in_season)"
+        for days in period_days
     )
-    zones = (
-        shift_cells(cells, square(max_radius))
-        .withColumn("radius", F.explode(F.sequence("ring", F.lit(max_radius))))
-        .groupBy("type_key", "days", *CELL, "radius")
-        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+    return (
+        cells.groupBy(*keys)
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("ever").alias("ever"),
+            F.expr(f"array({periods})").alias("periods"),
+        )
+        .select(*keys, "cells", "ever", F.inline("periods"))
         .where(F.col("recent") > 0)
-        .join(city, ["type_key", "days"])
+    )
+
+
+def _score_zones(cells: DataFrame, max_radius: int, period_days: Sequence[int]) -> DataFrame:
+    """Every zone and period with a recent incident, with its `expected` count and `score`."""
+    city = _sum_by_period(cells, ["type_key"], period_days).withColumnsRenamed(
+        {count: f"city_{count}" for count in ("cells", "ever", "recent", "in_season")}
+    )
+    in_zones = shift_cells(cells, square(max_radius)).withColumn(
+        "radius", F.explode(F.sequence("ring", F.lit(max_radius)))
+    )
+    zones = _sum_by_period(in_zones, ["type_key", *CELL, "radius"], period_days).join(
+        city, ["type_key", "days"]
     )
     expectations, scores = [], []
     for baseline in ("in_season", "ever"):

@@ -1,15 +1,16 @@
 """Counts on a square map grid."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import cell_of, is_placed
-from beatledger.functions.numbers import widen
+from beatledger.functions.numbers import or_zero, widen
 from beatledger.operators.aggregates import count_by, count_with_arrests, overall
 from beatledger.operators.components import connected_components
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 
 CELL_M = 250
@@ -46,11 +47,10 @@ def grid_density(incidents: DataFrame, cell_m: int = CELL_M) -> DataFrame:
     Each count is handed to its nine cells and summed there, which needs no join and also yields
     the empty cells that border an occupied one.
     """
-    used = incidents.where(is_placed() & F.col("occurred_at").isNotNull())
-    keyed = used.withColumns({"year": F.year("occurred_at"), **cell_of(cell_m)})
+    counts = count_with_arrests(_by_year_and_cell(incidents, cell_m), ["year", *CELL])
     is_own = (F.col("ring") == 0).cast("int")
     return (
-        shift_cells(count_with_arrests(keyed, ["year", *CELL]), square(1))
+        shift_cells(counts, square(1))
         .groupBy("year", *CELL)
         .agg(
             F.sum(F.col("n") * is_own).alias("n"),
@@ -87,3 +87,39 @@ def hotspot_areas(incidents: DataFrame, cell_m: int = CELL_M, times_mean: int =
         F.sum("n").alias("area_n"),
     )
     return members.join(areas, "component").drop("component", "node")
+
+
+def hotspot_hit_rates(
+    incidents: DataFrame, budgets: Sequence[int] = (10, 50, 250), cell_m: int = CELL_M
+) -> DataFrame:
+    """How well each year's busiest cells would have directed the next year's patrols.
+
+    For each `year` that follows one with incidents, and each budget of `cells`: the year's placed
+    incidents `n`, the `hits` in that many of the previous year's busiest cells, their share
+    `hit_rate`, and `best_rate`, the share that the same budget could cover with hindsight.
+    """
+    counts = checkpointed(count_by(_by_year_and_cell(incidents, cell_m), ["year", *CELL]))
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("n"), *CELL))
+    chosen = (
+        counts.withColumn("place", place)
+        .where(F.col("place") <= max(budgets))
+        .withColumn("cells", F.explode(F.lit(list(budgets))))
+        .where(F.col("place") <= F.col("cells"))
+    )
+    hits = (
+        chosen.select((F.col("year") + 1).alias("year"), *CELL, "cells")
+        .join(counts, ["year", *CELL], "left")
+        .groupBy("year", "cells")
+        .agg(or_zero(F.sum("n")).alias("hits"))
+    )
+    best = chosen.groupBy("year", "cells").agg(F.sum("n").alias("best"))
+    return (
+        hits.join(best, ["year", "cells"])
+        .join(counts.groupBy("year").agg(F.sum("n").alias("n")), "year")
+        .selectExpr("year", "cells", "n", "hits", "hits / n AS hit_rate", "best / n AS best_rate")
+    )
+
+
+def _by_year_and_cell(incidents: DataFrame, cell_m: int) -> DataFrame:
+    used = having(incidents, "occurred_at").where(is_placed())
+    return used.withColumns({"year": F.year("occurred_at"), **cell_of(cell_m)})

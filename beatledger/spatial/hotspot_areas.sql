@@ -10,7 +10,8 @@ reach AS (
     UNION
     SELECT cell_x, cell_y, own_n, dense.x, dense.y, dense.n
     FROM reach JOIN dense
-        ON dense.x BETWEEN reach.x - 1 AND reach.x + 1 AND dense.y BETWEEN reach.y - 1 AND reach.y + 1
+        ON dense.x BETWEEN reach.x - 1 AND reach.x + 1
+        AND dense.y BETWEEN reach.y - 1 AND reach.y + 1
 )
 SELECT
     cell_x,

@@ -1,7 +1,7 @@
 """Counting the earlier incidents near each incident, exactly, without forming all pairs.
 
 Incidents of one type at one point and instant are first merged into a weighted *moment*. Each
-moment then probes the grid cells around it, for the current and the previous period:
+moment then probes the grid cells around it, in the periods that its time span touches:
 
 - a cell with few moments is compared with the probe moment by moment;
 - a crowded cell wholly within reach answers from a running total along its timeline, at the
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import (
     bounding_box,
-    cell_index,
     cell_of,
     cells_in_reach,
     farthest_in_box,
@@ -24,24 +23,26 @@ from beatledger.functions.geometry import (
     nearest_in_box,
     squared_length,
 )
-from beatledger.functions.numbers import or_zero
-from beatledger.functions.text import name_key
 from beatledger.functions.times import hours, time_slot
-from beatledger.operators.aggregates import count_by, union_all
+from beatledger.operators.aggregates import union_all
+from beatledger.operators.incidents import having
 from beatledger.operators.ordered import scan, slice_groups
 from beatledger.plans.hints import broadcast_if_small
-from beatledger.plans.lineage import checkpointed
-from beatledger.plans.skew import salted_join
+from beatledger.plans.lineage import checkpointed, written
+from beatledger.plans.skew import lookup_join, salted_join
 
-_MOMENT = ["type_key", "x_m", "y_m", "occurred_at"]
+_MOMENT = ["occurred_at", "x_m", "y_m", "type_key"]
 _CELL = ["type_key", "period", "cell_x", "cell_y"]
 
 # Nested grids from coarse to fine, in metres. Each size divides the one before.
-_CELL_SIZES = (512, 64, 8, 1)
+_CELL_SIZES = (1024, 128, 16, 1)
+
+# Shuffling a probe costs as much as a hundred comparisons, so cells are large in time as well.
+_SPANS_PER_PERIOD = 2
 
 
 def count_forerunners(
-    incidents: DataFrame, reach_m: int = 200, span_hours: int = 168, crowd: int = 128
+    incidents: DataFrame, reach_m: int = 200, span_hours: int = 168, crowd: int = 1024
 ) -> DataFrame:
     """For each placed incident, its `forerunners` and the time of the latest of them.
 
@@ -49,33 +50,40 @@ def count_forerunners(
     most `span_hours`. A cell with more than `crowd` moments counts as crowded; this decides how
     the work is done and never changes the result.
     """
-    used = (
-        incidents.where(is_placed())
-        .withColumn("type_key", name_key("primary_type"))
-        .select("incident_id", *_MOMENT)
-        .dropna()
+    used = having(incidents, *_MOMENT).where(is_placed()).select("incident_id", *_MOMENT)
+    moments = written(
+        used.groupBy(*_MOMENT).agg(F.min("incident_id").alias("moment_id"), F.count("*").alias("n"))
     )
-    moments = checkpointed(count_by(used, _MOMENT))
     totals = (
         _search(moments, reach_m, span_hours, crowd)
-        .groupBy(*_MOMENT)
+        .groupBy("moment_id")
         .agg(F.sum("n").alias("forerunners"), F.max("source_at").alias("latest_forerunner_at"))
     )
-    return salted_join(used, totals, _MOMENT, "left").select(
-        "incident_id", "type_key", or_zero("forerunners").alias("forerunners"), "latest_forerunner_at"
-    )
+    answered = salted_join(_members(used, moments), totals, ["moment_id"], "left")
+    return answered.drop("moment_id").fillna(0, "forerunners")
+
+
+def _members(used: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each incident with its `moment_id`. Only moments of several incidents need a lookup."""
+    columns = ["incident_id", "type_key", "moment_id"]
+    single = moments.where(F.col("n") == 1).withColumn("incident_id", F.col("moment_id"))
+    several = lookup_join(used, moments.where(F.col("n") > 1), _MOMENT)
+    return single.select(columns).union(checkpointed(several.select(columns)))
 
 
 def _search(moments: DataFrame, reach_m: int, span_hours: int, crowd: int) -> DataFrame:
-    """Partial answers: a moment, `n` of its forerunners, and `source_at` of their latest."""
-    period = time_slot("occurred_at", span_hours)
-    sources = moments.withColumn("period", period).withColumnsRenamed(
-        {"x_m": "source_x", "y_m": "source_y", "occurred_at": "source_at"}
+    """Partial answers: a `moment_id`, `n` of its forerunners, and `source_at` of their latest."""
+    period_hours = span_hours * _SPANS_PER_PERIOD
+    period = time_slot("occurred_at", period_hours)
+    first_period = time_slot(F.col("occurred_at") - hours(span_hours), period_hours)
+    sources = (
+        moments.drop("moment_id")
+        .withColumns({"period": period, **cell_of(_CELL_SIZES[0])})
+        .withColumnsRenamed({"x_m": "source_x", "y_m": "source_y", "occurred_at": "source_at"})
     )
-    sources = sources.withColumns(cell_of(_CELL_SIZES[0], "source_x", "source_y"))
     probes = (
         moments.drop("n")
-        .withColumn("period", F.explode(F.array(period, period - 1)))
+        .withColumn("period", F.explode(F.sequence(first_period, period)))
         .withColumn("cell_x", cells_in_reach("x_m", reach_m, _CELL_SIZES[0]))
         .withColumn("cell_y", cells_in_reach("y_m", reach_m, _CELL_SIZES[0]))
     )
@@ -83,11 +91,9 @@ def _search(moments: DataFrame, reach_m: int, span_hours: int, crowd: int) -> Da
     answers, covering, timelines = [], [], []
     for level, cell_m in enumerate(_CELL_SIZES):
         if level:
-            probes, sources = _divide_cells(probes, sources, cell_m)
-        boxes = sources.groupBy(*_CELL).agg(
-            F.count("*").alias("moments"), *bounding_box("source_x", "source_y")
-        )
-        crowded = checkpointed(boxes.where(F.col("moments") > crowd))
+            sources = sources.withColumns(cell_of(cell_m, "source_x", "source_y"))
+            probes = _probe_parts(probes, _boxes(sources), _CELL_SIZES[level - 1], cell_m, reach_m)
+        crowded = checkpointed(_boxes(sources).where(F.col("moments") > crowd))
         if crowded.isEmpty():
             answers.append(_compare(probes, sources, reach_m, span_hours))
             break
@@ -95,7 +101,7 @@ def _search(moments: DataFrame, reach_m: int, span_hours: int, crowd: int) -> Da
         sparse = (side.join(crowded, _CELL, "left_anti") for side in (probes, sources))
         answers.append(_compare(*sparse, reach_m, span_hours))
 
-        sources = sources.join(crowded, _CELL, "left_semi")
+        sources = checkpointed(sources.join(crowded, _CELL, "left_semi"))
         reaching = checkpointed(probes.join(crowded, _CELL).where(nearest_in_box() <= reach_m**2))
         covers = farthest_in_box() <= reach_m**2
         covering.append(reaching.where(covers).withColumn("level", F.lit(level)))
@@ -109,30 +115,36 @@ def _search(moments: DataFrame, reach_m: int, span_hours: int, crowd: int) -> Da
     return union_all(answers)
 
 
-def _divide_cells(probes: DataFrame, sources: DataFrame, cell_m: int) -> tuple[DataFrame, DataFrame]:
-    """Move both sides to a finer grid; a probe goes to every occupied part of its cell."""
-    parts = sources.select(
-        *_CELL,
-        cell_index("source_x", cell_m).alias("part_x"),
-        cell_index("source_y", cell_m).alias("part_y"),
-    ).distinct()
-    finer_probes = (
-        probes.join(parts, _CELL)
-        .drop("cell_x", "cell_y")
-        .withColumnsRenamed({"part_x": "cell_x", "part_y": "cell_y"})
+def _boxes(sources: DataFrame) -> DataFrame:
+    """Each occupied cell with its number of `moments` and their bounding box."""
+    box = bounding_box("source_x", "source_y")
+    return sources.groupBy(*_CELL).agg(F.count("*").alias("moments"), *box)
+
+
+def _probe_parts(
+    probes: DataFrame, parts: DataFrame, cell_m: int, part_m: int, reach_m: int
+) -> DataFrame:
+    """Send each probe on from its cell to those occupied `parts` of it that are within reach."""
+    in_cells = broadcast_if_small(checkpointed(parts.withColumns(cell_of(cell_m, "west", "south"))))
+    return (
+        probes.join(in_cells, _CELL)
+        .where(nearest_in_box() <= reach_m**2)
+        .withColumns(cell_of(part_m, "west", "south"))
+        .select(*probes.columns)
     )
-    finer_sources = sources.withColumns(cell_of(cell_m, "source_x", "source_y"))
-    return checkpointed(finer_probes), checkpointed(finer_sources)
 
 
 def _compare(probes: DataFrame, sources: DataFrame, reach_m: int, span_hours: int) -> DataFrame:
     """Test each probe against each of the few moments in its cell."""
     squared = squared_length(F.col("x_m") - F.col("source_x"), F.col("y_m") - F.col("source_y"))
-    then, now = F.col("source_at"), F.col("occurred_at")
+    is_in_span = F.expr("source_at >= since AND source_at < occurred_at")
+    # The join sorts far faster when its first key tells the cells apart.
+    spread = F.xxhash64(*_CELL)
     return (
-        probes.join(sources, _CELL)
-        .where((squared <= reach_m**2) & (then < now) & (then >= now - hours(span_hours)))
-        .select(*_MOMENT, "n", "source_at")
+        probes.withColumns({"spread": spread, "since": F.col("occurred_at") - hours(span_hours)})
+        .join(sources.withColumn("spread", spread), ["spread", *_CELL])
+        .where(is_in_span & (squared <= reach_m**2))
+        .select("moment_id", "n", "source_at")
     )
 
 
@@ -142,14 +154,14 @@ def _read_timelines(probes: DataFrame, sources: DataFrame, span_hours: int) -> D
     A source adds its weight when it happens and takes it back a span later. At equal times the
     probes come first, so they miss simultaneous sources and still see those a full span old.
     """
-    timeline, order = ["level", *_CELL], ["at", "is_source", "x_m", "y_m"]
+    timeline, order = ["level", *_CELL], ["at", "is_source", "moment_id"]
     enters = F.struct(F.col("source_at").alias("at"), F.col("n").alias("change"))
     leaves = F.struct(
         (F.col("source_at") + hours(span_hours)).alias("at"), (-F.col("n")).alias("change")
     )
     events = union_all(
         [
-            probes.select(*timeline, "x_m", "y_m", F.col("occurred_at").alias("at")),
+            probes.select(*timeline, "moment_id", F.col("occurred_at").alias("at")),
             sources.select(*timeline, F.inline(F.array(enters, leaves))),
         ]
     ).withColumns(
@@ -165,8 +177,4 @@ def _read_timelines(probes: DataFrame, sources: DataFrame, span_hours: int) -> D
         totals={"n": F.col("change")},
         before={"source_at": "entered_at"},
     )
-    return (
-        totals.where(~F.col("is_source") & (F.col("n") > 0))
-        .withColumnRenamed("at", "occurred_at")
-        .select(*_MOMENT, "n", "source_at")
-    )
+    return totals.where("NOT is_source AND n > 0").select("moment_id", "n", "source_at")

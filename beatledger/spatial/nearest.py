@@ -14,7 +14,7 @@ from beatledger.functions.geometry import (
     nearest_in_box,
     squared_length,
 )
-from beatledger.plans.lineage import checkpointed
+from beatledger.plans.lineage import written
 from beatledger.plans.skew import salted_join
 from beatledger.spatial.grid import CELL
 
@@ -34,7 +34,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, reach_m: int) -> DataFram
     and keeps only the few cells that could still beat the nearest site seen so far, so its work
     stays the same however dense the map becomes.
     """
-    sites = checkpointed(sites)
+    sites = written(sites)
     candidates = (
         points.withColumn("cell_x", cells_in_reach("x_m", reach_m, _CELL_SIZES[0]))
         .withColumn("cell_y", cells_in_reach("y_m", reach_m, _CELL_SIZES[0]))
@@ -72,7 +72,8 @@ def fill_missing_districts(
     )
     lacking = incidents.join(districts, "district_id", "left_anti").select("incident_id", *_POINT)
     nearest = nearest_sites(lacking.where(is_placed()).select(*_POINT).distinct(), donors, reach_m)
-    return salted_join(lacking, nearest, _POINT, "left").select("incident_id", "site.*", "distance_m")
+    filled = salted_join(lacking, nearest, _POINT, "left")
+    return filled.select("incident_id", "site.*", "distance_m")
 
 
 def _refine(candidates: DataFrame, sites: DataFrame, coarse_m: int, fine_m: int) -> DataFrame:

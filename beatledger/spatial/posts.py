@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import is_placed
 from beatledger.operators.aggregates import count_by
-from beatledger.plans.lineage import checkpointed
+from beatledger.plans.lineage import written
 from beatledger.sources.tables import small_table
 
 Position = tuple[float, float]
@@ -25,7 +25,7 @@ def place_posts(incidents: DataFrame, districts: DataFrame, tolerance: float = 0
     centres = placed.groupBy("district_id").agg(F.avg("x_m"), F.avg("y_m"))
     listed = centres.join(districts, "district_id", "left_semi")
     posts = sorted((x, y) for _, x, y in listed.collect())
-    points = checkpointed(count_by(placed, ["x_m", "y_m"]))
+    points = written(count_by(placed, ["x_m", "y_m"]))
 
     loads: dict[int, int] = {}
     while posts:
@@ -43,7 +43,7 @@ def place_posts(incidents: DataFrame, districts: DataFrame, tolerance: float = 0
 
 def _serve(points: DataFrame, posts: list[Position]) -> DataFrame:
     """For each `post` that is the first nearest to any point: load, mean position and cost."""
-    squares = (f"(x_m - {x!r}D) * (x_m - {x!r}D) + (y_m - {y!r}D) * (y_m - {y!r}D)" for x, y in posts)
+    squares = (f"pow(x_m - {x!r}D, 2) + pow(y_m - {y!r}D, 2)" for x, y in posts)
     least = F.array_min("squares")
     weight = F.col("n").cast("double")
     return (

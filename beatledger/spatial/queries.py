@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.sources.tables import read_table
-from beatledger.spatial import emerging, grid, near_repeats, nearest, posts
+from beatledger.spatial import emerging, geocoding, grid, near_repeats, nearest, posts
 
 
 def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,11 @@ def hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.hotspot_areas(read_table(spark, data_dir, "incident_records"))
 
 
+def hotspot_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's incidents that fell into the previous year's busiest cells."""
+    return grid.hotspot_hit_rates(read_table(spark, data_dir, "incident_records"))
+
+
 def near_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every incident, those of its type within 200 metres in the week before."""
     return near_repeats.count_forerunners(read_table(spark, data_dir, "incident_records"))
@@ -28,6 +33,11 @@ def fill_missing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def locate_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For incidents without a position, the mean position of the others on their street block."""
+    return geocoding.locate_by_block(read_table(spark, data_dir, "incident_records"))
+
+
 def emerging_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas and recent periods with more of a crime type than its places and seasons explain."""
     return emerging.emerging_clusters(read_table(spark, data_dir, "incident_records"))

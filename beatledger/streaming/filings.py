@@ -3,13 +3,13 @@
 An incident may be filed years late and must still count, so these streams set no watermark.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.functions.text import name_key
 from beatledger.functions.times import day_of, hours, time_slot
 from beatledger.operators.aggregates import count_with_arrests
+from beatledger.operators.incidents import having
 from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.lineage import checkpointed
 from beatledger.sources.commits import Snapshot
@@ -58,7 +58,7 @@ def start_block_bursts(spark: SparkSession, inbox: Inbox, root: str) -> Streamin
     Without a watermark, Spark's session windows could only republish every run in every batch.
     Here a batch writes just the runs that it starts or extends, and retires those it absorbs.
     """
-    filings = _filings(inbox.updates(spark), name_key("street_block").alias("block_key"))
+    filings = _filings(inbox.updates(spark), "block_key")
     return start_publishing(filings, inbox, root, _extend_runs)
 
 
@@ -67,10 +67,10 @@ def read_block_bursts(spark: SparkSession, root: str) -> DataFrame:
     return _RUNS.read(Snapshot(spark, root)).where(F.col("n") >= 2)
 
 
-def _filings(updates: DataFrame, *values: Column | str) -> DataFrame:
+def _filings(updates: DataFrame, *values: str) -> DataFrame:
     """The first delivery of each insert message that has a time and all of `values`."""
-    inserts = updates.where(F.col("change_kind") == "insert")
-    return inserts.select("update_id", "occurred_at", *values).dropna().dropDuplicates(["update_id"])
+    inserts = having(updates, "occurred_at", *values).where(F.col("change_kind") == "insert")
+    return inserts.select("update_id", "occurred_at", *values).dropDuplicates(["update_id"])
 
 
 def _extend_runs(filings: DataFrame, snapshot: Snapshot) -> None:

@@ -64,8 +64,10 @@ def _match(batch: DataFrame, snapshot: Snapshot) -> None:
         .withColumn("arrest_at", F.when(F.col("is_arrest"), F.col("updated_at")))
     )
     incident, order = ["incident_id"], ["updated_at", "is_arrest", "update_id"]
-    ahead = scan(slice_groups(messages, incident, order), incident, order, after={"next": "arrest_at"})
     is_in_time = F.col("next") <= F.col("updated_at") + hours(FOLLOW_UP_HOURS)
-    matched = ahead.withColumn("matched_at", F.when(~F.col("is_arrest") & is_in_time, F.col("next")))
-    changes = matched.where(F.col("is_new") | ~F.col("matched_at").eqNullSafe(F.col("published_at")))
+    changes = (
+        scan(slice_groups(messages, incident, order), incident, order, after={"next": "arrest_at"})
+        .withColumn("matched_at", F.when(~F.col("is_arrest") & is_in_time, F.col("next")))
+        .where(F.col("is_new") | ~F.col("matched_at").eqNullSafe(F.col("published_at")))
+    )
     _MESSAGES.merge(snapshot, changes.select(*arrived.columns, "matched_at"))

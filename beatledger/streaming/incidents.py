@@ -76,7 +76,8 @@ def start_corrected_counts(records: DataFrame, inbox: Inbox, root: str) -> Strea
         )
         counts.where(F.col("n") > 0).write.parquet(snapshot.replace(_COUNTS))
 
-    return start_publishing(feed_versions(inbox.updates(spark)).select(*counted), inbox, root, write)
+    feed = feed_versions(inbox.updates(spark)).select(*counted)
+    return start_publishing(feed, inbox, root, write)
 
 
 def read_corrected_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,10 @@ A stream keeps its progress in `<root>/progress`, beside its output, so the two
 up with those of another run. Starting a job again on the same root resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.sources.commits import Snapshot
@@ -14,6 +15,14 @@ from beatledger.sources.inbox import Inbox
 
 BatchWriter = Callable[[DataFrame, Snapshot], None]
 
+# These streams keep their state for good, so it belongs on disk and not on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_publishing(
     stream: DataFrame, inbox: Inbox, root: str, write: BatchWriter, output_mode: str = "append"
@@ -25,7 +34,7 @@ def start_publishing(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = Snapshot(batch.sparkSession, root)
+        snapshot = Snapshot(stream.sparkSession, root)
         if batch_id > snapshot.batch_id:
             write(batch, snapshot)
             snapshot.commit(batch_id)
@@ -35,26 +44,18 @@ def start_publishing(
         else:
             raise RuntimeError(f"the stream's progress in {root} is older than its output")
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/progress")
-        .trigger(**inbox.trigger)
-        .foreachBatch(publish)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    with _state_defaults(stream.sparkSession):
+        return writer.trigger(**inbox.trigger).start(checkpointLocation=f"{root}/progress")
 
 
 def start_appending(
     stream: DataFrame, inbox: Inbox, root: str, table: str, divide_by: str
 ) -> StreamingQuery:
     """Start appending `stream` exactly once to the Parquet table `<root>/<table>`."""
-    return (
-        stream.writeStream.format("parquet")
-        .partitionBy(divide_by)
-        .option("checkpointLocation", f"{root}/progress/{table}")
-        .trigger(**inbox.trigger)
-        .start(f"{root}/{table}")
-    )
+    writer = stream.writeStream.format("parquet").partitionBy(divide_by).trigger(**inbox.trigger)
+    with _state_defaults(stream.sparkSession):
+        return writer.start(f"{root}/{table}", checkpointLocation=f"{root}/progress/{table}")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -66,3 +67,16 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks while a stream starts and copies them."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

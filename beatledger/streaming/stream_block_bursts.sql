@@ -11,7 +11,9 @@ marked AS (
     FROM filings
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY block_key ORDER BY occurred_at) AS run
+    SELECT
+        *,
+        count(*) FILTER (follows_gap) OVER (PARTITION BY block_key ORDER BY occurred_at) AS run
     FROM marked
 )
 SELECT block_key, min(occurred_at) AS first_at, max(occurred_at) AS last_at, count(*) AS n

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.text import name_key
 from beatledger.functions.times import hours, seconds_between
 from beatledger.operators.aggregates import count_by, overall
-from beatledger.operators.ordered import scan, slice_groups
+from beatledger.operators.incidents import having
+from beatledger.operators.ordered import running_totals, scan, slice_groups, slice_table
 
 _REPEAT_HOURS = 30 * 24
 
 
 def block_concentration(incidents: DataFrame) -> DataFrame:
     """All blocks by `position`, busiest first, with the running count and share of incidents."""
-    blocks = incidents.select(name_key("street_block").alias("block_key")).dropna()
-    order = ["quietness", "block_key"]
-    counts = count_by(blocks, "block_key").withColumn("quietness", -F.col("n"))
-    sliced = slice_groups(counts, [], order)
-    ranked = scan(sliced, [], order, totals={"position": F.lit(1), "cumulative_n": F.col("n")})
+    counts = count_by(having(incidents, "block_key"), "block_key")
+    order = [F.desc("n"), "block_key"]
+    sliced = slice_table(counts, order)
+    ranked = running_totals(sliced, order, position=F.lit(1), cumulative_n=F.col("n"))
     share = F.col("cumulative_n") / overall(sliced, F.sum("n"))
-    return ranked.select("block_key", "n", "position", "cumulative_n", share.alias("cumulative_share"))
+    return ranked.withColumn("cumulative_share", share)
 
 
 def block_repeats(incidents: DataFrame) -> DataFrame:
@@ -31,9 +30,7 @@ def block_repeats(incidents: DataFrame) -> DataFrame:
     A sliding window would recount the 30 days for every row. Instead each incident raises a
     running total when it happens and lowers it 30 days later, which takes one pass.
     """
-    used = incidents.select(
-        "incident_id", name_key("street_block").alias("block_key"), "occurred_at"
-    ).dropna()
+    used = having(incidents, "block_key", "occurred_at")
     happens = F.struct(F.col("occurred_at").alias("at"), F.lit(False).alias("expires"))
     expires = F.struct(
         (F.col("occurred_at") + hours(_REPEAT_HOURS)).alias("at"), F.lit(True).alias("expires")

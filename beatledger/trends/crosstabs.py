@@ -11,6 +11,7 @@ from beatledger.functions.text import ALL_KEYS, NO_KEY
 from beatledger.operators.aggregates import count_by, count_with_arrests, fill_gaps, overall
 from beatledger.plans.lineage import checkpointed
 from beatledger.reports.keys import by_report, key_columns, keyed_data_lines
+from beatledger.sources.files import output_mode
 from beatledger.sources.tables import write_table
 
 
@@ -34,7 +35,8 @@ def yearly_type_trend(lines: DataFrame) -> DataFrame:
     dated = keyed_data_lines(lines, ["type", "year"]).where(
         F.col("type_key").isNotNull() & F.col("year_key").rlike(r"\A[0-9]{4}\z")
     )
-    counts = checkpointed(count_by(dated, ["type_key", F.col("year_key").cast("int").alias("year")]))
+    year = F.col("year_key").try_cast("int").alias("year")
+    counts = checkpointed(count_by(dated, ["type_key", year]))
     years = counts.groupBy("year").agg(F.sum("n").alias("year_n"))
     year_before = Window.partitionBy("type_key").orderBy("year").rangeBetween(-1, -1)
     n, previous_n = F.col("n"), F.col("previous_n")
@@ -65,7 +67,8 @@ def incident_cube(lines: DataFrame) -> DataFrame:
 
 def write_cube(lines: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by `incident_cube`, and return it."""
-    return write_table(incident_cube(lines), path, "overwrite")
+    mode = output_mode(lines.sparkSession, path, replace=True)
+    return write_table(incident_cube(lines), path, mode)
 
 
 def top_locations(lines: DataFrame, places: int = 5) -> DataFrame:

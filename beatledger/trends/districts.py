@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.text import name_key
 from beatledger.operators.aggregates import count_with_arrests, overall
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 
 
@@ -13,7 +13,7 @@ def district_rates(incidents: DataFrame, districts: DataFrame) -> DataFrame:
 
     Equal rates share a rank. A district without residents has neither rate nor rank.
     """
-    dated = incidents.withColumn("year", F.year("occurred_at")).dropna(subset=["year"])
+    dated = having(incidents, "occurred_at").withColumn("year", F.year("occurred_at"))
     counts = count_with_arrests(dated, ["district_id", "year"])
     counts = checkpointed(counts.join(districts, "district_id", "left_semi"))
     rate = F.when(F.col("residents") > 0, F.col("n") * 100_000.0 / F.col("residents"))
@@ -35,14 +35,11 @@ def adjusted_arrest_rates(incidents: DataFrame) -> DataFrame:
     Every incident is expected to end in an arrest at the city's rate for its type and year. An
     `arrest_ratio` above 1 means more arrests than the district's caseload explains.
     """
-    keys = ["district_id", "type_key", "year"]
-    used = incidents.withColumns(
-        {"type_key": name_key("primary_type"), "year": F.year("occurred_at")}
-    ).dropna(subset=keys)
+    used = having(incidents, "district_id", "type_key", "occurred_at")
     all_districts = Window.partitionBy("type_key", "year")
     city_rate = F.sum("arrests").over(all_districts) / F.sum("n").over(all_districts)
     return (
-        count_with_arrests(used, keys)
+        count_with_arrests(used, ["district_id", "type_key", F.year("occurred_at").alias("year")])
         .withColumn("expected_arrests", F.col("n") * city_rate)
         .groupBy("district_id")
         .agg(*(F.sum(name).alias(name) for name in ("n", "arrests", "expected_arrests")))

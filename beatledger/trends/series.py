@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import or_zero, widen
-from beatledger.functions.text import name_key
 from beatledger.functions.times import day_of, month_of
 from beatledger.operators.aggregates import count_by, fill_gaps, overall
+from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 
 
 def hour_weekday_profile(incidents: DataFrame) -> DataFrame:
     """Each type's incidents, and their `share`, in all 168 hours of the week. Monday is 1."""
     hour_of_week = F.weekday("occurred_at") * 24 + F.hour("occurred_at")
-    used = incidents.select(name_key("primary_type").alias("type_key"), hour_of_week.alias("slot"))
-    counts = count_by(used.dropna(), ["type_key", "slot"])
+    used = having(incidents, "type_key", "occurred_at")
+    counts = count_by(used, ["type_key", hour_of_week.alias("slot")])
     return fill_gaps(counts, ["type_key"], "slot", F.sequence(F.lit(0), F.lit(7 * 24 - 1))).select(
         "type_key",
         ((F.col("slot") / 24).cast("int") + 1).alias("weekday"),
@@ -35,12 +35,8 @@ def monthly_rolling_counts(incidents: DataFrame) -> DataFrame:
     it would fall before the calendar. `year_to_date` starts again each January.
     """
     series = ["district_id", "type_key"]
-    used = incidents.select(
-        "district_id",
-        name_key("primary_type").alias("type_key"),
-        month_of("occurred_at").alias("month"),
-    )
-    counts = checkpointed(count_by(used.dropna(), [*series, "month"]))
+    used = having(incidents, *series, "occurred_at")
+    counts = checkpointed(count_by(used, [*series, month_of("occurred_at").alias("month")]))
     months = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
     along = Window.partitionBy(*series).orderBy("month")
     within_year = Window.partitionBy(*series, F.year("month")).orderBy("month")
@@ -62,11 +58,10 @@ def daily_spikes(
     Days without incidents count as 0 in the baseline but get no row, nor do days before a full
     baseline exists. `is_spike` is decided on integers, so a day exactly on the limit is none.
     """
-    used = incidents.select("district_id", day_of("occurred_at").alias("day")).dropna()
-    daily = checkpointed(count_by(used, ["district_id", "day"]))
-    baseline = (
-        Window.partitionBy("district_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
-    )
+    used = having(incidents, "district_id", "occurred_at")
+    daily = checkpointed(count_by(used, ["district_id", day_of("occurred_at").alias("day")]))
+    days = Window.partitionBy("district_id").orderBy(F.unix_date("day"))
+    baseline = days.rangeBetween(-baseline_days, -1)
     n = widen("n")
     sums = daily.withColumns(
         {"total": or_zero(F.sum(n).over(baseline)), "squares": or_zero(F.sum(n * n).over(baseline))}

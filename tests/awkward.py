@@ -13,8 +13,11 @@ from beatledger.schemas import STANDARD_HEADER
 GAP_TIME = datetime(2021, 3, 14, 2, 30)
 
 _PADDING = ["", "", "", "", " ", "\t", "\x1f", "\xa0", " \N{IDEOGRAPHIC SPACE}", "\x85"]
-_TYPES = ["AFFRAY"] * 4 + ["Affray ", " affray", "ARSON", "A", "B", "C", "É", "a\tb", "x\t", "", " "]
-_PLACES = ["ROADWAY"] * 6 + ["ROADWY", "CAFÉ", "CAFE", "BOAT, BARGE", 'THE "DEN"', "夜市", "\U0001f600", ""]
+_TYPES = ["AFFRAY"] * 4 + ["Affray ", " affray", "ARSON", *"ABCÉ", "a\tb", "x\t", "", " "]
+_PLACES = [
+    *["ROADWAY"] * 6,
+    *["ROADWY", "CAFÉ", "CAFE", "BOAT, BARGE", 'THE "DEN"', "夜市", "\U0001f600", ""],
+]
 _BLOCKS = ["INTAKE"] * 4 + [" intake ", "1 ASH RD", "2 ELM RD", "3 OAK RD", "\xa04 FIR RD", "", "ｚ"]
 _FLAGS = ["true", "true", "TRUE", "false", "False", " true", "1", "yes", ""]
 _NUMBERS = ["7", "007", "12", "", " 3 ", "-4", "1.5", "9" * 9, "9" * 10, "9" * 18, "9" * 19, "٣"]
@@ -33,7 +36,7 @@ _HEADERS = [
     "Id,Case Number,Date",
     '"ID",Case Number,Date',
 ]
-_COUNTS = ["1", "1", "2", "0", "-3", "+3", "007", " 5", "\t6", "1.5", "1e3", "1,000", "x", "", "1\t2"]
+_COUNTS = ["1", "1", "2", "0", "-3", "+3", "007", " 5", "\t6", "1.5", "1e3", "1,000", "", "1\t2"]
 _HUGE_COUNTS = [str(2**40), str(2**63), str(-(2**63) - 1), "0" * 30 + "4", "٣", "1_0", "+", "1L"]
 _HOUR_STEPS = [0, 0, 0, 0, 6, 12, 18, 24, 168, 336, 720, 1440, 24 * 365, 24 * 730, 24 * 1100]
 
@@ -98,7 +101,7 @@ def _raw_line(rng: random.Random) -> str:
     elif damage < 0.2:
         fields += ["extra", ""]
     elif damage < 0.27:
-        fields[rng.randrange(15)] = rng.choice(['"open', 'mid"dle', '"a"b', ' "a"', '"""'])
+        fields[rng.randrange(15)] = rng.choice(['"open', 'mid"dle', '"a"b', ' "a"', '"""', "#7.0"])
     return ",".join(fields)
 
 

@@ -51,7 +51,9 @@ def ids(spark, root, years=None) -> list[int]:
     return [row[0] for row in rows_of(stored.read_incidents(spark, root, years))]
 
 
-def test_batches_in_any_order_give_the_same_table(spark, records, shuffled_batches, awkward_dir, tmp_path):
+def test_batches_in_any_order_give_the_same_table(
+    spark, records, shuffled_batches, awkward_dir, tmp_path
+):
     stored.create_incident_table(records, str(tmp_path))
     for batch in shuffled_batches:
         stored.merge_updates(batch, str(tmp_path))

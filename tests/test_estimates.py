@@ -60,7 +60,8 @@ def test_estimated_type_counts_are_near_the_exact_ones(spark, data_dir):
 def test_distinct_cases_are_near_the_exact_numbers(spark, data_dir):
     exact = sql_rows(
         f"""
-        SELECT coalesce(type_key, 'ALL'), coalesce(year_key, 'ALL'), count(*), count(DISTINCT number)
+        SELECT
+            coalesce(type_key, 'ALL'), coalesce(year_key, 'ALL'), count(*), count(DISTINCT number)
         FROM (SELECT *, lower(trim(fields[2], ws)) AS number FROM ({equivalent_sql("keyed_lines")}))
         WHERE type_key IS NOT NULL AND year_key IS NOT NULL AND number <> ''
         GROUP BY CUBE (type_key, year_key)
@@ -75,7 +76,8 @@ def test_distinct_cases_are_near_the_exact_numbers(spark, data_dir):
 
 def test_summaries_of_overlapping_exports_count_a_case_once(spark):
     def summary(*cases: str):
-        return sketches.summarise_cases(lines_of(spark, [f"1,{case},1/2/2020,b,u,T" for case in cases]))
+        texts = [f"1,{case},1/2/2020,b,u,T" for case in cases]
+        return sketches.summarise_cases(lines_of(spark, texts))
 
     merged = sketches.estimate_cases(summary("a", "b").union(summary(" B", "c", "")))
     assert ("ALL", "ALL", 4, 3) in rows_of(merged)
@@ -90,7 +92,9 @@ def test_a_pair_exactly_on_the_threshold_is_found_in_a_long_tail(spark):
 def test_delay_quantiles_are_real_delays_at_nearly_the_right_rank(spark, data_dir):
     delays = sql_rows(
         """
-        SELECT district_id, list_sort(list((epoch_us(updated_at) - epoch_us(occurred_at)) // 1000000))
+        SELECT
+            district_id,
+            list_sort(list((epoch_us(updated_at) - epoch_us(occurred_at)) // 1000000))
         FROM incident_records
         WHERE district_id IS NOT NULL AND updated_at >= occurred_at
         GROUP BY district_id
@@ -136,6 +140,7 @@ def test_raking_matches_a_plain_loop(spark, data_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_raking_gives_the_same_weights_when_distributed(spark, awkward_dir):
-    sample, full = (read_table(spark, awkward_dir, name) for name in ("sample_lines", "incident_lines"))
+    sample = read_table(spark, awkward_dir, "sample_lines")
+    full = read_table(spark, awkward_dir, "incident_lines")
     result = raking.rake_weights(sample, full, passes=20)
     assert_same_rows(rows_of(result), raked_by_hand(awkward_dir, passes=20))

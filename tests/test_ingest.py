@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from beatledger.ingest import export, loading, parsing
+from beatledger.ingest import export, loading, parsing, repair
 from beatledger.schemas import FIELD_INDEX, INCIDENT_COLUMNS, STANDARD_HEADER
 from tests.awkward import GAP_TIME
 from tests.support import folder_state, incidents_of, lines_of, part_texts, rows_of, write_text
@@ -67,6 +67,30 @@ def test_values_are_typed_or_null(spark):
     assert [row[column] for row, (column, _, _) in zip(rows, VALUES)] == [v for _, _, v in VALUES]
 
 
+def test_only_faults_of_notation_are_repaired(spark):
+    damaged = [
+        line_with(incident_id="#1", occurred_at="2019-03-27"),
+        line_with(description='12" gap', location_type=' "BOAT, BARGE"'),
+        line_with(updated_at="03/28/2019 09:05:00 PM") + ",,",
+        line_with(occurred_at="2019-02-30"),
+        line_with()[:40],
+    ]
+    mended = repair.repair_lines(parsing.rejected_lines(lines_of(spark, damaged)))
+    assert rows_of(mended.select("line_id", "repairs", "line")) == [
+        (
+            1,
+            "decorated_id,iso_date,midnight_assumed",
+            line_with(occurred_at="03/27/2019 12:00:00 AM"),
+        ),
+        (
+            2,
+            "space_before_quote,stray_quote",
+            line_with(description='"12"" gap"', location_type='"BOAT, BARGE"'),
+        ),
+        (3, "trailing_commas", line_with(updated_at="03/28/2019 09:05:00 PM")),
+    ]
+
+
 def test_load_divides_by_year_and_a_rerun_replaces_both_outputs(spark, tmp_path):
     other_year = line_with(occurred_at="03/27/2020 09:05:00 PM")
     output = tmp_path / "out"
@@ -77,7 +101,8 @@ def test_load_divides_by_year_and_a_rerun_replaces_both_outputs(spark, tmp_path)
 
     second = write_text(tmp_path / "second.csv", [other_year, other_year, " too,short "])
     loading.load_incidents(spark, second, str(output))
-    assert rows_of(loading.read_loaded_incidents(spark, str(output)).select("year")) == [(2020,)] * 2
+    loaded = loading.read_loaded_incidents(spark, str(output))
+    assert rows_of(loaded.select("year")) == [(2020,), (2020,)]
     (rejected,) = spark.read.parquet(str(output / "quarantine")).collect()
     assert (rejected.line, rejected.reason) == (" too,short ", "wrong_width")
     assert rejected.source_file.endswith("second.csv")

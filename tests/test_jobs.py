@@ -71,9 +71,16 @@ def test_arrest_report_replaces_earlier_output_entirely(export, tmp_path):
         assert part_texts(tmp_path / "out") == [RESULTS["arrest"]]
 
 
-def test_a_folder_that_holds_the_input_is_never_replaced(export, tmp_path):
-    assert run("count-by-arrest", export, tmp_path) == 1
-    assert Path(export).exists()
+def test_a_folder_that_holds_the_input_is_never_replaced(tmp_path):
+    source = write_text(tmp_path / "part-00000", EXPORT)
+    assert run("count-by-arrest", source, tmp_path) == 1
+    assert Path(source).exists()
+
+
+def test_a_folder_with_other_files_is_never_replaced(export, tmp_path):
+    notes = write_text(tmp_path / "home" / "notes.txt", ["keep me"])
+    assert run("count-by-arrest", export, tmp_path / "home") == 1
+    assert Path(notes).exists()
 
 
 def test_strict_year_job_fails_without_leaving_a_result(tmp_path):

@@ -1,7 +1,7 @@
 """The models on held-out incidents, and the independence of their answers from those."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from statistics import fmean
 
 import numpy as np
@@ -30,7 +30,9 @@ def records(medium_dir) -> list[dict]:
     return records_in(medium_dir)
 
 
-def test_arrest_model_beats_type_rates_without_seeing_the_answers(spark, medium_dir, records, tmp_path):
+def test_arrest_model_beats_type_rates_without_seeing_the_answers(
+    spark, medium_dir, records, tmp_path
+):
     scores = rows_of(queries.predict_arrest(spark, medium_dir))
     later = [record for record in records if year_of(record) >= 2023]
     assert [row[:2] for row in scores] == [(row["incident_id"], row["arrest"]) for row in later]
@@ -49,7 +51,9 @@ def test_arrest_model_beats_type_rates_without_seeing_the_answers(spark, medium_
     model_error, baseline_error = np.mean(errors, axis=0)
     assert model_error < 0.95 * baseline_error
 
-    flipped = [row | {"arrest": not row["arrest"]} if year_of(row) >= 2023 else row for row in records]
+    flipped = [
+        row | {"arrest": not row["arrest"]} if year_of(row) >= 2023 else row for row in records
+    ]
     again = queries.predict_arrest(spark, write_tables(tmp_path, incident_records=flipped))
     assert [row[2] for row in rows_of(again)] == pytest.approx([row[2] for row in scores], abs=1e-9)
 
@@ -64,10 +68,13 @@ def test_error_report_compares_with_type_rates(spark):
     assert rows_of(report) == [(2, 0.125, 0.125)]
 
 
-def test_type_model_agrees_without_seeing_the_answers_or_the_case(spark, medium_dir, records, tmp_path):
+def test_type_model_agrees_without_seeing_the_answers_or_the_case(
+    spark, medium_dir, records, tmp_path
+):
     predictions = rows_of(queries.predict_type_from_description(spark, medium_dir))
     unseen = [row for row in records if not (year_of(row) < 2023 and type_of(row))]
-    assert [row[:2] for row in predictions] == [(row["incident_id"], type_of(row)) for row in unseen]
+    expected = [(row["incident_id"], type_of(row)) for row in unseen]
+    assert [row[:2] for row in predictions] == expected
     assert fmean(recorded == guess for _, recorded, guess in predictions if recorded) >= 0.8
 
     altered = [
@@ -76,7 +83,8 @@ def test_type_model_agrees_without_seeing_the_answers_or_the_case(spark, medium_
         | ({} if year_of(row) < 2023 else {"primary_type": "other"})
         for row in records
     ]
-    again = queries.predict_type_from_description(spark, write_tables(tmp_path, incident_records=altered))
+    altered_dir = write_tables(tmp_path, incident_records=altered)
+    again = queries.predict_type_from_description(spark, altered_dir)
     assert [row[2] for row in rows_of(again)] == [row[2] for row in predictions]
 
 
@@ -92,7 +100,10 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("training", "expected_type"),
-    [([], None), ([{"occurred_at": datetime(2020, 1, 1), "primary_type": "T", "arrest": True}], "t")],
+    [
+        ([], None),
+        ([{"occurred_at": datetime(2020, 1, 1), "primary_type": "T", "arrest": True}], "t"),
+    ],
 )
 def test_models_cope_with_next_to_no_training(spark, tmp_path, training, expected_type):
     rows = [{"incident_id": 0, **row} for row in training]
@@ -100,7 +111,33 @@ def test_models_cope_with_next_to_no_training(spark, tmp_path, training, expecte
     data_dir = write_tables(tmp_path, incident_records=rows)
     ((_, _, probability),) = rows_of(queries.predict_arrest(spark, data_dir))
     assert 0.5 <= probability < 1
-    assert rows_of(queries.predict_type_from_description(spark, data_dir)) == [(1, None, expected_type)]
+    predictions = queries.predict_type_from_description(spark, data_dir)
+    assert rows_of(predictions) == [(1, None, expected_type)]
+
+
+def test_suggested_renames_agree_with_the_list_that_they_never_saw(spark, medium_dir):
+    suggestions = queries.suggest_type_renames(spark, medium_dir).collect()
+    assert len(suggestions) >= 5
+    assert fmean(row.suggested_name == row.listed_name for row in suggestions) >= 0.9
+
+
+def test_an_unlisted_rename_is_found_and_a_rare_type_is_left_alone(spark, tmp_path):
+    histories = {
+        "Bike Loss ": ("cycle lock cut", range(2010, 2015)),
+        "cycle taking": ("Cycle lock cut", range(2015, 2021)),
+        "arson": ("bin set alight", range(2010, 2021)),
+        None: (None, range(2010, 2012)),
+    }
+    rows = [
+        {"primary_type": name, "description": text, "occurred_at": datetime(year, month, 1)}
+        for name, (text, years) in histories.items()
+        for year in years
+        for month in (3, 6, 9, 12)
+    ]
+    rows += [{"primary_type": "rare", "occurred_at": datetime(year, 1, 1)} for year in (2011, 2013)]
+    numbered = [{"incident_id": number, **row} for number, row in enumerate(rows)]
+    result = queries.suggest_type_renames(spark, write_tables(tmp_path, incident_records=numbered))
+    assert rows_of(result) == [("bike loss", 20, date(2014, 12, 1), "cycle taking", 1.0, None)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -133,13 +170,13 @@ def test_forecast_ignores_the_year_that_it_forecasts(spark, awkward_dir):
     assert_same_rows(*forecasts)
 
 
-def test_beat_groups_are_tight_and_their_mean_mixes_right(spark, records):
+def test_beat_groups_are_tight_and_their_mean_mixes_right(spark, records, tmp_path):
     counts = defaultdict(Counter)
     for record in records:
         if record["beat_id"] is not None and type_of(record):
             counts[record["beat_id"]][type_of(record)] += 1
     types = sorted(set().union(*counts.values()))
-    beats, mean_mixes = beat_groups.group_beats(incidents_of(spark, records))
+    beats = beat_groups.group_beats(incidents_of(spark, records), str(tmp_path / "mixes"))
 
     groups = defaultdict(dict)
     for (beat, n, top_type, group), known in zip(rows_of(beats), sorted(counts), strict=True):
@@ -155,7 +192,7 @@ def test_beat_groups_are_tight_and_their_mean_mixes_right(spark, records):
     within = sum(mix.var(axis=0).sum() * len(mix) for mix in mixes.values())
     assert within <= 0.7 * everyone.var(axis=0).sum() * len(everyone)
     assert_same_rows(
-        rows_of(mean_mixes),
+        rows_of(spark.read.parquet(str(tmp_path / "mixes"))),
         [
             (group, name, share)
             for group, mix in mixes.items()
@@ -166,13 +203,13 @@ def test_beat_groups_are_tight_and_their_mean_mixes_right(spark, records):
 
 
 @pytest.mark.parametrize("different", [1, 3, 5, 6])
-def test_there_are_fewer_groups_only_if_fewer_mixes_differ(spark, different):
+def test_there_are_fewer_groups_only_if_fewer_mixes_differ(spark, tmp_path, different):
     rows = [
         {"beat_id": beat, "primary_type": "a" if number <= beat % different else "b"}
         for beat in range(30)
         for number in range(10)
     ]
-    beats, _ = beat_groups.group_beats(incidents_of(spark, rows))
+    beats = beat_groups.group_beats(incidents_of(spark, rows), str(tmp_path / "mixes"))
     assert beats.select("group_id").distinct().count() == min(different, 5)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatledger.operators.components import connected_components
-from beatledger.operators.ordered import SLICE, scan, slice_groups
+from beatledger.operators.ordered import SLICE, running_totals, scan, slice_groups, slice_table
 from beatledger.plans.hints import BROADCAST_BYTES_SETTING, fits_broadcast
 from beatledger.plans.skew import find_hot_keys, salted_join
 from beatledger.sources.tables import small_table
@@ -34,13 +34,12 @@ def skewed(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_carries_totals_and_values_across_slices(skewed, keys):
-    sliced = slice_groups(skewed, keys, ["place"])
+def test_scan_carries_totals_and_values_across_slices(skewed):
+    sliced = slice_groups(skewed, ["key"], ["place"])
     assert sliced.select(SLICE).dropna().distinct().count() >= 3
     result = scan(
         sliced,
-        keys,
+        ["key"],
         ["place"],
         totals={"total": F.col("value")},
         before={"earlier": "value"},
@@ -51,8 +50,7 @@ def test_scan_carries_totals_and_values_across_slices(skewed, keys):
         return next((value for value in values if value is not None), None)
 
     expected = []
-    in_order = sorted(skewed_rows(), key=lambda row: (row[: len(keys)], row[1]))
-    for _, group in groupby(in_order, key=lambda row: row[: len(keys)]):
+    for _, group in groupby(sorted(skewed_rows()), key=lambda row: row[0]):
         _, places, values = zip(*group)
         totals = accumulate(value or 0 for value in values)
         for at, (place, total) in enumerate(zip(places, totals)):
@@ -61,6 +59,14 @@ def test_scan_carries_totals_and_values_across_slices(skewed, keys):
     assert rows_of(result.select("place", "total", "earlier", "later")) == sorted(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_running_totals_follow_the_whole_table(skewed):
+    order = [F.desc("place")]
+    result = running_totals(slice_table(skewed, order), order, total=F.col("place"))
+    places = sorted((row[1] for row in skewed_rows()), reverse=True)
+    assert rows_of(result.select("place", "total")) == sorted(zip(places, accumulate(places)))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_slice_holds_much_of_a_hot_group(skewed):
     pieces = slice_groups(skewed, ["key"], ["place"]).groupBy("key", SLICE).count()
@@ -76,7 +82,8 @@ def test_ordinary_groups_are_left_whole(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = small_table(spark, [("hot", 1), ("k5", 2), ("unused", 3)], "key string, code int")
-    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    salted = salted_join(skewed, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -112,6 +119,7 @@ def test_components_match_merged_sets(spark, shape):
         expected = [group for group in expected if not group & ends] + [joined]
 
     found = defaultdict(list)
-    for node, label in rows_of(connected_components(small_table(spark, edges, "a bigint, b bigint"))):
+    labels = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+    for node, label in rows_of(labels):
         found[label].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))

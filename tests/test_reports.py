@@ -118,7 +118,8 @@ def test_reports_of_two_halves_sum_to_those_of_the_whole(spark):
 def test_steps_work_on_named_columns(spark):
     rows = spark.sql("VALUES ('1/2/2019 x', true), (NULL, NULL) AS t(day, flag)")
     assert rows_of(records.extract_year(rows, "day").select("key")) == [("2019",)]
-    assert rows_of(records.label_flag(rows, F.col("flag"), "y", "n").select("key")) == [("n",), ("y",)]
+    labelled = records.label_flag(rows, F.col("flag"), yes="y", no="n")
+    assert rows_of(labelled.select("key")) == [("n",), ("y",)]
 
 
 @pytest.mark.parametrize(

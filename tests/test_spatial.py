@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ def crowded_points(rng: random.Random, count: int) -> list[tuple[int, int]]:
     centres = [(1000, 1000), (1200, 1000), (1120, 1160), (1300, 1400), (1024, 768)]
     return [
         (x + rng.randint(-spread, spread), y + rng.randint(-spread, spread))
-        for (x, y), spread in zip(rng.choices(centres, k=count), rng.choices([0, 3, 40, 700], k=count))
+        for (x, y), spread in rng.choices(list(product(centres, [0, 3, 40, 700])), k=count)
     ]
 
 
@@ -56,9 +57,10 @@ def test_nearest_sites_match_brute_force(spark, reach_m):
         distance, site = min((math.dist(point, place), site) for place, site in sites.items())
         if distance <= reach_m:
             expected.append((*point, site, distance))
+    site_rows = [(*place, site) for place, site in sites.items()]
     result = nearest_sites(
         small_table(spark, points, "x_m int, y_m int"),
-        small_table(spark, ((*at, site) for at, site in sites.items()), "site_x int, site_y int, site int"),
+        small_table(spark, site_rows, "site_x int, site_y int, site int"),
         reach_m,
     )
     assert_same_rows(rows_of(result), expected)
@@ -70,7 +72,9 @@ def test_posts_beat_the_district_centres_and_have_settled(spark, request, folder
     placed = "FROM incident_records WHERE x_m > 0 AND y_m > 0"
     listed = "district_id IN (SELECT district_id FROM districts)"
     points = np.array(sql_rows(f"SELECT x_m, y_m {placed}", data_dir), float)
-    centres = sql_rows(f"SELECT avg(x_m), avg(y_m) {placed} AND {listed} GROUP BY district_id", data_dir)
+    centres = sql_rows(
+        f"SELECT avg(x_m), avg(y_m) {placed} AND {listed} GROUP BY district_id", data_dir
+    )
 
     def squares(positions) -> np.ndarray:
         return ((points[:, None] - np.array(positions)) ** 2).sum(axis=2)
@@ -94,10 +98,13 @@ def usual_city(rng: random.Random) -> list[dict]:
     def rising_day() -> float:
         return rng.triangular(0, 1461, 1461)
 
+    def december_day() -> float:
+        return rising_day() // 365.25 * 365.25 + rng.uniform(340, 364)
+
     return [
-        *(incident(rng.randrange(1, 9000), rng.randrange(1, 9000), rising_day()) for _ in range(4000)),
+        *(incident(*rng.choices(range(1, 9000), k=2), rising_day()) for _ in range(4000)),
         *(incident(2200, 2200, rising_day()) for _ in range(1500)),
-        *(incident(4700, 700, rising_day() // 365.25 * 365.25 + rng.uniform(340, 364)) for _ in range(150)),
+        *(incident(4700, 700, december_day()) for _ in range(150)),
     ]
 
 
@@ -117,7 +124,7 @@ def test_a_planted_outbreak_is_found_once_in_its_place_and_period(spark):
         }
         for _ in range(50)
     ]
-    unusable = [{}, {"primary_type": "theft", "x_m": 0, "y_m": 0, "occurred_at": datetime(2030, 1, 1)}]
+    unusable = [{}, outbreak[0] | {"x_m": 0, "y_m": 0, "occurred_at": datetime(2030, 1, 1)}]
     incidents = incidents_of(spark, [*usual_city(rng), *outbreak, *unusable])
     (cluster,) = emerging_clusters(incidents).where("is_significant").collect()
     assert (cluster.centre_x_m, cluster.centre_y_m, cluster.side_m) == (7250, 7250, 1500)

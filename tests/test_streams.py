@@ -91,7 +91,9 @@ def test_report_counts_resume_exactly(spark, line_inbox, awkward_dir, tmp_path):
     assert Snapshot(spark, root).version == 4
 
 
-def test_load_ignores_a_replayed_batch_and_a_second_delivery(spark, line_inbox, texts, awkward_dir, tmp_path):
+def test_load_ignores_a_replayed_batch_and_a_second_delivery(
+    spark, line_inbox, texts, awkward_dir, tmp_path
+):
     root = tmp_path / "out"
     wait_for(*exports.start_incident_load(spark, line_inbox, str(root)))
     rejected = spark.read.parquet(str(root / "quarantine")).count()
@@ -155,7 +157,8 @@ def test_a_polling_stream_takes_files_as_they_arrive(spark, tmp_path):
     query = exports.start_report_counts(spark, inbox, root)
     try:
         for n in (1, 2):
-            Path(write_text(tmp_path / "draft", ["1,c,1/2/2020"])).rename(tmp_path / "inbox" / str(n))
+            draft = Path(write_text(tmp_path / "draft", ["1,c,1/2/2020"]))
+            draft.rename(tmp_path / "inbox" / str(n))
             query.processAllAvailable()
             assert rows_of(exports.read_report_counts(spark, root)) == [("year", "2020", n)]
     finally:
@@ -164,7 +167,11 @@ def test_a_polling_stream_takes_files_as_they_arrive(spark, tmp_path):
 
 def batches_of(stream, inbox: Inbox, root: Path) -> list[list[tuple]]:
     batches = []
-    wait_for(start_publishing(stream, inbox, str(root), lambda rows, _: batches.append(rows_of(rows))))
+
+    def note(batch, snapshot):
+        batches.append(rows_of(batch))
+
+    wait_for(start_publishing(stream, inbox, str(root), note))
     return batches
 
 
