@@ -15,10 +15,10 @@ from beatledger.quality.renames import resolve_renames
 def suggest_renames(incidents: DataFrame, renames: DataFrame, chance: float = 0.001) -> DataFrame:
     """Each type that has fallen out of use, with the living type that its incidents resemble.
 
-    A type is retired if `chance` bounds the odds that a type still in use would have all its
-    incidents so early. The type model, fitted to the living types, then reads the retired
-    type's descriptions. `suggested_name` is its commonest answer, `support` that answer's
-    share, and `listed_name` what the rename list says, null if the list lacks the type.
+    A type is retired if it has not been seen for a year, and a type still in use would have all
+    its incidents so early with no more than `chance`. The type model, fitted to the living types,
+    then reads the retired type's descriptions. `suggested_name` is its commonest answer, `support`
+    that answer's share, and `listed_name` what the rename list says, if anything.
     """
     typed = having(incidents, "type_key", "occurred_at")
     retired = checkpointed(_retired_types(typed, chance))
@@ -44,6 +44,7 @@ def _retired_types(typed: DataFrame, chance: float) -> DataFrame:
         )
     )
     days_in_use = F.datediff("last_seen", "first_seen") + 1
-    days_possible = F.datediff(overall(lifetimes, F.max("last_seen")), "first_seen") + 1
-    all_so_early = F.pow(days_in_use / days_possible, F.col("n") - 1)
-    return lifetimes.where(all_so_early <= chance).select("type_key", "n", "last_seen")
+    days_unseen = F.datediff(overall(lifetimes, F.max("last_seen")), "last_seen")
+    all_so_early = F.pow(days_in_use / (days_in_use + days_unseen), F.col("n") - 1)
+    is_retired = (days_unseen >= 365) & (all_so_early <= chance)
+    return lifetimes.where(is_retired).select("type_key", "n", "last_seen")

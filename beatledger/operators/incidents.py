@@ -13,9 +13,8 @@ def having(incidents: DataFrame, *columns: str) -> DataFrame:
     The tests are on the stored columns, so they reach the Parquet scan and no key is computed
     twice; `dropna` on a derived column would achieve neither.
     """
-    tests = (
-        f"trim({NAME_KEYS[column]}) != ''" if column in NAME_KEYS else f"{column} IS NOT NULL"
-        for column in columns
-    )
-    keys = {key: F.lower(F.trim(text)) for key, text in NAME_KEYS.items() if key in columns}
+    names = {key: text for key, text in NAME_KEYS.items() if key in columns}
+    tests = [f"{names.get(column, column)} IS NOT NULL" for column in columns]
+    tests += [f"trim({text}) != ''" for text in names.values()]
+    keys = {key: F.lower(F.trim(text)) for key, text in names.items()}
     return incidents.where(" AND ".join(tests)).withColumns(keys)

@@ -12,7 +12,7 @@ _OUTPUT_NAME = re.compile(r"part-\d+.*|\w+=.*")
 
 def locate(spark: SparkSession, path: str):
     """The JVM's file system and path objects for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

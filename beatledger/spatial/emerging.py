@@ -38,9 +38,9 @@ def emerging_clusters(
     """The zones with an excess of one type in a period that ends on `until`, none overlapping.
 
     `until` defaults to the last day with an incident. A zone reaches up to `max_radius` cells
-    from its centre. It is listed if its excess, taken alone, has a chance of `watch_level` or
-    less. It `is_significant` if `p_value`, which allows for the whole search, is at most
-    `significance`; the other rows are a watch list.
+    from its centre. It is listed if `local_p_value`, the chance of its excess taken alone, is at
+    most `watch_level`. It `is_significant` if `p_value`, which allows for the whole search, is at
+    most `significance`; the other rows are a watch list.
     """
     used = having(incidents, "type_key", "occurred_at").where(is_placed())
     used = used.withColumns({"day": day_of("occurred_at"), **cell_of(cell_m)})
@@ -48,10 +48,11 @@ def emerging_clusters(
     cells = checkpointed(_count_cells(used, last_day, period_days))
 
     zones = _score_zones(cells, max_radius, period_days)
-    listed = _strongest_apart(zones.where(F.exp(-F.col("score")) <= watch_level), max_radius)
+    local_p_value = F.exp(-F.col("score"))
+    listed = _strongest_apart(zones.where(local_p_value <= watch_level), max_radius)
     zones_per_cell = sum(len(square(radius)) for radius in range(max_radius + 1))
     tried = F.col("city_cells") * zones_per_cell * len(period_days)
-    p_value = F.least(F.exp(-F.col("score")) * tried, F.lit(1.0))
+    p_value = F.least(local_p_value * tried, F.lit(1.0))
     return listed.select(
         "type_key",
         ((F.col("cell_x") + 0.5) * cell_m).alias("centre_x_m"),
@@ -63,6 +64,7 @@ def emerging_clusters(
         "expected",
         (F.col("recent") / F.col("expected")).alias("relative_risk"),
         "score",
+        local_p_value.alias("local_p_value"),
         p_value.alias("p_value"),
         (p_value <= significance).alias("is_significant"),
     )

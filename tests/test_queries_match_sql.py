@@ -1,9 +1,11 @@
 """Every query that SQL can restate gives the rows of that SQL, on any kind of input."""
 
+import re
+
 import pytest
 
 from beatledger.catalog import all_queries, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
@@ -12,7 +14,9 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_ordinary_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), name, medium_dir)
+    result = QUERIES[name](spark, medium_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, name, medium_dir)
 
 
 @pytest.mark.usefixtures("as_if_large", "unusual_session")
