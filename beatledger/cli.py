@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatledger import catalog
 from beatledger.changes import history, refresh, table
-from beatledger.estimates import sampling
-from beatledger.ingest import export, loading
+from beatledger.estimates import sampling, sketches
+from beatledger.ingest import export, loading, repair
 from beatledger.models import arrests, beat_groups, crime_types
 from beatledger.quality import rules
 from beatledger.reports import headers, incremental, jobs
@@ -26,6 +26,19 @@ from beatledger.trends import crosstabs
 
 log = logging.getLogger("beatledger")
 
+_READERS = {
+    "update-type-totals": incremental.read_type_totals,
+    "merge-updates": table.read_incidents,
+    "refresh-reports": refresh.read_saved_reports,
+    "stream-reports": exports.read_report_counts,
+    "stream-load": exports.read_streamed_incidents,
+    "stream-upserts": incidents.read_upserted,
+    "stream-corrected-counts": incidents.read_corrected_counts,
+    "stream-rolling-weeks": filings.read_rolling_weeks,
+    "stream-bursts": filings.read_block_bursts,
+    "stream-follow-ups": follow_ups.read_follow_ups,
+}
+
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the queries that `list` shows over the tables of a data folder."""
@@ -35,6 +48,13 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
+def read_output(spark: SparkSession, job: str, root: str) -> DataFrame:
+    """Read what the command `job`, one that updates its output, has last published under `root`."""
+    if job not in _READERS:
+        raise ValueError(f"the job must be one of {', '.join(_READERS)}")
+    return _READERS[job](spark, root)
+
+
 def print_retired(spark: SparkSession, root: str) -> None:
     """Print the folders under an output root that its latest commit no longer uses."""
     for path in existing_snapshot(spark, root).retired_paths():
@@ -66,7 +86,11 @@ COMMANDS: dict[str, Callable] = {
     "update-type-totals": incremental.update_type_totals,
     "write-cube": crosstabs.write_cube,
     "draw-sample": sampling.write_sample_file,
+    "summarise-cases": sketches.summarise_cases,
+    "estimate-cases": sketches.estimate_cases,
     "load": loading.load_incidents,
+    "repair-lines": repair.repair_lines,
+    "latest-versions": loading.latest_versions,
     "export": export.export_incidents,
     "validate": rules.validate_incidents,
     "create-table": table.create_incident_table,
@@ -88,6 +112,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-rolling-weeks": filings.start_rolling_weeks,
     "stream-bursts": filings.start_block_bursts,
     "stream-follow-ups": follow_ups.start_follow_ups,
+    "read": read_output,
     "retired": print_retired,
 }
 

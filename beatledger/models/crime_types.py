@@ -10,7 +10,7 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexerModel,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.text import name_key
@@ -34,9 +34,7 @@ def fit_type_model(incidents: DataFrame) -> PipelineModel:
     Naive Bayes needs only how often each word occurs with each type, so the texts are read once
     and the model is fitted to those counts. Without any typed incident it predicts null.
     """
-    labelled = _with_words(having(incidents, "type_key"))
-    sightings = labelled.select("type_key", F.explode("words").alias("word"))
-    counts = checkpointed(count_by(sightings, sightings.columns))
+    counts = checkpointed(_count_words(having(incidents, "type_key")))
     types = _commonest(counts, "type_key", _MODEL_TYPES)
     if not types:
         no_answer = "SELECT *, CAST(NULL AS STRING) AS predicted_type FROM __THIS__"
@@ -102,9 +100,23 @@ def _commonest(counts: DataFrame, column: str, limit: int) -> list[str]:
     return [row[column] for row in ranked.take(limit)]
 
 
+def _count_words(typed: DataFrame) -> DataFrame:
+    """`n` per `type_key` and `word`. Only different pieces of text go through the word pattern."""
+    piece = F.explode(F.array_distinct(F.split("description", " ")))
+    pieces = count_by(typed.withColumn("piece", piece), ["type_key", "piece"])
+    described = pieces.select("type_key", F.explode(_words_in("piece")).alias("word"), "n")
+    return described.union(count_by(typed, ["type_key", _location_word()]))
+
+
 def _with_words(incidents: DataFrame) -> DataFrame:
     """Add `words`: the different words of the whole description, and the location as one more."""
-    text = F.lower(F.coalesce("description", F.lit("")))
-    described = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    place = F.concat_ws(":", F.lit("@location"), name_key("location_type"))
-    return incidents.withColumn("words", F.array_append(described, place))
+    return incidents.withColumn("words", F.array_append(_words_in("description"), _location_word()))
+
+
+def _words_in(column: str) -> Column:
+    text = F.lower(F.coalesce(column, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _location_word() -> Column:
+    return F.concat_ws(":", F.lit("@location"), name_key("location_type"))

@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.plans.hints import broadcast_limit, row_bytes
 from beatledger.plans.lineage import checkpointed
-from beatledger.plans.skew import find_hot_keys, hot_key_rows, salted_join
+from beatledger.plans.skew import find_hot_keys, salted_join
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
@@ -56,7 +57,7 @@ def _choose_parents(ends: DataFrame, step: int) -> DataFrame:
 
 def _choose_join(ends: DataFrame, edge_count: int) -> Join:
     """How to look up nodes: by broadcast once few edges are left, else with the hubs salted."""
-    if edge_count < hot_key_rows(ends.sparkSession):
+    if 2 * edge_count * row_bytes(ends) <= broadcast_limit(ends.sparkSession):
         return lambda rows, nodes, keys, how: rows.join(F.broadcast(nodes), keys, how)
     return partial(salted_join, hot=find_hot_keys(ends, ["node"]))
 

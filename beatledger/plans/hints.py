@@ -19,13 +19,22 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size, in bytes, up to which a table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(table: DataFrame) -> int:
+    """The size of one row of flat columns in a join's hash table, not counting its text."""
+    return 8 * (len(table.columns) + 2)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    """Measure whether a table of flat columns is within the `broadcast_limit`."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     rows, *text_bytes = table.agg(F.count("*"), *map(F.sum, map(F.octet_length, texts))).first()
-    fixed_bytes = rows * 8 * (len(table.columns) + 2)
-    return fixed_bytes + sum(size or 0 for size in text_bytes) <= int(limit)
+    size = rows * row_bytes(table) + sum(filter(None, text_bytes))
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.plans.hints import fits_broadcast, shuffle_partitions
@@ -28,21 +28,17 @@ class HotKeys:
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether the value of the `keys` columns is hot. Never null."""
-        return F.xxhash64(*keys).isin(*self.hashes)
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        columns, hashes = "`, `".join(keys), ", ".join(map(str, self.hashes))
+        return F.expr(f"xxhash64(`{columns}`) IN ({hashes})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the hot values of `keys` from a thin sample of that column.
+    """Estimate the hot values of `keys` from a thin sample of those columns.
 
     The estimate only decides where rows are processed. A miss costs time, never a row.
     """
     spark = rows.sparkSession
-    threshold = hot_key_rows(spark)
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(threshold, _SIGHTINGS_PER_HOT_KEY)
     largest = (
         rows.select(F.xxhash64(*keys).alias("hash"))
@@ -76,6 +72,8 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
+    # Equal values hash alike only if their types are the same.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salts = F.when(hot.holds(keys), hot.pieces).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

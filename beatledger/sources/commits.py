@@ -8,10 +8,11 @@ manifest appears has changed nothing, and can simply be run again.
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.sources.files import create_small_file, list_names, read_small_file
+from beatledger.sources.files import create_small_file, exists, list_names, read_small_file
 from beatledger.sources.tables import small_table
 
 
@@ -21,11 +22,10 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        manifests = list_names(spark, f"{self.root}/commits")
+        self.version = self._find_latest_version()
         latest = {}
-        if manifests:
-            latest = json.loads(read_small_file(spark, f"{self.root}/commits/{manifests[-1]}"))
-        self.version: int = latest.get("version", 0)
+        if self.version:
+            latest = json.loads(read_small_file(spark, self._manifest_path(self.version)))
         self.batch_id: int = latest.get("batch_id", -1)
         self._datasets: dict[str, list[str]] = latest.get("datasets", {})
 
@@ -74,9 +74,8 @@ class Snapshot:
         self.version += 1
         if batch_id is not None:
             self.batch_id = batch_id
-        manifest = {"version": self.version, "batch_id": self.batch_id, "datasets": self._datasets}
-        path = f"{self.root}/commits/{self.version:08d}.json"
-        create_small_file(self.spark, path, json.dumps(manifest, indent=2))
+        manifest = json.dumps({"batch_id": self.batch_id, "datasets": self._datasets}, indent=2)
+        create_small_file(self.spark, self._manifest_path(self.version), manifest)
 
     def retired_paths(self) -> list[str]:
         """Folders of earlier or stopped runs that a retention job may remove."""
@@ -87,6 +86,20 @@ class Snapshot:
             if name not in in_use and int(name.split("-")[0]) <= self.version
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:08d}.json"
+
+    def _find_latest_version(self) -> int:
+        """Versions have no gaps, so a search spares listing a long-running stream's manifests."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
 
 def first_snapshot(spark: SparkSession, root: str) -> Snapshot:
     """The snapshot of a root to which nothing may have been committed yet."""

@@ -11,7 +11,7 @@ from beatledger.functions.numbers import parse_signed
 from beatledger.functions.text import trim_white_space
 from beatledger.operators.ordered import SLICE, running_totals
 from beatledger.plans.hints import with_columns_once
-from beatledger.sources.files import is_complete, list_names
+from beatledger.sources.files import exists, is_complete, list_names
 from beatledger.sources.tables import small_table
 from beatledger.sources.text import read_lines
 
@@ -96,12 +96,18 @@ def write_reports(
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    """`report`, `key` and `n` from the usable lines of a report root."""
+    """`report`, `key` and `n` from the usable lines of a report root.
+
+    A root may be put together by hand, without markers. One that a job has evidently left
+    unfinished, with an empty or half-written folder, is refused.
+    """
+    folders = [f"{root}/{name}" for name in list_names(spark, root)]
+    if not is_complete(spark, root):
+        for folder in (root, *folders):
+            if exists(spark, f"{folder}/_temporary") or not list_names(spark, folder):
+                raise FileNotFoundError(f"{folder} holds no finished result")
     schema = "line string, report string"
-    if list_names(spark, root) or not is_complete(spark, root):
-        lines = spark.read.schema(schema).text(root)
-    else:
-        lines = small_table(spark, [], schema)
+    lines = spark.read.schema(schema).text(root) if folders else small_table(spark, [], schema)
     return parse_counts(lines.fillna("", "report"))
 
 

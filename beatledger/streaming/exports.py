@@ -14,6 +14,7 @@ from beatledger.sources.commits import Snapshot, existing_snapshot
 from beatledger.sources.count_files import read_reports, write_reports
 from beatledger.sources.inbox import Inbox
 from beatledger.sources.text import with_source_file
+from beatledger.streaming.copies import first_copies
 from beatledger.streaming.runner import start_appending, start_publishing
 
 _REPORTS = "reports"
@@ -43,12 +44,8 @@ def start_incident_load(spark: SparkSession, inbox: Inbox, root: str) -> list[St
     state keeps a digest of every text for good. Rejected lines are all kept.
     """
     lines = with_source_file(inbox.lines(spark))
-    first_copies = (
-        drop_blank_lines(lines)
-        .select("line", fingerprint("line").alias("digest"))
-        .dropDuplicates(["digest"])
-    )
-    incidents = accepted_lines(first_copies).select(
+    new_texts = first_copies(drop_blank_lines(lines).select("line"), fingerprint("line"))
+    incidents = accepted_lines(new_texts).select(
         "line", *INCIDENT_COLUMNS, F.year("occurred_at").alias("year")
     )
     return [

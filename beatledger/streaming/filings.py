@@ -15,6 +15,7 @@ from beatledger.plans.lineage import checkpointed
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
 from beatledger.sources.keyed import REMOVED, KeyedTable
+from beatledger.streaming.copies import first_copies
 from beatledger.streaming.runner import start_publishing
 
 BURST_GAP_HOURS = 6
@@ -70,7 +71,7 @@ def read_block_bursts(spark: SparkSession, root: str) -> DataFrame:
 def _filings(updates: DataFrame, *values: str) -> DataFrame:
     """The first delivery of each insert message that has a time and all of `values`."""
     inserts = having(updates, "occurred_at", *values).where(F.col("change_kind") == "insert")
-    return inserts.select("update_id", "occurred_at", *values).dropDuplicates(["update_id"])
+    return first_copies(inserts.select("update_id", "occurred_at", *values), F.col("update_id"))
 
 
 def _extend_runs(filings: DataFrame, snapshot: Snapshot) -> None:

@@ -152,6 +152,19 @@ def test_report_roots_of_several_exports_can_be_merged(export, tmp_path):
     assert part_texts(tmp_path / "both" / "report=year") == ["2015\t2\n2016\t4\n"]
 
 
+def test_an_unfinished_root_is_not_merged(tmp_path):
+    write_text(tmp_path / "root" / "report=type" / "by_hand.tsv", ["a\t1"])
+    assert run("merge-reports", tmp_path / "root", tmp_path / "first") == 0
+    (tmp_path / "root" / "report=year").mkdir()
+    assert run("merge-reports", tmp_path / "root", tmp_path / "second") == 1
+
+
+def test_a_stream_runs_to_the_end_of_its_inbox_and_can_be_read(export, tmp_path, capsys):
+    assert run("stream-reports", tmp_path / "in", tmp_path / "live", "--files-per-batch", 1) == 0
+    assert run("read", "stream-reports", tmp_path / "live") == 0
+    assert "primary type" in capsys.readouterr().out
+
+
 def test_totals_count_each_file_once_through_stops_and_idle_runs(spark, export, tmp_path):
     inbox, root = tmp_path / "in", tmp_path / "totals"
     assert run("update-type-totals", inbox, root) == 0

@@ -93,6 +93,12 @@ def test_salted_join_spreads_a_hot_key_over_all_tasks(spark, skewed):
     assert len(tasks) == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_join_matches_keys_of_different_widths(spark):
+    rows = spark.range(100).withColumn("key", F.lit(7).cast("bigint"))
+    assert salted_join(rows, small_table(spark, [(7,)], "key int"), ["key"]).count() == 100
+
+
 def test_broadcast_check_measures_text_and_not_just_rows(spark):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         assert fits_broadcast(small_table(spark, [("x",), (None,)], "text string"))

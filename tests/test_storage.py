@@ -42,6 +42,13 @@ def test_staged_folders_are_unseen_until_committed(spark, tmp_path):
     assert rows_of(Snapshot(spark, str(tmp_path)).read("id bigint", "ids")) == [(0,), (1,)]
 
 
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    for version in range(10):
+        snapshot = Snapshot(spark, str(tmp_path))
+        assert (snapshot.version, snapshot.batch_id) == (version, version - 1)
+        snapshot.commit(batch_id=version)
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Snapshot(spark, str(tmp_path)), Snapshot(spark, str(tmp_path))
     first.commit()
