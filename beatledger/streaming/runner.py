@@ -4,12 +4,14 @@ A stream keeps its progress in `<root>/progress`, beside its output, so the two
 up with those of another run. Starting a job again on the same root resumes it.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beatledger.plans.hints import shuffle_partitions
+from beatledger.session import is_local, session_settings
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
 
@@ -45,7 +47,7 @@ def start_publishing(
             raise RuntimeError(f"the stream's progress in {root} is older than its output")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.trigger(**inbox.trigger).start(checkpointLocation=f"{root}/progress")
 
 
@@ -54,7 +56,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Start appending `stream` exactly once to the Parquet table `<root>/<table>`."""
     writer = stream.writeStream.format("parquet").partitionBy(divide_by).trigger(**inbox.trigger)
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.start(f"{root}/{table}", checkpointLocation=f"{root}/progress/{table}")
 
 
@@ -69,14 +71,11 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session lacks while a stream starts and copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings that a stream should copy from the session as it starts."""
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if is_local(spark):
+        # Every state partition writes files in every batch; one machine needs one per core.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return session_settings(spark, settings)

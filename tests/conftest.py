@@ -7,9 +7,9 @@ import pytest
 
 from beatledger.plans.hints import BROADCAST_BYTES_SETTING
 from beatledger.plans.skew import HOT_KEY_ROWS_SETTING
-from beatledger.session import build_session
+from beatledger.session import build_session, session_settings
 from tests import awkward
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 
 from beatledger.operators.aggregates import sum_by_key
 from beatledger.reports.comparison import compare_latest_runs
+from beatledger.session import session_settings
 from beatledger.sources import count_files
 from beatledger.sources.tables import small_table
-from tests.support import lines_of, part_texts, rows_of, session_settings, table
+from tests.support import lines_of, part_texts, rows_of, table
 
 LARGEST = 2**63 - 1
 

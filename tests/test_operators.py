@@ -11,8 +11,9 @@ from beatledger.operators.components import connected_components
 from beatledger.operators.ordered import SLICE, running_totals, scan, slice_groups, slice_table
 from beatledger.plans.hints import BROADCAST_BYTES_SETTING, fits_broadcast
 from beatledger.plans.skew import find_hot_keys, salted_join
+from beatledger.session import session_settings
 from beatledger.sources.tables import small_table
-from tests.support import rows_of, session_settings
+from tests.support import rows_of
 
 
 def skewed_rows(count: int = 600) -> list[tuple]:

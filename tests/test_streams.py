@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beatledger.session import session_settings
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
 from beatledger.sources.replay import as_feed_inbox, as_line_inbox
@@ -165,6 +166,17 @@ def test_a_polling_stream_takes_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, line_inbox, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        before = spark.conf.getAll
+        query = exports.start_report_counts(spark, Inbox(line_inbox.path), str(tmp_path / "out"))
+        wait_for(query)
+        assert spark.conf.getAll == before
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def batches_of(stream, inbox: Inbox, root: Path) -> list[list[tuple]]:
     batches = []
 
