@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.plans.hints import broadcast_limit, row_bytes
-from beatledger.plans.lineage import checkpointed
+from beatledger.plans.lineage import checkpointed, written
 from beatledger.plans.skew import find_hot_keys, salted_join
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
@@ -28,9 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, Join]] = []
     while size := edges.count():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        parents, join = _choose_parents(ends, len(steps)), _choose_join(ends, size)
+        parents = _choose_parents(ends, len(steps))
+        # There are at most two nodes per edge.
+        if 2 * size * row_bytes(parents) <= broadcast_limit(edges.sparkSession):
+            join, keep = _broadcast_join, checkpointed
+        else:
+            join, keep = partial(salted_join, hot=find_hot_keys(ends, ["node"])), written
         steps.append((parents, join))
-        edges = checkpointed(_contract(edges, parents, join))
+        edges = keep(_contract(edges, parents, join))
 
     # Undo the steps: a node has the label of its parent, or is labelled by the parent itself.
     labels = edges.toDF("node", "component").limit(0)
@@ -55,11 +60,8 @@ def _choose_parents(ends: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(first["id"].alias("parent"))
 
 
-def _choose_join(ends: DataFrame, edge_count: int) -> Join:
-    """How to look up nodes: by broadcast once few edges are left, else with the hubs salted."""
-    if 2 * edge_count * row_bytes(ends) <= broadcast_limit(ends.sparkSession):
-        return lambda rows, nodes, keys, how: rows.join(F.broadcast(nodes), keys, how)
-    return partial(salted_join, hot=find_hot_keys(ends, ["node"]))
+def _broadcast_join(rows: DataFrame, nodes: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(nodes), keys, how)
 
 
 def _contract(edges: DataFrame, parents: DataFrame, join: Join) -> DataFrame:

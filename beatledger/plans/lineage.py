@@ -16,8 +16,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as a Parquet table: slower to write, several times faster to read.
+    """Like `checkpointed`, but as a Parquet table, for large results that are read many times.
 
-    It suits a large result that is scanned many times.
+    A table costs a commit, but reads several times faster and tells the optimizer its true size.
     """
     return write_table(rows, session_path(rows.sparkSession, "step"))
