@@ -1,14 +1,22 @@
 """The corpus operators over the tables of a data folder, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.llm import mixing
+from beatledger.llm.capture_index import capture_histories
+from beatledger.llm.embedding_dedup import embedding_components
 from beatledger.llm.exact_dedup import mark_exact_duplicates
 from beatledger.llm.jaccard import jaccard_components
 from beatledger.llm.licenses import scan_licenses
+from beatledger.llm.packing import pack_sequences, sequence_pieces
+from beatledger.llm.pii import bootstrap_examples, find_personal_data, fit_tagger
+from beatledger.llm.pii_patterns import BASE_KINDS
 from beatledger.llm.steps import text_or_empty
 from beatledger.llm.tables import read_corpus_table
+from beatledger.llm.toxicity import fit_severity, score_toxicity
+from beatledger.llm.warc import write_archives
+from beatledger.sources.workspace import temporary_path
 
 # The recipe of the mix: the sources' weights in turn, its size against the corpus, and how often
 # a document may occur in it.
@@ -31,12 +39,76 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(docs, shingle_words=3, threshold=0.9)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of every document, learned from the labelled ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, fit_severity(docs, toxic_labels(spark, data_dir)))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of personal data in each document, with counts and a digest of the base ones."""
+
+    def count_of(kind: str) -> Column:
+        spans = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_tagger(bootstrap_examples(docs))).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.9 or more, and the one to keep."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents")).documents
 
 
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 1024 tokens."""
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as the merged index shows it, once all pages are written as WARC archives."""
+    with temporary_path(spark, "archives") as folder:
+        write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+        index = capture_histories(spark, folder)
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*record, "url_key", "position", "visit")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return mark_exact_duplicates(docs, text_sha256=F.sha2(text_or_empty(), 256))
+
+
+def toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's toxicity labels as `doc_id` and `grade`."""
+    return read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack `docs`, and list each piece with a checksum of the ids that its sequence holds."""
+    return sequence_pieces(pack_sequences(docs)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "loss_tokens",
+    )
