@@ -85,9 +85,9 @@ def fit_severity(
         grades = grades * (1 + np.searchsorted(borders[1:-1], marks))
         regression = fit_ordinal(_dampened(counts), grades, importance)
     used = regression.weights > 0
-    return SeverityModel(
-        vocabulary.filter(used).to_pylist(), regression._replace(weights=regression.weights[used])
-    )
+    # However common toxic labels are, a text that bears no mark is not more likely toxic than not.
+    regression = OrdinalModel(regression.weights[used], np.maximum(regression.thresholds, 0))
+    return SeverityModel(vocabulary.filter(used).to_pylist(), regression)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
