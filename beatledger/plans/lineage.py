@@ -1,5 +1,8 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from beatledger.sources.tables import write_table
@@ -21,3 +24,12 @@ def written(rows: DataFrame) -> DataFrame:
     A table costs a commit, but reads several times faster and tells the optimizer its true size.
     """
     return write_table(rows, session_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors inside the `with` block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

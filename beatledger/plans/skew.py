@@ -75,7 +75,8 @@ def salted_join(
     # Equal values hash alike only if their types are the same.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salts = F.when(hot.holds(keys), hot.pieces).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 

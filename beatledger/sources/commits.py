@@ -32,7 +32,7 @@ class Snapshot:
     @property
     def datasets(self) -> list[str]:
         """The names of the datasets that have any folder."""
-        return sorted(name for name, folders in self._datasets.items() if folders)
+        return [name for name, folders in sorted(self._datasets.items()) if folders]
 
     def paths(self, *datasets: str) -> list[str]:
         """The folders of `datasets`, oldest first."""
@@ -75,7 +75,7 @@ class Snapshot:
         if batch_id is not None:
             self.batch_id = batch_id
         manifest = json.dumps({"batch_id": self.batch_id, "datasets": self._datasets}, indent=2)
-        create_small_file(self.spark, self._manifest_path(self.version), manifest)
+        create_small_file(self.spark, self._manifest_path(self.version), manifest.encode())
 
     def retired_paths(self) -> list[str]:
         """Folders of earlier or stopped runs that a retention job may remove."""

@@ -11,7 +11,7 @@ from beatledger.functions.numbers import parse_signed
 from beatledger.functions.text import trim_white_space
 from beatledger.operators.ordered import SLICE, running_totals
 from beatledger.plans.hints import with_columns_once
-from beatledger.sources.files import exists, is_complete, list_names
+from beatledger.sources.files import exists, is_complete, list_names, require_complete
 from beatledger.sources.tables import small_table
 from beatledger.sources.text import read_lines
 
@@ -64,13 +64,13 @@ def write_counts(
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """`key` and `n` from a finished result folder."""
-    _require_complete(spark, path)
+    require_complete(spark, path)
     return parse_counts(read_lines(spark, path))
 
 
 def read_numbered_counts(spark: SparkSession, path: str) -> DataFrame:
     """`read_counts` with each key's `position`: its line number across the sorted files."""
-    _require_complete(spark, path)
+    require_complete(spark, path)
     file_block = F.struct("_metadata.file_name", "_metadata.file_block_start")
     lines = read_lines(spark, path).select("line", file_block.alias(SLICE))
     return running_totals(parse_counts(lines), ["key"], position=F.lit(1))
@@ -121,8 +121,3 @@ def _split_count_lines(lines: DataFrame) -> DataFrame:
 
 def _count_line() -> Column:
     return F.concat_ws("\t", "key", F.col("n").cast("string")).alias("line")
-
-
-def _require_complete(spark: SparkSession, path: str) -> None:
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"{path} holds no finished result")

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below `folder`."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file."""
     file_system, location = locate(spark, path)
@@ -52,19 +58,25 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear at `path` with all of its text at once, or not at all."""
+def create_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file appear at `path` with all of its content at once, or not at all."""
     file_system, location = locate(spark, path)
     _, draft = locate(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} already exists")
 
 
+def require_complete(spark: SparkSession, folder: str) -> None:
+    """Refuse a `folder` that no job has finished writing."""
+    if not is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no finished result")
+
+
 def require_new(spark: SparkSession, output: str) -> None:
     """Refuse an existing `output` now; Spark would notice only after scanning the input."""
     if exists(spark, output):
