@@ -19,16 +19,21 @@ from beatledger.sources.keyed import KeyedTable
 def define_ledger(counted_values: str) -> KeyedTable:
     """A ledger of versions that carry the columns in the schema text `counted_values`."""
     version = "incident_id bigint, updated_at timestamp_ntz, update_id bigint, deleted boolean"
-    return KeyedTable("ledger", f"{version}, {counted_values}", ("incident_id",))
+    return KeyedTable("ledger", f"{version}, {counted_values}", ("incident_id",), "incident_id")
 
 
-def post_versions(snapshot: Snapshot, ledger: KeyedTable, versions: DataFrame) -> DataFrame:
-    """Stage the newer of `versions` in `ledger`, and return the corrections as signed rows."""
+def winning_versions(snapshot: Snapshot, ledger: KeyedTable, versions: DataFrame) -> DataFrame:
+    """Those of `versions` that are the newest of their incident, with the ledger row `replaced`."""
     incoming = checkpointed(last_versions(versions))
     held = ledger.read(snapshot, only=broadcast_if_small(incoming.select("incident_id")))
-    winners = checkpointed(superseding(incoming, held.select(*versions.columns)))
+    return checkpointed(superseding(incoming, held))
+
+
+def post_versions(snapshot: Snapshot, ledger: KeyedTable, versions: DataFrame) -> DataFrame:
+    """Stage the newer of `versions` in `ledger`, and return the corrections as signed rows."""
+    winners = winning_versions(snapshot, ledger, versions)
     ledger.merge(snapshot, winners.drop("replaced"))
-    return signed_rows(winners, "replaced", F.struct(*versions.columns))
+    return signed_rows(winners, "replaced", F.struct(*winners.select("replaced.*").columns))
 
 
 def signed_rows(changes: DataFrame, old: Column | str, new: Column | str, *keep: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _net_totals(counts: DataFrame) -> DataFrame:
 
 
 def _save(counts: DataFrame, path: str) -> DataFrame:
-    write_reports(_substitute(counts, _STAND_INS), path)
+    write_reports(_substitute(counts, _STAND_INS), path, single_file=False)
     return _load(counts.sparkSession, path)
 
 

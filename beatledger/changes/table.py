@@ -1,7 +1,7 @@
 """The stored incident table, divided by year, and the merge of change messages into it.
 
-A deleted incident stays as a tombstone in the division `deleted`, and every row remembers the
-message that wrote it. That is what lets feeds be merged twice, or in any order.
+Beside the years lies a narrow ledger with each incident's version and year, deleted incidents
+included. That is what lets feeds be merged twice, or in any order, without reading the years.
 """
 
 from collections.abc import Sequence
@@ -9,55 +9,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.changes.versions import (
-    VERSION_ORDER,
-    feed_versions,
-    last_versions,
-    stored_versions,
-    superseding,
-)
-from beatledger.plans.hints import broadcast_if_small
-from beatledger.plans.lineage import checkpointed
+from beatledger.changes.corrections import define_ledger, winning_versions
+from beatledger.changes.versions import VERSION_COLUMNS, feed_versions, stored_versions
+from beatledger.operators.aggregates import union_all
+from beatledger.plans.concurrency import run_together
 from beatledger.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from beatledger.sources.commits import Snapshot, existing_snapshot, first_snapshot
-from beatledger.sources.files import list_names
-from beatledger.sources.tables import write_table
+from beatledger.sources.layers import REMOVED, add_layer, current_rows, layer_bytes, range_bytes
 
-_COLUMNS = (*INCIDENT_COLUMNS, "update_id", "deleted")
-_SCHEMA = f"{INCIDENT_SCHEMA}, update_id bigint, deleted boolean"
-_DELETED = "deleted"
 UNDATED = "undated"
 
+_LEDGER = define_ledger("division string")
+_LEDGER_COLUMNS = (*VERSION_COLUMNS, "division")
+_MAX_LAYERS = 256
+
 
 def create_incident_table(records: DataFrame, root: str) -> None:
     """Store `records` as a new incident table under `root`."""
-    _commit_years(first_snapshot(records.sparkSession, root), stored_versions(records))
+    snapshot = first_snapshot(records.sparkSession, root)
+    versions = stored_versions(records).withColumn("division", _division())
+    run_together(
+        snapshot.spark,
+        lambda: _LEDGER.merge(snapshot, versions.select(*_LEDGER_COLUMNS)),
+        lambda: _add_to_years(snapshot, versions.select(*INCIDENT_COLUMNS, "division")),
+    )
+    snapshot.commit()
 
 
 def merge_updates(updates: DataFrame, root: str) -> None:
     """Apply change messages to the incident table under `root`, in one commit.
 
-    Only the years that gain or lose a row are rewritten. If no message is newer than what is
-    stored, nothing is. The stored rows are not shuffled unless the feed is too large to broadcast.
+    Only the winning rows are written, and a tombstone in each year that an incident leaves. A year
+    is rewritten when its changes have grown to a quarter of its size. If no message is newer than
+    what is stored, nothing is written.
     """
     snapshot = existing_snapshot(updates.sparkSession, root)
-    incoming = checkpointed(last_versions(feed_versions(updates).select(*_COLUMNS)))
-    held = (
-        snapshot.read(_SCHEMA, *snapshot.datasets)
-        .join(broadcast_if_small(incoming.select("incident_id")), "incident_id", "left_semi")
-        .select("incident_id", *VERSION_ORDER, _year())
-    )
-    winners = checkpointed(superseding(incoming, held).select("*", _year()))
-
-    touched = winners.select(F.explode(F.array("year", "replaced.year"))).dropna().distinct()
-    years = [year for (year,) in touched.collect()]
-    if not years:
+    versions = feed_versions(updates).drop("received_at").withColumn("division", _division())
+    winners = winning_versions(snapshot, _LEDGER, versions)
+    if winners.isEmpty():
         return
-    superseded = broadcast_if_small(winners.select("replaced.incident_id").dropna())
-    unchanged = snapshot.read(_SCHEMA, *years).join(superseded, "incident_id", "left_anti")
-    for year in years:
-        snapshot.assign(year, [])
-    _commit_years(snapshot, unchanged.union(winners.hint("rebalance", "year").select(*_COLUMNS)))
+    arrivals = winners.where("NOT deleted").select(*INCIDENT_COLUMNS, "division")
+    departures = winners.where(
+        "NOT replaced.deleted AND (deleted OR division != replaced.division)"
+    ).select("incident_id", "replaced.division", F.lit(True).alias(REMOVED))
+    changes = union_all([arrivals, departures]).fillna(False, REMOVED)
+
+    _LEDGER.merge(snapshot, winners.select(*_LEDGER_COLUMNS))
+    touched = _add_to_years(snapshot, changes.hint("rebalance", "division"))
+    if due := [year for year in touched if _needs_compaction(snapshot, year)]:
+        current = _read_years(snapshot, due)
+        for year in due:
+            snapshot.assign(year, [])
+        _add_to_years(snapshot, current)
+    snapshot.commit()
 
 
 def read_incidents(
@@ -65,20 +69,24 @@ def read_incidents(
 ) -> DataFrame:
     """The incidents of the table under `root`: all, or those of `years`, which may be `UNDATED`."""
     snapshot = existing_snapshot(spark, root)
-    divisions = snapshot.datasets if years is None else map(str, years)
-    live = [division for division in divisions if division != _DELETED]
-    return snapshot.read(INCIDENT_SCHEMA, *live)
+    if years is None:
+        years = [name for name in snapshot.datasets if not name.startswith(_LEDGER.name)]
+    return _read_years(snapshot, list(map(str, years))).drop("division")
 
 
-def _year() -> Column:
-    year = F.coalesce(F.year("occurred_at").cast("string"), F.lit(UNDATED))
-    return F.when(F.col("deleted"), _DELETED).otherwise(year).alias("year")
+def _division() -> Column:
+    return F.coalesce(F.year("occurred_at").cast("string"), F.lit(UNDATED))
 
 
-def _commit_years(snapshot: Snapshot, versions: DataFrame) -> None:
-    """Commit `versions` as the whole content of the years that they fall into."""
-    path = snapshot.new_path("incidents")
-    write_table(versions.select(*_COLUMNS, _year()), path, divide_by="year")
-    for folder in list_names(snapshot.spark, path):
-        snapshot.assign(folder.removeprefix("year="), [f"{path}/{folder}"])
-    snapshot.commit()
+def _add_to_years(snapshot: Snapshot, rows: DataFrame) -> list[str]:
+    return add_layer(snapshot, rows.withColumn("year", F.col("division")), divide_by="year")
+
+
+def _read_years(snapshot: Snapshot, years: Sequence[str]) -> DataFrame:
+    schema = f"{INCIDENT_SCHEMA}, division string"
+    return current_rows(snapshot, years, schema, ["incident_id", "division"])
+
+
+def _needs_compaction(snapshot: Snapshot, year: str) -> bool:
+    base, *changes = layer_bytes(snapshot, year)
+    return 4 * sum(changes) > max(base, range_bytes(snapshot.spark)) or len(changes) > _MAX_LAYERS

@@ -28,10 +28,13 @@ log = logging.getLogger("beatledger")
 
 _READERS = {
     "update-type-totals": incremental.read_type_totals,
+    "load": loading.read_loaded_incidents,
+    "load-quarantine": loading.read_loaded_quarantine,
     "merge-updates": table.read_incidents,
     "refresh-reports": refresh.read_saved_reports,
     "stream-reports": exports.read_report_counts,
     "stream-load": exports.read_streamed_incidents,
+    "stream-load-quarantine": exports.read_streamed_quarantine,
     "stream-upserts": incidents.read_upserted,
     "stream-corrected-counts": incidents.read_corrected_counts,
     "stream-rolling-weeks": filings.read_rolling_weeks,
@@ -198,5 +201,3 @@ def _finish(result: object, arguments: argparse.Namespace) -> None:
             result.show(arguments.show, truncate=60)
     elif isinstance(result, StreamingQuery):
         wait_for(result)
-    elif isinstance(result, list):
-        wait_for(*result)

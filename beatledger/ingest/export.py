@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.times import EXPORT_TIME_FORMAT
 from beatledger.schemas import EXPORT_FIELDS, STANDARD_HEADER, ExportField
-from beatledger.sources.files import require_new
+from beatledger.sources.files import require_complete, require_new
 from beatledger.sources.text import read_lines
 
 
@@ -27,7 +27,8 @@ def export_incidents(incidents: DataFrame, output: str) -> None:
 
 
 def read_exported_lines(spark: SparkSession, output: str) -> DataFrame:
-    """`incident_id` and `line` for every line of an export but the headers."""
+    """`incident_id` and `line` for every line of a finished export but the headers."""
+    require_complete(spark, output)
     lines = read_lines(spark, output).where(F.col("line") != STANDARD_HEADER)
     incident_id = F.substring_index("line", ",", 1).try_cast("bigint")
     return lines.select(incident_id.alias("incident_id"), "line")

@@ -3,39 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.fields import split_quoted
-from beatledger.ingest.parsing import accepted_lines, rejected_lines, with_typed_columns
-from beatledger.plans.concurrency import run_together
+from beatledger.functions.text import fingerprint, trim_white_space
+from beatledger.ingest.parsing import accepted_lines, parsed_lines, rejected_lines, typed_texts
 from beatledger.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from beatledger.sources.files import output_mode
+from beatledger.sources.files import output_mode, require_complete
 from beatledger.sources.tables import write_table
 from beatledger.sources.text import read_lines, with_source_file
 
 INCIDENTS = "incidents"
 QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "source_file string, line string, reason string"
 
 
 def load_incidents(spark: SparkSession, source: str, output: str) -> None:
     """Load the text files at `source` into two tables under `output`, replacing both.
 
-    `incidents` holds every accepted line, repeats included, divided by `year`. `quarantine`
-    holds the other lines with their file, divided by `reason`.
+    `table=incidents` holds every accepted line, repeats included, divided by `year`.
+    `table=quarantine` holds the other lines with their file and reason. One scan writes both, in
+    one commit, so they cannot get out of step.
     """
-    table, quarantine = f"{output}/{INCIDENTS}", f"{output}/{QUARANTINE}"
-    table_mode = output_mode(spark, table, replace=True, sources=[source])
-    quarantine_mode = output_mode(spark, quarantine, replace=True, sources=[source])
-    lines = with_source_file(read_lines(spark, source))
-    incidents = accepted_lines(lines).select(*INCIDENT_COLUMNS, F.year("occurred_at").alias("year"))
-    run_together(
-        spark,
-        lambda: write_table(incidents, table, table_mode, divide_by="year"),
-        lambda: write_quarantine(lines, quarantine, quarantine_mode),
+    mode = output_mode(spark, output, replace=True, sources=[source])
+    is_accepted = F.col("reason").isNull()
+    rows = parsed_lines(with_source_file(read_lines(spark, source))).select(
+        *(F.when(is_accepted, F.col(name)).alias(name) for name in INCIDENT_COLUMNS),
+        *(F.when(~is_accepted, F.col(name)).alias(name) for name in ("source_file", "line")),
+        "reason",
+        F.when(is_accepted, INCIDENTS).otherwise(QUARANTINE).alias("table"),
     )
+    rows.withColumn("year", F.year("occurred_at")).write.parquet(output, mode, ["table", "year"])
 
 
 def read_loaded_incidents(spark: SparkSession, output: str) -> DataFrame:
-    """The 15 incident columns and `year` of the table that `load_incidents` wrote."""
-    return spark.read.schema(f"{INCIDENT_SCHEMA}, year int").parquet(f"{output}/{INCIDENTS}")
+    """The 15 incident columns and `year` of a load that has finished."""
+    return _read_load(spark, output, INCIDENTS).select(*INCIDENT_COLUMNS, "year")
+
+
+def read_loaded_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that a finished load rejected, with their file and reason."""
+    return _read_load(spark, output, QUARANTINE).select("source_file", "line", "reason")
 
 
 def write_quarantine(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -51,19 +56,23 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     its 15 columns stand `n_lines`, the incident's accepted lines, and `n_versions`, how many
     different texts they have.
     """
-    incidents = (
+    winners = (
         accepted_lines(lines)
-        .groupBy("incident_id", "updated_at", "text")
+        .groupBy("incident_id", "updated_at", fingerprint("text"))
         .agg(F.max("line_id").alias("line_id"), F.count("*").alias("copies"))
         .groupBy("incident_id")
         .agg(
-            F.max(F.struct("updated_at", "line_id", "text")).alias("winner"),
+            F.max(F.struct("updated_at", "line_id"))["line_id"].alias("line_id"),
             F.sum("copies").alias("n_lines"),
             F.count("*").alias("n_versions"),
         )
     )
-    # The text is smaller in a shuffle than its 15 columns, so only the winners are typed in full.
-    winners = incidents.withColumn("fields", split_quoted("winner.text"))
-    return with_typed_columns(winners, INCIDENT_COLUMNS).select(
-        *INCIDENT_COLUMNS, "winner.line_id", "n_lines", "n_versions"
-    )
+    # Versions are counted on digests, so the texts are shuffled at most once, to meet the winners.
+    texts = lines.join(winners, "line_id").withColumn("text", trim_white_space("line"))
+    return typed_texts(texts, "text").select(*INCIDENT_COLUMNS, "line_id", "n_lines", "n_versions")
+
+
+def _read_load(spark: SparkSession, output: str, table: str) -> DataFrame:
+    require_complete(spark, output)
+    schema = f"{INCIDENT_SCHEMA}, {QUARANTINE_SCHEMA}, table string, year int"
+    return spark.read.schema(schema).parquet(output).where(F.col("table") == table)

@@ -35,11 +35,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return with_columns_once(with_typed_columns(split, _REQUIRED), reason=reason)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """`check_lines` with the 15 incident columns, which mean nothing where there is a `reason`."""
+    optional = [column for column in INCIDENT_COLUMNS if column not in _REQUIRED]
+    return with_typed_columns(check_lines(lines), optional)
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The lines that pass `check_lines`, with `text` and the 15 incident columns added."""
-    accepted = check_lines(lines).where(F.col("reason").isNull())
-    optional = [column for column in INCIDENT_COLUMNS if column not in _REQUIRED]
-    return with_typed_columns(accepted, optional).select(*lines.columns, "text", *INCIDENT_COLUMNS)
+    accepted = parsed_lines(lines).where(F.col("reason").isNull())
+    return accepted.select(*lines.columns, "text", *INCIDENT_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -47,6 +52,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
+def typed_texts(rows: DataFrame, text: str) -> DataFrame:
+    """Add the 15 incident columns of the already accepted lines in the column `text`."""
+    return with_typed_columns(rows.withColumn("fields", split_quoted(text)), INCIDENT_COLUMNS)
+
+
 def with_typed_columns(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add incident `columns` read from quoted `fields`; empty or unreadable values are null."""
     texts = split.withColumns({column: _field_text(column) for column in columns})

@@ -75,4 +75,4 @@ def _count_new_files(lines: DataFrame, snapshot: Snapshot) -> None:
     per_file = write_table(count_by(keyed, ["path", "key"]), snapshot.extend(_COUNTED_FILES))
     saved = [read_counts(snapshot.spark, path) for path in snapshot.paths(_TOTALS)]
     totals = sum_by_key(union_all([*saved, per_file.where(F.col("key").isNotNull())]))
-    write_counts(totals, snapshot.replace(_TOTALS))
+    write_counts(totals, snapshot.replace(_TOTALS), single_file=False)

@@ -131,7 +131,8 @@ def run_all_reports(
 
     def write(report: str) -> None:
         mode = output_mode(spark, folders[report], replace=True, sources=[source])
-        write_counts(totals.where(F.col("report") == report), folders[report], mode)
+        counts = totals.where(F.col("report") == report)
+        write_counts(counts, folders[report], mode, single_file=False)
 
     outcomes = attempt_together(spark, *(partial(write, report) for report in pending))
     failed = []

@@ -1,50 +1,100 @@
 """Tables with one row per key that take frequent small changes.
 
-A merge writes only the changed rows, and reading keeps each key's newest row. Every so often a
-merge folds the accumulated folders into one, which keeps reads short.
+A table is divided into ranges of its keys, each a layered dataset. A batch reads only the ranges
+that hold its keys and writes only its changed rows. A range is compacted on its own once it has
+many layers, and is cut up when it has outgrown its size.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.operators.aggregates import latest_by
 from beatledger.sources.commits import Snapshot
+from beatledger.sources.layers import add_layer, current_rows, layer_bytes, range_bytes
 
-REMOVED = "_removed"
-_COMMIT = "_commit"
+_LOWEST = -(1 << 63)
+_RANGE = "keys_from"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The definition of a keyed Parquet dataset within a `Snapshot`."""
+    """The definition of a keyed Parquet table within a `Snapshot`.
+
+    `position` is the SQL for a bigint, computed from the keys, by which the table is divided. Keys
+    that tend to change together should have close positions.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
-    max_folders: int = 32
+    position: str
+    max_folders: int = 16
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match `only` on its columns, which are keys."""
-        rows = snapshot.read(f"{self.schema}, {REMOVED} boolean, {_COMMIT} int", self.name)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        if len(snapshot.paths(self.name)) > 1:
-            rows = latest_by(rows, self.keys, [_COMMIT])
-        return rows.where(~F.col(REMOVED)).drop(REMOVED, _COMMIT)
+        """The current rows, or just those that match `only`, which has the keys of `position`."""
+        starts = self._starts(snapshot)
+        if only is not None and len(starts) > 1:
+            starts = only.agg(F.collect_set(self._range_of(starts))).first()[0]
+        datasets = [f"{self._prefix}{start}" for start in starts]
+        return current_rows(snapshot, datasets, self.schema, self.keys, only)
 
     def merge(self, snapshot: Snapshot, changes: DataFrame) -> None:
-        """Stage `changes`, at most one row per key and commit.
-
-        Each row replaces that of its key, or removes it if an optional `REMOVED` column is true.
-        """
-        self._write(snapshot, changes, snapshot.extend(self.name))
-        if len(snapshot.paths(self.name)) > self.max_folders:
-            current = self.read(snapshot)
-            self._write(snapshot, current, snapshot.replace(self.name))
-
-    def _write(self, snapshot: Snapshot, rows: DataFrame, path: str) -> None:
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        rows.withColumn(_COMMIT, F.lit(snapshot.version + 1)).write.parquet(path)
+        """Stage `changes` as by `add_layer`, with at most one row per key and commit."""
+        wanted_bytes, due, extra_ranges = range_bytes(snapshot.spark), [], {}
+        for dataset in self._write(snapshot, changes, self._starts(snapshot)):
+            sizes = layer_bytes(snapshot, dataset)
+            # A range that one position fills cannot be cut, so it must double before the next try.
+            settled = sizes[0] if len(sizes) > 1 else 0
+            has_outgrown = sum(sizes) > 2 * max(wanted_bytes, settled)
+            if has_outgrown:
+                extra_ranges[dataset] = sum(sizes) // wanted_bytes
+            if has_outgrown or len(sizes) > self.max_folders:
+                due.append(dataset)
+        if due:
+            starts = {*map(self._start_of, due), *self._cuts(snapshot, extra_ranges)}
+            current = current_rows(snapshot, due, self.schema, self.keys)
+            for dataset in due:
+                snapshot.assign(dataset, [])
+            self._write(snapshot, current, sorted(starts))
+
+    @property
+    def _prefix(self) -> str:
+        return f"{self.name}."
+
+    @property
+    def _rounded_position(self) -> str:
+        """Percentiles pass through doubles, and a cut must be a position that really occurs."""
+        return f"bigint(double({self.position}))"
+
+    def _start_of(self, dataset: str) -> int:
+        return int(dataset.removeprefix(self._prefix))
+
+    def _starts(self, snapshot: Snapshot) -> list[int]:
+        own = (name for name in snapshot.datasets if name.startswith(self._prefix))
+        return sorted({_LOWEST, *map(self._start_of, own)})
+
+    def _range_of(self, starts: list[int]) -> Column:
+        """The last of `starts` that is not above a row's position, by binary search."""
+        listed = f"CAST(split('{','.join(map(str, starts))}', ',') AS ARRAY<BIGINT>)"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
+        is_reached = f"get({listed}, at + step) <= {self._rounded_position}"
+        advance = f"(at, step) -> if({is_reached}, at + step, at)"
+        return F.expr(f"get({listed}, aggregate(array({steps}), 0, {advance}))")
+
+    def _cuts(self, snapshot: Snapshot, extra_ranges: dict[str, int]) -> list[int]:
+        """Positions that cut the outgrown datasets into ranges with equally many rows."""
+        if not extra_ranges:
+            return []
+        rows = current_rows(snapshot, list(extra_ranges), self.schema, self.keys)
+        pieces = sum(extra_ranges.values()) + 1
+        shares = F.expr(f"array({', '.join(f'{n / pieces:.9f}D' for n in range(1, pieces))})")
+        cuts = F.percentile_approx(F.expr(self._rounded_position), shares, 100 * pieces)
+        return rows.agg(cuts).first()[0] or []
+
+    def _write(self, snapshot: Snapshot, rows: DataFrame, starts: list[int]) -> list[str]:
+        if len(starts) == 1:
+            rows = rows.withColumn(_RANGE, F.lit(starts[0]))
+        else:
+            rows = rows.withColumn(_RANGE, self._range_of(starts)).hint("rebalance", _RANGE)
+        return add_layer(snapshot, rows, _RANGE, self._prefix)

@@ -5,56 +5,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.text import fingerprint
-from beatledger.ingest.loading import INCIDENTS, QUARANTINE
-from beatledger.ingest.parsing import accepted_lines, rejected_lines
-from beatledger.operators.records import drop_blank_lines
+from beatledger.ingest.loading import INCIDENTS, QUARANTINE, QUARANTINE_SCHEMA
+from beatledger.ingest.parsing import check_lines, typed_texts
+from beatledger.plans.concurrency import run_together
+from beatledger.plans.hints import broadcast_if_small
+from beatledger.plans.lineage import cached
 from beatledger.reports.keys import count_reports
 from beatledger.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from beatledger.sources.commits import Snapshot, existing_snapshot
-from beatledger.sources.count_files import read_reports, write_reports
 from beatledger.sources.inbox import Inbox
+from beatledger.sources.keyed import KeyedTable
 from beatledger.sources.text import with_source_file
-from beatledger.streaming.copies import first_copies
-from beatledger.streaming.runner import start_appending, start_publishing
+from beatledger.streaming.runner import start_publishing
 
-_REPORTS = "reports"
+_REPORTS = KeyedTable(
+    "reports", "report string, key string, n bigint", ("report", "key"), "xxhash64(report, key)"
+)
+
+# Copies of a line have the same incident, so a batch looks only among the ids that it brings.
+_SEEN = KeyedTable(
+    "seen", "incident_id bigint, digest binary", ("incident_id", "digest"), "incident_id"
+)
 
 
 def start_report_counts(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
     """Keep the four reports current under `root`, publishing them after every batch.
 
-    The state is one count per key. A line with a bad date is left out of the year report.
+    The state is one count per key, and a batch writes only the totals that it changes. A line with
+    a bad date is left out of the year report.
     """
 
     def write(totals: DataFrame, snapshot: Snapshot) -> None:
-        write_reports(totals, snapshot.replace(_REPORTS))
+        _REPORTS.merge(snapshot, totals)
 
-    return start_publishing(count_reports(inbox.lines(spark)), inbox, root, write, "complete")
+    return start_publishing(count_reports(inbox.lines(spark)), inbox, root, write, "update")
 
 
 def read_report_counts(spark: SparkSession, root: str) -> DataFrame:
     """`report`, `key` and `n` as last published by `start_report_counts`."""
-    return read_reports(spark, *existing_snapshot(spark, root).paths(_REPORTS))
+    return _REPORTS.read(existing_snapshot(spark, root))
 
 
-def start_incident_load(spark: SparkSession, inbox: Inbox, root: str) -> list[StreamingQuery]:
-    """Append arriving lines to the tables `incidents` and `quarantine` under `root`.
+def start_incident_load(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
+    """Append arriving lines to the incidents or to the quarantine under `root`.
 
-    Each different accepted text is stored once, however far apart its copies arrive, so the
-    state keeps a digest of every text for good. Rejected lines are all kept.
+    A batch is read and checked once, and both outputs grow in one commit. Each different accepted
+    text is stored once, however far apart its copies arrive. Rejected lines are all kept.
     """
-    lines = with_source_file(inbox.lines(spark))
-    new_texts = first_copies(drop_blank_lines(lines).select("line"), fingerprint("line"))
-    incidents = accepted_lines(new_texts).select(
-        "line", *INCIDENT_COLUMNS, F.year("occurred_at").alias("year")
-    )
-    return [
-        start_appending(incidents, inbox, root, INCIDENTS, divide_by="year"),
-        start_appending(rejected_lines(lines), inbox, root, QUARANTINE, divide_by="reason"),
-    ]
+    return start_publishing(with_source_file(inbox.lines(spark)), inbox, root, _load_batch)
 
 
 def read_streamed_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """The trimmed `line`, 15 columns and `year` of what `start_incident_load` has stored."""
-    schema = f"line string, {INCIDENT_SCHEMA}, year int"
-    return spark.read.schema(schema).parquet(f"{root}/{INCIDENTS}")
+    """The trimmed `line` and the 15 columns of what `start_incident_load` has stored."""
+    return Snapshot(spark, root).read(f"line string, {INCIDENT_SCHEMA}", INCIDENTS)
+
+
+def read_streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that `start_incident_load` has rejected, with their file and reason."""
+    return Snapshot(spark, root).read(QUARANTINE_SCHEMA, QUARANTINE)
+
+
+def _load_batch(lines: DataFrame, snapshot: Snapshot) -> None:
+    kept_form = F.expr("if(reason IS NULL, text, line) AS line")
+    with cached(check_lines(lines).select("source_file", kept_form, "reason", "incident_id")) as rows:
+        accepted = rows.where("reason IS NULL").select(
+            "incident_id", fingerprint("line").alias("digest"), "line"
+        )
+        seen = _SEEN.read(snapshot, only=broadcast_if_small(accepted.select("incident_id")))
+        unseen = accepted.distinct().join(seen, list(_SEEN.keys), "left_anti")
+        rejected = rows.where("reason IS NOT NULL").drop("incident_id")
+        table, quarantine = snapshot.extend(INCIDENTS), snapshot.extend(QUARANTINE)
+        with cached(unseen) as new:
+            incidents = typed_texts(new, "line").select("line", *INCIDENT_COLUMNS)
+            run_together(
+                snapshot.spark,
+                lambda: incidents.write.parquet(table),
+                lambda: rejected.write.parquet(quarantine),
+            )
+            _SEEN.merge(snapshot, new.drop("line"))

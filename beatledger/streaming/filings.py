@@ -14,7 +14,8 @@ from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.lineage import checkpointed
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
-from beatledger.sources.keyed import REMOVED, KeyedTable
+from beatledger.sources.keyed import KeyedTable
+from beatledger.sources.layers import REMOVED
 from beatledger.streaming.copies import first_copies
 from beatledger.streaming.runner import start_publishing
 
@@ -24,11 +25,13 @@ _WEEKS = KeyedTable(
     "weeks",
     "district_id bigint, window_start date, n bigint, arrests bigint",
     ("district_id", "window_start"),
+    position="unix_date(window_start)",
 )
 _RUNS = KeyedTable(
     "runs",
     "block_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint",
     ("block_key", "first_at"),
+    position="xxhash64(block_key)",
 )
 
 

@@ -22,6 +22,7 @@ _MESSAGES = KeyedTable(
     "incident_id bigint, update_id bigint, updated_at timestamp_ntz, is_arrest boolean, "
     "matched_at timestamp_ntz",
     ("incident_id", "update_id"),
+    position="incident_id",
 )
 
 

@@ -20,7 +20,10 @@ from beatledger.sources.keyed import KeyedTable
 from beatledger.streaming.runner import start_publishing
 
 _LATEST = KeyedTable(
-    "incidents", f"{INCIDENT_SCHEMA}, update_id bigint, deleted boolean", ("incident_id",)
+    "incidents",
+    f"{INCIDENT_SCHEMA}, update_id bigint, deleted boolean",
+    ("incident_id",),
+    position="incident_id",
 )
 _LEDGER = define_ledger("type_key string, arrest boolean")
 _COUNTS = "counts"

@@ -25,7 +25,7 @@ def stream_load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving lines appended to a typed table, with copies dropped and bad lines set aside."""
     root = session_path(spark, "loaded")
     with as_line_inbox(read_table(spark, data_dir, "incident_lines")) as inbox:
-        wait_for(*exports.start_incident_load(spark, inbox, root))
+        wait_for(exports.start_incident_load(spark, inbox, root))
     return exports.read_streamed_incidents(spark, root).select(
         "line", "incident_id", "occurred_at", "primary_type", "arrest", "updated_at"
     )

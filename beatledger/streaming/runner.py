@@ -51,15 +51,6 @@ def start_publishing(
         return writer.trigger(**inbox.trigger).start(checkpointLocation=f"{root}/progress")
 
 
-def start_appending(
-    stream: DataFrame, inbox: Inbox, root: str, table: str, divide_by: str
-) -> StreamingQuery:
-    """Start appending `stream` exactly once to the Parquet table `<root>/<table>`."""
-    writer = stream.writeStream.format("parquet").partitionBy(divide_by).trigger(**inbox.trigger)
-    with _state_settings(stream.sparkSession):
-        return writer.start(f"{root}/{table}", checkpointLocation=f"{root}/progress/{table}")
-
-
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all `queries` end. If one fails, stop the others and raise its error."""
     running = list(queries)

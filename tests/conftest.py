@@ -8,6 +8,7 @@ import pytest
 from beatledger.plans.hints import BROADCAST_BYTES_SETTING
 from beatledger.plans.skew import HOT_KEY_ROWS_SETTING
 from beatledger.session import build_session, session_settings
+from beatledger.sources.layers import RANGE_BYTES_SETTING
 from tests import awkward
 from tests.support import write_tables
 
@@ -65,6 +66,7 @@ def as_if_large(spark):
     settings = {
         HOT_KEY_ROWS_SETTING: "10",
         BROADCAST_BYTES_SETTING: "0",
+        RANGE_BYTES_SETTING: "4000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
@@ -73,6 +75,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Let changing tables of a few thousand rows have many ranges."""
+    with session_settings(spark, {RANGE_BYTES_SETTING: "20000"}):
+        yield
+
+
 @pytest.fixture
 def unusual_session(spark):
     """A zone with daylight saving and no ANSI checks, neither of which may change a result."""

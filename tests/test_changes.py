@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from beatledger.catalog import equivalent_sql
@@ -68,6 +69,29 @@ def test_a_corrected_year_moves_the_row_and_leaves_other_years_alone(spark, root
     assert Snapshot(spark, root).paths("2020", stored.UNDATED) == untouched
 
 
+def test_a_small_batch_over_all_years_writes_only_its_rows(spark, medium_dir, tmp_path):
+    records = read_table(spark, medium_dir, "incident_records")
+    stored.create_incident_table(records, str(tmp_path))
+    before = set(tmp_path.rglob("*.parquet"))
+    feed = read_table(spark, medium_dir, "incident_updates").where("update_id % 20 = 0")
+    stored.merge_updates(feed, str(tmp_path))
+    added = [file for file in tmp_path.rglob("year=*/*.parquet") if file not in before]
+    assert len({file.parent.name for file in added}) >= 8
+    assert sum(pq.read_metadata(file).num_rows for file in added) <= 1.2 * feed.count()
+
+
+@pytest.mark.usefixtures("small_ranges")
+def test_a_year_is_compacted_once_its_changes_have_grown(spark, root):
+    layers = []
+    for day in (1, 2, 3):
+        change = message(spark, "update", day, day, occurred_at=datetime(2019, 6, day))
+        stored.merge_updates(change, root)
+        layers.append(len(Snapshot(spark, root).paths("2019")))
+        (row,) = stored.read_incidents(spark, root, [2019]).collect()
+        assert row.occurred_at == datetime(2019, 6, day)
+    assert layers == [2, 1, 2]
+
+
 def test_only_a_newer_message_undoes_a_delete(spark, root):
     stored.merge_updates(message(spark, "delete", 1, day=5), root)
     stored.merge_updates(message(spark, "update", 2, day=4), root)

@@ -96,18 +96,34 @@ def test_load_divides_by_year_and_a_rerun_replaces_both_outputs(spark, tmp_path)
     output = tmp_path / "out"
     first = write_text(tmp_path / "first.csv", [STANDARD_HEADER, line_with(), other_year])
     loading.load_incidents(spark, first, str(output))
-    years = sorted(path.name for path in (output / "incidents").glob("year=*"))
+    years = sorted(path.name for path in (output / "table=incidents").glob("year=*"))
     assert years == ["year=2019", "year=2020"]
 
     second = write_text(tmp_path / "second.csv", [other_year, other_year, " too,short "])
     loading.load_incidents(spark, second, str(output))
     loaded = loading.read_loaded_incidents(spark, str(output))
     assert rows_of(loaded.select("year")) == [(2020,), (2020,)]
-    (rejected,) = spark.read.parquet(str(output / "quarantine")).collect()
+    (rejected,) = loading.read_loaded_quarantine(spark, str(output)).collect()
     assert (rejected.line, rejected.reason) == (" too,short ", "wrong_width")
     assert rejected.source_file.endswith("second.csv")
 
 
+def test_a_load_is_one_scan_and_is_refused_until_it_has_finished(spark, tmp_path):
+    source, output = write_text(tmp_path / "in.csv", [line_with(), "bad"]), tmp_path / "out"
+    context = spark.sparkContext
+    context.setJobGroup("load", "one load")
+    loading.load_incidents(spark, source, str(output))
+    context.setJobGroup("other", "everything else")
+    (job,) = context.statusTracker().getJobIdsForGroup("load")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+    (output / "_SUCCESS").unlink()
+    readers = (loading.read_loaded_incidents, loading.read_loaded_quarantine)
+    for read in (*readers, export.read_exported_lines):
+        with pytest.raises(FileNotFoundError):
+            read(spark, str(output))
+
+
 @pytest.mark.usefixtures("unusual_session")
 def test_export_then_load_gives_the_table_back(spark, tmp_path):
     texts = ["plain", 'said "no", left', '"', ",", "back\\slash", "夜市 \U0001f600", "#1", None]

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from beatledger.sources.commits import Snapshot
-from beatledger.sources.keyed import REMOVED, KeyedTable
+from beatledger.sources.keyed import KeyedTable
+from beatledger.sources.layers import REMOVED
 from beatledger.sources.tables import small_table
 from beatledger.sources.workspace import session_path, shared_folder, temporary_path
 from tests.support import rows_of
@@ -68,7 +69,7 @@ def test_retired_paths_leave_out_current_and_running_writes(spark, tmp_path):
 
 
 def test_keyed_table_follows_changes_through_compaction(spark, tmp_path):
-    table = KeyedTable("values", "key string, value int", ("key",), max_folders=2)
+    table = KeyedTable("values", "key string, value int", ("key",), "xxhash64(key)", max_folders=2)
     merges = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "a": None}, {"d": None}]
     expected = {}
     for changes in merges:
@@ -78,4 +79,30 @@ def test_keyed_table_follows_changes_through_compaction(spark, tmp_path):
         snapshot.commit()
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(rows_of(table.read(Snapshot(spark, str(tmp_path))))) == expected
-        assert len(snapshot.paths("values")) <= 2
+        assert 0 < len(snapshot.paths(*snapshot.datasets)) <= 2
+
+
+@pytest.mark.usefixtures("small_ranges")
+@pytest.mark.parametrize("position", ["id", "xxhash64(id)"])
+def test_a_batch_reads_and_compacts_only_the_ranges_of_its_keys(spark, tmp_path, position):
+    table = KeyedTable("values", "id bigint, value bigint", ("id",), position, max_folders=2)
+
+    def merged(first: int, end: int, value: str) -> Snapshot:
+        snapshot = Snapshot(spark, str(tmp_path))
+        table.merge(snapshot, spark.range(first, end).selectExpr("id", f"{value} AS value"))
+        snapshot.commit()
+        return snapshot
+
+    start = merged(0, 40_000, "id")
+    one_key = table.read(start, only=spark.range(777, 778))
+    assert rows_of(one_key) == [(777, 777)]
+    assert spark.read.parquet(*one_key.inputFiles()).count() < 4_000
+
+    merged(777, 778, "1L")
+    end = merged(777, 778, "2L")
+    assert len(set(start.paths(*start.datasets)) - set(end.paths(*end.datasets))) == 1
+
+    grown = merged(39_000, 90_000, "-id")
+    assert len(grown.datasets) > 1.5 * len(start.datasets)
+    expected = {key: key if key < 39_000 else -key for key in range(90_000)} | {777: 2}
+    assert rows_of(table.read(grown)) == list(expected.items())

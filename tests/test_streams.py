@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beatledger.ingest.parsing import rejected_lines
 from beatledger.session import session_settings
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
@@ -92,23 +93,54 @@ def test_report_counts_resume_exactly(spark, line_inbox, awkward_dir, tmp_path):
     assert Snapshot(spark, root).version == 4
 
 
+def test_a_one_line_batch_publishes_only_its_own_keys(spark, line_inbox, tmp_path):
+    root = tmp_path / "out"
+    wait_for(exports.start_report_counts(spark, Inbox(line_inbox.path), str(root)))
+    before = set(root.glob("data/*/*/*.parquet"))
+    write_text(tmp_path / "inbox" / "late.csv", ["1,c,1/2/1850,b,ch,New Type,d,New Place"])
+    wait_for(exports.start_report_counts(spark, Inbox(line_inbox.path), str(root)))
+    added = spark.read.parquet(*map(str, set(root.glob("data/*/*/*.parquet")) - before))
+    assert rows_of(added.select("key", "n")) == [("1850", 1), ("new place", 1), ("new type", 1)]
+
+
+def test_load_resumes_exactly_and_remembers_only_accepted_lines(
+    spark, line_inbox, awkward_dir, tmp_path
+):
+    root, name = str(tmp_path / "out"), "stream_load_incidents"
+    run_with_stops(lambda: exports.start_incident_load(spark, line_inbox, root))
+    loaded = exports.read_streamed_incidents(spark, root)
+    assert_matches_sql(loaded.select(sql_columns(name, awkward_dir)), name, awkward_dir)
+    rejected = rejected_lines(read_table(spark, awkward_dir, "incident_lines"))
+    quarantine = exports.read_streamed_quarantine(spark, root)
+    assert rows_of(quarantine.drop("source_file")) == rows_of(rejected.select("line", "reason"))
+    snapshot = Snapshot(spark, root)
+    seen = [dataset for dataset in snapshot.datasets if dataset.startswith("seen")]
+    assert snapshot.read("digest binary", *seen).count() == loaded.count()
+
+
+def test_load_reads_each_line_once(spark, line_inbox, texts, tmp_path):
+    query = exports.start_incident_load(spark, Inbox(line_inbox.path), str(tmp_path / "out"))
+    wait_for(query)
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(texts)
+
+
 def test_load_ignores_a_replayed_batch_and_a_second_delivery(
     spark, line_inbox, texts, awkward_dir, tmp_path
 ):
     root = tmp_path / "out"
-    wait_for(*exports.start_incident_load(spark, line_inbox, str(root)))
-    rejected = spark.read.parquet(str(root / "quarantine")).count()
+    wait_for(exports.start_incident_load(spark, line_inbox, str(root)))
+    rejected = exports.read_streamed_quarantine(spark, str(root)).count()
 
     # Without the record of its last batch, a stream is as if it had stopped during that batch.
-    for record in root.glob("progress/*/commits/*3*"):
+    for record in root.glob("progress/commits/*3*"):
         record.unlink()
     write_text(tmp_path / "inbox" / "again.csv", texts)
-    wait_for(*exports.start_incident_load(spark, line_inbox, str(root)))
+    wait_for(exports.start_incident_load(spark, line_inbox, str(root)))
 
     name = "stream_load_incidents"
     loaded = exports.read_streamed_incidents(spark, str(root))
     assert_matches_sql(loaded.select(sql_columns(name, awkward_dir)), name, awkward_dir)
-    assert spark.read.parquet(str(root / "quarantine")).count() == 2 * rejected
+    assert exports.read_streamed_quarantine(spark, str(root)).count() == 2 * rejected
 
 
 def test_a_late_filing_joins_two_published_bursts(spark, tmp_path):
