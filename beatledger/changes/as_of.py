@@ -7,6 +7,7 @@ from beatledger.changes.corrections import signed_rows, sum_signed
 from beatledger.changes.versions import (
     VERSION_COLUMNS,
     VERSION_ORDER,
+    changed_incidents,
     feed_versions,
     stored_versions,
     type_key,
@@ -25,9 +26,10 @@ def weekly_type_counts(records: DataFrame, updates: DataFrame) -> DataFrame:
     as_of = F.next_day(day_of("received_at"), "Monday").alias("as_of")
     columns = [*VERSION_COLUMNS, type_key(), "arrest"]
     messages = feed_versions(updates).select(*columns, as_of)
+    stored, changed = stored_versions(records).select(*columns), changed_incidents(updates)
     arrivals = union_all(
         [
-            stored_versions(records).select(*columns),
+            stored.join(changed, "incident_id", "left_semi"),
             latest_by(messages, ["incident_id", "as_of"], VERSION_ORDER),
         ]
     )
@@ -36,7 +38,9 @@ def weekly_type_counts(records: DataFrame, updates: DataFrame) -> DataFrame:
     version = F.struct(*VERSION_ORDER, "deleted", "type_key", "arrest")
     standing = arrivals.withColumn("holds", F.max(version).over(weeks_of_incident))
     standing = standing.withColumn("held", F.lag("holds").over(weeks_of_incident))
-    differences = sum_signed(signed_rows(standing, "held", "holds", "as_of"), "as_of", "type_key")
+    untouched = stored.join(changed, "incident_id", "left_anti").withColumn("sign", F.lit(1))
+    signed = union_all([signed_rows(standing, "held", "holds", "as_of"), untouched])
+    differences = sum_signed(signed, "as_of", "type_key")
 
     weeks_of_type = Window.partitionBy("type_key").orderBy("as_of")
     spells = differences.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.changes.versions import VERSION_ORDER, all_versions, type_key
+from beatledger.changes.versions import VERSION_ORDER, all_versions, changed_incidents, type_key
 from beatledger.operators.ordered import scan, slice_groups
 from beatledger.sources.files import output_mode
 from beatledger.sources.tables import write_table
@@ -50,6 +50,7 @@ def reclassifications(records: DataFrame, updates: DataFrame) -> DataFrame:
 
     Deletes are passed over, so an incident that returns under another type has moved.
     """
+    records = records.join(changed_incidents(updates), "incident_id", "left_semi")
     versions = all_versions(records, updates, type_key()).where(~F.col("deleted"))
     steps = scan(
         slice_groups(versions, _INCIDENT, VERSION_ORDER),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.text import name_key, or_no_key
 from beatledger.operators.aggregates import latest_by
+from beatledger.plans.hints import broadcast_if_small
+from beatledger.plans.lineage import checkpointed
 
 VERSION_ORDER = ("updated_at", "update_id")
 VERSION_COLUMNS = ("incident_id", *VERSION_ORDER, "deleted")
@@ -31,6 +33,11 @@ def all_versions(records: DataFrame, updates: DataFrame, *values: Column | str)
     return stored_versions(records).select(*VERSION_COLUMNS, *values).unionByName(messages)
 
 
+def changed_incidents(updates: DataFrame) -> DataFrame:
+    """The `incident_id`s in the feed, for keeping all other stored rows out of a shuffle."""
+    return broadcast_if_small(checkpointed(updates.select("incident_id").distinct()))
+
+
 def last_versions(versions: DataFrame) -> DataFrame:
     """The last version of each incident."""
     return latest_by(versions, ["incident_id"], VERSION_ORDER)
