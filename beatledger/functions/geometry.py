@@ -57,12 +57,3 @@ def nearest_in_box() -> Column:
         F.greatest(F.col("west") - x, x - F.col("east"), F.lit(0)),
         F.greatest(F.col("south") - y, y - F.col("north"), F.lit(0)),
     )
-
-
-def farthest_in_box() -> Column:
-    """The squared distance from `x_m`, `y_m` to the farthest corner of a bounding box."""
-    x, y = F.col("x_m"), F.col("y_m")
-    return squared_length(
-        F.greatest(x - F.col("west"), F.col("east") - x),
-        F.greatest(y - F.col("south"), F.col("north") - y),
-    )

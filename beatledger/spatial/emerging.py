@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import cell_of, is_placed
 from beatledger.functions.times import day_of
+from beatledger.operators.aggregates import count_by, union_all
 from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
 from beatledger.spatial.grid import CELL, shift_cells, square
 
 _DAYS_PER_YEAR = 365.25
 
+# A stretch of days belongs to the records if it has this share of the usual daily incidents.
+_LEAST_ACTIVITY = 0.1
+
 
 def emerging_clusters(
     incidents: DataFrame,
@@ -33,27 +37,27 @@ def emerging_clusters(
     cell_m: int = 500,
     max_radius: int = 2,
     significance: float = 0.05,
-    watch_level: float = 0.002,
+    watch_level: float = 0.0,
 ) -> DataFrame:
     """The zones with an excess of one type in a period that ends on `until`, none overlapping.
 
-    `until` defaults to the last day with an incident. A zone reaches up to `max_radius` cells
-    from its centre. It is listed if `local_p_value`, the chance of its excess taken alone, is at
-    most `watch_level`. It `is_significant` if `p_value`, which allows for the whole search, is at
-    most `significance`; the other rows are a watch list.
+    `until` defaults to the day on which the records end, stray later dates aside. A zone reaches
+    up to `max_radius` cells from its centre. It is listed, and `is_significant`, if `p_value`,
+    which allows for the whole search, is at most `significance`. With a `watch_level`, zones whose
+    `local_p_value`, the chance of their excess taken alone, is at most that are listed too.
     """
     used = having(incidents, "type_key", "occurred_at").where(is_placed())
     used = used.withColumns({"day": day_of("occurred_at"), **cell_of(cell_m)})
-    last_day = F.lit(until or used.agg(F.max("day")).first()[0]).cast("date")
+    last_day = F.lit(until or _end_of_records(used)).cast("date")
     cells = checkpointed(_count_cells(used, last_day, period_days))
 
     zones = _score_zones(cells, max_radius, period_days)
     local_p_value = F.exp(-F.col("score"))
-    listed = _strongest_apart(zones.where(local_p_value <= watch_level), max_radius)
     zones_per_cell = sum(len(square(radius)) for radius in range(max_radius + 1))
     tried = F.col("city_cells") * zones_per_cell * len(period_days)
     p_value = F.least(local_p_value * tried, F.lit(1.0))
-    return listed.select(
+    is_listed = (p_value <= significance) | (local_p_value <= watch_level)
+    return _strongest_apart(zones.where(is_listed), max_radius).select(
         "type_key",
         ((F.col("cell_x") + 0.5) * cell_m).alias("centre_x_m"),
         ((F.col("cell_y") + 0.5) * cell_m).alias("centre_y_m"),
@@ -70,6 +74,24 @@ def emerging_clusters(
     )
 
 
+def _end_of_records(used: DataFrame) -> date | None:
+    """The day after which incidents are too thin to be anything but misdated.
+
+    The usual rate is that of the middle half of all incidents. The windows hold one row per day.
+    """
+    days = count_by(used, "day").withColumn("reached", F.sum("n").over(Window.orderBy("day")))
+    whole = Window.partitionBy()
+    days = days.withColumn("total", F.max("reached").over(whole))
+    first, third = (
+        F.min(F.when(4 * F.col("reached") >= quarter * F.col("total"), F.col("day"))).over(whole)
+        for quarter in (1, 3)
+    )
+    usual_rate = F.col("total") / 2 / (F.datediff(third, first) + 1)
+    surplus = F.col("reached") - _LEAST_ACTIVITY * usual_rate * F.datediff("day", third)
+    later = days.select("day", surplus.alias("surplus"), third.alias("third")).where("day >= third")
+    return later.agg(F.max(F.struct("surplus", "day"))["day"]).first()[0]
+
+
 def _count_cells(used: DataFrame, last_day: Column, period_days: Sequence[int]) -> DataFrame:
     """Per type and cell: incidents `ever`, in each period, and in that part of any year."""
     age = F.col("age")
@@ -133,18 +155,25 @@ def _log_likelihood_ratio(observed: Column, expected: Column, total: Column) ->
 
 
 def _strongest_apart(zones: DataFrame, max_radius: int) -> DataFrame:
-    """The zones that no stronger zone of their type overlaps. Among equals the tightest wins."""
+    """The zones that a greedy choice takes, strongest and then tightest first, without overlaps.
+
+    Each step takes all zones that no stronger one left overlaps, and drops those that they overlap.
+    """
     strength = F.struct("score", -F.col("radius"), -F.col("days"), *CELL)
     ranked = zones.select(
         "type_key", *CELL, F.struct(*zones.columns).alias("zone"), strength.alias("strength")
     )
-    strongest_here = F.max("strength").over(Window.partitionBy("type_key", *CELL))
-    return (
-        shift_cells(ranked, square(max_radius))
-        .where(F.col("ring") <= F.col("zone.radius"))
-        .withColumn("leads", F.col("strength") == strongest_here)
-        .groupBy("zone")
-        .agg(F.bool_and("leads").alias("leads"))
-        .where("leads")
-        .select("zone.*")
-    )
+    covered = shift_cells(ranked, square(max_radius)).where(F.col("ring") <= F.col("zone.radius"))
+    covered = checkpointed(covered.select(*ranked.columns))
+    here, in_zone = Window.partitionBy("type_key", *CELL), Window.partitionBy("type_key", "strength")
+    taken = [covered.limit(0)]
+    while not covered.isEmpty():
+        judged = checkpointed(
+            covered.withColumn("leads_here", F.col("strength") == F.max("strength").over(here))
+            .withColumn("leads", F.bool_and("leads_here").over(in_zone))
+            .withColumn("is_taken_here", F.bool_or("leads").over(here))
+            .withColumn("is_settled", F.bool_or("is_taken_here").over(in_zone))
+        )
+        taken.append(judged.where("leads"))
+        covered = judged.where("NOT is_settled").select(*ranked.columns)
+    return union_all(taken).select("zone.*").distinct()

@@ -4,21 +4,19 @@ Incidents of one type at one point and instant are first merged into a weighted
 moment then probes the grid cells around it, in the periods that its time span touches:
 
 - a cell with few moments is compared with the probe moment by moment;
-- a crowded cell wholly within reach answers from a running total along its timeline, at the
-  cost of one row however many incidents it holds;
-- a crowded cell that the edge of the circle cuts is divided, and its parts are probed in turn.
-
-The finest cells are single points, which the edge cannot cut.
+- a crowded cell is swept by one task, in which a probe costs the same at any density;
+- a cell too large for one task has its moments and its probes dealt into shards.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.geometry import (
     bounding_box,
     cell_of,
     cells_in_reach,
-    farthest_in_box,
     is_placed,
     nearest_in_box,
     squared_length,
@@ -26,36 +24,38 @@ from beatledger.functions.geometry import (
 from beatledger.functions.times import hours, time_slot
 from beatledger.operators.aggregates import union_all
 from beatledger.operators.incidents import having
-from beatledger.operators.ordered import scan, slice_groups
-from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.lineage import checkpointed, written
+from beatledger.plans.shipping import ship_package
 from beatledger.plans.skew import lookup_join, salted_join
+from beatledger.spatial.sweep import Points, sweep
 
 _MOMENT = ["occurred_at", "x_m", "y_m", "type_key"]
 _CELL = ["type_key", "period", "cell_x", "cell_y"]
 
-# Nested grids from coarse to fine, in metres. Each size divides the one before.
-_CELL_SIZES = (1024, 128, 16, 1)
-
-# Shuffling a probe costs as much as a hundred comparisons, so cells are large in time as well.
+# Shuffling a probe costs as much as a hundred comparisons, so cells are large in space and time.
+_CELL_M = 1024
 _SPANS_PER_PERIOD = 2
 
 
 def count_forerunners(
-    incidents: DataFrame, reach_m: int = 200, span_hours: int = 168, crowd: int = 1024
+    incidents: DataFrame,
+    reach_m: int = 200,
+    span_hours: int = 168,
+    crowd: int = 256,
+    shard_rows: int = 1_000_000,
 ) -> DataFrame:
     """For each placed incident, its `forerunners` and the time of the latest of them.
 
     A forerunner has the same type, lies at most `reach_m` away and is strictly earlier by at
-    most `span_hours`. A cell with more than `crowd` moments counts as crowded; this decides how
-    the work is done and never changes the result.
+    most `span_hours`. A cell with more than `crowd` moments counts as crowded, and a task
+    takes about `shard_rows` of its moments and of its probes. Neither changes the result.
     """
     used = having(incidents, *_MOMENT).where(is_placed()).select("incident_id", *_MOMENT)
     moments = written(
         used.groupBy(*_MOMENT).agg(F.min("incident_id").alias("moment_id"), F.count("*").alias("n"))
     )
     totals = (
-        _search(moments, reach_m, span_hours, crowd)
+        _search(moments, reach_m, span_hours, crowd, shard_rows)
         .groupBy("moment_id")
         .agg(F.sum("n").alias("forerunners"), F.max("source_at").alias("latest_forerunner_at"))
     )
@@ -71,110 +71,98 @@ def _members(used: DataFrame, moments: DataFrame) -> DataFrame:
     return single.select(columns).union(checkpointed(several.select(columns)))
 
 
-def _search(moments: DataFrame, reach_m: int, span_hours: int, crowd: int) -> DataFrame:
+def _search(
+    moments: DataFrame, reach_m: int, span_hours: int, crowd: int, shard_rows: int
+) -> DataFrame:
     """Partial answers: a `moment_id`, `n` of its forerunners, and `source_at` of their latest."""
     period_hours = span_hours * _SPANS_PER_PERIOD
     period = time_slot("occurred_at", period_hours)
-    first_period = time_slot(F.col("occurred_at") - hours(span_hours), period_hours)
     sources = (
         moments.drop("moment_id")
-        .withColumns({"period": period, **cell_of(_CELL_SIZES[0])})
+        .withColumns({"period": period, **cell_of(_CELL_M)})
         .withColumnsRenamed({"x_m": "source_x", "y_m": "source_y", "occurred_at": "source_at"})
     )
     probes = (
         moments.drop("n")
-        .withColumn("period", F.explode(F.sequence(first_period, period)))
-        .withColumn("cell_x", cells_in_reach("x_m", reach_m, _CELL_SIZES[0]))
-        .withColumn("cell_y", cells_in_reach("y_m", reach_m, _CELL_SIZES[0]))
+        .withColumn("since", F.col("occurred_at") - hours(span_hours))
+        .withColumn("period", F.explode(F.sequence(time_slot("since", period_hours), period)))
+        .withColumn("cell_x", cells_in_reach("x_m", reach_m, _CELL_M))
+        .withColumn("cell_y", cells_in_reach("y_m", reach_m, _CELL_M))
     )
-
-    answers, covering, timelines = [], [], []
-    for level, cell_m in enumerate(_CELL_SIZES):
-        if level:
-            sources = sources.withColumns(cell_of(cell_m, "source_x", "source_y"))
-            probes = _probe_parts(probes, _boxes(sources), _CELL_SIZES[level - 1], cell_m, reach_m)
-        crowded = checkpointed(_boxes(sources).where(F.col("moments") > crowd))
-        if crowded.isEmpty():
-            answers.append(_compare(probes, sources, reach_m, span_hours))
-            break
-        crowded = broadcast_if_small(crowded)
-        sparse = (side.join(crowded, _CELL, "left_anti") for side in (probes, sources))
-        answers.append(_compare(*sparse, reach_m, span_hours))
-
-        sources = checkpointed(sources.join(crowded, _CELL, "left_semi"))
-        reaching = checkpointed(probes.join(crowded, _CELL).where(nearest_in_box() <= reach_m**2))
-        covers = farthest_in_box() <= reach_m**2
-        covering.append(reaching.where(covers).withColumn("level", F.lit(level)))
-        timelines.append(sources.withColumn("level", F.lit(level)))
-        probes = reaching.where(~covers).select(*probes.columns)
-        if probes.isEmpty():
-            break
-
-    if covering:
-        answers.append(_read_timelines(union_all(covering), union_all(timelines), span_hours))
-    return union_all(answers)
-
-
-def _boxes(sources: DataFrame) -> DataFrame:
-    """Each occupied cell with its number of `moments` and their bounding box."""
     box = bounding_box("source_x", "source_y")
-    return sources.groupBy(*_CELL).agg(F.count("*").alias("moments"), *box)
+    cells = sources.groupBy(*_CELL).agg(F.count("*").alias("sources"), *box)
+    crowded = checkpointed(cells.where(F.col("sources") > crowd))
+    if crowded.isEmpty():
+        return _compare(probes, sources, reach_m)
 
-
-def _probe_parts(
-    probes: DataFrame, parts: DataFrame, cell_m: int, part_m: int, reach_m: int
-) -> DataFrame:
-    """Send each probe on from its cell to those occupied `parts` of it that are within reach."""
-    in_cells = broadcast_if_small(checkpointed(parts.withColumns(cell_of(cell_m, "west", "south"))))
-    return (
-        probes.join(in_cells, _CELL)
-        .where(nearest_in_box() <= reach_m**2)
-        .withColumns(cell_of(part_m, "west", "south"))
-        .select(*probes.columns)
-    )
+    sparse = (lookup_join(side, crowded, _CELL, "left_anti") for side in (probes, sources))
+    reaching = lookup_join(probes, crowded, _CELL).where(nearest_in_box() <= reach_m**2)
+    reaching = written(reaching.select(*probes.columns, "sources"))
+    return _compare(*sparse, reach_m).union(_sweep_cells(reaching, sources, reach_m, shard_rows))
 
 
-def _compare(probes: DataFrame, sources: DataFrame, reach_m: int, span_hours: int) -> DataFrame:
+def _compare(probes: DataFrame, sources: DataFrame, reach_m: int) -> DataFrame:
     """Test each probe against each of the few moments in its cell."""
     squared = squared_length(F.col("x_m") - F.col("source_x"), F.col("y_m") - F.col("source_y"))
     is_in_span = F.expr("source_at >= since AND source_at < occurred_at")
     # The join sorts far faster when its first key tells the cells apart.
     spread = F.xxhash64(*_CELL)
     return (
-        probes.withColumns({"spread": spread, "since": F.col("occurred_at") - hours(span_hours)})
+        probes.withColumn("spread", spread)
         .join(sources.withColumn("spread", spread), ["spread", *_CELL])
         .where(is_in_span & (squared <= reach_m**2))
         .select("moment_id", "n", "source_at")
     )
 
 
-def _read_timelines(probes: DataFrame, sources: DataFrame, span_hours: int) -> DataFrame:
-    """Answer probes that cover their whole cell from that cell's running total.
+def _sweep_cells(probes: DataFrame, sources: DataFrame, reach_m: int, shard_rows: int) -> DataFrame:
+    """Bring each shard of a cell's probes together with each shard of its sources."""
 
-    A source adds its weight when it happens and takes it back a span later. At equal times the
-    probes come first, so they miss simultaneous sources and still see those a full span old.
-    """
-    timeline, order = ["level", *_CELL], ["at", "is_source", "moment_id"]
-    enters = F.struct(F.col("source_at").alias("at"), F.col("n").alias("change"))
-    leaves = F.struct(
-        (F.col("source_at") + hours(span_hours)).alias("at"), (-F.col("n")).alias("change")
+    def one_shard(side: str, *identity: str) -> Column:
+        return F.pmod(F.xxhash64(*identity), F.ceil(F.col(side) / shard_rows))
+
+    def every_shard(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / shard_rows) - 1))
+
+    sizes = checkpointed(probes.groupBy(*_CELL, "sources").agg(F.count("*").alias("probes")))
+    dealt_probes = (
+        lookup_join(probes.drop("sources"), sizes, _CELL)
+        .withColumn("probe_shard", one_shard("probes", "moment_id"))
+        .withColumn("source_shard", every_shard("sources"))
     )
-    events = union_all(
-        [
-            probes.select(*timeline, "moment_id", F.col("occurred_at").alias("at")),
-            sources.select(*timeline, F.inline(F.array(enters, leaves))),
-        ]
-    ).withColumns(
-        {
-            "is_source": F.col("change").isNotNull(),
-            "entered_at": F.when(F.col("change") > 0, F.col("at")),
-        }
+    dealt_sources = (
+        lookup_join(sources, sizes, _CELL)
+        .withColumn("source_shard", one_shard("sources", "source_at", "source_x", "source_y"))
+        .withColumn("probe_shard", every_shard("probes"))
     )
-    totals = scan(
-        slice_groups(events, timeline, order),
-        timeline,
-        order,
-        totals={"n": F.col("change")},
-        before={"source_at": "entered_at"},
+    ship_package(probes.sparkSession)
+    return (
+        union_all([dealt_probes, dealt_sources])
+        .drop("probes", "sources")
+        .groupBy(*_CELL, "probe_shard", "source_shard")
+        .applyInArrow(
+            lambda shard: _sweep_shard(shard, reach_m),
+            "moment_id bigint, n bigint, source_at timestamp_ntz",
+        )
+    )
+
+
+def _sweep_shard(shard: pa.Table, reach_m: int) -> pa.Table:
+    def points(rows: pa.Table, x: str, y: str) -> Points:
+        return Points(*(rows[axis].to_numpy().astype(np.int64) for axis in (x, y)))
+
+    probes = shard.filter(shard["moment_id"].is_valid())
+    sources = shard.filter(shard["moment_id"].is_null()).sort_by("source_at")
+    if not len(sources):
+        return sources.select(["moment_id", "n", "source_at"])
+    times = sources["source_at"].to_numpy()
+    spans = np.searchsorted(times, [probes[end].to_numpy() for end in ("since", "occurred_at")])
+    counts, latest = sweep(
+        points(sources, "source_x", "source_y"),
+        sources["n"].to_numpy(),
+        points(probes, "x_m", "y_m"),
+        spans,
+        reach_m,
     )
-    return totals.where("NOT is_source AND n > 0").select("moment_id", "n", "source_at")
+    answers = {"moment_id": probes["moment_id"], "n": counts, "source_at": times[latest]}
+    return pa.table(answers).filter(counts > 0)

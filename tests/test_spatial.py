@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import product
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from beatledger.sources.tables import small_table
-from beatledger.spatial import queries
+from beatledger.spatial import queries, sweep
 from beatledger.spatial.emerging import emerging_clusters
 from beatledger.spatial.near_repeats import count_forerunners
 from beatledger.spatial.nearest import nearest_sites
@@ -27,8 +28,8 @@ def crowded_points(rng: random.Random, count: int) -> list[tuple[int, int]]:
     ]
 
 
-@pytest.mark.parametrize("crowd", [0, 6, 10_000])
-def test_forerunners_match_brute_force_however_the_work_is_split(spark, crowd):
+@pytest.mark.parametrize(("crowd", "shard_rows"), [(0, 10_000), (6, 40), (10_000, 10_000)])
+def test_forerunners_match_brute_force_however_the_work_is_split(spark, crowd, shard_rows):
     rng = random.Random(17)
     points = crowded_points(rng, 700)
     times = [START + timedelta(hours=rng.randrange(0, 500, 12)) for _ in points]
@@ -44,7 +45,30 @@ def test_forerunners_match_brute_force_however_the_work_is_split(spark, crowd):
             if math.dist(point, other) <= 200 and time - timedelta(days=7) <= then < time
         ]
         expected.append((number, "t", len(earlier), max(earlier, default=None)))
-    assert rows_of(count_forerunners(incidents_of(spark, rows), crowd=crowd)) == expected
+    result = count_forerunners(incidents_of(spark, rows), crowd=crowd, shard_rows=shard_rows)
+    assert rows_of(result) == expected
+
+
+def test_a_sweep_is_exact_and_its_comparisons_grow_in_proportion(monkeypatch):
+    within_reach, comparisons = sweep.within_reach, Counter()
+
+    def counted(probes, sources, reach_m):
+        comparisons[size] += len(probes.x) * len(sources.x)
+        return within_reach(probes, sources, reach_m)
+
+    monkeypatch.setattr(sweep, "within_reach", counted)
+    rng = np.random.default_rng(0)
+    for size in (1024, 10_000, 80_000):
+        sources = sweep.Points(*rng.integers(1000, 2000, (2, size)))
+        probes = sweep.Points(*rng.integers(750, 2250, (2, size)))
+        weights, spans = rng.integers(1, 4, size), np.sort(rng.integers(size + 1, size=(2, size)), 0)
+        counts, latest = sweep.sweep(sources, weights, probes, spans, 200)
+        for probe in range(1000):
+            span = np.arange(*spans[:, probe])
+            near = span[np.hypot(*np.subtract(sources.at(span), probes.at([probe]))) <= 200]
+            assert counts[probe] == weights[near].sum()
+            assert not len(near) or latest[probe] == near[-1]
+    assert comparisons[80_000] < 8.5 * comparisons[10_000]
 
 
 @pytest.mark.parametrize("reach_m", [0, 60, 500])
@@ -110,7 +134,7 @@ def usual_city(rng: random.Random) -> list[dict]:
 
 def test_usual_places_seasons_and_trends_are_not_emerging(spark):
     found = emerging_clusters(incidents_of(spark, usual_city(random.Random(23))))
-    assert found.where("is_significant").collect() == []
+    assert found.collect() == []
 
 
 def test_a_planted_outbreak_is_found_once_in_its_place_and_period(spark):
@@ -131,3 +155,20 @@ def test_a_planted_outbreak_is_found_once_in_its_place_and_period(spark):
     assert (cluster.first_day, cluster.last_day) == (date(2023, 12, 2), date(2023, 12, 31))
     assert cluster.observed >= 50 > cluster.expected
     assert emerging_clusters(incidents, until=date(2023, 10, 1)).where("is_significant").isEmpty()
+
+
+def test_neighbouring_outbreaks_are_both_found_whatever_stray_dates_there_are(spark):
+    rng = random.Random(23)
+    outbreaks = [
+        {"primary_type": "theft", "x_m": x, "y_m": 7250, "occurred_at": datetime(2023, 12, day)}
+        for x, size in ((7250, 200), (5250, 40))
+        for day in rng.choices(range(19, 32), k=size)
+    ]
+    rows = [*usual_city(rng), *outbreaks]
+    found = rows_of(emerging_clusters(incidents_of(spark, rows)))
+    assert [row[1:4] for row in found] == [(5250, 7250, 500), (7250, 7250, 500)]
+
+    stray = outbreaks[0] | {"primary_type": "arson", "occurred_at": datetime(2042, 1, 1)}
+    watched = emerging_clusters(incidents_of(spark, [*rows, stray]), watch_level=0.05)
+    assert_same_rows(rows_of(watched.where("is_significant")), found)
+    assert watched.count() > len(found)
