@@ -27,7 +27,7 @@ from beatledger.plans.skew import lookup_join
 
 # Captures of one URL at one time are in the order of their ids, with null as -1, then of storage.
 _ORDER = ("url_key", "captured_at", "tie", "archive", "offset")
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_RANGE = 50
 _ENTRY = pa.schema(
     [
         *(field for field in CAPTURE if field.name != "payload"),
@@ -106,13 +106,18 @@ def _sorted_runs(batches: Batches) -> Batches:
 
 
 def _choose_splitters(runs: DataFrame, range_entries: int) -> list[tuple]:
-    """The first key of each range but the first, from a sample of a few keys per range."""
+    """The first key of each range but the first. Nothing else is gathered."""
     total = runs.agg(or_zero(F.sum("size"))).first()[0]
     ranges = max(ceil(total / range_entries), shuffle_partitions(runs.sparkSession))
-    rate = ranges * _SAMPLES_PER_RANGE / max(total, 1)
-    sample = runs.select(F.inline("entries")).select(*_ORDER)
-    sample = sample.where(uniform(F.xxhash64(*_ORDER), seed=0) < rate)
-    return sorted(map(tuple, sample.collect()))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    firsts = (
+        runs.select(F.inline("entries"))
+        .where(uniform(F.xxhash64(*_ORDER), seed=0) * total < ranges * _SAMPLES_PER_RANGE)
+        .repartitionByRange(ranges, *_ORDER)
+        .select(F.spark_partition_id().alias("range"), F.struct(*_ORDER).alias("key"))
+        .groupBy("range")
+        .agg(F.min("key"))
+    )
+    return sorted(tuple(key) for _, key in firsts.collect())[1:]
 
 
 def _merge_range(pieces: pa.Table) -> pa.RecordBatch:
@@ -130,6 +135,7 @@ def _merge_range(pieces: pa.Table) -> pa.RecordBatch:
 def _number_globally(merged: DataFrame) -> DataFrame:
     """Carry positions, and the history that a splitter has cut, from one range into the next."""
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    opens_a_history = F.expr("NOT continues OR last_begins > 0")
     summary = (
         merged.groupBy("range")
         .agg(
@@ -140,7 +146,7 @@ def _number_globally(merged: DataFrame) -> DataFrame:
         )
         .withColumn("start", or_zero(F.sum("size").over(earlier)))
         .withColumn("continues", F.last("last_key").over(earlier).eqNullSafe(F.col("first_key")))
-        .withColumn("begins", F.expr("if(continues AND last_begins = 0, NULL, start + last_begins)"))
+        .withColumn("begins", F.when(opens_a_history, F.col("start") + F.col("last_begins")))
         .withColumn("carried", F.col("start") - F.max("begins").over(earlier))
         .selectExpr("range", "start", "if(continues, carried, 0) AS carried")
     )

@@ -1,6 +1,6 @@
 """Rendering canonical turns as training text with a loss mask, and reading that text back.
 
-Turns are rows of `conv_id`, `position`, `item`, `role` and `text`, and are ordered by the last four.
+Turns are rows of `conv_id`, `position`, `item`, `role` and `text`, ordered by the last four.
 A null position comes last, a null role or text is empty, and repeated rows are repeated turns. Rows
 without a `conv_id` form one conversation. Other columns are ignored, and no rows give no rows.
 """

@@ -2,8 +2,8 @@
 
 The top of the tree is a table. Spark splits the vectors level by level around sampled centres into
 cells, each with its covering radius, and descends through the pairs of cells that these radii do
-not rule out. Every last cell is bounded and gets a cover tree, and each remaining pair of cells is
-traversed by a task. Equal vectors are merged first, and tight clusters are counted as a whole.
+not rule out. Every last cell is bounded and gets a cover tree, and tasks traverse the pairs of trees
+that remain. Equal vectors are merged first, and tight clusters are counted as a whole.
 
 How much is pruned depends on the data. Vectors without any cluster structure leave all pairs of
 cells open, as they do for every exact method, and the work is then quadratic.
@@ -14,7 +14,7 @@ Other columns are ignored, and no rows give no rows.
 """
 
 from functools import partial
-from math import ceil, log
+from math import ceil, isqrt, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from beatledger.functions.numbers import or_zero
 from beatledger.llm.cover_tree import SLACK, CoverTree, build_tree, chord, directions, linked_runs
 from beatledger.llm.links import TILE_REPORT, combine_reports, tile_report
 from beatledger.llm.steps import one_per_id, stored
-from beatledger.llm.tasks import Batches, batch_of, map_batches, map_groups
+from beatledger.llm.tasks import batch_of, map_groups
+from beatledger.plans.hints import shuffle_partitions
 from beatledger.plans.lineage import checkpointed
 from beatledger.plans.skew import lookup_join
 
+_BUNDLE_BYTES = 24 << 20
 _VECTOR = pa.list_(pa.float64())
 _PLACED = pa.schema(
     [
@@ -43,7 +45,7 @@ _PLACED = pa.schema(
 _TREE = pa.schema(
     [
         ("cell", pa.int64()),
-        ("shard", pa.int64()),
+        ("tree", pa.int64()),
         ("nodes", pa.list_(pa.int64())),
         ("copies", pa.list_(pa.int64())),
         ("vectors", pa.binary()),
@@ -80,9 +82,11 @@ def embedding_components(
     )
 
     placed, pairs = _descend_cells(points, threshold, cell_vectors, branches)
-    trees = stored(map_groups(_sharded(placed, 1.5 * cell_vectors), ["cell", "shard"], _plant, _TREE))
+    shards = _sharded(placed, 1.5 * cell_vectors)
+    trees = stored(map_groups(shards, ["cell", "shard"], _plant, _TREE))
     traverse = partial(_traverse, threshold=threshold)
-    linked = combine_reports(stored(map_batches(_tiles(trees, pairs), traverse, TILE_REPORT)))
+    reports = map_groups(_tiles(trees, pairs), ["low", "high"], traverse, TILE_REPORT)
+    linked = combine_reports(stored(reports))
 
     members = lookup_join(rows.drop("vector"), points.drop("vector"), ["digest"], "left")
     component = F.coalesce("component_id", "node", "vec_id")
@@ -160,21 +164,23 @@ def _open_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
 
 
 def _tiles(trees: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The `left` and `right` tree of each pair of shards of the open pairs of cells."""
-    key = F.struct("cell", "shard")
-    tiles = (
-        pairs.join(trees.select(F.col("cell").alias("a"), key.alias("first")), "a")
-        .join(trees.select(F.col("cell").alias("b"), key.alias("second")), "b")
-        .where("a != b OR first <= second")
-    )
-    # Either tree may stay in place while the other travels; a coin spreads the work evenly.
-    heads = "xxhash64(first, second) > 0"
-    tiles = tiles.selectExpr(f"if({heads}, first, second) AS a", f"if({heads}, second, first) AS b")
-    tree = F.struct(*trees.columns)
+    """The trees that each tile `low`, `high` needs, with the `partners` that they meet there.
+
+    Trees are dealt into bundles, and a tile has all open pairs between two bundles. So a tree
+    travels once per bundle, not once per partner.
+    """
+    size = trees.agg(or_zero(F.sum(F.length("vectors")))).first()[0]
+    bundles = max(ceil(size / _BUNDLE_BYTES), isqrt(4 * shuffle_partitions(trees.sparkSession)))
+    ends = [F.pmod(F.xxhash64(tree), bundles) for tree in ("first", "second")]
     return (
-        tiles.join(trees.select(key.alias("a"), tree.alias("left")).hint("shuffle_hash"), "a")
-        .join(trees.select(key.alias("b"), tree.alias("right")).hint("shuffle_hash"), "b")
-        .select("left", "right", (F.col("a") == F.col("b")).alias("is_same"))
+        pairs.join(trees.selectExpr("cell AS a", "tree AS first"), "a")
+        .join(trees.selectExpr("cell AS b", "tree AS second"), "b")
+        .where("a != b OR first <= second")
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .selectExpr("low", "high", "stack(2, first, second, second, NULL) AS (tree, partner)")
+        .groupBy("low", "high", "tree")
+        .agg(F.collect_list("partner").alias("partners"))
+        .join(trees.hint("shuffle_merge"), "tree")
     )
 
 
@@ -198,18 +204,22 @@ def _choose_centres(group: pa.Table) -> pa.RecordBatch:
 def _plant(shard: pa.Table) -> pa.RecordBatch:
     vectors = _matrix(shard["vector"])
     order, tree = build_tree(vectors)
-    key = (shard[name][0].as_py() for name in ("cell", "shard"))
     nodes, copies = (shard[name].to_numpy()[order] for name in ("node", "copies"))
+    key = shard["cell"][0].as_py(), nodes.min()
     return batch_of([(*key, nodes, copies, vectors[order].tobytes(), *tree)], _TREE)
 
 
-def _traverse(batches: Batches, threshold: float) -> Batches:
-    for batch in batches:
-        for left, right, is_same in zip(*batch.columns):
-            yield _measure_tile((left, right), is_same.as_py(), threshold)
+def _traverse(tile: pa.Table, threshold: float) -> pa.RecordBatch:
+    trees = {row["tree"].as_py(): row for row in tile.to_struct_array()}
+    reports = [
+        _traverse_pair((tree, trees[partner]), partner == key, threshold)
+        for key, tree in trees.items()
+        for partner in tree["partners"].as_py()
+    ]
+    return pa.concat_batches(reports)
 
 
-def _measure_tile(
+def _traverse_pair(
     sides: tuple[pa.StructScalar, pa.StructScalar], is_same: bool, threshold: float
 ) -> pa.RecordBatch:
     def both(field: str) -> list[np.ndarray]:

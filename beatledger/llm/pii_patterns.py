@@ -33,7 +33,8 @@ def base_spans(text: str) -> list[Span]:
         return spans
     checks = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checks:
-        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(kind, *found.span()) for found in matches if is_valid(found[0])]
     return spans
 
 

@@ -13,7 +13,7 @@ Johnson Jones Khan Kim Lee Lopez Martin Martinez Meyer Miller Moore Moreau Müll
 Rodriguez Rossi Sanchez Schmidt Schneider Silva Singh Smith Tanaka Taylor Wang Weber White Wilson
 """.split()
 
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora")
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora".split()
 
 STREET_KINDS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "Way", "St", "Ave", "Rd")
 

@@ -14,7 +14,7 @@ from beatledger.llm.pii import bootstrap_examples, find_personal_data, fit_tagge
 from beatledger.llm.pii_patterns import BASE_KINDS
 from beatledger.llm.steps import text_or_empty
 from beatledger.llm.tables import read_corpus_table
-from beatledger.llm.toxicity import fit_severity, score_toxicity
+from beatledger.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from beatledger.llm.warc import write_archives
 from beatledger.sources.workspace import temporary_path
 
@@ -42,7 +42,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of every document, learned from the labelled ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_toxicity(docs, fit_severity(docs, toxic_labels(spark, data_dir)))
+    return score_toxicity(docs, severity_model(spark, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,10 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(docs, text_sha256=F.sha2(text_or_empty(), 256))
 
 
-def toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's toxicity labels as `doc_id` and `grade`."""
-    return read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """A model of the folder's labelled documents."""
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    return fit_severity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def fit_semi_crf(
     model = SemiCrf(np.zeros((features, labels)), np.zeros((labels, labels)))
     history = SemiCrf(*(np.full_like(part, 1e-2) for part in model))
     by_length = sorted(examples, key=lambda example: len(example.features))
-    batches = [by_length[first : first + batch_size] for first in range(0, len(examples), batch_size)]
+    firsts = range(0, len(examples), batch_size)
+    batches = [by_length[first : first + batch_size] for first in firsts]
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         for number in random.permutation(len(batches)):

@@ -21,9 +21,10 @@ from beatledger.functions.numbers import uniform
 from beatledger.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from beatledger.llm.shingles import shingle_set
 from beatledger.llm.steps import stored, text_or_empty
-from beatledger.llm.tasks import Batches, in_portions, map_batches, ship_package
+from beatledger.llm.tasks import Batches, in_portions, map_batches
 from beatledger.llm.word_features import all_features, count_features
 from beatledger.plans.hints import broadcast_if_small
+from beatledger.plans.shipping import ship_package
 
 # A feature enters the model if toxic examples have it this many times as often as clean ones,
 # and if the likelihood-ratio statistic of that excess reaches the 0.01% level.

@@ -16,7 +16,7 @@ from beatledger.llm.steps import stored, text_or_empty
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 from beatledger.llm.warc_records import decode_archive, encode_record
 from beatledger.plans.skew import lookup_join
-from beatledger.sources.files import is_complete, list_names, locate, require_new
+from beatledger.sources.files import list_names, locate, require_complete, require_new
 
 CAPTURE = pa.schema(
     [
@@ -90,8 +90,7 @@ def write_archives(
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The name `archive` and the `content` of each file in a finished folder of archives."""
-    if not is_complete(spark, folder):
-        raise FileNotFoundError(f"{folder} holds no finished archives")
+    require_complete(spark, folder)
     files = spark.read.format("binaryFile").load(folder)
     return files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
 

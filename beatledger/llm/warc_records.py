@@ -92,7 +92,7 @@ def decode_archive(archive: bytes | memoryview) -> Iterator[Capture]:
 def url_key(url: str) -> str:
     """The URL in the form by which web archives sort, such as `com,example)/page?a=1&b=2`.
 
-    Case, scheme, user, `www.`, a default port, the order of parameters and the fragment are dropped.
+    Case, scheme, user, `www.`, a default port, parameter order and the fragment are dropped.
     """
     url = url.lower()
     if not (parts := _URL.fullmatch(url)):

@@ -88,7 +88,8 @@ def test_each_layout_gives_its_turns_and_the_rest_is_listed(spark):
         for number, (_, turns) in enumerate(RECORDS)
         for item, turn in enumerate(turns)
     ]
-    census = {tuple(row.paths): (row.layout, row.records) for row in schema_census(records).collect()}
+    schemas = schema_census(records).collect()
+    census = {tuple(row.paths): (row.layout, row.records) for row in schemas}
     assert census["completion", "prompt"] == ("completion", 2)
     assert census["messages[].content", "messages[].role"] == ("messages", 2)
     assert sum(count for layout, count in census.values() if layout is None) == len(UNKNOWN)
@@ -122,7 +123,9 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, as_if_large):
     assert_same_rows(rows_of(digests), expected_digests(hostile_turns()))
 
 
-@pytest.mark.parametrize("text", ["x<s>a</s>", "<s>a", "<s>a[/INST]", "<s>a</s>x", "</s>", "[ROLE]a"])
+@pytest.mark.parametrize(
+    "text", ["x<s>a</s>", "<s>a", "<s>a[/INST]", "<s>a</s>x", "</s>", "[ROLE]a"]
+)
 def test_badly_marked_text_is_refused(text):
     with pytest.raises(ValueError):
         list(STANDARD_TEMPLATE.parse(text))

@@ -27,8 +27,8 @@ def clustered(dimensions: int, count: int, seed: int = 0) -> np.ndarray:
 
 
 def brute_force(vectors: np.ndarray, threshold: float) -> list[tuple]:
-    cosines = directions(vectors) @ directions(vectors).T
-    links = {n: set(np.flatnonzero(row >= threshold).tolist()) - {n} for n, row in enumerate(cosines)}
+    is_near = directions(vectors) @ directions(vectors).T >= threshold
+    links = {n: set(np.flatnonzero(row).tolist()) - {n} for n, row in enumerate(is_near)}
     component = smallest_reachable(links)
     return [(n, len(links[n]), component[n], component[n] == n) for n in links]
 
@@ -85,7 +85,8 @@ def test_several_levels_of_cells_and_salted_joins_change_nothing(spark, as_if_la
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1, 0], [math.inf, 1, 0]]
-    at_threshold = [[3.0, 1.0, 0.0], [3.0 * 2**600, 0.0, 2.0**600], [3.0 / 2**600, -(2.0**-600), 0.0]]
+    huge, tiny = 2.0**600, 2.0**-600
+    at_threshold = [[3.0, 1.0, 0.0], [3 * huge, 0.0, huge], [3 * tiny, -tiny, 0.0]]
     vectors = [*at_threshold, [3.0, 1.0], *unusable, *unusable]
     rows = [*enumerate(vectors), (0, vectors[0]), (None, vectors[0])]
     assert_same_rows(

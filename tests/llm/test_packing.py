@@ -45,7 +45,8 @@ def test_ids_are_those_of_the_tokenizer(tokenizer, plain_ids, texts):
 
 def test_every_character_is_split_as_the_tokenizer_splits_it(tokenizer, plain_ids):
     texts = [f"a{char}'s 1{char}. {char} b" for char in map(chr, range(0xA000))]
-    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(plain_ids, texts))
+    encoded = tokenizer.encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
 def test_another_kind_of_tokenizer_is_used_as_it_is():
@@ -63,8 +64,8 @@ def test_heavy_and_light_losses_are_paired():
 
 def test_instructions_come_back_whole_and_no_limit_is_passed(spark, plain_ids):
     rng = random.Random(17)
-    lengths = [0, 1, 1, 2, 5, 9, 70]
-    rows = [(n, prose(rng, rng.choice(lengths)), prose(rng, rng.choice(lengths))) for n in range(500)]
+    texts = [prose(rng, words) for words in rng.choices([0, 1, 1, 2, 5, 9, 70], k=1000)]
+    rows = list(zip(range(500), texts[::2], texts[1::2]))
     rows += [(500, None, None), (501, "<|endoftext|>", "😀")]
     examples = small_table(spark, rows, "doc_id bigint, question string, text string")
     limits = Limits(tokens=64, segments=5, loss_tokens=40)

@@ -64,7 +64,8 @@ def test_the_field_agrees_with_enumerating_all_segmentations():
             yield []
         for length in range(1, min(3, 5 - start) + 1):
             for label in range(length > 1, 3):
-                yield from ([Segment(start, length, label), *r] for r in segmentations(start + length))
+                for rest in segmentations(start + length):
+                    yield [Segment(start, length, label), *rest]
 
     def score(path: list[Segment]) -> float:
         labels = [0, *(segment.label for segment in path)]
@@ -112,13 +113,15 @@ def test_held_out_examples_are_tagged(tagger, medium_dir):
     for seed, (text,) in enumerate(texts):
         for passage, spans in annotate(text, seed):
             tagged = set(tagger.tag(passage))
-            hits, found, wanted = hits + len(tagged & {*spans}), found + len(tagged), wanted + len(spans)
+            hits += len(tagged.intersection(spans))
+            found, wanted = found + len(tagged), wanted + len(spans)
     assert hits / found > 0.93 and hits / wanted > 0.93
 
 
 def test_odd_rows_and_very_long_texts(spark, tagger):
     long = f"{prose(random.Random(2), 100_000)} {'7' * 200_000} {'a' * 200_000} 😀 "
-    rows = [(1, None), (2, ""), (None, "In 2019 sales rose by 12%."), *[(3, f"{long}a@b.example")] * 2]
+    rows = [(1, None), (2, ""), (None, "In 2019 sales rose by 12%.")]
+    rows += [(3, f"{long}a@b.example")] * 2
     found = find_personal_data(documents(spark, rows), tagger).collect()
     email = [("email", len(long), len(long) + 11)]
     assert [(row.doc_id, row.base_spans) for row in found] == [

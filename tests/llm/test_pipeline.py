@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from beatledger.llm import queries
+from beatledger.llm.__main__ import main
 from beatledger.llm.steps import stored
 from beatledger.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from beatledger.sources.tables import small_table
@@ -62,3 +63,12 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
 )
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_saves_a_result_and_never_overwrites_one(spark, small_dir, tmp_path):
+    arguments = ["exact_dedup", small_dir, str(tmp_path / "out")]
+    main(arguments)
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert saved.count() == read_corpus_table(spark, small_dir, "documents").count()
+    with pytest.raises(FileExistsError):
+        main(arguments)

@@ -75,7 +75,8 @@ def test_without_evidence_everything_is_clean(spark, labels):
 
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    docs, labels = read_corpus_table(spark, data_dir, "documents"), queries.toxic_labels(spark, data_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     model = fit_severity(docs, labels.where("doc_id % 5 != 0"))
     assert len(model.regression.thresholds) == 3
     held_out = labels.where("doc_id % 5 = 0").toDF("doc_id", "label")
