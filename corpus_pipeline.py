@@ -7,18 +7,18 @@ and the next one reads that table, so a lost executor never costs more than part
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger.llm import queries
 from beatledger.llm.exact_dedup import drop_exact_duplicates
 from beatledger.llm.jaccard import drop_near_duplicates
 from beatledger.llm.mixing import mix_documents
-from beatledger.llm.queries import MIX_EPOCHS, MIX_SHARE, MIX_WEIGHTS, packed_pieces, toxic_labels
 from beatledger.llm.steps import stored
 from beatledger.llm.tables import read_corpus_table
-from beatledger.llm.toxicity import drop_toxic, fit_severity
+from beatledger.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the folder's labels finds clean."""
-    return drop_toxic(docs, fit_severity(docs, toxic_labels(spark, sf_dir)))
+    return drop_toxic(docs, queries.severity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
-    return mix_documents(docs, MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
+    return mix_documents(docs, queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packed_pieces(docs)
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
