@@ -16,6 +16,9 @@ SLACK = 1e-6
 # Below so many pairs of vectors, one matrix product is cheaper than descending any further.
 _BASE_CASE_PAIRS = 4096
 
+# More siblings than this are compared in several steps, which bounds the memory of one.
+_NODES_PER_STEP = 128
+
 
 class CoverTree(NamedTuple):
     """Nodes in breadth-first order, over vectors that are ordered so that each node has a run.
@@ -84,6 +87,9 @@ def linked_runs(
     pending = [(root, root)]
     while pending:
         lefts, rights = pending.pop()
+        if len(lefts) > _NODES_PER_STEP:
+            pending += ((half, rights) for half in np.array_split(lefts, 2))
+            continue
         if _size(left, lefts).sum() * _size(right, rights).sum() <= _BASE_CASE_PAIRS:
             firsts, seconds = _members(left, lefts), _members(right, rights)
             i, j = np.nonzero(left_units[firsts] @ right_units[seconds].T >= threshold - SLACK)

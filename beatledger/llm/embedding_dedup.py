@@ -13,6 +13,7 @@ neither do vectors of different lengths or a row without an id. Rows that share
 Other columns are ignored, and no rows give no rows.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from math import ceil, isqrt, log
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import or_zero
 from beatledger.llm.cover_tree import SLACK, CoverTree, build_tree, chord, directions, linked_runs
-from beatledger.llm.links import TILE_REPORT, combine_reports, tile_report
+from beatledger.llm.links import TILE_REPORT, combine_reports, join_roots, tile_report
 from beatledger.llm.steps import one_per_id, stored
 from beatledger.llm.tasks import batch_of, map_groups
 from beatledger.plans.hints import shuffle_partitions
@@ -31,6 +32,7 @@ from beatledger.plans.lineage import checkpointed
 from beatledger.plans.skew import lookup_join
 
 _BUNDLE_BYTES = 24 << 20
+_RUNS_AT_ONCE = 100_000
 _VECTOR = pa.list_(pa.float64())
 _PLACED = pa.schema(
     [
@@ -108,7 +110,7 @@ def _descend_cells(
     placed = points.selectExpr("node", "copies", "vector", "bigint(size(vector)) AS cell")
     pairs = placed.selectExpr("cell AS a", "cell AS b").distinct()
     for _ in range(levels):
-        placed, cells = _split_cells(placed, branches, 8 * cell_vectors)
+        placed, cells = _split_cells(placed, branches, cell_vectors)
         pairs = checkpointed(_open_pairs(pairs, cells, float(chord(threshold)) + SLACK))
     return placed, pairs
 
@@ -231,8 +233,6 @@ def _traverse_pair(
     )
     nodes, copies = (np.concatenate(both(field)[is_same:]) for field in ("nodes", "copies"))
     shift = 0 if is_same else len(vectors[0])
-    runs = list(map(np.concatenate, zip(*linked_runs(trees, vectors, threshold))))
-    left, right = (runs[0], runs[1]), (runs[2] + shift, runs[3] + shift)
 
     def spread(starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray | int) -> np.ndarray:
         steps = np.zeros(len(nodes) + 1, np.int64)
@@ -241,10 +241,25 @@ def _traverse_pair(
         return steps.cumsum()[:-1]
 
     before = np.concatenate(([0], copies.cumsum()))
-    links = spread(*left, before[right[1]] - before[right[0]])
     # Against itself a tree meets each pair from both sides, and each vector meets itself.
-    links += -copies if is_same else spread(*right, before[left[1]] - before[left[0]])
-    # The members of a linked run reach each other through the other run.
-    followers = np.flatnonzero(sum(spread(starts + 1, ends, 1) for starts, ends in (left, right)))
-    edges = np.concatenate((left[0], followers)), np.concatenate((right[0], followers - 1))
-    return tile_report(nodes, links, *edges)
+    links, roots = -copies * is_same, np.arange(len(nodes))
+    for runs in _in_bulk(linked_runs(trees, vectors, threshold)):
+        left, right = runs[:2], runs[2:] + shift
+        links += spread(*left, before[right[1]] - before[right[0]])
+        if not is_same:
+            links += spread(*right, before[left[1]] - before[left[0]])
+        # The members of a linked run reach each other through the other run.
+        followers = np.flatnonzero(sum(spread(first + 1, end, 1) for first, end in (left, right)))
+        roots = join_roots(join_roots(roots, left[0], right[0]), followers, followers - 1)
+    return tile_report(nodes, links, roots)
+
+
+def _in_bulk(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for runs in found:
+        held.append(runs)
+        if (size := size + len(runs[0])) > _RUNS_AT_ONCE:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from beatledger.functions.numbers import or_zero
-from beatledger.llm.links import TILE_REPORT, combine_reports, tile_report
+from beatledger.llm.links import TILE_REPORT, combine_reports, join_roots, tile_report
 from beatledger.llm.partenum import HASH_BITS, PartEnum
 from beatledger.llm.shingles import overlaps, shingle_set
 from beatledger.llm.steps import one_per_id, stored
@@ -235,4 +235,4 @@ def _measure_tile(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa
     if tile["low"][0] != tile["high"][0]:
         similar &= blocks[:, None] != blocks
     links = (similar | similar.T) @ copies
-    return tile_report(nodes, links, *np.nonzero(similar))
+    return tile_report(nodes, links, join_roots(np.arange(len(nodes)), *np.nonzero(similar)))

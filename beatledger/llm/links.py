@@ -16,16 +16,18 @@ from beatledger.plans.skew import lookup_join
 TILE_REPORT = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("reaches", pa.int64())])
 
 
-def tile_report(
-    nodes: np.ndarray, links: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> pa.RecordBatch:
-    """The report on `nodes` with so many `links`, joined by edges between their indexes."""
-    roots = np.arange(len(nodes))
+def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each index's root in a forest of depth one, after adding edges from `left` to `right`."""
     while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
+    return roots
+
+
+def tile_report(nodes: np.ndarray, links: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """The report on `nodes` with so many `links`, which reach each other if their `roots` agree."""
     smallest = nodes.copy()
     np.minimum.at(smallest, roots, nodes)
     linked = links > 0

@@ -76,6 +76,12 @@ def test_join_matches_brute_force(spark):
     assert rows_of(result) == brute_force(vectors, 0.9)
 
 
+def test_a_loose_crowd_whose_pairs_must_all_be_judged(spark):
+    vectors = 1 + 0.33 * np.random.default_rng(1).normal(size=(1200, 64))
+    result = embedding_components(embeddings(spark, enumerate(vectors.tolist())))
+    assert rows_of(result) == brute_force(vectors, 0.9)
+
+
 def test_several_levels_of_cells_and_salted_joins_change_nothing(spark, as_if_large):
     vectors = clustered(3, 400)
     rows = embeddings(spark, enumerate(vectors.tolist()))
