@@ -3,7 +3,8 @@
 A sequence has three capacities at once: tokens, segments and loss-bearing tokens. It is filled by
 the dot-product heuristic, which always adds the piece whose demand points most nearly along the
 capacity that is left. See Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for vector bin
-packing", 2011. Each task packs its own examples from a bounded pool, so nothing is shuffled.
+packing", 2011. Each task packs its own examples from a bounded pool, so nothing is shuffled, and a
+retried task makes the same sequences as long as it reads a table, or rows in a fixed order.
 
 A null text is empty, and still has its end token. Every row is an example, whether or not its id is
 null or repeated. Other columns are ignored, and no rows give no sequences.

@@ -26,6 +26,8 @@ from beatledger.llm.semi_crf import Example, Segment, SemiCrf, fit_semi_crf
 from beatledger.llm.steps import text_or_empty
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 
+_WINDOW = 20_000
+_OVERLAP = 1_000
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _ANNOTATED = pa.schema([("text", pa.string()), ("spans", _SPANS)])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("base_spans", _SPANS), ("spans", _SPANS)])
@@ -38,13 +40,23 @@ class Tagger(NamedTuple):
     field: SemiCrf
 
     def tag(self, text: str) -> Iterator[Span]:
-        """The entities of the best segmentation of `text`, from left to right."""
-        for offset, end in passages(text):
-            places, features = segment_features(text[offset:end])
-            for start, length, label in self.field.decode(features):
-                if label:
-                    first, last = places[start][0], places[start + length - 1][1]
-                    yield Span(self.kinds[label - 1], offset + first, offset + last)
+        """The entities of the best segmentation of `text`, from left to right.
+
+        A very long passage is decoded in overlapping windows, each of which answers for the
+        entities that start in its middle.
+        """
+        for start, end in passages(text):
+            for first in range(start, end, _WINDOW):
+                window = max(first - _OVERLAP, start), min(first + _WINDOW + _OVERLAP, end)
+                spans = self._decode(text, *window)
+                yield from (span for span in spans if first <= span.start < first + _WINDOW)
+
+    def _decode(self, text: str, offset: int, end: int) -> Iterator[Span]:
+        places, features = segment_features(text[offset:end])
+        for start, length, label in self.field.decode(features):
+            if label:
+                first, last = places[start][0], places[start + length - 1][1]
+                yield Span(self.kinds[label - 1], offset + first, offset + last)
 
 
 def bootstrap_examples(docs: DataFrame, sample_docs: int = 1500, seed: int = 0) -> DataFrame:

@@ -63,7 +63,8 @@ def segment_features(passage: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     places = [found.span() for found in _TOKEN.finditer(passage)]
     margin = [""] * MAX_ENTITY_TOKENS
     tokens = [*margin, *(passage[start:end] for start, end in places), *margin]
-    word, shape, outline, digits, size = np.array(list(map(_traits, tokens)), np.uint64).T
+    traits = [(_remembered_traits if len(token) < 64 else _traits)(token) for token in tokens]
+    word, shape, outline, digits, size = np.array(traits, np.uint64).T
 
     length = np.arange(1, MAX_ENTITY_TOKENS + 1)
     first = np.arange(len(places))[:, None] + len(margin)
@@ -92,9 +93,9 @@ def segment_features(passage: str) -> tuple[list[tuple[int, int]], np.ndarray]:
         (word[last + 1],),
     )
     features = np.empty((*last.shape, len(combinations)), np.int32)
-    for number, traits in enumerate(combinations):
+    for number, combination in enumerate(combinations):
         mixed = np.uint64(number << 32)
-        for trait in traits:
+        for trait in combination:
             mixed = scramble(mixed + trait)
         features[..., number] = mixed % FEATURES
     return places, features
@@ -112,7 +113,6 @@ def _pattern_kinds(passage: str, places: list[tuple[int, int]]) -> np.ndarray:
     return kinds
 
 
-@lru_cache(maxsize=1 << 16)
 def _traits(token: str) -> tuple[int, ...]:
     """Hashes of a token's word, shape and rough outline, then its digits and its length."""
     classes = "".join(
@@ -126,5 +126,8 @@ def _traits(token: str) -> tuple[int, ...]:
     return _hash(token.lower()), _hash(shape), _hash(outline), len(digits_of(token)), len(token)
 
 
+_remembered_traits = lru_cache(maxsize=1 << 16)(_traits)
+
+
 def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode())

@@ -2,7 +2,9 @@
 
 import json
 import os
-from functools import lru_cache
+import re
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,6 +25,10 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # might disagree, and those with very long runs, which the faster library handles badly.
 _UNUSUAL = r"[^\x00-\x{052F}\x{2000}-\x{206F}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}]|\S{500}|\s{500}"
 
+# `tokenizers` needs some hundred bytes per character, so long texts are cut where no token can span.
+_STRETCH_CHARACTERS = 100_000
+_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+
 
 class TokenizerFile(NamedTuple):
     """The `content` of a tokenizer file, which travels with a task so that executors need no copy.
@@ -45,8 +51,9 @@ class TokenizerFile(NamedTuple):
         def encode(text: str, plain: bool) -> np.ndarray:
             if plain:
                 return ranked.encode_to_numpy(text, disallowed_special=())
-            encoding = _general_encoder(self.content).encode(text, add_special_tokens=False)
-            return np.array(encoding.ids, np.uint32)
+            parts = _stretches(text) if self.is_ranked else [text]
+            general = partial(_general_encoder(self.content).encode, add_special_tokens=False)
+            return np.concatenate([np.array(general(part).ids, np.uint32) for part in parts])
 
         return list(map(encode, texts.to_pylist(), is_plain))
 
@@ -57,6 +64,14 @@ def load_tokenizer(path: str | None = None) -> TokenizerFile:
     return TokenizerFile(content, _is_ranked(content))
 
 
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while gap := _BETWEEN_WORDS.search(text, start + _STRETCH_CHARACTERS):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 @lru_cache(maxsize=2)
 def _general_encoder(content: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(content)
@@ -101,6 +116,8 @@ def _is_ranked(content: str) -> bool:
         return False
     if model["type"] != "BPE" or any(map(model.get, options)):
         return False
+    if any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"]):
+        return False
     tokens, merge = _ordinary_tokens(definition), tokenizer.model.tokenize
     merged = [model["vocab"][left + right] for left, right in model["merges"]]
     return (

@@ -49,6 +49,11 @@ def test_every_character_is_split_as_the_tokenizer_splits_it(tokenizer, plain_id
     assert [ids.tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
+def test_a_long_unusual_text_gets_the_same_ids_in_stretches(tokenizer, plain_ids):
+    text = f"😀 {prose(random.Random(1), 60_000)}"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_another_kind_of_tokenizer_is_used_as_it_is():
     tokenizer = load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     expected = Tokenizer.from_str(tokenizer.content).encode("Two Words", add_special_tokens=False)

@@ -107,6 +107,13 @@ def test_boundaries_and_kinds_that_no_base_pattern_has(tagger, before, entity, k
     assert spans == [(kind, len(before), len(before) + len(entity))]
 
 
+def test_a_passage_of_many_windows_loses_and_repeats_nothing(tagger):
+    line = "or call (202) 555-0173 today "
+    starts = range(8, 3000 * len(line), len(line))
+    assert list(tagger.tag(line * 3000)) == [("phone", start, start + 14) for start in starts]
+    assert list(tagger.tag("1" + "\n" * 50_000 + "2")) == []
+
+
 def test_held_out_examples_are_tagged(tagger, medium_dir):
     texts = corpus_rows("SELECT text FROM documents WHERE doc_id >= 700", medium_dir)
     hits = found = wanted = 0
