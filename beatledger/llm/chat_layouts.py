@@ -158,7 +158,7 @@ def field_paths(record: str | None) -> list[str]:
 
     try:
         parsed = json.loads(record or "", object_pairs_hook=without_repeats, parse_constant=int)
-        return sorted(set(walk(parsed, "")))
+        return sorted({path.encode(errors="replace").decode() for path in walk(parsed, "")})
     except (ValueError, RecursionError):
         return []
 

@@ -42,7 +42,10 @@ RECORDS = [
     ({"system": None, "instruction": "hi", "output": "ho"}, EXCHANGE),
     ({"role": None, "text": '["😀"]\n'}, [("", '["😀"]\n')]),
 ]
-UNKNOWN = [None, "", "{", "[]", "7", '{"prompt": "hi"}', '{"role": "a", "role": "b", "text": ""}']
+UNKNOWN = [
+    *(None, "", "{", "[]", "7", '{"prompt": "hi"}', r'{"\ud800": 1}'),
+    '{"role": "a", "role": "b", "text": ""}',
+]
 
 
 def fingerprinted(spark, texts):
