@@ -171,22 +171,26 @@ def _deal_slots(sources: DataFrame) -> DataFrame:
     The van der Corput point of a slot is its number with the bits reversed. Over a power of two
     the points hit every integer once, so each source gets exactly its number of blocks.
     """
-    points = sources.agg(or_zero(F.sum("blocks"))).first()[0]
+    points, mean_blocks = sources.agg(*(or_zero(of("blocks")) for of in (F.sum, F.avg))).first()
     bits = max(points - 1, 1).bit_length()
     reversed_bits = " + ".join(
         f"shiftleft(shiftright(id, {bit}) & 1, {bits - 1 - bit})" for bit in range(bits)
     )
-    # Looking a point up among the stretches becomes an equi-join on cells of equal width.
-    cell_bits = bits // 2
+    # Looking a point up becomes an equi-join on cells that each meet few stretches. A stretch is
+    # cut into them in two steps, so that no list of cells is long.
+    cell_bits = min(int(mean_blocks).bit_length(), bits // 2)
     slots = (
         sources.sparkSession.range(1 << bits)
         .selectExpr("id AS slot", f"{reversed_bits} AS point")
         .withColumn("cell", F.shiftright("point", cell_bits))
     )
     stretches = sources.selectExpr("first_point", "first_point + blocks - 1 AS last_point")
-    cells = F.sequence(*(F.shiftright(end, cell_bits) for end in ("first_point", "last_point")))
+    first, last = (F.shiftright(end, cell_bits) for end in ("first_point", "last_point"))
+    stride = F.lit(1 << bits // 2)
+    strides = stretches.withColumn("cell", F.explode(F.sequence(first, last, stride)))
+    cells = F.sequence("cell", F.least(F.col("cell") + stride - 1, last))
     return (
-        slots.join(stretches.withColumn("cell", F.explode(cells)), "cell")
+        slots.join(strides.withColumn("cell", F.explode(cells)), "cell")
         .where("point BETWEEN first_point AND last_point")
         .selectExpr("slot", "first_point", f"{_rank_in_stretch(bits)} AS block")
     )
