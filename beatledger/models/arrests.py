@@ -20,23 +20,23 @@ from beatledger.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
-_TRAITS = ["type_key", "location_key", "channel_key", "domestic", "district_id", "part_of_day"]
+HASH_SLOTS = 1 << 14
 
-# Hashing fixes the model's size, however many free-typed locations there are.
-_FEATURES = 1 << 14
+_TRAITS = ["type_key", "location_key", "channel_key", "domestic", "district_id", "part_of_day"]
 
 # How strongly a trait's effect is pulled towards none, so that rare values stay harmless.
 _PRIOR_PRECISION = 2.0
 
-# More passes of the solver no longer lower the error on later years.
-_SOLVER_PASSES = 15
+# The solver stops when it has converged. Spark asks for a limit all the same.
+_NO_LIMIT = (1 << 31) - 1
 
 
-def train_arrest_model(incidents: DataFrame, model_path: str) -> None:
-    """Fit the model to the incidents whose `arrest` is known, and save it in a new folder.
+def fit_arrest_model(incidents: DataFrame, hash_slots: int = HASH_SLOTS) -> PipelineModel:
+    """Fit the model to the incidents whose `arrest` is known.
 
     Incidents with the same traits and outcome are merged into one weighted row, so the solver's
-    passes read a table that hardly grows with the data.
+    passes read a table that hardly grows with the data. The values of the traits are hashed into
+    `hash_slots` weights, which fixes the model's size however many free-typed locations there are.
     """
     label = F.col("arrest").cast("double").alias("label")
     outcomes = count_by(_with_traits(having(incidents, "arrest")), [*_TRAITS, label])
@@ -45,15 +45,20 @@ def train_arrest_model(incidents: DataFrame, model_path: str) -> None:
     examples = checkpointed(union_all([outcomes, prior]))
     (total,) = examples.agg(F.sum("n")).first()
     hasher = FeatureHasher(
-        inputCols=_TRAITS, categoricalCols=_TRAITS, outputCol="features", numFeatures=_FEATURES
+        inputCols=_TRAITS, categoricalCols=_TRAITS, outputCol="features", numFeatures=hash_slots
     )
     regression = LogisticRegression(
         weightCol="n",
         regParam=_PRIOR_PRECISION / total,
         standardization=False,
-        maxIter=_SOLVER_PASSES,
+        maxIter=_NO_LIMIT,
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
+    return Pipeline(stages=[hasher, regression]).fit(examples)
+
+
+def train_arrest_model(incidents: DataFrame, model_path: str, hash_slots: int = HASH_SLOTS) -> None:
+    """Fit the arrest model, with `hash_slots` weights, and save it in a new folder."""
+    fit_arrest_model(incidents, hash_slots).save(model_path)
 
 
 def score_arrests(incidents: DataFrame, model_path: str) -> DataFrame:

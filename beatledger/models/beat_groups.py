@@ -3,18 +3,18 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from beatledger.functions.numbers import or_zero
-from beatledger.operators.aggregates import count_by
+from beatledger.operators.aggregates import count_by, overall
 from beatledger.operators.incidents import having
+from beatledger.operators.ordered import running_totals, slice_table
 from beatledger.plans.concurrency import run_together
 from beatledger.plans.lineage import checkpointed
 from beatledger.sources.tables import write_table
 
-# The commonest types get an axis each and any others share one, which bounds a mix's length.
-_TYPE_AXES = 512
 _STARTS = 3
 
 
@@ -54,19 +54,24 @@ def group_beats(
 
 
 def _mix_vectors(shares: DataFrame) -> DataFrame:
-    """`beat_id` and `mix`, its shares as an array with the same axes for all beats."""
-    weights = shares.groupBy("type_key").agg(F.sum("share").alias("weight"))
-    commonest = weights.orderBy(F.desc("weight"), "type_key").take(_TYPE_AXES)
-    types = sorted(row.type_key for row in commonest)
-    axis = F.array_position(F.lit(types).cast("array<string>"), F.col("type_key"))
-    axes = F.sequence(F.lit(0), F.lit(len(types)))
-    mix = F.transform(axes, lambda index: or_zero(F.try_element_at("by_axis", index)))
+    """`beat_id`, its `mix` as a sorted list, and the same as a sparse vector of `features`.
+
+    Every type has an axis of its own.
+    """
+    types = slice_table(shares.select("type_key").distinct(), ["type_key"])
+    axes = running_totals(types, ["type_key"], axis=F.lit(1))
+    # Spark has no function that makes a sparse vector, but it can read one from JSON.
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(types.count() + 1).alias("size"),
+        F.col("mix.axis").alias("indices"),
+        F.col("mix.share").alias("values"),
+    )
     return (
-        shares.groupBy("beat_id", axis.cast("int").alias("axis"))
-        .agg(F.sum("share").alias("share"))
+        shares.join(axes, "type_key")
         .groupBy("beat_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("by_axis"))
-        .select("beat_id", mix.alias("mix"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("mix"))
+        .withColumn("features", F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0])
     )
 
 
@@ -75,7 +80,7 @@ def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
     wanted = min(groups, mixes.select("mix").distinct().count())
     if wanted < 2:
         return mixes.withColumn("cluster", F.lit(0))
-    kmeans = partial(KMeans, k=wanted, featuresCol="mix", predictionCol="cluster")
+    kmeans = partial(KMeans, k=wanted, predictionCol="cluster")
     fits = (partial(kmeans(seed=seed).fit, mixes) for seed in range(_STARTS))
     best = min(run_together(mixes.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     clustered = checkpointed(best.transform(mixes))
@@ -88,6 +93,6 @@ def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
 def split_off_one_mix(clustered: DataFrame, new_cluster: int) -> DataFrame:
     """Move one mix out of a cluster that has several, for when k-means leaves a cluster empty."""
     varied = clustered.groupBy("cluster").agg(F.min("mix").alias("low"), F.max("mix").alias("high"))
-    (mix,) = varied.where(F.col("low") != F.col("high")).agg(F.max("high")).first()
-    cluster = F.when(F.col("mix") == F.lit(mix), new_cluster).otherwise(F.col("cluster"))
-    return clustered.withColumn("cluster", cluster)
+    mix = overall(varied.where(F.col("low") != F.col("high")), F.max("high"))
+    cluster = F.when(F.col("mix") == mix, new_cluster).otherwise(F.col("cluster"))
+    return checkpointed(clustered.withColumn("cluster", cluster))

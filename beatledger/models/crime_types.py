@@ -1,68 +1,98 @@
-"""The crime type that an incident's description and location suggest: naive Bayes on words."""
+"""The crime type that an incident's description and location suggest: naive Bayes on words.
+
+The model is two tables, and scoring is a join, so there is no limit on types or words. The share of
+a type's incidents that have a word is blended with that share over all types. A word that a type
+has never had then costs every such type the same, and needs no row.
+"""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    IndexToString,
-    SQLTransformer,
-    StringIndexerModel,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.text import name_key
 from beatledger.functions.times import start_of_year
-from beatledger.operators.aggregates import count_by
+from beatledger.operators.aggregates import count_by, overall
 from beatledger.operators.incidents import having
 from beatledger.plans.lineage import checkpointed
-from beatledger.sources.files import require_new
+from beatledger.plans.skew import lookup_join
+from beatledger.sources.files import require_complete, require_new
 from beatledger.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-# The model holds a weight for each type and word, so these keep it within 64 MB.
-_MODEL_TYPES = 512
-_MODEL_WORDS = 1 << 14
+# The part of a word's frequency in a type that is taken from all types together.
+_BLEND = 0.6
+
+# Every incident has this word, and only the commonest type. Of the types that share no real word
+# with an incident, that one has the best score, so the others need not be scored.
+_ANY = "@any"
+
+
+class TypeModel(NamedTuple):
+    """The log `prior` of each `type_key`, and the `weight` that a `word` adds to a `type_key`."""
+
+    priors: DataFrame
+    weights: DataFrame
+
+
+def fit_type_model(incidents: DataFrame) -> TypeModel:
+    """Fit the model to all incidents that have a type, reading their texts once."""
+    words = having(incidents, "type_key").withColumn("word", F.explode(_words()))
+    counts = checkpointed(count_by(words, ["type_key", "word"]))
+    of_type = counts.where(F.col("word") == _ANY).selectExpr("type_key", "n AS of_type")
+    priors = of_type.select("type_key", F.log("of_type").alias("prior"))
+    commonest = priors.orderBy(F.desc("prior"), "type_key").limit(1)
+
+    counts = counts.where(F.col("word") != _ANY)
+    of_word = counts.groupBy("word").agg(F.sum("n").alias("of_word"))
+    lift = F.expr("n / of_type") / (F.col("of_word") / overall(of_type, F.sum("of_type")))
+    weights = lookup_join(counts.join(of_word, "word"), of_type, ["type_key"]).select(
+        "word", "type_key", F.log1p(lift * (1 - _BLEND) / _BLEND).alias("weight")
+    )
+    return TypeModel(priors, weights.union(commonest.select(F.lit(_ANY), "type_key", F.lit(0.0))))
 
 
-def fit_type_model(incidents: DataFrame) -> PipelineModel:
-    """Fit the model to the incidents that have a type.
+def predict_with(model: TypeModel, incidents: DataFrame) -> DataFrame:
+    """Add the `predicted_type` of each `incident_id`; null only if the model knows no type.
 
-    Naive Bayes needs only how often each word occurs with each type, so the texts are read once
-    and the model is fitted to those counts. Without any typed incident it predicts null.
+    Words that the model has not seen are ignored, and ties go to the smallest type.
     """
-    counts = checkpointed(_count_words(having(incidents, "type_key")))
-    types = _commonest(counts, "type_key", _MODEL_TYPES)
-    if not types:
-        no_answer = "SELECT *, CAST(NULL AS STRING) AS predicted_type FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=no_answer)])
-    indexer = StringIndexerModel.from_labels(types, "type_key", "label", handleInvalid="skip")
-    vocabulary = _commonest(counts, "word", _MODEL_WORDS)
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-        NaiveBayes(weightCol="n"),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    examples = indexer.transform(counts).withColumn("words", F.array("word"))
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict_with(model: PipelineModel, incidents: DataFrame) -> DataFrame:
-    """Add the model's `predicted_type`. Words that it has not seen are ignored."""
-    return model.transform(_with_words(incidents)).select(*incidents.columns, "predicted_type")
+    weights = checkpointed(lookup_join(model.weights, model.priors, ["type_key"]))
+    # With a broadcast model this is the only shuffle; the scores of an incident stay in its task.
+    incidents = incidents.repartition("incident_id")
+    words = incidents.select("incident_id", F.explode(_words()).alias("word"))
+    # Integers add up to the same total in any order.
+    penalty = -(F.max(_in_millionths("prior")) + F.sum(_in_millionths("weight")))
+    predicted = (
+        lookup_join(words, weights, ["word"])
+        .groupBy("incident_id", "type_key")
+        .agg(penalty.alias("penalty"))
+        .groupBy("incident_id")
+        .agg(F.min(F.struct("penalty", "type_key"))["type_key"].alias("predicted_type"))
+    )
+    return incidents.join(predicted, "incident_id", "left")
 
 
 def train_type_model(incidents: DataFrame, model_path: str) -> None:
-    """Fit the type model and save it in a new folder."""
-    fit_type_model(incidents).save(model_path)
+    """Fit the type model and save its tables in a new folder."""
+    require_new(incidents.sparkSession, model_path)
+    for name, table in fit_type_model(incidents)._asdict().items():
+        write_table(table, f"{model_path}/{name}")
+
+
+def load_type_model(spark: SparkSession, model_path: str) -> TypeModel:
+    """The model that `train_type_model` has saved."""
+    paths = [f"{model_path}/{name}" for name in TypeModel._fields]
+    for path in paths:
+        require_complete(spark, path)
+    return TypeModel(*map(spark.read.parquet, paths))
 
 
 def predict_types(incidents: DataFrame, model_path: str) -> DataFrame:
     """Add the `predicted_type` of a saved type model."""
-    return predict_with(PipelineModel.load(model_path), incidents)
+    return predict_with(load_type_model(incidents.sparkSession, model_path), incidents)
 
 
 def backtest(incidents: DataFrame, first_scored_year: int, output: str) -> DataFrame:
@@ -81,7 +111,7 @@ def backtest(incidents: DataFrame, first_scored_year: int, output: str) -> DataF
         predicted.select("incident_id", "recorded_type", "predicted_type"), f"{output}/predictions"
     )
     agreement = write_table(_agreement_by_type(predictions), f"{output}/agreement")
-    for row in agreement.orderBy(F.desc("n")).take(_MODEL_TYPES):
+    for row in agreement.toLocalIterator():
         log.info("%s: %d incidents, agreement %.3f", *row)
     return predictions
 
@@ -95,28 +125,13 @@ def _agreement_by_type(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, column: str, limit: int) -> list[str]:
-    ranked = counts.groupBy(column).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), column)
-    return [row[column] for row in ranked.take(limit)]
-
-
-def _count_words(typed: DataFrame) -> DataFrame:
-    """`n` per `type_key` and `word`. Only different pieces of text go through the word pattern."""
-    piece = F.explode(F.array_distinct(F.split("description", " ")))
-    pieces = count_by(typed.withColumn("piece", piece), ["type_key", "piece"])
-    described = pieces.select("type_key", F.explode(_words_in("piece")).alias("word"), "n")
-    return described.union(count_by(typed, ["type_key", _location_word()]))
-
-
-def _with_words(incidents: DataFrame) -> DataFrame:
-    """Add `words`: the different words of the whole description, and the location as one more."""
-    return incidents.withColumn("words", F.array_append(_words_in("description"), _location_word()))
-
-
-def _words_in(column: str) -> Column:
-    text = F.lower(F.coalesce(column, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+def _words() -> Column:
+    """The different words of the whole description, the location as one word, and `_ANY`."""
+    text = F.lower(F.coalesce("description", F.lit("")))
+    described = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    location = F.concat_ws(":", F.lit("@location"), name_key("location_type"))
+    return F.concat(described, F.array(location, F.lit(_ANY)))
 
 
-def _location_word() -> Column:
-    return F.concat_ws(":", F.lit("@location"), name_key("location_type"))
+def _in_millionths(column: str) -> Column:
+    return (F.col(column) * 1e6).cast("bigint")

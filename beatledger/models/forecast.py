@@ -16,14 +16,14 @@ from beatledger.plans.lineage import checkpointed
 
 # A type's own seasons and the city's weigh the same when it has this many incidents.
 _SEASON_PRIOR = 2_000
-_TREND_YEARS = 10
 
 
-def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
+def forecast_year(incidents: DataFrame, year: int, trend_years: int = 10) -> DataFrame:
     """The `forecast` for each month of `year` and each type seen before it.
 
     Only earlier incidents are learned from. `actual` and `n_year_before` stand beside the
-    forecast, so that it can be judged against what happened and against simple repetition.
+    forecast, so that it can be judged against what happened and against simple repetition. Growth
+    is fitted to the last `trend_years` years, so that it follows the present trend.
     """
     used = having(incidents, "type_key", "occurred_at").select(
         "type_key",
@@ -53,7 +53,7 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
         F.sum("own").over(whole_year) + _SEASON_PRIOR
     )
     level = F.sum("n_year_before").over(whole_year)
-    return months.withColumn("growth", _growth(past)).select(
+    return months.withColumn("growth", _growth(past, trend_years)).select(
         "type_key",
         F.make_date(F.lit(year), "month_no", F.lit(1)).alias("month"),
         "actual",
@@ -62,10 +62,10 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _growth(past: DataFrame) -> Column:
+def _growth(past: DataFrame, trend_years: int) -> Column:
     """The city's yearly growth factor; 1 with fewer than two complete years."""
     complete_years = (
-        past.where(F.col("offset") >= -_TREND_YEARS)
+        past.where(F.col("offset") >= -trend_years)
         .groupBy("offset")
         .agg(F.sum("n").alias("n"), F.size(F.collect_set("month_no")).alias("months"))
         .where(F.col("months") == 12)

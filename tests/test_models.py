@@ -7,7 +7,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from beatledger.models import arrests, beat_groups, forecast, queries
+from beatledger.models import arrests, beat_groups, crime_types, forecast, queries
 from beatledger.sources.tables import small_table
 from tests.support import assert_same_rows, incidents_of, rows_of, run_sql, write_tables
 
@@ -58,6 +58,12 @@ def test_arrest_model_beats_type_rates_without_seeing_the_answers(
     assert [row[2] for row in rows_of(again)] == pytest.approx([row[2] for row in scores], abs=1e-9)
 
 
+def test_the_arrest_solver_runs_until_it_has_converged(spark, records):
+    summary = arrests.fit_arrest_model(incidents_of(spark, records)).stages[-1].summary
+    assert summary.totalIterations > 20
+    assert summary.objectiveHistory[-5] - summary.objectiveHistory[-1] < 1e-7
+
+
 def test_error_report_compares_with_type_rates(spark):
     training = [("a", True), ("a", True), ("b", False), ("", False), ("b", None)]
     scored = [(" A", True, 0.5), ("new", False, 0.0), ("a", None, 0.9)]
@@ -88,6 +94,34 @@ def test_type_model_agrees_without_seeing_the_answers_or_the_case(
     assert [row[2] for row in rows_of(again)] == [row[2] for row in predictions]
 
 
+def predicted_types(spark, training: list[tuple[str, str]], texts: list[str]) -> list[str]:
+    rows = ({"primary_type": name, "description": text} for name, text in training)
+    model = crime_types.fit_type_model(incidents_of(spark, rows))
+    scored = incidents_of(spark, ({"description": text} for text in texts))
+    return [row[-1] for row in rows_of(crime_types.predict_with(model, scored))]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_type_model_knows_any_number_of_types(spark):
+    training = [(f"type {n}", f"the usual mark{n}") for n in range(800)]
+    predicted = predicted_types(spark, training * 6, [text for _, text in training])
+    assert predicted == [name for name, _ in training]
+
+
+def test_the_rarest_of_very_many_words_can_decide(spark):
+    common = " ".join(f"w{n}" for n in range(20_000))
+    training = [("common", common)] * 3 + [("rare", "needle")]
+    assert predicted_types(spark, training, ["a needle", "unheard of"]) == ["rare", "common"]
+
+
+def test_a_word_counts_once_however_it_is_written(spark):
+    def predicted(cars: str) -> list[str]:
+        training = [("a", f"{cars} x"), ("b", "car"), ("b", "car y"), ("a", "z")]
+        return predicted_types(spark, training, ["car", "CAR Car"])
+
+    assert predicted("Car car CAR cAr caR") == predicted("car car car car car") == ["b", "b"]
+
+
 def test_every_awkward_row_gets_a_prediction(spark, awkward_dir):
     records = records_in(awkward_dir)
     scores = rows_of(queries.predict_arrest(spark, awkward_dir))
@@ -213,6 +247,16 @@ def test_there_are_fewer_groups_only_if_fewer_mixes_differ(spark, tmp_path, diff
     assert beats.select("group_id").distinct().count() == min(different, 5)
 
 
+def test_beats_that_differ_only_in_their_rarest_type_are_told_apart(spark, tmp_path):
+    rows = [
+        {"beat_id": beat, "primary_type": name}
+        for beat in range(6)
+        for name in (*map(str, range(512)), f"only in {beat}")
+    ]
+    beats = beat_groups.group_beats(incidents_of(spark, rows), str(tmp_path / "mixes"))
+    assert beats.select("group_id").distinct().count() == 5
+
+
 def test_an_empty_cluster_is_filled_from_a_varied_one(spark):
     rows = [(1, [0.1], 0), (2, [0.2], 0), (3, [0.2], 0), (4, [0.9], 1)]
     clustered = small_table(spark, rows, "beat_id bigint, mix array<double>, cluster int")
