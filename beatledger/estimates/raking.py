@@ -1,18 +1,16 @@
 """Weighting a biased extract to the totals of the full export (iterative proportional fitting)."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import or_zero
 from beatledger.operators.aggregates import count_by
-from beatledger.plans.hints import fits_broadcast
 from beatledger.plans.lineage import checkpointed
 from beatledger.reports.keys import key_columns, keyed_data_lines
 
 _REPORTS = ("type", "year", "arrest")
 _KEYS = key_columns(_REPORTS)
+_TYPE, _YEAR, _ARREST = _KEYS
 
 
 def rake_weights(sample_lines: DataFrame, full_lines: DataFrame, passes: int = 20) -> DataFrame:
@@ -22,9 +20,11 @@ def rake_weights(sample_lines: DataFrame, full_lines: DataFrame, passes: int = 2
     arrest label. Lines of the export with a key that the sample lacks cannot be represented,
     and are left out of the totals.
 
-    Both inputs are first reduced to counts per combination. If those are measured to be small
-    the passes run in memory, which saves a Spark job for each rescaling.
+    Both inputs are first reduced to counts per combination. A weight is a factor for its type
+    times one for its year and label, and only the latter are carried from pass to pass.
     """
+    if passes < 1:
+        raise ValueError("raking needs at least one pass")
     sample = checkpointed(_count_combinations(sample_lines).withColumnRenamed("n", "sample_n"))
     reachable = _count_combinations(full_lines)
     for key in _KEYS:
@@ -37,32 +37,30 @@ def rake_weights(sample_lines: DataFrame, full_lines: DataFrame, passes: int = 2
         cells = cells.join(targets, key, "left")
     cells = checkpointed(cells.fillna(0))
 
-    fit = _fit_in_memory if fits_broadcast(cells) else _fit_distributed
-    return fit(cells, passes).select(*_KEYS, "sample_n", "weight")
+    scaled = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(passes):
+        by_type = scaled.withColumn("of_type", _rescaling(_TYPE, F.expr("factor * sample_n")))
+        factors = checkpointed(_rescale_years_and_labels(by_type))
+        scaled = cells.join(factors, [_YEAR, _ARREST])
+    weights = by_type.drop("factor").join(factors, [_YEAR, _ARREST])
+    return weights.select(*_KEYS, "sample_n", F.expr("of_type * factor AS weight"))
 
 
 def _count_combinations(lines: DataFrame) -> DataFrame:
     return count_by(keyed_data_lines(lines, _REPORTS).dropna(subset=_KEYS), _KEYS)
 
 
-def _fit_in_memory(cells: DataFrame, passes: int) -> DataFrame:
-    table = cells.toArrow()
-    lines = table["sample_n"].to_numpy()
-    margins = []
-    for key in _KEYS:
-        _, groups = np.unique(table[key].to_numpy(), return_inverse=True)
-        margins.append((groups, table[f"{key}_target"].to_numpy()))
-    weights = np.ones(len(table))
-    for groups, targets in margins * passes:
-        sums = np.bincount(groups, weights * lines)[groups]
-        weights = np.divide(weights * targets, sums, out=np.zeros(len(table)), where=sums > 0)
-    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weights)))
+def _rescaling(key: str, mass: Column) -> Column:
+    """The factor that brings the sum of `mass` for each value of `key` to its target."""
+    return or_zero(F.try_divide(f"{key}_target", F.sum(mass).over(Window.partitionBy(key))))
 
 
-def _fit_distributed(cells: DataFrame, passes: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for key in _KEYS * passes:
-        sums = cells.groupBy(key).agg(F.sum(F.col("weight") * F.col("sample_n")).alias("sum"))
-        rescaled = or_zero(F.try_divide(F.col("weight") * F.col(f"{key}_target"), "sum"))
-        cells = checkpointed(cells.join(sums, key).withColumn("weight", rescaled).drop("sum"))
-    return cells
+def _rescale_years_and_labels(by_type: DataFrame) -> DataFrame:
+    """The next `factor`s. The types are summed away first, so no window holds more than years."""
+    return (
+        by_type.groupBy(_YEAR, _ARREST, f"{_YEAR}_target", f"{_ARREST}_target", "factor")
+        .agg(F.expr("sum(of_type * factor * sample_n) AS mass"))
+        .withColumn("of_year", _rescaling(_YEAR, F.col("mass")))
+        .withColumn("of_label", _rescaling(_ARREST, F.expr("mass * of_year")))
+        .selectExpr(_YEAR, _ARREST, "factor * of_year * of_label AS factor")
+    )

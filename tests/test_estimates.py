@@ -139,7 +139,7 @@ def test_raking_matches_a_plain_loop(spark, data_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_raking_gives_the_same_weights_when_distributed(spark, awkward_dir):
+def test_raking_gives_the_same_weights_without_broadcasts(spark, awkward_dir):
     sample = read_table(spark, awkward_dir, "sample_lines")
     full = read_table(spark, awkward_dir, "incident_lines")
     result = raking.rake_weights(sample, full, passes=20)
