@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.changes import as_of, history, refresh, table
+from beatledger.changes import as_of, audit, history, nowcast, refresh, survival, table
 from beatledger.sources.tables import read_table
 from beatledger.sources.workspace import session_path
 
@@ -40,6 +40,21 @@ def reclassification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reclassifications(*_records_and_updates(spark, data_dir))
 
 
+def audit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message of the feed, marked if it was stale, orphaned, conflicting or needless."""
+    return audit.audit_feed(*_records_and_updates(spark, data_dir))
+
+
+def nowcast_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's view of the daily filings per crime type, corrected for those still to come."""
+    return nowcast.nowcast(read_table(spark, data_dir, "incident_updates"))
+
+
+def time_to_arrest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime type, the share of incidents with an arrest by each day after filing."""
+    return survival.arrest_curves(read_table(spark, data_dir, "incident_updates"))
+
+
 def _records_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "incident_records"),

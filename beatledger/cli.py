@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beatledger import catalog
 from beatledger.changes import history, refresh, table
 from beatledger.estimates import sampling, sketches
-from beatledger.ingest import export, loading, repair
+from beatledger.ingest import export, loading, release, repair
 from beatledger.models import arrests, beat_groups, crime_types
 from beatledger.quality import rules
 from beatledger.reports import headers, incremental, jobs
@@ -95,6 +95,7 @@ COMMANDS: dict[str, Callable] = {
     "repair-lines": repair.repair_lines,
     "latest-versions": loading.latest_versions,
     "export": export.export_incidents,
+    "release": release.release_incidents,
     "validate": rules.validate_incidents,
     "create-table": table.create_incident_table,
     "merge-updates": table.merge_updates,

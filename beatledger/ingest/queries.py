@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.ingest import export, loading, parsing, repair
+from beatledger.ingest import export, loading, parsing, release, repair
 from beatledger.sources.replay import as_text_files
 from beatledger.sources.tables import read_table, write_table
 from beatledger.sources.workspace import session_path
@@ -50,3 +50,9 @@ def export_incident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     output = session_path(spark, "export")
     export.export_incidents(read_table(spark, data_dir, "incident_records"), output)
     return export.read_exported_lines(spark, output)
+
+
+def release_public_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How coarsely each incident is published, so that it cannot be told from four others."""
+    incidents = read_table(spark, data_dir, "incident_records")
+    return release.release_incidents(incidents, session_path(spark, "public"))

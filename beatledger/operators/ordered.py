@@ -64,6 +64,7 @@ def scan(
     totals: Mapping[str, Column] | None = None,
     before: Mapping[str, str] | None = None,
     after: Mapping[str, str] | None = None,
+    peaks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns computed along each group of rows that `slice_groups` has prepared.
 
@@ -71,11 +72,12 @@ def scan(
 
     - `totals`: the sum of an expression up to and including the row;
     - `before`: the nearest non-null value of a column among the earlier rows;
-    - `after`: the nearest non-null value of a column among the later rows.
+    - `after`: the nearest non-null value of a column among the later rows;
+    - `peaks`: the largest value of a column among the earlier rows.
 
     The result may be filtered and scanned again in the same order without another shuffle.
     """
-    totals = totals or {}
+    totals, peaks = totals or {}, peaks or {}
     neighbours = {
         **{name: ("lag", column) for name, column in (before or {}).items()},
         **{name: ("lead", column) for name, column in (after or {}).items()},
@@ -84,18 +86,21 @@ def scan(
     pieces = [*keys, SLICE] if is_sliced else list(keys)
     window = Window.partitionBy(*pieces).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumns(
         {name: or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
         | {name: _nearest(*source).over(window) for name, source in neighbours.items()}
+        | {name: F.max(column).over(earlier) for name, column in peaks.items()}
     )
     if not is_sliced:
         return scanned
-    carried = _carried_over(rows, keys, order, totals, neighbours)
+    carried = _carried_over(rows, keys, order, totals, neighbours, peaks)
     return (
         scanned.join(carried, pieces, "left")
         .withColumns(
             {name: F.col(name) + or_zero(f"_carried.{name}") for name in totals}
             | {name: F.coalesce(name, f"_carried.{name}") for name in neighbours}
+            | {name: F.greatest(name, f"_carried.{name}") for name in peaks}
         )
         .drop("_carried")
     )
@@ -116,6 +121,7 @@ def _carried_over(
     order: Sequence[str],
     totals: Mapping[str, Column],
     neighbours: Mapping[str, tuple[str, str]],
+    peaks: Mapping[str, str],
 ) -> DataFrame:
     """For each slice, the totals and values that reach it from the group's other slices."""
 
@@ -129,12 +135,14 @@ def _carried_over(
         .agg(
             *(F.sum(value).alias(name) for name, value in totals.items()),
             *(outermost(*source).alias(name) for name, source in neighbours.items()),
+            *(F.max(column).alias(name) for name, column in peaks.items()),
         )
     )
     across = Window.partitionBy(*keys).orderBy(SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
         *(F.sum(name).over(earlier).alias(name) for name in totals),
+        *(F.max(name).over(earlier).alias(name) for name in peaks),
         *(
             _nearest(direction, name).over(across).alias(name)
             for name, (direction, _) in neighbours.items()

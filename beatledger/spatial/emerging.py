@@ -165,7 +165,8 @@ def _strongest_apart(zones: DataFrame, max_radius: int) -> DataFrame:
     )
     covered = shift_cells(ranked, square(max_radius)).where(F.col("ring") <= F.col("zone.radius"))
     covered = checkpointed(covered.select(*ranked.columns))
-    here, in_zone = Window.partitionBy("type_key", *CELL), Window.partitionBy("type_key", "strength")
+    here = Window.partitionBy("type_key", *CELL)
+    in_zone = Window.partitionBy("type_key", "strength")
     taken = [covered.limit(0)]
     while not covered.isEmpty():
         judged = checkpointed(

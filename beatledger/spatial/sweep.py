@@ -2,8 +2,8 @@
 
 The sources are swept in time order, a block at a time, and are drawn onto a one-metre raster of the
 cell. The sources before a block that lie in a circle are then a sum over the circle's raster rows,
-and only those within the block are compared with the probe one by one. A probe's answer is its count
-at the end of its time span less that at the start.
+and only those within the block are compared with the probe one by one. A probe's answer is its
+count at the end of its time span less that at the start.
 """
 
 from math import isqrt
@@ -62,7 +62,7 @@ def within_reach(probes: Points, sources: Points, reach_m: int) -> np.ndarray:
 
 
 class _Raster:
-    """The sources drawn so far: running weights along each row, and the last index at each point."""
+    """The sources drawn so far: running weights along each row, and each point's last index."""
 
     def __init__(self, sources: Points, reach_m: int):
         self.west, self.south, self.reach_m = sources.x.min(), sources.y.min(), reach_m

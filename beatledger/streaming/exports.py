@@ -67,7 +67,8 @@ def read_streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_batch(lines: DataFrame, snapshot: Snapshot) -> None:
     kept_form = F.expr("if(reason IS NULL, text, line) AS line")
-    with cached(check_lines(lines).select("source_file", kept_form, "reason", "incident_id")) as rows:
+    checked = check_lines(lines).select("source_file", kept_form, "reason", "incident_id")
+    with cached(checked) as rows:
         accepted = rows.where("reason IS NULL").select(
             "incident_id", fingerprint("line").alias("digest"), "line"
         )

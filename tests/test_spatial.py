@@ -61,7 +61,8 @@ def test_a_sweep_is_exact_and_its_comparisons_grow_in_proportion(monkeypatch):
     for size in (1024, 10_000, 80_000):
         sources = sweep.Points(*rng.integers(1000, 2000, (2, size)))
         probes = sweep.Points(*rng.integers(750, 2250, (2, size)))
-        weights, spans = rng.integers(1, 4, size), np.sort(rng.integers(size + 1, size=(2, size)), 0)
+        weights = rng.integers(1, 4, size)
+        spans = np.sort(rng.integers(size + 1, size=(2, size)), axis=0)
         counts, latest = sweep.sweep(sources, weights, probes, spans, 200)
         for probe in range(1000):
             span = np.arange(*spans[:, probe])

@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from beatledger.catalog import all_queries
-from tests.support import assert_same_rows, rows_of, write_tables
+from beatledger.ingest import release
+from tests.support import assert_same_rows, incidents_of, rows_of, write_tables
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -102,7 +103,8 @@ def test_a_chain_into_a_cycle_ends_at_the_cycles_smallest_name(query):
         *(("a", "y"), ("y", "z"), ("Z ", "x"), ("x", "y"), ("same", "SAME")),
         *(("p", "older"), ("p", "r", date(2020, 1, 1)), ("p", "q", date(2020, 1, 1))),
     )
-    records = having("primary_type arrest", ("A", True), ("z", None), ("z", True), ("p",), ("same",))
+    types = [("A", True), ("z", None), ("z", True), ("p", False), ("same", False)]
+    records = having("primary_type arrest", *types)
     result = query("canonical_type_counts", records, type_renames=renames)
     assert rows_of(result) == [("q", 1, 0, 1), ("same", 1, 0, 1), ("x", 3, 2, 2)]
 
@@ -121,3 +123,67 @@ def test_a_message_is_known_from_the_monday_after_it_arrived(query):
         (date(2025, 1, 6), "b", 1, 0),
         *((date(2025, 1, day), name, 1, 0) for day in (13, 27) for name in ("NONE", "b")),
     ]
+
+
+def test_each_finding_of_the_feed_audit(query):
+    sent = [
+        (1, "update", 2, "a", "no_change", None),
+        (1, "update", 1, "b", "stale", 0),
+        (1, "insert", 2, "a", "repeated_insert", 0),
+        (1, "Delete", 3, "A", "ok", 2),
+        (1, "delete", 4, "A", "ok", 3),
+        (1, "update", 5, "a", "after_delete", 4),
+        (2, "delete", 1, None, "unknown_incident", None),
+        (3, "insert", 1, None, "ok", None),
+    ]
+    feed = having(
+        "update_id incident_id change_kind updated_at primary_type received_at",
+        *((n, *row[:2], NOON + timedelta(row[2]), row[3], NOON) for n, row in enumerate(sent)),
+    )
+    result = query("audit_change_feed", [{"primary_type": "a"}], incident_updates=[*feed, feed[0]])
+    expected = [(n, row[0], 1 + (n == 0), row[5], row[4]) for n, row in enumerate(sent)]
+    assert rows_of(result) == expected
+
+
+def test_a_young_day_is_scaled_by_how_older_days_grew(query):
+    # Friday's filings came 2, 1 and 1 on successive days, and Saturday's 2 and 1 before the cutoff.
+    days = [(3, 3), (3, 3), (3, 4), (3, 5), (4, 4), (4, 4), (4, 5), (5, 5), (5, 6), (2, 3), (9, 8)]
+    feed = having(
+        "update_id change_kind occurred_at received_at",
+        *((n, "insert", *(datetime(2025, 1, day) for day in pair)) for n, pair in enumerate(days)),
+    )
+    result = query("nowcast_daily_counts", incident_updates=feed * 2).where("as_of = '2025-01-06'")
+    expected = [(3, 4, 4.0, 4), (4, 3, 3 * 4 / 3, 3), (5, 1, 6 / 4 * 4 / 3, 2)]
+    assert_same_rows([(row.day.day, *row[3:]) for row in result.collect()], expected)
+
+
+def test_withdrawn_and_young_incidents_leave_the_curve_without_an_arrest(query):
+    sent = [
+        *((number, "insert", 0, number == 1) for number in range(1, 6)),
+        *((2, "delete", 47, True), (2, "update", 48, True), (3, "update", 48, True)),
+        *((4, "update", -1, True), (6, "update", 100, True)),
+    ]
+    feed = having(
+        "update_id incident_id change_kind updated_at arrest",
+        *((n, *row[:2], NOON + timedelta(hours=row[2]), row[3]) for n, row in enumerate(sent)),
+    )
+    result = query("time_to_arrest_curves", incident_updates=feed).drop("type_key")
+    later = 1 - 4 / 5 * 2 / 3
+    expected = [(0, 5, 1, 0, 0.2), (1, 4, 0, 1, 0.2), (2, 3, 1, 0, later), (4, 2, 0, 2, later)]
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_incidents_are_released_at_the_first_level_with_five_alike(spark, tmp_path, caplog):
+    places = [*[("a", 1, 1)] * 5, *[("b", 1, 1)] * 4, (None, 2, 1), ("c", 3, 2)]
+    columns = "primary_type occurred_at street_block beat_id district_id"
+    incidents = incidents_of(spark, having(columns, *(("T", NOON, *place) for place in places)))
+    with caplog.at_level("INFO", "beatledger"):
+        coarsened = release.release_incidents(incidents, str(tmp_path / "public"))
+    assert "1 incidents were withheld" in caplog.text
+    assert rows_of(spark.read.parquet(str(tmp_path / "public"))) == [
+        *[(1, "t", False, "a", date(2024, 3, 1))] * 5,
+        *[(3, "t", False, "1", date(2024, 1, 1))] * 5,
+    ]
+    with pytest.raises(ValueError, match="nothing was published"):
+        release.publish(coarsened.where("incident_id > 1"), str(tmp_path / "unsafe"))
+    assert not (tmp_path / "unsafe").exists()
