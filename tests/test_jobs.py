@@ -115,11 +115,11 @@ def test_sample_is_not_run_when_the_full_result_exists(export, tmp_path):
 def test_all_reports_survive_one_failure_and_resume(export, tmp_path, monkeypatch):
     root, write_counts = tmp_path / "reports", jobs.write_counts
 
-    def fail_on_year(counts, path, mode):
+    def fail_on_year(counts, path, mode, **options):
         if path.endswith("year"):
             write_text(Path(path) / "part-00007", ["half\t1"])
             raise OSError("disk full")
-        write_counts(counts, path, mode)
+        write_counts(counts, path, mode, **options)
 
     with monkeypatch.context() as patch:
         patch.setattr(jobs, "write_counts", fail_on_year)
