@@ -159,17 +159,17 @@ def _number_globally(merged: DataFrame) -> DataFrame:
 
 
 def _resolve_revisits(entries: DataFrame, merged: DataFrame) -> DataFrame:
-    reference = ["refers_to", "payload_digest"]
-    wanted = merged.where("record_type = 'revisit'").select(*reference).distinct()
+    response_key = ["refers_to", "payload_digest"]
+    wanted = merged.where("record_type = 'revisit'").select(*response_key).distinct()
     sizes = checkpointed(
         merged.where("record_type = 'response'")
         .selectExpr("page_id AS refers_to", "payload_digest", "payload_bytes")
-        .join(wanted, reference, "left_semi")
-        .groupBy(*reference)
+        .join(wanted, response_key, "left_semi")
+        .groupBy(*response_key)
         .agg(F.max("payload_bytes").alias("response_bytes"))
     )
     return (
-        lookup_join(entries, sizes, reference, "left")
+        lookup_join(entries, sizes, response_key, "left")
         .withColumn("payload_bytes", F.coalesce("payload_bytes", "response_bytes"))
         .select(*entries.columns)
     )

@@ -42,7 +42,7 @@ def mark_exact_duplicates(
     """`doc_id`, `keep_id`, `group_size` and `kept` for every row, then the `carried` expressions.
 
     Of equal texts the largest id is kept, and a null id only if the group has no other. Repeated
-    rows all count, and all have the same verdict. Other columns of `docs` are ignored.
+    rows all count, and all have the same result. Other columns of `docs` are ignored.
     """
     rows = _with_groups(_digested(docs, digest, **carried), copy_groups(docs, salts, digest))
     keep_id = F.coalesce("keep_id", "doc_id")

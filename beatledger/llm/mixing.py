@@ -115,7 +115,7 @@ def mix_documents(
     block_words: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """The whole rows of `docs`, each as often as the mix takes it, each partition in mix order.
+    """The whole rows of `docs`, each as often as the mix takes it, in the order of the mix.
 
     `weights` is a table as for `source_targets`, or a pattern as for `cycled_weights`. Texts are
     never cut: the one document at which a source's target ends is taken if at least half of it
@@ -126,12 +126,13 @@ def mix_documents(
     if not isinstance(weights, DataFrame):
         weights = cycled_weights(sized, weights)
     targets = source_targets(sized, weights, share, max_epochs)
+    place = F.col("slot") * block_words + F.col("offset")
     takes = (
         schedule_mix(sized, targets, block_words, seed)
         .groupBy(null_safe_key("doc_id").alias("id"), "fingerprint", "size", "epoch")
-        .agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+        .agg(F.sum("words").alias("words"), F.min(place).alias("place"))
         .where("2 * words >= size")
-        .select("id", "fingerprint", "slot")
+        .select("id", "fingerprint", "place")
     )
     whole = docs.select(
         null_safe_key("doc_id").alias("id"),
@@ -139,7 +140,7 @@ def mix_documents(
         F.struct("*").alias("document"),
     )
     mixed = whole.join(broadcast_if_small(stored(takes)), ["id", "fingerprint"])
-    return mixed.sortWithinPartitions("slot", "fingerprint").select("document.*")
+    return mixed.orderBy("place").select("document.*")
 
 
 def _fingerprint() -> Column:

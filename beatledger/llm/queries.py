@@ -77,7 +77,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 1024 tokens."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack `docs`, and list each piece with a checksum of the ids that its sequence holds."""
+    """Pack `docs`, and list each piece with the `ids` that its sequence holds, and a checksum."""
     return sequence_pieces(pack_sequences(docs)).select(
         "doc_id",
         "start",
@@ -112,4 +112,5 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "loss_tokens",
+        "ids",
     )

@@ -109,6 +109,13 @@ def test_mixed_documents_are_whole_rows_at_most_twice(spark):
     assert dict(taken) == pytest.approx(reshared_targets(sizes), abs=31)
 
 
+def test_sources_that_were_stored_apart_come_out_interleaved(spark):
+    docs = documents(spark, [(n, "four words of text", "ab"[n // 200]) for n in range(400)])
+    mixed = mixing.mix_documents(docs, (3, 1), share=0.5, block_words=4).collect()
+    so_far = list(accumulate(row.source == "a" for row in mixed))
+    assert so_far == pytest.approx([0.75 * length for length in range(1, 201)], abs=2.5)
+
+
 def test_a_corpus_without_words_gives_an_empty_mix(spark):
     assert mixing.mix_documents(documents(spark, [(1, None), (2, "", "a")]), (1,)).isEmpty()
 
