@@ -64,6 +64,8 @@ _LOOK_ALIKES = (
     "{Word} {Word} {Word}",
     "{n} {Word} {Word}",
     "{word}#",
+    "{Word} {street} {Word}",
+    "{street} {street} {street} {street}",
 )
 _NEEDS_CUE = ("birth_date", "secret")
 _SECRET = re.compile(
@@ -87,7 +89,7 @@ def annotate(text: str, seed: int) -> Iterator[Annotated]:
     cue = random.choice(CUES[kind]) if kind in _NEEDS_CUE or random.random() < 0.4 else ""
     form = random.choice(_FORMS[kind])
     if kind == "name" and cue and random.random() < 0.6:
-        form = "{Word} {Word}"
+        form = random.choice(("{Word} {Word}", "{Word} {Word}", "{Word}"))
     entity = _fill(form, words, random)
     if kind == "card":
         entity = max((entity[:-1] + digit for digit in string.digits), key=is_card)

@@ -12,8 +12,8 @@ from functools import lru_cache
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from beatledger.llm import pii_words
 from beatledger.llm.pii_patterns import base_spans, digits_of
-from beatledger.llm.pii_words import FAMILY_NAMES, GIVEN_NAMES, MONTHS, STREET_KINDS, TITLES
 from beatledger.llm.shingles import scramble
 
 FEATURES = 1 << 17
@@ -30,16 +30,17 @@ _ANCHORS = (
 _WORD_CLASSES = {
     word.lower(): name
     for name, words in (
-        ("family", FAMILY_NAMES),
-        ("given", GIVEN_NAMES),
-        ("month", MONTHS),
-        ("street", STREET_KINDS),
-        ("title", TITLES),
+        ("family", pii_words.FAMILY_NAMES),
+        ("given", pii_words.GIVEN_NAMES),
+        ("month", pii_words.MONTHS),
+        ("street", pii_words.STREET_KINDS),
+        ("title", pii_words.TITLES),
         ("at", ("at",)),
         ("dot", ("dot",)),
     )
     for word in words
 }
+_CUES = {word.lower(): kind for kind, words in pii_words.CUE_WORDS.items() for word in words}
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
@@ -64,7 +65,7 @@ def segment_features(passage: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     margin = [""] * MAX_ENTITY_TOKENS
     tokens = [*margin, *(passage[start:end] for start, end in places), *margin]
     traits = [(_remembered_traits if len(token) < 64 else _traits)(token) for token in tokens]
-    word, shape, outline, digits, size = np.array(traits, np.uint64).T
+    word, shape, outline, cue, digits, size = np.array(traits, np.uint64).T
 
     length = np.arange(1, MAX_ENTITY_TOKENS + 1)
     first = np.arange(len(places))[:, None] + len(margin)
@@ -74,8 +75,14 @@ def segment_features(passage: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     whole_outline = scramble(outline[last] + ordinal).cumsum(axis=1)
     digit_count = np.minimum(digits[last].cumsum(axis=1), 20)
     span_size = np.minimum(size[last].cumsum(axis=1) // 4, 12)
+    announced = cue[first - 4]
+    for distance in (3, 2, 1):
+        announced = np.where(cue[first - distance] == _hash(""), announced, cue[first - distance])
     combinations = (
         (ordinal,),
+        (word[first] == word[last], length > 1),
+        (announced, outline[first]),
+        (announced, whole_outline),
         (whole_shape,),
         (whole_outline,),
         (_pattern_kinds(passage, places),),
@@ -114,7 +121,7 @@ def _pattern_kinds(passage: str, places: list[tuple[int, int]]) -> np.ndarray:
 
 
 def _traits(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and rough outline, then its digits and its length."""
+    """Hashes of a token's word, shape, rough outline and cue, then its digits and its length."""
     classes = "".join(
         "9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char
         for char in token
@@ -123,7 +130,8 @@ def _traits(token: str) -> tuple[int, ...]:
     outline = re.sub(r"(.)\1+", r"\1", classes)
     if len(outline) > 8 or (outline.isalnum() and len(outline) > 2):
         outline = "mixed " + "".join(sorted(set(outline)))
-    return _hash(token.lower()), _hash(shape), _hash(outline), len(digits_of(token)), len(token)
+    names = token.lower(), shape, outline, _CUES.get(token.lower(), "")
+    return *map(_hash, names), len(digits_of(token)), len(token)
 
 
 _remembered_traits = lru_cache(maxsize=1 << 16)(_traits)

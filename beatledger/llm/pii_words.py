@@ -34,3 +34,15 @@ CUES = {
     "iban": ("IBAN ", "IBAN: ", "account "),
     "secret": ("password=", "password: ", "token = ", 'token = "', "api_key=", "secret: "),
 }
+
+# The words of such phrases that tell on their own what kind of data follows.
+CUE_WORDS = {
+    "email": ("email", "e-mail", "mail"),
+    "card": ("card", "visa", "mastercard"),
+    "phone": ("phone", "telephone", "tel", "mobile", "call", "fax"),
+    "name": ("name", "dear", "signed", *TITLES),
+    "birth_date": ("born", "birth", "birthday", "dob"),
+    "national_id": ("ssn", "security"),
+    "iban": ("iban", "account"),
+    "secret": ("password", "token", "api_key", "secret"),
+}
