@@ -94,9 +94,11 @@ def scan(
     )
     if not is_sliced:
         return scanned
-    carried = _carried_over(rows, keys, order, totals, neighbours, peaks)
+    # Hot keys and slices are both limited in number, and so is this summary. Computing it now keeps
+    # a later scan from repeating it, and the broadcast leaves the rows sorted for that scan.
+    carried = checkpointed(_carried_over(rows, keys, order, totals, neighbours, peaks))
     return (
-        scanned.join(carried, pieces, "left")
+        scanned.join(F.broadcast(carried), pieces, "left")
         .withColumns(
             {name: F.col(name) + or_zero(f"_carried.{name}") for name in totals}
             | {name: F.coalesce(name, f"_carried.{name}") for name in neighbours}

@@ -1,6 +1,7 @@
 """Letting executors import this package, for the few steps that run its Python code in tasks."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from functools import cache
@@ -19,7 +20,7 @@ def ship_package(spark: SparkSession) -> None:
     """Send the package to all executors, once, as a zip file in the shared folder."""
     context = spark.sparkContext
     if context not in _equipped_contexts:
-        path = session_path(spark, "beatledger-tasks.zip")
+        path = session_path(spark, f"beatledger-{uuid.uuid4().hex}.zip")
         create_small_file(spark, path, _zipped_package())
         context.addPyFile(path)
         _equipped_contexts.add(context)

@@ -79,12 +79,16 @@ class Snapshot:
 
     def retired_paths(self) -> list[str]:
         """Folders of earlier or stopped runs that a retention job may remove."""
-        in_use = {folder.split("/")[0] for folders in self._datasets.values() for folder in folders}
-        return [
-            f"{self.root}/data/{name}"
-            for name in list_names(self.spark, f"{self.root}/data")
-            if name not in in_use and int(name.split("-")[0]) <= self.version
-        ]
+        in_use = {folder for folders in self._datasets.values() for folder in folders}
+        partly_used = {folder.split("/")[0] for folder in in_use} - in_use
+        folders = []
+        for name in list_names(self.spark, f"{self.root}/data"):
+            if name in partly_used:
+                parts = list_names(self.spark, f"{self.root}/data/{name}")
+                folders += (f"{name}/{part}" for part in parts)
+            elif int(name.split("-")[0]) <= self.version:
+                folders.append(name)
+        return [f"{self.root}/data/{folder}" for folder in folders if folder not in in_use]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}.json"

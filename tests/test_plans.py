@@ -40,3 +40,9 @@ def test_typed_analyses_push_their_filters_and_columns_into_the_scan(spark, smal
 def test_top_locations_are_narrowed_before_the_shuffle(spark, small_dir):
     plan = physical_plan(QUERIES["top_locations_per_type"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_two_scans_over_a_hot_key_share_one_shuffle(spark, small_dir):
+    plan = physical_plan(QUERIES["block_repeats"](spark, small_dir))
+    assert "_slice" in plan and plan.count("Exchange hashpartitioning") == 1

@@ -100,7 +100,8 @@ def test_a_batch_reads_and_compacts_only_the_ranges_of_its_keys(spark, tmp_path,
 
     merged(777, 778, "1L")
     end = merged(777, 778, "2L")
-    assert len(set(start.paths(*start.datasets)) - set(end.paths(*end.datasets))) == 1
+    (compacted,) = set(start.paths(*start.datasets)) - set(end.paths(*end.datasets))
+    assert set(end.retired_paths()) & set(start.paths(*start.datasets)) == {compacted}
 
     grown = merged(39_000, 90_000, "-id")
     assert len(grown.datasets) > 1.5 * len(start.datasets)
