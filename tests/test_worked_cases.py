@@ -27,6 +27,119 @@ def having(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row)) for row in rows]
 
 
+def raw_lines(*rows: tuple) -> list[dict]:
+    """Made-up lines of the export from a year, a type, a location and an arrest flag each."""
+    texts = (f"1,c,1/2/{year},b,ch,{name},d,{place},{flag}" for year, name, place, flag in rows)
+    return having("line_id line source_file", *((n, text, "f") for n, text in enumerate(texts)))
+
+
+def test_arrest_rates_count_a_line_wherever_it_has_a_key(query):
+    lines = raw_lines((2020, "A", "x", "TRUE"), (2020, "a", "", "yes"), (2021, "", "x", "true"))
+    assert rows_of(query("arrest_rates", incident_lines=lines)) == [
+        ("location", "x", 2, 2, 1.0),
+        ("type", "a", 2, 1, 0.5),
+        ("year", "2020", 2, 1, 0.5),
+        ("year", "2021", 1, 1, 1.0),
+    ]
+
+
+def test_growth_is_unknown_after_a_missing_year_or_a_zero(query):
+    kinds = [(2020, "a"), (2020, "a"), (2021, "a"), (2021, "b"), (2023, "b"), (23, "b")]
+    result = query("yearly_type_trend", incident_lines=raw_lines(*((*k, "", "") for k in kinds)))
+    assert rows_of(result) == [
+        ("a", 2020, 2, 1.0, None, None),
+        ("a", 2021, 1, 0.5, 2, -0.5),
+        ("a", 2023, 0, 0.0, None, None),
+        ("b", 2020, 0, 0.0, None, None),
+        ("b", 2021, 1, 0.5, 0, None),
+        ("b", 2023, 1, 1.0, None, None),
+    ]
+
+
+def test_the_top_five_take_their_share_of_all_locations(query):
+    lines = raw_lines(*((2020, "t", place, "") for place in "fffedcba"))
+    assert rows_of(query("top_locations_per_type", incident_lines=lines)) == [
+        ("t", 1, "f", 3, 0.375),
+        *(("t", rank, place, 1, 0.125) for rank, place in enumerate("abcd", start=2)),
+    ]
+
+
+def test_lift_compares_a_pair_with_independent_totals(query):
+    lines = raw_lines(*((2020, *pair, "") for pair in ["ax", "ax", "ay", "by", ("b", "")]))
+    assert_same_rows(
+        rows_of(query("type_location_association", incident_lines=lines)),
+        [("a", "x", 2, 1.5, 4 / 3, 1), ("a", "y", 1, 1.5, 2 / 3, 0.5), ("b", "y", 1, 0.5, 2, 0.5)],
+    )
+
+
+def test_a_rare_key_is_merged_only_within_two_edits(query):
+    places = ["street"] * 396 + ["stret", "streets x", "strate", "st"]
+    lines = raw_lines(*((2020, "t", place, "") for place in [*places, "sreets"]))
+    assert rows_of(query("suggest_key_merges", incident_lines=lines)) == [
+        ("sreets", 1, "street", 396, 2),
+        ("stret", 1, "street", 396, 1),
+    ]
+
+
+def test_each_line_is_accounted_for_under_its_first_fault(query):
+    texts = [" ", "1,c", "ID,c,Date,b,ch,T,d,L,A", "1,c,2020,b,ch,t,d,,x", "1,c,1/2/,b,ch,a\tb"]
+    lines = having("line_id line source_file", *((n, text, "f") for n, text in enumerate(texts)))
+    assert [row[1:] for row in rows_of(query("report_line_accounting", incident_lines=lines))] == [
+        ("arrest", 5, 1, 2, 0, 0, 0, 2),
+        ("location", 5, 1, 2, 0, 0, 1, 1),
+        ("type", 5, 1, 1, 0, 0, 1, 2),
+        ("year", 5, 1, 1, 1, 1, 1, 0),
+    ]
+
+
+def test_the_week_runs_from_monday_midnight_to_sunday_night(query):
+    times = [datetime(2024, 3, 4), datetime(2024, 3, 3, 23, 59), datetime(2024, 3, 10, 23)]
+    records = having("primary_type occurred_at", *(("t", time) for time in times))
+    rows = rows_of(query("hour_weekday_profile", records))
+    assert len(rows) == 168
+    assert (rows[0], rows[-1]) == (("t", 1, 0, 1, 1 / 3), ("t", 7, 23, 2, 2 / 3))
+
+
+def test_twelve_months_roll_on_and_the_year_starts_again(query):
+    months = [(2022, 12), (2022, 12), (2023, 1), (2023, 12), (2024, 1)]
+    rows = [(1, "t", datetime(*month, 28)) for month in months]
+    result = query("monthly_rolling_counts", having("district_id primary_type occurred_at", *rows))
+    assert [row[3:] for row in rows_of(result)[10:]] == [
+        (0, None, 1, None),
+        (0, 3, 1, None),
+        (1, 2, 2, 2),
+        (1, 2, 1, 1),
+    ]
+
+
+def test_equal_rates_share_a_rank_and_no_residents_give_none(query):
+    districts = having("district_id residents", (1, 1000), (2, 2000), (3, 500), (4, 0))
+    records = having("district_id occurred_at", *((number, NOON) for number in (1, 2, 2, 4, 9)))
+    result = query("district_rates", records, districts=districts)
+    assert rows_of(result.select("district_id", "n", "rate", "rate_rank")) == [
+        (1, 1, 100.0, 1),
+        (2, 2, 100.0, 1),
+        (3, 0, 0.0, 3),
+        (4, 1, None, None),
+    ]
+
+
+def test_a_district_is_expected_to_have_the_citys_rate_for_each_type(query):
+    rows = [(1, "a", True), (1, "b", False), (2, "a", None), (2, "a", True), (2, "a", True)]
+    columns = "occurred_at district_id primary_type arrest"
+    records = having(columns, *((NOON, *row) for row in [*rows, (3, "b", False)]))
+    assert_same_rows(
+        rows_of(query("adjusted_district_arrest_rates", records)),
+        [(1, 2, 1, 0.75, 4 / 3), (2, 3, 2, 2.25, 8 / 9), (3, 1, 0, 0.0, None)],
+    )
+
+
+def test_blocks_of_equal_size_follow_each_other_by_name(query):
+    records = [{"street_block": block} for block in ("c", " C", "b", "a", " ", None)]
+    expected = [("a", 1, 2, 3, 0.75), ("b", 1, 3, 4, 1.0), ("c", 2, 1, 2, 0.5)]
+    assert rows_of(query("block_concentration", records)) == expected
+
+
 def test_totals_come_in_code_point_order(query):
     lines = ["b\t1", "é\t2", "a b\t3", "Z\t4", "😀\t5", "ﬁ\t6", "a\t7", "10\t8", "9\t9", "b\t-1"]
     result = query("sort_by_key", count_lines=having("line_id line", *enumerate(lines)))
