@@ -43,10 +43,11 @@ def batch_of(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def in_portions(batches: Batches, column: str, max_bytes: int = 4 << 20) -> Batches:
+def in_portions(batches: Batches, column: str, max_bytes: int = 1 << 20) -> Batches:
     """Cut batches to about `max_bytes` of text each, which bounds a step's working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
