@@ -9,11 +9,16 @@
    blocks if they share a signature across it. Each pair has one tile, which measures it exactly.
    Tiles report link counts and a spanning forest, so a group of copies never becomes pairs.
 
+Counting the links within a crowd of near copies takes time with the square of its size. If only
+components are wanted, a crowd is first tied into a *knot* by measuring within blocks alone, and the
+sets of a knot are then measured against outsiders only.
+
 Shingles are compared as 64-bit hashes. A null or wordless text has no shingles and no links. Rows
 that share an id count as one document, and a row without an id is never linked. Other columns are
 ignored, and no rows give no rows.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -29,6 +34,7 @@ from beatledger.llm.partenum import HASH_BITS, PartEnum
 from beatledger.llm.shingles import overlaps, shingle_set
 from beatledger.llm.steps import one_per_id, stored
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches, map_groups
+from beatledger.operators.aggregates import union_all
 from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.lineage import checkpointed
 from beatledger.plans.skew import lookup_join, salted_join
@@ -48,9 +54,13 @@ _DIGESTED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("dig
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_sets: int = 512,
 ) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_links` of every document.
+    """`doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links` of every document.
 
     Two documents are linked if their sets of shingles have a Jaccard similarity of `threshold` or
     more. A component is named by its smallest id. `block_sets` only sets the size of tasks.
@@ -58,30 +68,24 @@ def jaccard_components(
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     ratio = Fraction(str(threshold))
-    coarse, fine = PartEnum(ratio, parts=1, surplus=1.2), PartEnum(ratio, parts=3, surplus=1.6)
+    coarse = PartEnum(ratio, parts=1, surplus=1.2)
     texts = one_per_id(docs.select("doc_id", "text"), "doc_id").select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary")
     )
-
     loners = stored(_loners(_sign(texts, coarse, shingle_words, keep_empty=False), coarse))
     suspects = stored(_without(texts, loners))
-    members = _group_equal_sets(suspects, shingle_words)
-    sets = members.where("doc_id = node").select("node", "n_shingles", "copies")
-    set_texts = suspects.join(broadcast_if_small(sets), F.col("doc_id") == F.col("node"))
-
-    probes = stored(_rarest_signatures(stored(_sign(set_texts, fine, shingle_words))))
-    visits = stored(_tile_visits(_assign_blocks(probes.join(sets, "node"), block_sets)))
-    tiles = set_texts.select("node", "copies", "text").join(broadcast_if_small(visits), "node")
-    measure = partial(_measure_tile, shingle_words=shingle_words, threshold=ratio)
-    linked = combine_reports(stored(map_groups(tiles, ["low", "high"], measure, TILE_REPORT)))
 
+    members = _group_equal_sets(suspects, shingle_words)
+    sets = members.where("doc_id = node").drop("doc_id")
+    linked = _link_sets(sets, suspects, shingle_words, ratio, count_links, block_sets)
     settled = lookup_join(members, linked, ["node"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "node", "doc_id").alias("component_id"),
         (or_zero("links") + or_zero(F.col("copies") - 1)).alias("n_links"),
     )
-    return settled.union(loners.selectExpr("doc_id", "n_shingles", "doc_id AS own", "0L"))
+    everyone = settled.union(loners.selectExpr("doc_id", "n_shingles", "doc_id AS own", "0L"))
+    return everyone if count_links else everyone.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -89,11 +93,40 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The whole rows of the documents that have the smallest id of their component, or no id."""
     docs = one_per_id(docs, "doc_id")
-    components = jaccard_components(docs, shingle_words, threshold)
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
     dropped = stored(components.where("doc_id != component_id").select("doc_id"))
     return docs.join(broadcast_if_small(dropped), docs.doc_id == dropped.doc_id, "left_anti")
 
 
+def _link_sets(
+    sets: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    threshold: Fraction,
+    count_links: bool,
+    block_sets: int,
+) -> DataFrame:
+    """`links` and `component_id` of each of the different `sets` that has a partner."""
+    set_texts = texts.join(broadcast_if_small(sets), F.col("doc_id") == F.col("node"))
+
+    def measure(visits: DataFrame) -> DataFrame:
+        tiles = set_texts.select("node", "copies", "text").join(
+            broadcast_if_small(stored(visits)), "node"
+        )
+        step = partial(_measure_tile, shingle_words=shingle_words, threshold=threshold)
+        return stored(map_groups(tiles, ["low", "high"], step, TILE_REPORT))
+
+    fine = PartEnum(threshold, parts=3, surplus=1.6)
+    probes = _rarest_signatures(stored(_sign(set_texts, fine, shingle_words)))
+    probes = stored(probes.join(sets.drop("copies"), "node"))
+    knots = probes.selectExpr("node", "node AS knot").limit(0)
+    if not count_links and not (crowds := _crowds(probes, block_sets)).isEmpty():
+        knots = _tie_knots(lookup_join(probes, crowds, ["anchor"]), measure, block_sets)
+    blocked = _assign_blocks(probes.join(knots, "node", "left"), block_sets)
+    ties = knots.selectExpr("node", "0L AS links", "knot AS reaches")
+    return combine_reports(measure(_tile_visits(blocked)).union(ties))
+
+
 def _sign(
     texts: DataFrame, scheme: PartEnum, shingle_words: int, keep_empty: bool = True
 ) -> DataFrame:
@@ -200,27 +233,66 @@ def _rarest_signatures(signed: DataFrame) -> DataFrame:
     )
 
 
+def _places() -> Column:
+    return F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+
+
+def _crowds(probes: DataFrame, block_sets: int) -> DataFrame:
+    """Each `anchor` with too many sets for one block, and the number of `shards` that it needs."""
+    shards = probes.groupBy("anchor").agg(F.ceil(_places() / block_sets).alias("shards"))
+    return checkpointed(shards.where("shards > 1"))
+
+
+def _block(deal: int = 0) -> Column:
+    return F.xxhash64("anchor", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), "shards"))
+
+
+def _tie_knots(
+    crowded: DataFrame, measure: Callable[[DataFrame], DataFrame], block_sets: int
+) -> DataFrame:
+    """The smallest node `knot` of the large components that links within blocks already make.
+
+    The crowds are dealt into blocks twice over, so that each block overlaps many others.
+    """
+    dealt = union_all(crowded.select("node", _block(deal).alias("block")) for deal in (1, 2))
+    linked = combine_reports(measure(dealt.selectExpr("*", "block AS low", "block AS high")))
+    members = linked.join(crowded, "node").selectExpr("node", "n_shingles", "component_id AS knot")
+    sizes = members.groupBy("knot").agg(_places().alias("places"))
+    large = checkpointed(sizes.where(2 * F.col("places") > block_sets))
+    return stored(lookup_join(members, large, ["knot"]).select("node", "knot"))
+
+
 def _assign_blocks(probes: DataFrame, block_sets: int) -> DataFrame:
-    """Give each set a `block`: that of its anchor, or one of several if the anchor is crowded."""
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    shards = probes.groupBy("anchor").agg(F.ceil(places / block_sets).alias("shards"))
-    sharded = lookup_join(probes, checkpointed(shards.where("shards > 1")), ["anchor"], "left")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "shards"))
-    return stored(sharded.select("node", block.alias("block"), "signatures"))
+    """Give each set a `block` of its knot or else its anchor, and as `party` the knot or block."""
+    is_tied = F.col("knot").isNotNull()
+    probes = probes.withColumn("anchor", F.xxhash64(is_tied, F.coalesce("knot", "anchor")))
+    return stored(
+        lookup_join(probes, _crowds(probes, block_sets), ["anchor"], "left").select(
+            "node",
+            "signatures",
+            _block().alias("block"),
+            F.when(is_tied, F.col("anchor")).otherwise(_block()).alias("party"),
+        )
+    )
 
 
 def _tile_visits(blocked: DataFrame) -> DataFrame:
-    """The tiles `low`, `high` of each `node`: its own block with each that shares a signature."""
-    postings = blocked.select("node", "block", F.explode("signatures").alias("signature"))
-    spread = postings.groupBy("signature").agg((F.min("block") < F.max("block")).alias("crosses"))
+    """The tiles `low`, `high` of each `node`.
+
+    They pair its block with those of each other party that has one of its signatures, and with
+    itself unless it is part of a knot.
+    """
+    postings = blocked.withColumn("signature", F.explode("signatures")).drop("signatures")
+    spread = postings.groupBy("signature").agg((F.min("party") < F.max("party")).alias("crosses"))
     crossing = stored(spread.where("crosses").select("signature"))
     postings = lookup_join(postings, crossing, ["signature"], "left_semi")
-    holders = stored(postings.selectExpr("signature", "block AS other").distinct())
+    holders = stored(postings.selectExpr("signature", "party AS host").distinct())
+    guests = lookup_join(postings, holders, ["signature"]).where("party != host")
+    blocks = checkpointed(blocked.selectExpr("party AS host", "block AS other").distinct())
     return (
-        lookup_join(postings, holders, ["signature"])
+        lookup_join(guests.select("node", "block", "host").distinct(), blocks, ["host"])
         .select("node", "block", "other")
-        .union(blocked.selectExpr("node", "block", "block AS other"))
-        .distinct()
+        .union(blocked.where("party = block").selectExpr("node", "block", "block AS other"))
         .selectExpr("node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 

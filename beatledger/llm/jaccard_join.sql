@@ -36,6 +36,5 @@ WITH RECURSIVE worded AS (
 SELECT
     doc_id,
     n_shingles,
-    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -36,7 +36,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 90% of their three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, shingle_words=3, threshold=0.9)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beatledger.llm import queries
+from beatledger.llm import jaccard, queries
 from beatledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from beatledger.llm.partenum import PartEnum
 from beatledger.llm.shingles import overlaps, shingle_set
@@ -110,6 +110,29 @@ def test_small_blocks_and_salted_joins_change_nothing(spark, as_if_large):
     assert rows_of(result) == brute_force(texts, 5, 80)
 
 
+def test_knots_lose_no_link_to_outsiders(spark):
+    texts = tricky_texts()
+    docs = documents(spark, enumerate(texts))
+    result = jaccard_components(docs, 3, 0.9, count_links=False, block_sets=16)
+    assert rows_of(result) == [row[:3] for row in brute_force(texts, 3, 90)]
+
+
+def test_a_crowd_of_near_copies_costs_a_few_visits_per_document(spark, monkeypatch):
+    map_groups, visits = jaccard.map_groups, []
+
+    def counted(tiles, *arguments):
+        visits.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counted)
+    words = prose(random.Random(2), 150).split()
+    texts = [" ".join([*words[: n % 150], f"serial{n}", *words[n % 150 :]]) for n in range(3000)]
+    docs = documents(spark, enumerate(texts))
+    result = jaccard_components(docs, 3, 0.9, count_links=False, block_sets=64)
+    assert [row.component_id for row in result.collect()] == [0] * len(texts)
+    assert sum(visits) <= 3 * len(texts)
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text = prose(random.Random(1), 100)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, ""), (9, None)]
