@@ -13,11 +13,11 @@ import numpy as np
 # the cosine of two single vectors ever decides a close case.
 SLACK = 1e-6
 
-# Below so many pairs of vectors, one matrix product is cheaper than descending any further.
-_BASE_CASE_PAIRS = 4096
+# A matrix product is cheap enough to be worth it if one in so many of its pairs is wanted.
+_SPARSEST = 64
 
-# More siblings than this are compared in several steps, which bounds the memory of one.
-_NODES_PER_STEP = 128
+# More nodes than this are compared in several steps, which bounds the memory of one.
+_NODES_PER_STEP = 256
 
 
 class CoverTree(NamedTuple):
@@ -84,33 +84,35 @@ def linked_runs(
         return firsts[linked], firsts[linked] + 1, seconds[linked], seconds[linked] + 1
 
     root = np.zeros(1, np.int64)
-    pending = [(root, root)]
+    pending = [(root, root, np.ones((1, 1), bool))]
     while pending:
-        lefts, rights = pending.pop()
+        lefts, rights, wanted = pending.pop()
         if len(lefts) > _NODES_PER_STEP:
-            pending += ((half, rights) for half in np.array_split(lefts, 2))
-            continue
-        if _size(left, lefts).sum() * _size(right, rights).sum() <= _BASE_CASE_PAIRS:
-            firsts, seconds = _members(left, lefts), _members(right, rights)
-            i, j = np.nonzero(left_units[firsts] @ right_units[seconds].T >= threshold - SLACK)
-            yield compare(firsts[i], seconds[j])
+            halves = zip(np.array_split(lefts, 2), np.array_split(wanted, 2))
+            pending += ((nodes, rights, rows) for nodes, rows in halves)
             continue
 
         cosines = left_units[left.starts[lefts]] @ right_units[right.starts[rights]].T
-        i, j = _within_reach(cosines, left.radii[lefts], right.radii[rights], reach + SLACK)
-        gaps, lefts, rights = chord(cosines[i, j]), lefts[i], rights[j]
-        whole = gaps + left.radii[lefts] + right.radii[rights] <= reach - SLACK
-        a, b = lefts[whole], rights[whole]
-        yield left.starts[a], left.ends[a], right.starts[b], right.ends[b]
-
-        lefts, rights = lefts[~whole], rights[~whole]
+        left_radii, right_radii = left.radii[lefts], right.radii[rights]
         left_leaf, right_leaf = _size(left, lefts) == 1, _size(right, rights) == 1
-        leaves = left_leaf & right_leaf
-        yield compare(left.starts[lefts[leaves]], right.starts[rights[leaves]])
-        on_left = ~left_leaf & (right_leaf | (left.radii[lefts] >= right.radii[rights]))
-        on_right = ~on_left & ~leaves
-        pending += _descend(left, lefts[on_left], rights[on_left])
-        pending += (pair[::-1] for pair in _descend(right, rights[on_right], lefts[on_right]))
+        i, j = np.divmod(np.flatnonzero(wanted & (cosines >= threshold - SLACK)), len(rights))
+        whole = chord(cosines[i, j]) + left_radii[i] + right_radii[j] <= reach - SLACK
+        a, b = lefts[i[whole]], rights[j[whole]]
+        yield left.starts[a], left.ends[a], right.starts[b], right.ends[b]
+        close = ~whole & left_leaf[i] & right_leaf[j]
+        yield compare(left.starts[lefts[i[close]]], right.starts[rights[j[close]]])
+        wanted[i[whole], j[whole]] = False
+
+        # Of an undecided pair, the node with the larger radius is replaced by its children.
+        radii = left_radii[~left_leaf, None]
+        splits = wanted[~left_leaf] & (right_leaf | (radii >= right_radii))
+        splits &= _is_within(cosines[~left_leaf], radii + right_radii + reach + SLACK)
+        pending += _descend(left, lefts[~left_leaf], rights, splits)
+        radii = right_radii[~right_leaf, None]
+        splits = wanted.T[~right_leaf] & (left_leaf | (radii > left_radii))
+        splits &= _is_within(cosines.T[~right_leaf], radii + left_radii + reach + SLACK)
+        for children, partners, meets in _descend(right, rights[~right_leaf], lefts, splits):
+            pending.append((partners, children, meets.T))
 
 
 def _net(units: np.ndarray, radius: float) -> Iterator[np.ndarray]:
@@ -129,31 +131,25 @@ def _net(units: np.ndarray, radius: float) -> Iterator[np.ndarray]:
             yield covered
 
 
-def _within_reach(
-    cosines: np.ndarray, left_radii: np.ndarray, right_radii: np.ndarray, reach: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the pairs of nodes that may hold a link."""
-    is_open = cosines >= (1 - (reach + left_radii) ** 2 / 2)[:, None]
-    wide = np.flatnonzero(right_radii)
-    bounds = reach + left_radii[:, None] + right_radii[wide]
-    is_open[:, wide] = cosines[:, wide] >= 1 - bounds**2 / 2
-    return np.divmod(np.flatnonzero(is_open), cosines.shape[1])
+def _is_within(cosines: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    return cosines >= 1 - distances**2 / 2
 
 
 def _descend(
-    tree: CoverTree, nodes: np.ndarray, partners: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each different node, its children and all its partners."""
-    order = np.argsort(nodes, kind="stable")
-    parents, firsts = np.unique(nodes[order], return_index=True)
-    families = (np.arange(*tree.children[parent : parent + 2]) for parent in parents)
-    return list(zip(families, np.split(partners[order], firsts[1:])))
+    tree: CoverTree, parents: np.ndarray, partners: np.ndarray, meets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of children of `parents`, of partners, and of which child is to meet which partner."""
+    rows, columns = meets.any(axis=1), meets.any(axis=0)
+    parents, partners, meets = parents[rows], partners[columns], meets[rows][:, columns]
+    if meets.size > _SPARSEST * np.count_nonzero(meets):
+        for half, own in zip(np.array_split(parents, 2), np.array_split(meets, 2)):
+            yield from _descend(tree, half, partners, own)
+    elif meets.size:
+        ends = tree.children[parents + 1]
+        sizes = ends - tree.children[parents]
+        children = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        yield children, partners, np.repeat(meets, sizes, axis=0)
 
 
 def _size(tree: CoverTree, nodes: np.ndarray) -> np.ndarray:
     return tree.ends[nodes] - tree.starts[nodes]
-
-
-def _members(tree: CoverTree, nodes: np.ndarray) -> np.ndarray:
-    sizes = _size(tree, nodes)
-    return np.repeat(tree.ends[nodes] - sizes.cumsum(), sizes) + np.arange(sizes.sum())

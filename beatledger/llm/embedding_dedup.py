@@ -75,8 +75,8 @@ def embedding_components(
         "vec_id IS NOT NULL AND exists(vector, x -> x != 0)"
         " AND forall(vector, x -> abs(x) < double('inf'))"
     )
-    digest = F.when(is_usable, F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
-    rows = stored(rows.withColumn("digest", digest))
+    digest = F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "vector")) for seed in range(2)))
+    rows = stored(rows.withColumn("digest", F.when(is_usable, digest)))
     points = stored(
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "vector")
