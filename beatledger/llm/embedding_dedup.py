@@ -2,8 +2,8 @@
 
 The top of the tree is a table. Spark splits the vectors level by level around sampled centres into
 cells, each with its covering radius, and descends through the pairs of cells that these radii do
-not rule out. Every last cell is bounded and gets a cover tree, and tasks traverse the pairs of trees
-that remain. Equal vectors are merged first, and tight clusters are counted as a whole.
+not rule out. Every last cell is bounded and gets a cover tree, and tasks traverse the remaining
+pairs of trees. Equal vectors are merged first, and tight clusters are counted as a whole.
 
 How much is pruned depends on the data. Vectors without any cluster structure leave all pairs of
 cells open, as they do for every exact method, and the work is then quadratic.

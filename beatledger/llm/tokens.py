@@ -25,7 +25,7 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # might disagree, and those with very long runs, which the faster library handles badly.
 _UNUSUAL = r"[^\x00-\x{052F}\x{2000}-\x{206F}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}]|\S{500}|\s{500}"
 
-# `tokenizers` needs some hundred bytes per character, so long texts are cut where no token can span.
+# `tokenizers` needs some hundred bytes per character, so long texts are cut between words.
 _STRETCH_CHARACTERS = 100_000
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 

@@ -12,7 +12,7 @@ from beatledger.llm.tables import read_corpus_table
 from beatledger.llm.toxicity import drop_toxic, fit_severity, score_toxicity
 from beatledger.llm.word_features import all_features
 from beatledger.sources.tables import small_table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import corpus_rows, documents, prose
 
 LABELS = "doc_id bigint, grade int"
 
@@ -83,3 +83,11 @@ def test_held_out_labels_are_predicted(spark, data_root):
     rows = score_toxicity(docs, model).join(held_out, "doc_id").collect()
     assert np.mean([row.is_toxic for row in rows if row.label]) > 0.85
     assert np.mean([row.is_toxic for row in rows if not row.label]) < 0.01
+
+
+def test_query_scores_every_document_and_flags_the_insulting_ones(spark, medium_dir):
+    texts = dict(corpus_rows("SELECT doc_id, text FROM documents", medium_dir))
+    rows = queries.toxicity(spark, medium_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert all(0 <= row.toxic_probability <= row.expected_severity <= 3 for row in rows)
+    assert np.mean([row.is_toxic for row in rows if "idiot" in texts[row.doc_id]]) > 0.9
