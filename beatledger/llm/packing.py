@@ -10,7 +10,7 @@ A null text is empty, and still has its end token. Every row is an example, whet
 null or repeated. Other columns are ignored, and no rows give no sequences.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -57,6 +57,20 @@ class Piece(NamedTuple):
         """What the piece takes of each capacity."""
         return Limits(len(self.ids), 1, self.loss_tokens)
 
+    def fitting(self, room: Limits) -> int:
+        """How many of the first ids fit into `room`."""
+        unscored = len(self.ids) - self.loss_tokens
+        return min(len(self.ids), room.tokens, unscored + room.loss_tokens) if room.segments else 0
+
+    def cut(self, length: int) -> tuple["Piece", "Piece"]:
+        """The first `length` ids, and the others."""
+        rest = self.ids[length:]
+        rest_loss = min(self.loss_tokens, len(rest))
+        return (
+            self._replace(ids=self.ids[:length], loss_tokens=self.loss_tokens - rest_loss),
+            self._replace(ids=rest, loss_tokens=rest_loss, start=self.start + length),
+        )
+
 
 def pack_sequences(
     examples: DataFrame,
@@ -66,13 +80,15 @@ def pack_sequences(
     end_id: int = 0,
     pad_id: int = 0,
     pool_pieces: int = 16_384,
+    max_padding: int | None = None,
 ) -> DataFrame:
     """Pack the `text` of `examples`, each followed by `end_id`, into padded sequences.
 
     For instruction data, `prompt` names a column whose tokens come first and bear no loss. An
-    example is cut only if no sequence could hold it. Each row of the result has a `sequence_id`,
-    unique but not consecutive, the `ids` as little-endian unsigned 32-bit integers, and its
-    `pieces`: `doc_id`, `start`, `length`, `doc_tokens`, `offset` and `loss_tokens`.
+    example is cut only if no sequence could hold it or, given `max_padding`, to fill a sequence
+    that would have more padding than that. Each row of the result has a `sequence_id`, unique but
+    not consecutive, the `ids` as little-endian unsigned 32-bit integers, and its `pieces`:
+    `doc_id`, `start`, `length`, `doc_tokens`, `offset` and `loss_tokens`.
     """
     if min(*limits, pool_pieces) < 1:
         raise ValueError("all limits and the pool must be positive")
@@ -81,7 +97,10 @@ def pack_sequences(
     def pack(batches: Batches) -> Batches:
         pieces = _cut_examples(batches, tokenizer, limits, end_id)
         while pool := list(islice(pieces, pool_pieces)):
-            rows = (_lay_out(held, limits.tokens, pad_id) for held in fill_bins(pool, limits))
+            bins = fill_bins(pool, limits)
+            if max_padding is not None:
+                bins = top_up(bins, limits, max_padding)
+            rows = (_lay_out(held, limits.tokens, pad_id) for held in bins)
             while batch := list(islice(rows, _SEQUENCES_PER_BATCH)):
                 yield batch_of(batch, _SEQUENCE)
 
@@ -127,6 +146,38 @@ def fill_bins(pieces: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
         yield held
 
 
+def top_up(bins: Iterable[list[Piece]], limits: Limits, max_padding: int) -> Iterator[list[Piece]]:
+    """Fill the bins that lack more than `max_padding` tokens, by cutting up the emptiest of them.
+
+    Whole pieces cannot always fill a bin: those of just over half its size waste the other half.
+    """
+    loose = []
+    for held in bins:
+        if _room(held, limits).tokens > max_padding:
+            loose.append(held)
+        else:
+            yield held
+    waiting = deque(sorted(loose, key=lambda held: _room(held, limits)))
+    while waiting:
+        held = waiting.popleft()
+        while waiting and (length := waiting[-1][-1].fitting(_room(held, limits))):
+            head, rest = waiting[-1].pop().cut(length)
+            held.append(head)
+            if len(rest.ids):
+                waiting[-1].append(rest)
+            elif not waiting[-1]:
+                waiting.pop()
+        yield held
+
+
+def _room(held: list[Piece], limits: Limits) -> Limits:
+    return Limits(
+        limits.tokens - sum(len(piece.ids) for piece in held),
+        limits.segments - len(held),
+        limits.loss_tokens - sum(piece.loss_tokens for piece in held),
+    )
+
+
 def _cut_examples(
     batches: Batches, tokenizer: TokenizerFile, limits: Limits, end_id: int
 ) -> Iterator[Piece]:
@@ -136,12 +187,12 @@ def _cut_examples(
         prompts = tokenizer.encode(batch["prompt"]) if has_prompts else [end[:0]] * len(batch)
         texts = tokenizer.encode(batch["text"])
         for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
-            ids, start = np.concatenate((prompt, text, end)), 0
-            while start < len(ids):
-                loss_from = max(start, len(prompt))
-                stop = min(len(ids), start + limits.tokens, loss_from + limits.loss_tokens)
-                yield Piece(doc_id, start, len(ids), max(stop - loss_from, 0), ids[start:stop])
-                start = stop
+            ids = np.concatenate((prompt, text, end))
+            rest = Piece(doc_id, 0, len(ids), len(ids) - len(prompt), ids)
+            while (length := rest.fitting(limits)) < len(rest.ids):
+                head, rest = rest.cut(length)
+                yield head
+            yield rest
 
 
 def _lay_out(held: list[Piece], tokens: int, pad_id: int) -> tuple[bytes, list[tuple]]:

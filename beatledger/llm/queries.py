@@ -24,6 +24,9 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
+# Documents are cut to fill a sequence that would have more padding tokens than this.
+MAX_PADDING = 8
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources to target weights."""
@@ -103,7 +106,7 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack `docs`, and list each piece with the `ids` that its sequence holds, and a checksum."""
-    return sequence_pieces(pack_sequences(docs)).select(
+    return sequence_pieces(pack_sequences(docs, max_padding=MAX_PADDING)).select(
         "doc_id",
         "start",
         "length",

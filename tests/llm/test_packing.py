@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from beatledger.llm import queries
-from beatledger.llm.packing import ID_TYPE, Limits, Piece, fill_bins, pack_sequences
+from beatledger.llm.packing import ID_TYPE, Limits, Piece, fill_bins, pack_sequences, top_up
 from beatledger.llm.tokens import load_tokenizer
 from beatledger.sources.tables import small_table
 from tests.llm.corpora import corpus_rows, documents, prose
@@ -111,3 +111,32 @@ def test_query_places_every_id_once_with_little_padding(spark, medium_dir, plain
         filled[piece.sequence_id] += piece.length
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) == 1024 and np.mean(list(filled.values())) > 0.99 * 1024
+
+
+def test_examples_of_just_over_half_a_sequence_are_cut_only_on_request(spark):
+    examples = documents(spark, [(number, " a" * 599) for number in range(100)]).coalesce(1)
+    assert pack_sequences(examples).count() == 100
+    assert pack_sequences(examples, max_padding=8).count() == 59
+
+
+@pytest.mark.parametrize("limits", [Limits(64, 8, 64), Limits(64, 2, 64), Limits(64, 8, 20)])
+def test_topping_up_keeps_every_id_and_every_limit(limits):
+    rng = np.random.default_rng(5)
+    pieces = [
+        Piece(number, 0, size, int(rng.integers(min(size, limits.loss_tokens))), np.arange(size))
+        for number, size in enumerate(rng.integers(30, 50, 200).tolist())
+    ]
+    bins = list(top_up(fill_bins(pieces, limits), limits, max_padding=0))
+    assert len(bins) < len(list(fill_bins(pieces, limits)))
+    assert all((np.sum([piece.demand for piece in held], axis=0) <= limits).all() for held in bins)
+    placed = sorted((piece for held in bins for piece in held), key=lambda piece: piece[:2])
+    assert all(piece.ids[0] == piece.start for piece in placed)
+
+    def tokens(some: list[Piece]) -> list[tuple]:
+        return [
+            (piece.doc_id, token, place >= len(piece.ids) - piece.loss_tokens)
+            for piece in some
+            for place, token in enumerate(piece.ids.tolist())
+        ]
+
+    assert tokens(placed) == tokens(pieces)
