@@ -85,7 +85,9 @@ def write_archives(
     lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep="\0")
     for name in list_names(spark, folder):
         file_system, part = locate(spark, f"{folder}/{name}")
-        file_system.rename(part, locate(spark, f"{folder}/{name.removesuffix('.txt')}{_SUFFIX}")[1])
+        _, archive = locate(spark, f"{folder}/{name.removesuffix('.txt')}{_SUFFIX}")
+        if not file_system.rename(part, archive):
+            raise OSError(f"{folder}/{name} could not be given its archive name")
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
