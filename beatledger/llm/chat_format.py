@@ -9,17 +9,19 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.llm.chat_layouts import STANDARD_LAYOUTS, Layouts, canonical_turns
 from beatledger.llm.steps import null_safe_key, stored, text_or_empty
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 from beatledger.operators.ordered import scan, slice_groups
+from beatledger.plans.skew import HotKeys, find_hot_keys
 
 # The characters that can begin a control string or an escape, and how they are then written.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
@@ -35,6 +37,15 @@ _DIGEST = pa.schema(
         ("formatted_chars", pa.int64()),
     ]
 )
+_PART_OR_DIGEST = pa.schema(
+    [
+        ("conv_id", pa.int64()),
+        ("part", pa.int64()),
+        ("formatted", pa.string()),
+        ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+        ("digest", pa.struct(_DIGEST)),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -62,12 +73,13 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """`text` with the first character of each control string, and of each escape, escaped."""
+        safe = text
         for character, escaped in _ESCAPES.items():
-            guarded = [s for s in (*_ESCAPES.values(), *self.controls) if s[0] == character]
-            if guarded:
-                choices = "|".join(map(re.escape, guarded))
-                text = F.regexp_replace(text, f"(?={choices}).", escaped)
-        return text
+            rests = [s[1:] for s in (*_ESCAPES.values(), *self.controls) if s[0] == character]
+            if rests:
+                choices = "|".join(map(re.escape, rests))
+                safe = F.regexp_replace(safe, f"{re.escape(character)}(?={choices})", escaped)
+        return F.when(reduce(or_, map(text.contains, _ESCAPES)), safe).otherwise(text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -117,14 +129,29 @@ STANDARD_TEMPLATE = ChatTemplate(
 )
 
 
+def format_records(
+    records: DataFrame,
+    layouts: Layouts = STANDARD_LAYOUTS,
+    template: ChatTemplate = STANDARD_TEMPLATE,
+    part_chars: int = 1 << 20,
+) -> DataFrame:
+    """`format_conversations` for the `canonical_turns` of JSON records, each parsed only once."""
+    hot = find_hot_keys(records, ["conv_id"])
+    return format_conversations(canonical_turns(records, layouts), template, part_chars, hot)
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = STANDARD_TEMPLATE, part_chars: int = 1 << 20
+    turns: DataFrame,
+    template: ChatTemplate = STANDARD_TEMPLATE,
+    part_chars: int = 1 << 20,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """`conv_id`, `part`, the `formatted` text and its `loss_spans`, from `start` up to `end`.
+    """`conv_id`, `part`, the `formatted` text, its `loss_spans` and whether it `is_short`.
 
-    The spans, in code points, cover just the texts of the template's loss role. A conversation is
-    one row unless it exceeds `part_chars`. It is then cut between turns into ascending parts, which
-    different tasks put together.
+    The spans, in code points from `start` up to `end`, cover just the texts of the template's loss
+    role. A conversation of fewer than `part_chars` is short, and is one row. Others are cut between
+    turns into ascending parts. The texts are shuffled once; only conversations of very many turns
+    are stored and spread over tasks. Pass their ids as `hot` to save the scan that finds them.
     """
     role, text = text_or_empty("role"), text_or_empty()
     opening, closing = template.frame(role)
@@ -141,8 +168,13 @@ def format_conversations(
         F.length(template.escape(text)).alias("text_chars"),
     ).withColumn("chars", F.expr("length(opening) + text_chars + length(closing)"))
     order = ["unplaced", "position", "item", "role", "text"]
-    sliced = slice_groups(stored(rendered), ["key"], order)
-    placed = scan(sliced, ["key"], order, totals={"reached": F.col("chars")})
+    if hot is None:
+        hot = find_hot_keys(turns, ["conv_id"])
+    if hot:
+        is_hot = hot.holds(["conv_id"])
+        sliced = slice_groups(stored(rendered.where(is_hot)), ["key"], order)
+        rendered = rendered.where(~is_hot).unionByName(sliced, allowMissingColumns=True)
+    placed = scan(rendered, ["key"], order, totals={"reached": F.col("chars")})
 
     start = F.col("reached") - F.col("chars")
     piece = F.struct(
@@ -159,12 +191,17 @@ def format_conversations(
     bearing_loss = F.filter("pieces", lambda piece: piece["bears_loss"])
     return (
         placed.groupBy("key", "conv_id", F.floor(start / part_chars).alias("part"))
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.min(start).alias("part_start"))
+        .agg(
+            F.sort_array(F.collect_list(piece)).alias("pieces"),
+            F.min(start).alias("part_start"),
+            (F.max("reached") < part_chars).alias("is_short"),
+        )
         .select(
             "conv_id",
             "part",
             F.array_join("pieces.rendered", "").alias("formatted"),
             F.transform(bearing_loss, span).alias("loss_spans"),
+            "is_short",
         )
     )
 
@@ -174,8 +211,9 @@ def audit_conversations(
 ) -> DataFrame:
     """Read formatted conversations back, and digest their turns and the text under their masks.
 
-    `turns_sha256` covers role, newline, text, newline of each turn. A digest is sequential, so one
-    task sees all parts of a conversation, but it holds only one at a time.
+    `turns_sha256` covers role, newline, text, newline of each turn. Short conversations are
+    digested where they lie. A digest is sequential, so the parts of a longer one go to one task,
+    which holds only one of them at a time.
     """
 
     def digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
@@ -192,11 +230,23 @@ def audit_conversations(
                 loss_chars += len(text)
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def audit(batches: Batches) -> Batches:
-        parts = (row for batch in in_portions(batches, "formatted") for row in batch.to_pylist())
-        digests = (digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
+    def digest_short(batches: Batches) -> Batches:
+        for batch in in_portions(batches, "formatted"):
+            rows = batch.to_pylist()
+            for row in filter(itemgetter("is_short"), rows):
+                row.update(digest=digest(row["conv_id"], [row]), formatted=None, loss_spans=None)
+            yield pa.RecordBatch.from_pylist(rows, _PART_OR_DIGEST)
+
+    def finished(rows: Iterable[dict]) -> Iterator[tuple]:
+        for (conv_id, known), parts in groupby(rows, itemgetter("conv_id", "digest")):
+            yield tuple(known.values()) if known else digest(conv_id, parts)
+
+    def digest_long(batches: Batches) -> Batches:
+        portions = in_portions(batches, "formatted")
+        digests = finished(row for batch in portions for row in batch.to_pylist())
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield batch_of(some, _DIGEST)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, audit, _DIGEST)
+    parts = formatted.select("conv_id", "part", "formatted", "loss_spans", "is_short")
+    pending = map_batches(parts, digest_short, _PART_OR_DIGEST).repartition("conv_id")
+    return map_batches(pending.sortWithinPartitions("conv_id", "part"), digest_long, _DIGEST)

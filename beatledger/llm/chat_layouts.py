@@ -1,8 +1,8 @@
 """Bringing JSON records of many layouts into canonical turns.
 
-A record's *fingerprint* is a hash of its nested field paths, such as `messages[].role`. Each
-fingerprint that occurs is matched once against a list of declarative layouts, and every record is
-then converted by the Spark expression of its fingerprint's layout.
+A record's *fingerprint* is a hash of its nested field paths, such as `messages[].role`. A task
+matches each fingerprint that it meets against a list of declarative layouts, and every record is
+then converted by the Spark expression of its fingerprint's layout. Nothing is shuffled or stored.
 
 Records are rows of `conv_id`, `position` and the JSON text `record`; a conversation may be spread
 over any number of them. A record that is null, malformed or of no known layout gives no turns, and
@@ -16,12 +16,16 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
-from beatledger.llm.steps import stored, text_or_empty
+from beatledger.llm.steps import text_or_empty
 from beatledger.plans.hints import with_columns_once
-from beatledger.plans.lineage import checkpointed
 from beatledger.plans.shipping import ship_package
-from beatledger.plans.skew import lookup_join
+
+_SHAPE = pa.struct(
+    [("paths", pa.list_(pa.string())), ("fingerprint", pa.int64()), ("layout", pa.string())]
+)
 
 
 @dataclass(frozen=True)
@@ -96,43 +100,47 @@ STANDARD_LAYOUTS: Layouts = {
 }
 
 
-def fingerprint_records(records: DataFrame) -> DataFrame:
-    """The records with their sorted field `paths` and their `fingerprint`."""
-
-    @F.arrow_udf("array<string>")
-    def paths_of(texts: pa.Array) -> pa.Array:
-        return pa.array((field_paths(text.as_py()) for text in texts), pa.list_(pa.string()))
+def fingerprint_records(records: DataFrame, layouts: Layouts = STANDARD_LAYOUTS) -> DataFrame:
+    """The records with their sorted field `paths`, their `fingerprint` and its `layout` or null."""
+    required = {
+        name: {path for rule in rules for path in rule.required()}
+        for name, rules in layouts.items()
+    }
+
+    @F.arrow_udf(from_arrow_type(_SHAPE))
+    def shape_of(texts: pa.Array) -> pa.Array:
+        shapes, layout_of = [], {}
+        for text in texts:
+            paths = field_paths(text.as_py())
+            fingerprint = xxh3_64_intdigest(json.dumps(paths).encode()) >> 1
+            if fingerprint not in layout_of:
+                fitting = (name for name in required if required[name].issubset(paths))
+                layout_of[fingerprint] = next(fitting, None)
+            shapes.append((paths, fingerprint, layout_of[fingerprint]))
+        return pa.array(shapes, _SHAPE)
 
     ship_package(records.sparkSession)
-    described = records.select("conv_id", "position", "record", paths_of("record").alias("paths"))
-    return stored(described.withColumn("fingerprint", F.xxhash64("paths")))
-
-
-def schema_census(fingerprinted: DataFrame, layouts: Layouts = STANDARD_LAYOUTS) -> DataFrame:
-    """Each `fingerprint` with its `paths`, its number of `records` and its `layout`, or null."""
+    described = records.select("conv_id", "position", "record", shape_of("record").alias("shape"))
+    return described.select("conv_id", "position", "record", "shape.*")
 
-    def fits(rules: Sequence[Fields | Messages]) -> Column:
-        required = F.lit([path for rule in rules for path in rule.required()])
-        return F.size(F.array_except(required, "paths")) == 0
 
-    layout = F.coalesce(*(F.when(fits(rules), name) for name, rules in layouts.items()))
-    schemas = fingerprinted.groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
-    return schemas.withColumn("layout", layout)
+def schema_census(records: DataFrame, layouts: Layouts = STANDARD_LAYOUTS) -> DataFrame:
+    """Each `fingerprint` with its `paths`, its `layout` or null, and its number of `records`."""
+    schemas = fingerprint_records(records, layouts).groupBy("fingerprint", "paths", "layout")
+    return schemas.agg(F.count("*").alias("records"))
 
 
-def canonical_turns(fingerprinted: DataFrame, layouts: Layouts = STANDARD_LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Layouts = STANDARD_LAYOUTS) -> DataFrame:
     """`conv_id`, the record's `position`, the `item` within it, `role` and `text` of every turn.
 
     A null role or text is empty.
     """
-    chosen = checkpointed(schema_census(fingerprinted, layouts).select("fingerprint", "layout"))
-    records = lookup_join(fingerprinted.drop("paths"), chosen, ["fingerprint"])
     conversions = (
         F.when(F.col("layout") == name, F.concat(*(rule.turns(F.col("parsed")) for rule in rules)))
         for name, rules in layouts.items()
     )
     return (
-        with_columns_once(records, parsed=F.try_parse_json("record"))
+        with_columns_once(fingerprint_records(records, layouts), parsed=F.try_parse_json("record"))
         .select("conv_id", "position", F.posexplode(F.coalesce(*conversions)).alias("item", "turn"))
         .select("conv_id", "position", "item", "turn.role", "turn.text")
     )

@@ -12,11 +12,12 @@ from beatledger.llm.chat_format import (
     ChatTemplate,
     audit_conversations,
     format_conversations,
+    format_records,
 )
-from beatledger.llm.chat_layouts import Fields, canonical_turns, fingerprint_records, schema_census
+from beatledger.llm.chat_layouts import Fields, canonical_turns, schema_census
 from beatledger.sources.tables import small_table
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 TURN = "conv_id bigint, position bigint, item int, role string, text string"
 EXCHANGE = [("user", "hi"), ("assistant", "ho")]
@@ -48,10 +49,10 @@ UNKNOWN = [
 ]
 
 
-def fingerprinted(spark, texts):
+def records_of(spark, texts):
     rows = [(number, 0, text) for number, text in enumerate(texts)]
     records = small_table(spark, rows, "conv_id bigint, position bigint, record string")
-    return fingerprint_records(with_clashing_columns(records))
+    return with_clashing_columns(records)
 
 
 def hostile_turns() -> list[tuple]:
@@ -85,7 +86,7 @@ def expected_digests(turns: list[tuple]) -> list[tuple]:
 
 
 def test_each_layout_gives_its_turns_and_the_rest_is_listed(spark):
-    records = fingerprinted(spark, [*(json.dumps(record) for record, _ in RECORDS), *UNKNOWN])
+    records = records_of(spark, [*(json.dumps(record) for record, _ in RECORDS), *UNKNOWN])
     assert rows_of(canonical_turns(records)) == [
         (number, 0, item, *turn)
         for number, (_, turns) in enumerate(RECORDS)
@@ -101,7 +102,7 @@ def test_each_layout_gives_its_turns_and_the_rest_is_listed(spark):
 def test_a_new_layout_needs_only_a_declaration(spark):
     layouts = {"quiz": (Fields("user", ("quiz.ask",)), Fields("assistant", ("replies[].say",)))}
     record = json.dumps({"quiz": {"ask": "hi"}, "replies": [{"say": "h"}, {"say": "o"}]})
-    turns = canonical_turns(fingerprinted(spark, [record]), layouts)
+    turns = canonical_turns(records_of(spark, [record]), layouts)
     assert [row[3:] for row in rows_of(turns)] == EXCHANGE
 
 
@@ -126,6 +127,20 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, as_if_large):
     assert_same_rows(rows_of(digests), expected_digests(hostile_turns()))
 
 
+def test_records_are_parsed_once_and_shuffled_once(spark):
+    plan = physical_plan(format_records(records_of(spark, [json.dumps(RECORDS[0][0])] * 20)))
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("Exchange") <= 1
+    assert "Join" not in plan
+
+
+def test_records_of_a_huge_conversation_come_back_beside_short_ones(spark, as_if_large):
+    turns = [(key, position, 0, role, text) for key, position, _, role, text in hostile_turns()]
+    rows = [(*turn[:2], json.dumps({"role": turn[3], "text": turn[4]})) for turn in turns]
+    records = small_table(spark, rows, "conv_id bigint, position bigint, record string")
+    digests = audit_conversations(format_records(records, part_chars=500))
+    assert_same_rows(rows_of(digests.drop("formatted_chars")), expected_digests(turns))
+
+
 @pytest.mark.parametrize(
     "text", ["x<s>a</s>", "<s>a", "<s>a[/INST]", "<s>a</s>x", "</s>", "[ROLE]a"]
 )
@@ -141,5 +156,4 @@ def test_a_template_that_could_not_be_read_back_is_refused():
 
 
 def test_no_records_give_no_conversations(spark):
-    turns = canonical_turns(fingerprinted(spark, []))
-    assert audit_conversations(format_conversations(turns)).isEmpty()
+    assert audit_conversations(format_records(records_of(spark, []))).isEmpty()
