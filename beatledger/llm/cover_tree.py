@@ -73,9 +73,11 @@ def linked_runs(
 
     Each pair with a cosine of `threshold` or more lies in exactly one pair of runs. A pair of
     nodes is dropped if the radii cannot bridge the gap, and accepted whole if they cannot open one.
+    These bounds are in single precision, widened by its worst error. Close cases go by double.
     """
     left, right = trees
-    left_units, right_units = map(directions, vectors)
+    left_units, right_units = (directions(side).astype(np.float32) for side in vectors)
+    error = (left_units.shape[1] + 4) * float(np.finfo(np.float32).eps)
     reach = float(chord(threshold))
 
     def compare(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -95,8 +97,11 @@ def linked_runs(
         cosines = left_units[left.starts[lefts]] @ right_units[right.starts[rights]].T
         left_radii, right_radii = left.radii[lefts], right.radii[rights]
         left_leaf, right_leaf = _size(left, lefts) == 1, _size(right, rights) == 1
-        i, j = np.divmod(np.flatnonzero(wanted & (cosines >= threshold - SLACK)), len(rights))
-        whole = chord(cosines[i, j]) + left_radii[i] + right_radii[j] <= reach - SLACK
+        i, j = np.divmod(np.flatnonzero(cosines >= threshold - error), len(rights))
+        is_wanted = wanted[i, j]
+        i, j = i[is_wanted], j[is_wanted]
+        gaps = chord(cosines[i, j].astype(np.float64) - error)
+        whole = gaps + left_radii[i] + right_radii[j] <= reach - SLACK
         a, b = lefts[i[whole]], rights[j[whole]]
         yield left.starts[a], left.ends[a], right.starts[b], right.ends[b]
         close = ~whole & left_leaf[i] & right_leaf[j]
@@ -106,11 +111,11 @@ def linked_runs(
         # Of an undecided pair, the node with the larger radius is replaced by its children.
         radii = left_radii[~left_leaf, None]
         splits = wanted[~left_leaf] & (right_leaf | (radii >= right_radii))
-        splits &= _is_within(cosines[~left_leaf], radii + right_radii + reach + SLACK)
+        splits &= _is_within(cosines[~left_leaf], radii + right_radii + reach, error)
         pending += _descend(left, lefts[~left_leaf], rights, splits)
         radii = right_radii[~right_leaf, None]
         splits = wanted.T[~right_leaf] & (left_leaf | (radii > left_radii))
-        splits &= _is_within(cosines.T[~right_leaf], radii + left_radii + reach + SLACK)
+        splits &= _is_within(cosines.T[~right_leaf], radii + left_radii + reach, error)
         for children, partners, meets in _descend(right, rights[~right_leaf], lefts, splits):
             pending.append((partners, children, meets.T))
 
@@ -131,8 +136,8 @@ def _net(units: np.ndarray, radius: float) -> Iterator[np.ndarray]:
             yield covered
 
 
-def _is_within(cosines: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    return cosines >= 1 - distances**2 / 2
+def _is_within(cosines: np.ndarray, distances: np.ndarray, error: float) -> np.ndarray:
+    return cosines >= 1 - error - (distances + SLACK) ** 2 / 2
 
 
 def _descend(

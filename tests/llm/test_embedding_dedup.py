@@ -63,6 +63,23 @@ def test_traversal_finds_every_pair_exactly_once(dimensions, threshold):
     assert np.array_equal(seen, directions(sides[0]) @ directions(sides[1]).T >= threshold)
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 1536])
+@pytest.mark.parametrize("threshold", [0.9, 0.999999])
+def test_pairs_too_close_to_call_in_single_precision_are_judged_exactly(dimensions, threshold):
+    rng = np.random.default_rng(2)
+    firsts, across = (directions(rng.normal(size=(200, dimensions))) for _ in range(2))
+    across = directions(across - firsts * (firsts * across).sum(1, keepdims=True))
+    cosines = threshold + rng.choice([-1e-11, 1e-11], (200, 1))
+    sides = firsts, cosines * firsts + np.sqrt(1 - cosines**2) * across
+    orders, trees = zip(*map(build_tree, sides))
+    sides = tuple(side[order] for side, order in zip(sides, orders))
+    seen = np.zeros((200, 200), int)
+    for runs in linked_runs(trees, sides, threshold):
+        for top, bottom, left, right in zip(*runs):
+            seen[top:bottom, left:right] += 1
+    assert np.array_equal(seen, sides[0] @ sides[1].T >= threshold)
+
+
 def test_a_tight_cluster_is_accepted_without_forming_its_pairs():
     vectors = 1 + 0.01 * np.random.default_rng(0).normal(size=(1000, 16))
     order, tree = build_tree(vectors)
