@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatledger.llm.steps import stored, text_or_empty
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 from beatledger.llm.warc_records import decode_archive, encode_record
+from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.skew import lookup_join
 from beatledger.sources.files import list_names, locate, require_complete, require_new
 
@@ -114,5 +115,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(archive_files(spark, folder), decode, schema)
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_archives`, in which each revisit has the `payload` of its response.
+
+    It stays null if the archives lack that response. Only revisited payloads are joined, and one
+    with very many revisits is spread over tasks.
+    """
+    records, key = stored(read_archives(spark, folder)), ["refers_to", "payload_digest"]
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    wanted = broadcast_if_small(stored(revisits.select(*key).distinct()))
+    payloads = stored(
+        responses.selectExpr("page_id AS refers_to", "payload_digest", "payload")
+        .join(wanted, key, "left_semi")
+        .dropDuplicates(key)
+    )
+    return responses.unionByName(lookup_join(revisits, payloads, key, "left"))
+
+
 def _iso_time(seconds: int) -> str:
     return datetime.fromtimestamp(seconds, UTC).isoformat().replace("+00:00", "Z")

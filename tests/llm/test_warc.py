@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from beatledger.llm import queries
 from beatledger.llm.capture_index import capture_histories, merge_runs
-from beatledger.llm.warc import read_archives, write_archives
+from beatledger.llm.warc import read_archives, restore_pages, write_archives
 from beatledger.llm.warc_records import decode_archive, encode_record, url_key
 from beatledger.sources.tables import small_table
 from tests.llm.corpora import corpus_rows, prose, with_clashing_columns
@@ -124,3 +124,11 @@ def test_query_returns_every_page(spark, medium_dir):
     pages = corpus_rows("SELECT page_id, url, html FROM pages", medium_dir)
     rows = queries.warc_round_trip(spark, medium_dir).collect()
     assert_same_rows([row[:5] for row in rows], expected_records(pages))
+
+
+def test_every_page_is_restored_whole_also_from_a_revisit(spark, archives, as_if_large):
+    restored = restore_pages(spark, archives).collect()
+    assert any(row.record_type == "revisit" for row in restored)
+    assert Counter((row.page_id, bytes(row.payload)) for row in restored) == Counter(
+        (page[0], (page[2] or "").encode()) for page in crawl()
+    )
