@@ -16,6 +16,7 @@ QUERIES = (
     queries.license_scan,
     queries.packing,
     queries.warc_round_trip,
+    queries.chat_texts,
     queries.exact_dedup,
 )
 

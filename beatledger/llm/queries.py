@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.llm import mixing
 from beatledger.llm.capture_index import capture_histories
+from beatledger.llm.chat_format import format_conversations
 from beatledger.llm.embedding_dedup import embedding_components
 from beatledger.llm.exact_dedup import mark_exact_duplicates
 from beatledger.llm.jaccard import jaccard_components
@@ -92,6 +93,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select(*record, "url_key", "position", "visit")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that bear loss."""
+    rows = read_corpus_table(spark, data_dir, "conversations")
+    turns = rows.selectExpr("conv_id", "turn AS position", "0 AS item", "role", "text")
+    return format_conversations(turns)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     docs = read_corpus_table(spark, data_dir, "documents")

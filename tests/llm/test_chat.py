@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from beatledger.llm import queries
 from beatledger.llm.chat_format import (
     STANDARD_TEMPLATE,
     ChatTemplate,
@@ -16,7 +17,7 @@ from beatledger.llm.chat_format import (
 )
 from beatledger.llm.chat_layouts import Fields, canonical_turns, schema_census
 from beatledger.sources.tables import small_table
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import corpus_rows, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 TURN = "conv_id bigint, position bigint, item int, role string, text string"
@@ -157,3 +158,9 @@ def test_a_template_that_could_not_be_read_back_is_refused():
 
 def test_no_records_give_no_conversations(spark):
     assert audit_conversations(format_records(records_of(spark, []))).isEmpty()
+
+
+def test_the_texts_of_a_table_of_conversations_come_back_exactly(spark, medium_dir):
+    turns = corpus_rows("SELECT conv_id, turn, 0, role, text FROM conversations", medium_dir)
+    digests = audit_conversations(queries.chat_texts(spark, medium_dir))
+    assert_same_rows(rows_of(digests.drop("formatted_chars")), expected_digests(turns))
