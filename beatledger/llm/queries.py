@@ -25,7 +25,7 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
-# Documents are cut to fill a sequence that would have more padding tokens than this.
+# `packing` cuts documents to fill a sequence that would have more padding tokens than this.
 MAX_PADDING = 8
 
 
@@ -81,7 +81,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 1024 tokens."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packed_pieces(docs, MAX_PADDING).drop("ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +113,9 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     return fit_severity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, max_padding: int | None = None) -> DataFrame:
     """Pack `docs`, and list each piece with the `ids` that its sequence holds, and a checksum."""
-    return sequence_pieces(pack_sequences(docs, max_padding=MAX_PADDING)).select(
+    return sequence_pieces(pack_sequences(docs, max_padding=max_padding)).select(
         "doc_id",
         "start",
         "length",
