@@ -9,7 +9,7 @@ Tagging is one pass over the whole texts without a shuffle.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import uniform
 from beatledger.llm.pii_examples import annotate
-from beatledger.llm.pii_features import FEATURES, MAX_ENTITY_TOKENS, passages, segment_features
+from beatledger.llm.pii_features import FEATURES, MAX_ENTITY_TOKENS, segment_features
 from beatledger.llm.pii_patterns import BASE_KINDS, Span, base_spans
-from beatledger.llm.semi_crf import Example, Segment, SemiCrf, fit_semi_crf
+from beatledger.llm.semi_crf import Example, Planes, Segment, SemiCrf, fit_semi_crf, stacked
 from beatledger.llm.steps import text_or_empty
 from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 
@@ -33,6 +33,15 @@ _ANNOTATED = pa.schema([("text", pa.string()), ("spans", _SPANS)])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("base_spans", _SPANS), ("spans", _SPANS)])
 
 
+class _Window(NamedTuple):
+    """The `passage` of text `number` from `offset` on, which answers for the places in `middle`."""
+
+    number: int
+    passage: str
+    offset: int
+    middle: range
+
+
 class Tagger(NamedTuple):
     """A fitted `field`, whose labels from 1 on stand for `kinds`."""
 
@@ -40,23 +49,27 @@ class Tagger(NamedTuple):
     field: SemiCrf
 
     def tag(self, text: str) -> Iterator[Span]:
-        """The entities of the best segmentation of `text`, from left to right.
+        """The entities of the best segmentation of `text`, from left to right."""
+        return iter(self.tag_all([text])[0])
 
-        A very long passage is decoded in overlapping windows, each of which answers for the
+    def tag_all(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The entities of each of `texts`, from left to right.
+
+        A very long text is decoded in overlapping windows, each of which answers for the
         entities that start in its middle.
         """
-        for start, end in passages(text):
-            for first in range(start, end, _WINDOW):
-                window = max(first - _OVERLAP, start), min(first + _WINDOW + _OVERLAP, end)
-                spans = self._decode(text, *window)
-                yield from (span for span in spans if first <= span.start < first + _WINDOW)
+        found = [[] for _ in texts]
+        for windows in _window_groups(texts):
+            described = segment_features([window.passage for window in windows])
+            for (number, _, offset, middle), (places, features) in zip(windows, described):
+                spans = self._decode(places + offset, features)
+                found[number] += (span for span in spans if span.start in middle)
+        return found
 
-    def _decode(self, text: str, offset: int, end: int) -> Iterator[Span]:
-        places, features = segment_features(text[offset:end])
-        for start, length, label in self.field.decode(features):
-            if label:
-                first, last = places[start][0], places[start + length - 1][1]
-                yield Span(self.kinds[label - 1], offset + first, offset + last)
+    def _decode(self, places: np.ndarray, features: Planes) -> Iterator[Span]:
+        for start, length, label in self.field.entities(features):
+            first, last = places[start, 0], places[start + length - 1, 1]
+            yield Span(self.kinds[label - 1], int(first), int(last))
 
 
 def bootstrap_examples(docs: DataFrame, sample_docs: int = 1500, seed: int = 0) -> DataFrame:
@@ -95,7 +108,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 10_000, epochs: int = 3
     kinds = (*BASE_KINDS, *sorted(further))
     sequences = [_segmented(text, spans, kinds) for text, spans in marked if text.strip()]
     field = fit_semi_crf(sequences, FEATURES, len(kinds) + 1, epochs)
-    return Tagger(kinds, field._replace(weights=field.weights.astype(np.float32)))
+    return Tagger(kinds, SemiCrf(field.weights.astype(np.float32), field.transitions))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -108,23 +121,40 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def find(batches: Batches) -> Batches:
         for batch in in_portions(batches, "text"):
-            rows = zip(*batch.to_pydict().values())
-            yield batch_of(((key, *_all_spans(text, shared.value)) for key, text in rows), _FOUND)
+            keys, texts = batch.to_pydict().values()
+            rows = zip(keys, _all_spans(texts, shared.value))
+            yield batch_of(((key, *spans) for key, spans in rows), _FOUND)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return map_batches(texts, find, _FOUND)
 
 
-def _all_spans(text: str, tagger: Tagger) -> tuple[list[Span], list[Span]]:
-    base = base_spans(text)
-    places = sorted((span.start, span.end) for span in base)
-    covered_to = [0, *accumulate((end for _, end in places), max)]
-    added = [s for s in tagger.tag(text) if s.end > covered_to[bisect_left(places, (s.start + 1,))]]
-    return base, sorted(base + added, key=lambda s: (tagger.kinds.index(s.kind), s.start, s.end))
+def _window_groups(texts: Sequence[str]) -> Iterator[list[_Window]]:
+    """Windows that cover all of `texts`, in groups with about one full window's characters."""
+    group, size = [], 0
+    for number, text in enumerate(texts):
+        for first in range(0, len(text), _WINDOW):
+            offset, middle = max(first - _OVERLAP, 0), range(first, first + _WINDOW)
+            group.append(_Window(number, text[offset : middle.stop + _OVERLAP], offset, middle))
+            size += len(group[-1].passage) + MAX_ENTITY_TOKENS
+            if size >= _WINDOW:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def _all_spans(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
+    for text, tagged in zip(texts, tagger.tag_all(texts)):
+        base = base_spans(text)
+        places = sorted((span.start, span.end) for span in base)
+        covered_to = [0, *accumulate((end for _, end in places), max)]
+        added = [s for s in tagged if s.end > covered_to[bisect_left(places, (s.start + 1,))]]
+        yield base, sorted(base + added, key=lambda s: (tagger.kinds.index(s.kind), s.start, s.end))
 
 
 def _segmented(text: str, spans: Iterable[Span], kinds: tuple[str, ...]) -> Example:
-    places, features = segment_features(text)
+    [(places, features)] = segment_features([text])
     starting = {span.start: span for span in reversed(list(spans))}
     tokens_up_to = {end: number + 1 for number, (_, end) in enumerate(places)}
     segments, token = [], 0
@@ -136,4 +166,4 @@ def _segmented(text: str, spans: Iterable[Span], kinds: tuple[str, ...]) -> Exam
         else:
             segments.append(Segment(token, 1, 0))
         token += segments[-1].length
-    return Example(features, segments)
+    return Example(stacked(features), segments)

@@ -9,9 +9,15 @@ import string
 from collections.abc import Iterator
 from random import Random
 
-from beatledger.llm.pii_features import passages
 from beatledger.llm.pii_patterns import Span, base_spans, is_card
-from beatledger.llm.pii_words import CUES, FAMILY_NAMES, GIVEN_NAMES, MONTHS, STREET_KINDS
+from beatledger.llm.pii_words import (
+    CUE_WORDS,
+    CUES,
+    FAMILY_NAMES,
+    GIVEN_NAMES,
+    MONTHS,
+    STREET_KINDS,
+)
 
 Annotated = tuple[str, list[Span]]
 
@@ -40,7 +46,7 @@ _FORMS = {
     "birth_date": ("{n}/{n}/19##", "19##-0#-1#", "{n} {month} 19##", "{month} {n}, 19##"),
     "national_id": ("###-##-####",),
     "iban": ("{A}{A}## #### #### #### #### ##", "{A}{A}####################"),
-    "secret": ("{hex}", "{hex}{hex}", "{Word}##{word}", "AKIA{key}"),
+    "secret": ("{hex}", "{hex}{hex}", "{Word}##{word}", "{word}{word}", "AKIA{key}"),
 }
 _LOOK_ALIKES = (
     "{n}",
@@ -66,21 +72,26 @@ _LOOK_ALIKES = (
     "{word}#",
     "{Word} {street} {Word}",
     "{street} {street} {street} {street}",
+    "{cue} {word} {word}",
+    "{secret_cue} {word} {word}",
 )
 _NEEDS_CUE = ("birth_date", "secret")
 _SECRET = re.compile(
     r"""\b(?:(AKIA[0-9A-Z]{16})|(?i:password|token|secret|api_key) ?[:=] ?["']?(\w{6,}))"""
 )
+# Entities and their look-alikes are rare in prose, so one example is drawn near a sign of them.
+_SIGN = re.compile(r"[0-9@=]+|[A-ZÀ-Þ][a-zß-ÿ]++ [A-ZÀ-Þ]|" + _SECRET.pattern)
+_CONTEXT_CHARACTERS = 48
 _PASSAGE_CHARACTERS = 300
 
 
 def annotate(text: str, seed: int) -> Iterator[Annotated]:
-    """Up to three short examples from `text`: one as it is, and two with something written in."""
+    """Up to four short examples from `text`: two as they are, and two with something written in."""
     random = Random(seed)
-    found = [text[start:end] for start, end in passages(text)]
-    if found:
-        passage = random.choice(found)[:_PASSAGE_CHARACTERS]
-        yield passage, _rule_spans(passage)
+    for places in ([found.start() for found in _SIGN.finditer(text)], range(len(text))):
+        if places:
+            passage = _passage_around(text, random.choice(places))
+            yield passage, _rule_spans(passage)
     words = [word for word in text.split() if word.rstrip(".,").isalpha() and len(word) < 20]
     if not words:
         return
@@ -102,6 +113,12 @@ def annotate(text: str, seed: int) -> Iterator[Annotated]:
     yield harmless, _rule_spans(harmless)
 
 
+def _passage_around(text: str, place: int) -> str:
+    start = text.rfind(" ", 0, max(place - _CONTEXT_CHARACTERS, 0)) + 1
+    end = text.find(" ", place + _CONTEXT_CHARACTERS)
+    return text[start : end if end >= 0 else None][:_PASSAGE_CHARACTERS]
+
+
 def _rule_spans(passage: str) -> list[Span]:
     secrets = (Span("secret", *found.span(found.lastindex)) for found in _SECRET.finditer(passage))
     return [*secrets, *base_spans(passage)]
@@ -130,5 +147,7 @@ def _fill(form: str, words: list[str], random: Random) -> str:
         "{family}": lambda: random.choice(FAMILY_NAMES),
         "{street}": lambda: random.choice(STREET_KINDS),
         "{month}": lambda: random.choice(MONTHS),
+        "{cue}": lambda: random.choice(random.choice(list(CUE_WORDS.values()))),
+        "{secret_cue}": lambda: random.choice(CUE_WORDS["secret"]),
     }
     return re.sub(r"#|\{\w+\}", lambda slot: makers[slot[0]](), form)

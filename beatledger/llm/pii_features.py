@@ -1,32 +1,27 @@
 """The candidate segments of a text, and the whole-span features by which they are judged.
 
-Every entity has an *anchor*: a digit, an @, a spelled-out dot, a word that announces a secret, or
-two capitalised words in a row. The passages around all anchors of a text hold its candidates, and
-the rest of the text is known to be outside.
+Every run of up to `MAX_ENTITY_TOKENS` tokens is a candidate, wherever it stands.
 """
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from beatledger.llm import pii_words
 from beatledger.llm.pii_patterns import base_spans, digits_of
+from beatledger.llm.semi_crf import Planes
 from beatledger.llm.shingles import scramble
 
 FEATURES = 1 << 17
 MAX_ENTITY_TOKENS = 9
 
-_CONTEXT_CHARACTERS = 48
-_TOKEN = re.compile(r"\w+(?:[-.@+%/']\w+)*+|\S")
-_ANCHORS = (
-    re.compile(r"[0-9@][0-9@]*"),
-    re.compile(r"dot[\])]? "),
-    re.compile(r"[:=](?:(?<=word.)|(?<=word .)|(?<=oken.)|(?<=oken .)|(?<=cret.)|(?<=key.))"),
-    re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|(?:r|rs|s|rof)\.) [A-ZÀ-Þ]"),
-)
+_TOKEN = re.compile(r"(\w+(?:[-.@+%/']\w+)*+|\S)")
+_TRAITS = struct.Struct("6Q")
 _WORD_CLASSES = {
     word.lower(): name
     for name, words in (
@@ -43,97 +38,122 @@ _WORD_CLASSES = {
 _CUES = {word.lower(): kind for kind, words in pii_words.CUE_WORDS.items() for word in words}
 
 
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """The start and end of each stretch around anchors. They do not overlap or cut a word."""
-    start = end = 0
-    for first, last in sorted(found.span() for kind in _ANCHORS for found in kind.finditer(text)):
-        gap = text.rfind(" ", end, max(first - _CONTEXT_CHARACTERS, 0))
-        if gap >= 0:
-            if end:
-                yield start, end
-            start = gap + 1
-        if last + _CONTEXT_CHARACTERS > end:
-            space = text.find(" ", last + _CONTEXT_CHARACTERS)
-            end = space if space >= 0 else len(text)
-    if end:
-        yield start, end
-
-
-def segment_features(passage: str) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """The places of the tokens of `passage`, and the hashed features of every run of them."""
-    places = [found.span() for found in _TOKEN.finditer(passage)]
+def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, Planes]]:
+    """For each passage, the places of its tokens and the hashed features of every run of them.
+
+    The passages are hashed together, with margins between them that no feature reaches across.
+    """
     margin = [""] * MAX_ENTITY_TOKENS
-    tokens = [*margin, *(passage[start:end] for start, end in places), *margin]
+    tokens, places, stretches = [*margin], [], []
+    for passage in passages:
+        parts = _TOKEN.split(passage)
+        places.append(np.fromiter(map(len, parts), np.int64).cumsum()[:-1].reshape(-1, 2))
+        start = len(tokens) - len(margin)
+        stretches.append(slice(start, start + len(places[-1])))
+        tokens += parts[1::2] + margin
+    kinds = np.zeros((MAX_ENTITY_TOKENS, len(tokens) - len(margin)), np.uint64)
+    for passage, own, stretch in zip(passages, places, stretches):
+        _mark_pattern_kinds(kinds[:, stretch], passage, own)
+    planes = _run_features(tokens + margin, kinds)
+    return [(own, [plane[:, part] for plane in planes]) for own, part in zip(places, stretches)]
+
+
+def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
+    """The features of every run of `tokens`, which have a margin at either end."""
     traits = [(_remembered_traits if len(token) < 64 else _traits)(token) for token in tokens]
-    word, shape, outline, cue, digits, size = np.array(traits, np.uint64).T
-
-    length = np.arange(1, MAX_ENTITY_TOKENS + 1)
-    first = np.arange(len(places))[:, None] + len(margin)
-    last = first + length - 1
-    ordinal = length.astype(np.uint64)
-    whole_shape = scramble(shape[last] + ordinal).cumsum(axis=1)
-    whole_outline = scramble(outline[last] + ordinal).cumsum(axis=1)
-    digit_count = np.minimum(digits[last].cumsum(axis=1), 20)
-    span_size = np.minimum(size[last].cumsum(axis=1) // 4, 12)
-    announced = cue[first - 4]
-    for distance in (3, 2, 1):
-        announced = np.where(cue[first - distance] == _hash(""), announced, cue[first - distance])
-    combinations = (
-        (ordinal,),
-        (word[first] == word[last], length > 1),
-        (announced, outline[first]),
-        (announced, whole_outline),
-        (whole_shape,),
-        (whole_outline,),
-        (_pattern_kinds(passage, places),),
-        (digit_count, outline[first]),
-        (span_size, outline[first], outline[last]),
-        (shape[first], outline[first - 1]),
-        (shape[last], outline[last + 1]),
-        (word[first],),
-        (word[last],),
-        (word[first - 1],),
-        (word[first - 2],),
-        (word[first - 3],),
-        (word[first - 1], word[first - 2]),
-        (word[first - 1], whole_outline),
-        (word[last + 1],),
+    by_token = np.frombuffer(b"".join(traits), np.uint64).reshape(len(tokens), -1)
+    word, shape, outline, cue, digits, size = by_token.T.copy()
+    starts = len(tokens) - 2 * MAX_ENTITY_TOKENS
+
+    def first(values: np.ndarray, shift: int = 0) -> np.ndarray:
+        return values[MAX_ENTITY_TOKENS + shift :][None, :starts]
+
+    def last(values: np.ndarray, shift: int = 0) -> np.ndarray:
+        return sliding_window_view(values, starts)[MAX_ENTITY_TOKENS + shift :][:MAX_ENTITY_TOKENS]
+
+    length = np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.uint64)[:, None]
+    whole_shape = _running_sums(scramble(last(shape) + length))
+    whole_outline = _running_sums(scramble(last(outline) + length))
+    digit_count = np.minimum(_running_sums(last(digits)), 20)
+    span_size = np.minimum(_running_sums(last(size)) // 4, 12)
+    announced = first(cue, -4)
+    for shift in (-3, -2, -1):
+        announced = np.where(first(cue, shift) == _hash(""), announced, first(cue, shift))
+    return (
+        np.broadcast_to(_feature(0, length), pattern_kinds.shape),
+        _feature(1, first(word) == last(word), length > 1),
+        _feature(2, announced, first(outline)),
+        _feature(3, announced, whole_outline),
+        _feature(4, whole_shape),
+        _feature(5, whole_outline),
+        _feature(6, pattern_kinds),
+        _feature(7, digit_count, first(outline)),
+        _feature(8, span_size, first(outline), last(outline)),
+        _feature(9, first(shape), first(outline, -1)),
+        last(_feature(10, shape[:-1], outline[1:])),
+        _feature(11, first(word)),
+        last(_feature(12, word)),
+        _feature(13, first(word, -1)),
+        _feature(14, first(word, -2)),
+        _feature(15, first(word, -3)),
+        _feature(16, first(word, -1), first(word, -2)),
+        _feature(17, first(word, -1), whole_outline),
+        last(_feature(18, word), 1),
     )
-    features = np.empty((*last.shape, len(combinations)), np.int32)
-    for number, combination in enumerate(combinations):
-        mixed = np.uint64(number << 32)
-        for trait in combination:
-            mixed = scramble(mixed + trait)
-        features[..., number] = mixed % FEATURES
-    return places, features
-
-
-def _pattern_kinds(passage: str, places: list[tuple[int, int]]) -> np.ndarray:
-    """For each run of tokens, a hash of the kind of base span that it is, or 0."""
-    kinds = np.zeros((len(places), MAX_ENTITY_TOKENS), np.uint64)
-    starting = {start: number for number, (start, _) in enumerate(places)}
-    ending = {end: number for number, (_, end) in enumerate(places)}
+
+
+def _feature(number: int, *traits: np.ndarray) -> np.ndarray:
+    mixed = np.uint64(number << 32)
+    for trait in traits:
+        mixed = scramble(mixed + trait)
+    return (mixed & (FEATURES - 1)).astype(np.int32)
+
+
+def _running_sums(rows: np.ndarray) -> np.ndarray:
+    """`rows.cumsum(axis=0)`, which is several times slower on a few long rows."""
+    sums = rows.copy()
+    for before, row in zip(sums, sums[1:]):
+        row += before
+    return sums
+
+
+def _mark_pattern_kinds(kinds: np.ndarray, passage: str, places: np.ndarray) -> None:
+    """Give each run of tokens that is a base span a hash of its kind, by length and start."""
+    starts, ends = places.T.copy()
     for kind, start, end in base_spans(passage):
-        if start in starting and end in ending:
-            extra_tokens = ending[end] - starting[start]
-            kinds[starting[start], extra_tokens : extra_tokens + 1] = _hash(kind)
-    return kinds
+        first, last = starts.searchsorted(start), ends.searchsorted(end)
+        if first <= last and starts[first] == start and ends[last] == end:
+            kinds[last - first : last - first + 1, first] = _hash(kind)
 
 
-def _traits(token: str) -> tuple[int, ...]:
+def _traits(token: str) -> bytes:
     """Hashes of a token's word, shape, rough outline and cue, then its digits and its length."""
-    classes = "".join(
-        "9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char
-        for char in token
-    )
-    shape = re.sub(r"([Aa])\1+", r"\1", classes) + _WORD_CLASSES.get(token.lower(), "")
+    word = token.lower()
+    form = _remembered_form if len(token) < 64 else _form
+    hashes = form(token.translate(_CLASSES), _WORD_CLASSES.get(word, ""), _CUES.get(word, ""))
+    digits = 0 if token.isalpha() else len(digits_of(token))
+    return _TRAITS.pack(_hash(word), *hashes, digits, len(token))
+
+
+def _form(classes: str, word_class: str, cue: str) -> tuple[int, int, int]:
+    shape = re.sub(r"([Aa])\1+", r"\1", classes) + word_class
     outline = re.sub(r"(.)\1+", r"\1", classes)
     if len(outline) > 8 or (outline.isalnum() and len(outline) > 2):
         outline = "mixed " + "".join(sorted(set(outline)))
-    names = token.lower(), shape, outline, _CUES.get(token.lower(), "")
-    return *map(_hash, names), len(digits_of(token)), len(token)
+    return _hash(shape), _hash(outline), _hash(cue)
+
+
+class _CharacterClasses(dict):
+    """A table for `str.translate` that gives 9 for a digit, and A or a for a letter."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        kind = "9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char
+        return self.setdefault(code, kind)
 
 
+_CLASSES = _CharacterClasses()
+_remembered_form = lru_cache(maxsize=1 << 12)(_form)
 _remembered_traits = lru_cache(maxsize=1 << 16)(_traits)
 
 

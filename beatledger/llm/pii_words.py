@@ -32,7 +32,11 @@ CUES = {
     "birth_date": ("born on ", "born ", "date of birth: ", "DOB: "),
     "national_id": ("SSN ", "SSN: ", "social security number "),
     "iban": ("IBAN ", "IBAN: ", "account "),
-    "secret": ("password=", "password: ", "token = ", 'token = "', "api_key=", "secret: "),
+    "secret": tuple(
+        word + sign
+        for word in ("password", "token", "api_key", "secret")
+        for sign in ("=", ": ", " = ", ' = "')
+    ),
 }
 
 # The words of such phrases that tell on their own what kind of data follows.

@@ -6,11 +6,18 @@ one candidate segment. Label 0 means "outside", and its segments are one token l
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+# Features one by one, as `plane[length - 1, start]`. One that ignores the length has a single row.
+Planes = Sequence[np.ndarray]
+
 _IMPOSSIBLE = -1e9
+# Far more than single precision can lose in the sum of a segment's weights.
+_ROUNDING = 1e-2
 
 
 class Segment(NamedTuple):
@@ -28,7 +35,8 @@ class Example(NamedTuple):
     segments: list[Segment]
 
 
-class SemiCrf(NamedTuple):
+@dataclass(frozen=True)
+class SemiCrf:
     """`weights[feature, label]` of segments, and `transitions[label, next label]` between them."""
 
     weights: np.ndarray
@@ -36,12 +44,65 @@ class SemiCrf(NamedTuple):
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each candidate segment under each label."""
-        scores = sum(self.weights[feature] for feature in np.moveaxis(features, -1, 0))
+        scores = sum(self.weights.take(feature, axis=0) for feature in np.moveaxis(features, -1, 0))
         scores[..., 1:, 0] = _IMPOSSIBLE
         return scores
 
     def decode(self, features: np.ndarray) -> list[Segment]:
         """The best segmentation, with boundaries and labels chosen jointly."""
+        return self._best_path(features, closing=0)
+
+    def entities(self, planes: Planes) -> list[Segment]:
+        """The segments of `decode` that are not outside, found much faster where they are few.
+
+        A token that no viable segment covers is outside in the best segmentation, so the stretches
+        between such tokens can be decoded each on its own.
+        """
+        starts, lengths = self._viable(planes)
+        if not len(starts):
+            return []
+        tokens = planes[0].shape[1]
+        begun, ended = (np.bincount(at, minlength=tokens + 1) for at in (starts, starts + lengths))
+        edges = np.flatnonzero(np.diff((begun - ended).cumsum() > 0, prepend=False))
+        found = []
+        for first, end in edges.reshape(-1, 2).tolist():
+            closing = self.transitions[:, 0] if end < tokens else 0
+            path = self._best_path(stacked([plane[:, first:end] for plane in planes]), closing)
+            found += [Segment(first + start, n, label) for start, n, label in path if label]
+        return found
+
+    def _viable(self, planes: Planes) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of all segments that can be an entity of the best segmentation.
+
+        Any other loses to labelling its tokens outside, whatever its label and its neighbours.
+        Every segment is judged by an upper bound of its score, and if it passes, by its score.
+        """
+        longest, tokens = max(plane.shape for plane in planes)
+        outside_weights, top_weights, bonus = self._bounds
+        staying = self.transitions[0, 0]
+        outside = outside_weights.take(np.array([plane[0] for plane in planes])).sum(axis=0)
+        totals = np.concatenate([[0], (outside + staying).cumsum(), np.full(longest, np.inf)])
+        ends = np.arange(1, longest + 1)[:, None] + np.arange(tokens)
+        to_beat = totals.take(ends) - (totals[:tokens] + staying + _ROUNDING)
+        ceilings = sum(top_weights.take(plane) for plane in sorted(planes, key=len))
+        extra, starts = np.divmod(np.flatnonzero(ceilings + bonus.max() >= to_beat), tokens)
+        features = np.array([plane[extra if len(plane) > 1 else 0, starts] for plane in planes])
+        scores = self.weights.take(features, axis=0).sum(axis=0)
+        passes = (scores[:, 1:] + bonus).max(axis=1) >= to_beat[extra, starts]
+        return starts[passes], extra[passes] + 1
+
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each feature's outside weight and top entity weight, and each entity label's bonus.
+
+        The bonus is the most that the transitions into and out of a segment gain over outside.
+        """
+        entering = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
+        leaving = (self.transitions[1:] - self.transitions[0]).max(axis=1, initial=0)
+        return self.weights[:, 0].copy(), self.weights[:, 1:].max(axis=1), entering + leaving
+
+    def _best_path(self, features: np.ndarray, closing: np.ndarray | float) -> list[Segment]:
+        """The best segmentation when `closing[label]` is added for the label that it ends with."""
         scores = self.scores(features)
         tokens, longest, labels = scores.shape
         # For each position and label, the best score of a segment that ends there, and its start.
@@ -54,7 +115,7 @@ class SemiCrf(NamedTuple):
             starts[ends][offers > best[ends]] = start
             np.maximum(best[ends], offers, out=best[ends])
 
-        segments, end, label = [], tokens, int(best[tokens].argmax())
+        segments, end, label = [], tokens, int((best[tokens] + closing).argmax())
         while end:
             start = int(starts[end, label])
             segments.append(Segment(start, end - start, label))
@@ -84,6 +145,11 @@ class SemiCrf(NamedTuple):
         return segments, transitions
 
 
+def stacked(planes: Planes) -> np.ndarray:
+    """The array of features that `planes` stand for."""
+    return np.stack([plane.T for plane in np.broadcast_arrays(*planes)], axis=-1)
+
+
 def fit_semi_crf(
     examples: Sequence[Example],
     features: int,
@@ -95,7 +161,8 @@ def fit_semi_crf(
 ) -> SemiCrf:
     """Raise the conditional likelihood of the examples by AdaGrad, for `features` hash values."""
     model = SemiCrf(np.zeros((features, labels)), np.zeros((labels, labels)))
-    history = SemiCrf(*(np.full_like(part, 1e-2) for part in model))
+    parts = model.weights, model.transitions
+    history = [np.full_like(part, 1e-2) for part in parts]
     by_length = sorted(examples, key=lambda example: len(example.features))
     firsts = range(0, len(examples), batch_size)
     batches = [by_length[first : first + batch_size] for first in firsts]
@@ -103,7 +170,7 @@ def fit_semi_crf(
     for _ in range(epochs):
         for number in random.permutation(len(batches)):
             touched, *gradients = _gradient(model, batches[number])
-            for values, squares, rows, gradient in zip(model, history, (touched, ...), gradients):
+            for values, squares, rows, gradient in zip(parts, history, (touched, ...), gradients):
                 squares[rows] += gradient**2
                 values[rows] -= rate * gradient / np.sqrt(squares[rows])
     return model

@@ -16,8 +16,9 @@ from hypothesis import strategies as st
 from beatledger.llm import queries
 from beatledger.llm.pii import bootstrap_examples, find_personal_data, fit_tagger
 from beatledger.llm.pii_examples import annotate
+from beatledger.llm.pii_features import segment_features
 from beatledger.llm.pii_patterns import BASE_KINDS, base_spans
-from beatledger.llm.semi_crf import Segment, SemiCrf
+from beatledger.llm.semi_crf import Segment, SemiCrf, stacked
 from beatledger.llm.tables import read_corpus_table
 from tests.llm.corpora import corpus_rows, documents, prose
 
@@ -107,6 +108,54 @@ def test_boundaries_and_kinds_that_no_base_pattern_has(tagger, before, entity, k
     assert spans == [(kind, len(before), len(before) + len(entity))]
 
 
+@pytest.mark.parametrize("words_before", [0, 5000])
+@pytest.mark.parametrize(
+    ("cue", "entity", "kind"),
+    [
+        # The names and the password are made up for the test.
+        ("my name is ", "Laura", "name"),
+        ("signed by ", "Fischer", "name"),
+        ("Name: ", "Laura", "name"),
+        ("PASSWORD=", "correcthorse", "secret"),
+        ("secret = ", "correcthorse", "secret"),
+        ("api_key = ", "correcthorse", "secret"),
+    ],
+)
+def test_a_single_plain_word_is_found_anywhere_in_a_text(tagger, words_before, cue, entity, kind):
+    before = f"{prose(random.Random(3), words_before)} {cue}"
+    spans = list(tagger.tag(f"{before}{entity} and so on"))
+    assert spans == [(kind, len(before), len(before) + len(entity))]
+
+
+def test_cue_words_in_ordinary_use_announce_nothing(tagger):
+    text = "the secret of a good password is length, and a token of thanks came by mail in her name"
+    assert list(tagger.tag(text)) == []
+
+
+def test_texts_that_are_tagged_together_do_not_see_each_other(tagger):
+    texts = ["log in with password=", "horses", "", " ", "we met Laura", "Fischer", "Name: Laura"]
+    assert tagger.tag_all(texts) == [list(tagger.tag(text)) for text in texts]
+
+
+def test_the_entities_are_those_of_the_best_segmentation():
+    for seed in range(300):
+        rng = np.random.default_rng(seed)
+        weights = rng.normal(size=(50, 4)) + [seed % 5 / 2, 0, 0, 0]
+        model = SemiCrf(weights, rng.normal(size=(4, 4)) * (seed % 3))
+        planes = [rng.integers(50, size=(rows, seed % 41)) for rows in (1, 3, 3)]
+        best = model.decode(stacked(planes))
+        assert model.entities(planes) == [segment for segment in best if segment.label]
+
+
+def test_a_fitted_field_loses_no_entity_to_its_bounds(tagger, medium_dir):
+    rows = corpus_rows("SELECT text FROM documents WHERE doc_id % 20 = 0", medium_dir)
+    texts = [text for (text,) in rows]
+    texts += [passage for seed, text in enumerate(texts) for passage, _ in annotate(text, seed)]
+    for _, planes in segment_features(texts):
+        best = tagger.field.decode(stacked(planes))
+        assert tagger.field.entities(planes) == [segment for segment in best if segment.label]
+
+
 def test_a_passage_of_many_windows_loses_and_repeats_nothing(tagger):
     line = "or call (202) 555-0173 today "
     starts = range(8, 3000 * len(line), len(line))
