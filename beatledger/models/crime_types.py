@@ -6,6 +6,7 @@ has never had then costs every such type the same, and needs no row.
 """
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ _BLEND = 0.6
 # with an incident, that one has the best score, so the others need not be scored.
 _ANY = "@any"
 
+# How many scores, one per incident and candidate type, a task holds while it adds them up.
+_SCORES_PER_TASK = 400_000
+
 
 class TypeModel(NamedTuple):
     """The log `prior` of each `type_key`, and the `weight` that a `word` adds to a `type_key`."""
@@ -60,13 +64,15 @@ def predict_with(model: TypeModel, incidents: DataFrame) -> DataFrame:
     Words that the model has not seen are ignored, and ties go to the smallest type.
     """
     weights = checkpointed(lookup_join(model.weights, model.priors, ["type_key"]))
+    tasks = _scoring_tasks(incidents, weights)
     # With a broadcast model this is the only shuffle; the scores of an incident stay in its task.
-    incidents = incidents.repartition("incident_id")
+    incidents = incidents.repartition(tasks, "incident_id")
     words = incidents.select("incident_id", F.explode(_words()).alias("word"))
     # Integers add up to the same total in any order.
     penalty = -(F.max(_in_millionths("prior")) + F.sum(_in_millionths("weight")))
     predicted = (
         lookup_join(words, weights, ["word"])
+        .repartition(tasks, "incident_id")
         .groupBy("incident_id", "type_key")
         .agg(penalty.alias("penalty"))
         .groupBy("incident_id")
@@ -116,6 +122,19 @@ def backtest(incidents: DataFrame, first_scored_year: int, output: str) -> DataF
     return predictions
 
 
+def _scoring_tasks(incidents: DataFrame, weights: DataFrame) -> int:
+    """Enough tasks that each gets about `_SCORES_PER_TASK` scores at most.
+
+    Spark would size them by the bytes of the incidents, which do not show how the join multiplies
+    them. An incident has no more scores than there are types, or weights of its words.
+    """
+    uses = count_by(incidents.select(F.explode(_words()).alias("word")), "word")
+    by_types = F.max("n") * overall(weights, F.count_distinct("type_key"))
+    (scores,) = uses.join(weights, "word").agg(F.least(by_types, F.sum("n"))).first()
+    cores = incidents.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((scores or 0) / _SCORES_PER_TASK), cores)
+
+
 def _agreement_by_type(predictions: DataFrame) -> DataFrame:
     agrees = F.col("predicted_type").eqNullSafe(F.col("recorded_type")).cast("double")
     return (

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.models import arrests, beat_groups, crime_types, forecast, queries
 from beatledger.sources.tables import small_table
@@ -108,6 +109,23 @@ def test_type_model_knows_any_number_of_types(spark):
     assert predicted == [name for name, _ in training]
 
 
+def test_more_incidents_are_scored_in_more_tasks_and_not_in_larger_ones(spark):
+    types = 200
+    training = ({"primary_type": f"t{n}", "description": f"usual mark{n}"} for n in range(types))
+    model = crime_types.fit_type_model(incidents_of(spark, training))
+    for size in (5_000, 25_000):
+        scored = spark.range(size).selectExpr(
+            "id AS incident_id",
+            f"concat('usual mark', id % {types}) AS description",
+            "string(NULL) AS location_type",
+        )
+        is_right = F.expr(f"predicted_type = concat('t', incident_id % {types})")
+        predicted = crime_types.predict_with(model, scored).select(F.spark_partition_id(), is_right)
+        tasks, verdicts = zip(*predicted.collect())
+        assert verdicts == (True,) * size
+        assert max(Counter(tasks).values()) * types < 500_000
+
+
 def test_the_rarest_of_very_many_words_can_decide(spark):
     common = " ".join(f"w{n}" for n in range(20_000))
     training = [("common", common)] * 3 + [("rare", "needle")]
