@@ -8,7 +8,6 @@ from beatledger.functions.text import fingerprint
 from beatledger.ingest.loading import INCIDENTS, QUARANTINE, QUARANTINE_SCHEMA
 from beatledger.ingest.parsing import check_lines, typed_texts
 from beatledger.plans.concurrency import run_together
-from beatledger.plans.hints import broadcast_if_small
 from beatledger.plans.lineage import cached
 from beatledger.reports.keys import count_reports
 from beatledger.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -17,16 +16,12 @@ from beatledger.sources.inbox import Inbox
 from beatledger.sources.keyed import KeyedTable
 from beatledger.sources.text import with_source_file
 from beatledger.streaming.runner import start_publishing
+from beatledger.streaming.seen import remember, unseen_lines
 
 _REPORTS = KeyedTable(
     "reports", "report string, key string, n bigint", ("report", "key"), "xxhash64(report, key)"
 )
 
-# Copies of a line have the same incident, so a batch looks only among the ids that it brings.
-_SEEN = KeyedTable(
-    "seen", "incident_id bigint, digest binary", ("incident_id", "digest"), "incident_id"
-)
-
 
 def start_report_counts(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
     """Keep the four reports current under `root`, publishing them after every batch.
@@ -68,19 +63,15 @@ def read_streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def _load_batch(lines: DataFrame, snapshot: Snapshot) -> None:
     kept_form = F.expr("if(reason IS NULL, text, line) AS line")
     checked = check_lines(lines).select("source_file", kept_form, "reason", "incident_id")
-    with cached(checked) as rows:
-        accepted = rows.where("reason IS NULL").select(
-            "incident_id", fingerprint("line").alias("digest"), "line"
-        )
-        seen = _SEEN.read(snapshot, only=broadcast_if_small(accepted.select("incident_id")))
-        unseen = accepted.distinct().join(seen, list(_SEEN.keys), "left_anti")
-        rejected = rows.where("reason IS NOT NULL").drop("incident_id")
+    with cached(checked.withColumn("digest", fingerprint("line"))) as rows:
+        accepted = rows.where("reason IS NULL").select("incident_id", "digest", "line")
+        rejected = rows.where("reason IS NOT NULL").drop("incident_id", "digest")
         table, quarantine = snapshot.extend(INCIDENTS), snapshot.extend(QUARANTINE)
-        with cached(unseen) as new:
+        with unseen_lines(snapshot, accepted) as new:
             incidents = typed_texts(new, "line").select("line", *INCIDENT_COLUMNS)
             run_together(
                 snapshot.spark,
                 lambda: incidents.write.parquet(table),
                 lambda: rejected.write.parquet(quarantine),
             )
-            _SEEN.merge(snapshot, new.drop("line"))
+            remember(snapshot, new)

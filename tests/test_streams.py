@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from beatledger.ingest.parsing import rejected_lines
+from beatledger.plans.hints import BROADCAST_BYTES_SETTING
 from beatledger.session import session_settings
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.inbox import Inbox
@@ -143,6 +144,57 @@ def test_load_ignores_a_replayed_batch_and_a_second_delivery(
     assert exports.read_streamed_quarantine(spark, str(root)).count() == 2 * rejected
 
 
+def made_up_lines(ids: range) -> list[str]:
+    """Valid export lines, invented for the tests, whose long descriptions do not compress."""
+    texts = ((n, random.Random(n).randbytes(400).hex()) for n in ids)
+    return [f"{n},c,01/02/2020 03:04:05 PM,b,ch,t,{text},l,true,false,1,1,,," for n, text in texts]
+
+
+def load_delivery(spark, folder: Path, lines: list[str]) -> str:
+    write_text(folder / "inbox" / f"{len(list(folder.glob('inbox/*')))}.csv", lines)
+    wait_for(exports.start_incident_load(spark, Inbox(str(folder / "inbox")), str(folder / "out")))
+    return str(folder / "out")
+
+
+def stored_lines(spark, root: str) -> list[str]:
+    return sorted(row.line for row in exports.read_streamed_incidents(spark, root).collect())
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.usefixtures("small_ranges")
+def test_load_shuffles_only_repeated_texts_and_writes_each_digest_once(spark, tmp_path):
+    lines, before = made_up_lines(range(4000)), shuffled_bytes(spark)
+    load_delivery(spark, tmp_path, lines[:2000] + lines[:20])
+    root = load_delivery(spark, tmp_path, lines[1980:] + lines[-20:])
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, lines)) / 10
+    assert stored_lines(spark, root) == sorted(lines)
+    files = Path(root).glob("data/*-seen*/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == len(lines)
+
+
+def test_load_drops_copies_that_are_too_many_to_broadcast(spark, tmp_path):
+    lines = made_up_lines(range(60))
+    restated = lines[0].replace(",true,", ",TRUE,")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        load_delivery(spark, tmp_path, lines[:40] * 3)
+        root = load_delivery(spark, tmp_path, [*lines, *lines[50:], restated])
+    assert stored_lines(spark, root) == sorted([*lines, restated])
+
+
+def test_load_joins_the_digests_of_small_batches_and_forgets_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("beatledger.streaming.seen._MAX_SMALL_FOLDERS", 2)
+    lines = made_up_lines(range(4))
+    for count in range(1, 5):
+        root = load_delivery(spark, tmp_path, lines[:count])
+    assert stored_lines(spark, root) == lines
+    assert len(Snapshot(spark, root).paths("seen")) == 2
+
+
 def test_a_late_filing_joins_two_published_bursts(spark, tmp_path):
     def bursts_after(*hours: int) -> list[tuple]:
         messages = [
