@@ -166,4 +166,4 @@ def _segmented(text: str, spans: Iterable[Span], kinds: tuple[str, ...]) -> Exam
         else:
             segments.append(Segment(token, 1, 0))
         token += segments[-1].length
-    return Example(stacked(features), segments)
+    return Example(stacked(features).astype(np.int32), segments)

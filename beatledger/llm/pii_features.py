@@ -5,22 +5,22 @@ Every run of up to `MAX_ENTITY_TOKENS` tokens is a candidate, wherever it stands
 
 import re
 import struct
+import sys
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from beatledger.llm import pii_words
 from beatledger.llm.pii_patterns import base_spans, digits_of
 from beatledger.llm.semi_crf import Planes
-from beatledger.llm.shingles import scramble
 
 FEATURES = 1 << 17
 MAX_ENTITY_TOKENS = 9
 
-_TOKEN = re.compile(r"(\w+(?:[-.@+%/']\w+)*+|\S)")
+_SIGN, _SPACE, _WORD, _JOINER = range(4)
 _TRAITS = struct.Struct("6Q")
 _WORD_CLASSES = {
     word.lower(): name
@@ -36,6 +36,7 @@ _WORD_CLASSES = {
     for word in words
 }
 _CUES = {word.lower(): kind for kind, words in pii_words.CUE_WORDS.items() for word in words}
+_LISTED_WORDS = {*_WORD_CLASSES, *_CUES}
 
 
 def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, Planes]]:
@@ -45,23 +46,54 @@ def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, Planes]]
     """
     margin = [""] * MAX_ENTITY_TOKENS
     tokens, places, stretches = [*margin], [], []
-    for passage in passages:
-        parts = _TOKEN.split(passage)
-        places.append(np.fromiter(map(len, parts), np.int64).cumsum()[:-1].reshape(-1, 2))
+    for own_tokens, own_places in tokenize(passages):
+        places.append(own_places)
         start = len(tokens) - len(margin)
         stretches.append(slice(start, start + len(places[-1])))
-        tokens += parts[1::2] + margin
-    kinds = np.zeros((MAX_ENTITY_TOKENS, len(tokens) - len(margin)), np.uint64)
+        tokens += own_tokens + margin
+    kinds = np.full((MAX_ENTITY_TOKENS, len(tokens) - len(margin)), _pattern_feature(None))
     for passage, own, stretch in zip(passages, places, stretches):
         _mark_pattern_kinds(kinds[:, stretch], passage, own)
     planes = _run_features(tokens + margin, kinds)
     return [(own, [plane[:, part] for plane in planes]) for own, part in zip(places, stretches)]
 
 
+def tokenize(passages: Sequence[str]) -> list[tuple[list[str], np.ndarray]]:
+    """For each passage, its tokens and the start and end of each.
+
+    A token is a run of word characters, which single signs of `-.@+%/'` may join to further runs,
+    or any one other character that is not white space.
+    """
+    codes = np.frombuffer(" ".join(["", *passages, ""]).encode("utf-32-le"), "<u4")
+    roles = _character_roles().take(codes, mode="wrap")
+    in_word, visible = roles == _WORD, roles != _SPACE
+    in_word[1:-1] |= (roles[1:-1] == _JOINER) & in_word[:-2] & in_word[2:]
+    breaks = ~(in_word[:-1] & in_word[1:])
+    begins, ends = breaks & visible[1:], breaks & visible[:-1]
+    spaced = np.insert(codes, np.flatnonzero(begins & ends) + 1, ord(" "))
+    tokens = spaced.tobytes().decode("utf-32-le").split()
+    places = np.column_stack([np.flatnonzero(begins), np.flatnonzero(ends)])
+    offsets = list(accumulate((len(passage) + 1 for passage in passages), initial=0))
+    parts = (slice(*bounds) for bounds in pairwise(places[:, 0].searchsorted(offsets)))
+    return [(tokens[part], places[part] - offset) for part, offset in zip(parts, offsets)]
+
+
+@cache
+def _character_roles() -> np.ndarray:
+    """The part that each code point plays in `tokenize`."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    roles = np.full(len(codes), _SIGN, np.uint8)
+    for role, pattern in ((_SPACE, r"\s+"), (_WORD, r"\w+"), (_JOINER, "[-.@+%/']")):
+        for run in re.finditer(pattern, characters):
+            roles[run.start() : run.end()] = role
+    return roles
+
+
 def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
     """The features of every run of `tokens`, which have a margin at either end."""
-    traits = [(_remembered_traits if len(token) < 64 else _traits)(token) for token in tokens]
-    by_token = np.frombuffer(b"".join(traits), np.uint64).reshape(len(tokens), -1)
+    traits = b"".join(map(_KNOWN_TRAITS.__getitem__, tokens))
+    by_token = np.frombuffer(traits, np.uint64).reshape(len(tokens), -1)
     word, shape, outline, cue, digits, size = by_token.T.copy()
     starts = len(tokens) - 2 * MAX_ENTITY_TOKENS
 
@@ -69,26 +101,28 @@ def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
         return values[MAX_ENTITY_TOKENS + shift :][None, :starts]
 
     def last(values: np.ndarray, shift: int = 0) -> np.ndarray:
-        return sliding_window_view(values, starts)[MAX_ENTITY_TOKENS + shift :][:MAX_ENTITY_TOKENS]
+        ahead = values[MAX_ENTITY_TOKENS + shift :]
+        return np.ndarray(pattern_kinds.shape, ahead.dtype, ahead, strides=ahead.strides * 2)
 
     length = np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.uint64)[:, None]
-    whole_shape = _running_sums(scramble(last(shape) + length))
-    whole_outline = _running_sums(scramble(last(outline) + length))
-    digit_count = np.minimum(_running_sums(last(digits)), 20)
-    span_size = np.minimum(_running_sums(last(size)) // 4, 12)
+    whole_shape = _running_sums(_scramble(last(shape) + length))
+    whole_outline = _running_sums(_scramble(last(outline) + length))
+    digit_count = np.minimum(_running_sums(last(digits).astype(np.int64, order="C")), 20)
+    span_size = np.minimum(_running_sums(last(size).astype(np.int64, order="C")) // 4, 12)
     announced = first(cue, -4)
     for shift in (-3, -2, -1):
         announced = np.where(first(cue, shift) == _hash(""), announced, first(cue, shift))
+    unlike, alike = (_feature(1, np.full_like(length, same), length > 1) for same in (0, 1))
     return (
         np.broadcast_to(_feature(0, length), pattern_kinds.shape),
-        _feature(1, first(word) == last(word), length > 1),
+        np.where(first(word) == last(word), alike, unlike),
         _feature(2, announced, first(outline)),
         _feature(3, announced, whole_outline),
         _feature(4, whole_shape),
         _feature(5, whole_outline),
-        _feature(6, pattern_kinds),
-        _feature(7, digit_count, first(outline)),
-        _feature(8, span_size, first(outline), last(outline)),
+        pattern_kinds,
+        _counted_feature(7, digit_count, first(outline)),
+        _counted_feature(8, span_size, first(outline), last(outline)),
         _feature(9, first(shape), first(outline, -1)),
         last(_feature(10, shape[:-1], outline[1:])),
         _feature(11, first(word)),
@@ -103,32 +137,60 @@ def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
 
 
 def _feature(number: int, *traits: np.ndarray) -> np.ndarray:
-    mixed = np.uint64(number << 32)
+    return _mix_in(np.uint64(number << 32), traits)
+
+
+def _counted_feature(number: int, counts: np.ndarray, *traits: np.ndarray) -> np.ndarray:
+    """`_feature` whose first trait is a small count, so that each count is mixed only once."""
+    mixed = _scramble(np.arange(counts.max(initial=0) + 1, dtype=np.uint64) + (number << 32))
+    return _mix_in(mixed.take(counts, mode="wrap"), traits)
+
+
+@cache
+def _pattern_feature(kind: str | None) -> np.int64:
+    return _feature(6, np.array([_hash(kind) if kind else 0], np.uint64))[0]
+
+
+def _mix_in(mixed: np.ndarray, traits: Sequence[np.ndarray]) -> np.ndarray:
+    """Feature numbers in 64 bits, which NumPy uses as indices without converting them."""
     for trait in traits:
-        mixed = scramble(mixed + trait)
-    return (mixed & (FEATURES - 1)).astype(np.int32)
+        mixed = _scramble(mixed + trait)
+    mixed &= FEATURES - 1
+    return mixed.view(np.int64)
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Mix unsigned 64-bit `values` in place, with the constants of SplitMix64."""
+    shifted = values >> 30
+    values ^= shifted
+    values *= 0xBF58476D1CE4E5B9
+    values ^= np.right_shift(values, 27, out=shifted)
+    values *= 0x94D049BB133111EB
+    values ^= np.right_shift(values, 31, out=shifted)
+    return values
 
 
 def _running_sums(rows: np.ndarray) -> np.ndarray:
-    """`rows.cumsum(axis=0)`, which is several times slower on a few long rows."""
-    sums = rows.copy()
-    for before, row in zip(sums, sums[1:]):
+    """`rows.cumsum(axis=0)` in place. NumPy's own is several times slower on a few long rows."""
+    for before, row in zip(rows, rows[1:]):
         row += before
-    return sums
+    return rows
 
 
 def _mark_pattern_kinds(kinds: np.ndarray, passage: str, places: np.ndarray) -> None:
-    """Give each run of tokens that is a base span a hash of its kind, by length and start."""
+    """Give each run of tokens that is a base span the feature of its kind, by length and start."""
     starts, ends = places.T.copy()
     for kind, start, end in base_spans(passage):
         first, last = starts.searchsorted(start), ends.searchsorted(end)
         if first <= last and starts[first] == start and ends[last] == end:
-            kinds[last - first : last - first + 1, first] = _hash(kind)
+            kinds[last - first : last - first + 1, first] = _pattern_feature(kind)
 
 
 def _traits(token: str) -> bytes:
     """Hashes of a token's word, shape, rough outline and cue, then its digits and its length."""
     word = token.lower()
+    if token.isalpha() and token.islower() and word not in _LISTED_WORDS:
+        return _TRAITS.pack(_hash(word), *_PLAIN_FORM, 0, len(token))
     form = _remembered_form if len(token) < 64 else _form
     hashes = form(token.translate(_CLASSES), _WORD_CLASSES.get(word, ""), _CUES.get(word, ""))
     digits = 0 if token.isalpha() else len(digits_of(token))
@@ -152,10 +214,20 @@ class _CharacterClasses(dict):
         return self.setdefault(code, kind)
 
 
-_CLASSES = _CharacterClasses()
-_remembered_form = lru_cache(maxsize=1 << 12)(_form)
-_remembered_traits = lru_cache(maxsize=1 << 16)(_traits)
+class _KnownTraits(dict):
+    """The `_traits` of any token. Short ones are remembered until the table is full."""
+
+    def __missing__(self, token: str) -> bytes:
+        if len(self) >= 1 << 17:
+            self.clear()
+        return self.setdefault(token, _traits(token)) if len(token) < 64 else _traits(token)
 
 
 def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode())
+
+
+_CLASSES = _CharacterClasses()
+_KNOWN_TRAITS = _KnownTraits()
+_PLAIN_FORM = _form("a", "", "")
+_remembered_form = lru_cache(maxsize=1 << 12)(_form)

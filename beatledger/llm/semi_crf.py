@@ -80,12 +80,14 @@ class SemiCrf:
         longest, tokens = max(plane.shape for plane in planes)
         outside_weights, top_weights, bonus = self._bounds
         staying = self.transitions[0, 0]
-        outside = outside_weights.take(np.array([plane[0] for plane in planes])).sum(axis=0)
+        outside = _at(outside_weights, np.array([plane[0] for plane in planes])).sum(axis=0)
         totals = np.concatenate([[0], (outside + staying).cumsum(), np.full(longest, np.inf)])
         ends = np.arange(1, longest + 1)[:, None] + np.arange(tokens)
-        to_beat = totals.take(ends) - (totals[:tokens] + staying + _ROUNDING)
-        ceilings = sum(top_weights.take(plane) for plane in sorted(planes, key=len))
+        to_beat = _at(totals, ends) - (totals[:tokens] + staying + _ROUNDING)
+        ceilings = sum(_at(top_weights, plane) for plane in sorted(planes, key=len))
         extra, starts = np.divmod(np.flatnonzero(ceilings + bonus.max() >= to_beat), tokens)
+        if not len(starts):
+            return starts, extra
         features = np.array([plane[extra if len(plane) > 1 else 0, starts] for plane in planes])
         scores = self.weights.take(features, axis=0).sum(axis=0)
         passes = (scores[:, 1:] + bonus).max(axis=1) >= to_beat[extra, starts]
@@ -197,6 +199,11 @@ def _gradient(model: SemiCrf, batch: Sequence[Example]) -> tuple[np.ndarray, ...
     return touched, weights, transitions
 
 
+def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """`values[indices]` for indices known to be in range; checking them doubles the time."""
+    return values.take(indices, mode="wrap")
+
+
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     peak = values.max(axis=axis, keepdims=True)
     return np.log(np.exp(values - peak).sum(axis=axis)) + peak.squeeze(axis)

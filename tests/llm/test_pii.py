@@ -3,6 +3,7 @@
 All names, numbers, addresses and secrets in this file are made up for the tests.
 """
 
+import cProfile
 import hashlib
 import random
 import re
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from beatledger.llm import queries
 from beatledger.llm.pii import bootstrap_examples, find_personal_data, fit_tagger
 from beatledger.llm.pii_examples import annotate
-from beatledger.llm.pii_features import segment_features
+from beatledger.llm.pii_features import segment_features, tokenize
 from beatledger.llm.pii_patterns import BASE_KINDS, base_spans
 from beatledger.llm.semi_crf import Segment, SemiCrf, stacked
 from beatledger.llm.tables import read_corpus_table
@@ -59,6 +60,37 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert base_spans(text) == plain_base_spans(text)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text("aZ9_é漢²-.@+%/'(😀 \n\x00\x1c\xa0\u0301") | st.text(), max_size=4))
+def test_tokens_are_those_of_the_plain_pattern(passages):
+    pattern = re.compile(r"\w+(?:[-.@+%/']\w+)*|\S")
+    for passage, (tokens, places) in zip(passages, tokenize(passages), strict=True):
+        assert tokens == pattern.findall(passage)
+        assert places.tolist() == [list(found.span()) for found in pattern.finditer(passage)]
+
+
+def test_features_keep_the_numbers_that_fitted_taggers_rely_on():
+    texts = [
+        "Dr. Laura O'Quenby, née Straße, was born 14 March 1962 at 418 Quillon Avenue 😀",
+        "",
+        "mail a.b@c.example or +4912345678, card 4111 1111 1111 1111, ip 10.0.0.1",
+        f"password={'x' * 70} 漢字 x² ǅa",
+    ]
+    digest = hashlib.sha256()
+    for places, planes in segment_features(texts):
+        digest.update(places.astype("<i8").tobytes() + stacked(planes).astype("<i8").tobytes())
+    assert digest.hexdigest() == "acd37583f0eadf43c3450c0b23af9541da830aa9c5462d395df1f3c5b8a7b530"
+    assert segment_features([]) == []
+
+
+def test_known_words_are_described_without_a_call_for_each():
+    text = "one of the usual lines " * 2000
+    with cProfile.Profile() as profile:
+        [(places, _)] = segment_features([text])
+    assert len(places) == 10_000
+    assert sum(entry.callcount for entry in profile.getstats()) < len(places) / 2
+
+
 def test_the_field_agrees_with_enumerating_all_segmentations():
     def segmentations(start: int) -> Iterator[list[Segment]]:
         if start == 5:
