@@ -4,14 +4,15 @@ A line is known by its `incident_id` and `digest`. Those are only ever added, so
 as plain Parquet, and reading them needs no merge.
 """
 
+import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.operators.aggregates import count_by
-from beatledger.plans.hints import fits_broadcast
+from beatledger.plans.hints import broadcast_limit, fits_broadcast, row_bytes
 from beatledger.plans.lineage import cached
 from beatledger.sources.commits import Snapshot
 from beatledger.sources.files import folder_bytes
@@ -21,28 +22,30 @@ _SEEN = "seen"
 _SCHEMA = "incident_id bigint, digest binary"
 _KEYS = ["incident_id", "digest"]
 _MAX_SMALL_FOLDERS = 16
+_MAX_BLOCK_BITS = 16
 
 
 @contextmanager
 def unseen_lines(snapshot: Snapshot, lines: DataFrame) -> Iterator[DataFrame]:
-    """One copy of each of the cached `lines` that is not remembered, cached inside the block.
+    """One copy of each of the cached `lines` that is not remembered, for use inside the block.
 
     Only an 8-byte hash of every line is shuffled. A line whose hash is unique is new and stays in
     its task; the others are compared by digest. If they are too many to list, all lines are.
     """
-    seen = _seen_near(snapshot, lines.select("incident_id"))
-    lines, seen = (rows.withColumn("hash", F.xxhash64("digest")) for rows in (lines, seen))
-    hashes = count_by(lines.select("hash").union(seen.select("hash")), "hash")
-    with cached(hashes.where("n > 1").select("hash")) as repeated:
-        if fits_broadcast(repeated):
-            listed = F.broadcast(repeated)
-            compared = _compare(*(rows.join(listed, "hash", "left_semi") for rows in (lines, seen)))
-            cores = snapshot.spark.sparkContext.defaultParallelism
-            unseen = lines.join(listed, "hash", "left_anti").unionByName(compared.coalesce(cores))
-        else:
-            unseen = _compare(lines, seen)
-        with cached(unseen.drop("hash")) as new:
-            yield new
+    with _seen_near(snapshot, lines.select("incident_id")) as seen:
+        lines, seen = (rows.withColumn("hash", F.xxhash64("digest")) for rows in (lines, seen))
+        hashes = count_by(lines.select("hash").union(seen.select("hash")), "hash")
+        with cached(hashes.where("n > 1").select("hash")) as repeated:
+            if fits_broadcast(repeated):
+                listed = F.broadcast(repeated)
+                unique = lines.join(listed, "hash", "left_anti")
+                doubtful = (rows.join(listed, "hash", "left_semi") for rows in (lines, seen))
+                cores = snapshot.spark.sparkContext.defaultParallelism
+                compared = _compare(*doubtful).coalesce(cores)
+            else:
+                unique, compared = lines.limit(0), _compare(lines, seen)
+            with cached(compared.drop("hash")) as kept:
+                yield unique.drop("hash").unionByName(kept)
 
 
 def remember(snapshot: Snapshot, lines: DataFrame) -> None:
@@ -56,13 +59,32 @@ def remember(snapshot: Snapshot, lines: DataFrame) -> None:
     keys.write.parquet(snapshot.extend(_SEEN))
 
 
-def _seen_near(snapshot: Snapshot, ids: DataFrame) -> DataFrame:
-    """The remembered keys that may have one of `ids`. Copies of a line have the same incident."""
+def _seen_near(snapshot: Snapshot, ids: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The remembered keys that may have one of `ids`. Copies of a line have the same incident.
+
+    Keys that `ids` narrow down are cached, so their files are scanned once. If the ids are too
+    scattered for that, nothing is cached, as it would be the stream's whole history.
+    """
     # Older roots hold their keys in several datasets, one for each range of ids.
-    datasets = (name for name in snapshot.datasets if name.partition(".")[0] == _SEEN)
-    lowest, highest = ids.agg(F.min("incident_id"), F.max("incident_id")).first()
-    seen = snapshot.read(_SCHEMA, *datasets).where(F.col("incident_id").between(lowest, highest))
-    return seen.join(F.broadcast(ids), "incident_id", "left_semi") if fits_broadcast(ids) else seen
+    datasets = [name for name in snapshot.datasets if name.partition(".")[0] == _SEEN]
+    seen = snapshot.read(_SCHEMA, *datasets)
+    if not datasets:
+        return nullcontext(seen)
+    incident = F.col("incident_id")
+    lowest, highest, n_ids = ids.agg(F.min(incident), F.max(incident), F.count("*")).first()
+    seen = seen.where(incident.between(lowest, highest))
+    max_listed = broadcast_limit(snapshot.spark) // row_bytes(ids)
+    if n_ids <= max_listed:
+        return cached(seen.join(F.broadcast(ids), "incident_id", "left_semi"))
+
+    # More ids than that are listed as blocks of neighbours, halved for as long as the list fits.
+    (n_blocks,) = ids.agg(F.approx_count_distinct(F.shiftright(incident, _MAX_BLOCK_BITS))).first()
+    if not 0 < n_blocks <= max_listed:
+        return nullcontext(seen)
+    halvings = int(math.log2(max_listed / n_blocks))
+    block = F.shiftright(incident, max(_MAX_BLOCK_BITS - halvings, 0))
+    blocks = ids.select(block.alias("block")).distinct()
+    return cached(seen.join(F.broadcast(blocks), block == F.col("block"), "left_semi"))
 
 
 def _compare(lines: DataFrame, seen: DataFrame) -> DataFrame:

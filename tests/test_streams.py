@@ -186,6 +186,45 @@ def test_load_drops_copies_that_are_too_many_to_broadcast(spark, tmp_path):
     assert stored_lines(spark, root) == sorted([*lines, restated])
 
 
+def rows_read(spark, after_stage: int = -1) -> dict[int, int]:
+    """The input rows of each stage that began after `after_stage`."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages, found = context.statusStore().stageList([], False, False, quantiles, []).iterator(), {}
+    while stages.hasNext() and (stage := stages.next()).stageId() > after_stage:
+        found[stage.stageId()] = stage.inputRecords()
+    return found
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "2400"], ids=["ids", "blocks of ids"])
+def test_load_scans_the_stored_digests_once_per_batch(spark, tmp_path, broadcast_bytes):
+    old, new = made_up_lines(range(3000)), made_up_lines(range(3000, 3200))
+    load_delivery(spark, tmp_path, old)
+    last_stage = max(rows_read(spark))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        root = load_delivery(spark, tmp_path, old[::100] + new + new[:5])
+    assert len(old) < sum(rows_read(spark, last_stage).values()) < 1.5 * len(old)
+    assert stored_lines(spark, root) == sorted(old + new)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "240", "48", "0"])
+def test_load_of_odd_batches_is_the_same_whatever_fits_a_broadcast(
+    spark, tmp_path, broadcast_bytes
+):
+    lines = made_up_lines(range(40)) + made_up_lines(range(10**18 - 2, 10**18))
+    restated = [lines[0].replace(",b,", f",block {n},") for n in range(20)]
+    # These lines are broken on purpose for the test.
+    broken = ["", " ", "x" + lines[1], lines[2] + ',"']
+    everything = [*lines, f" {lines[0]}", *restated * 2]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        for delivery in (broken, lines[::2] + restated[:5], broken, everything):
+            root = load_delivery(spark, tmp_path, delivery)
+    assert stored_lines(spark, root) == sorted(lines + restated)
+    quarantine = exports.read_streamed_quarantine(spark, root)
+    assert sorted(row.line for row in quarantine.collect()) == sorted(broken * 2)
+
+
 def test_load_joins_the_digests_of_small_batches_and_forgets_none(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("beatledger.streaming.seen._MAX_SMALL_FOLDERS", 2)
     lines = made_up_lines(range(4))
