license_scan: spend less CPU on words that match no template

Symptom: The scan took 176 CPU seconds a GB, although almost no word of a document belongs to a licence wording.
Evidence: The stage that finds hits took 77 of 87 JVM CPU seconds. It translated every character, split with a slow pattern of ranges, and hashed and looked up two runs at every word.
Fix: Split at a plain list of separators, lower-case single words, and hash runs only at words that open a run of some template. Voting and verifying get the same hits as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 427 -> 250 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2912 -> 917 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 12.26 GB, longest task 61 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 219 -> 203 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -10,6 +10,7 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased
 none. Every row gets a result, also if its id is null or repeated. Other columns are ignored.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from beatledger.functions.numbers import or_zero
 from beatledger.llm.license_texts import standard_templates
 from beatledger.llm.steps import null_safe_key, stored, text_or_empty
-from beatledger.plans.hints import with_columns_once
+from beatledger.plans.hints import fits_broadcast, with_columns_once
 from beatledger.plans.lineage import checkpointed
 from beatledger.plans.skew import lookup_join
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # In a shorter template one word can make it another licence, so it has to match exactly.
 _TOLERANT_FROM_WORDS = 10
@@ -77,19 +79,32 @@ def scan_licenses(
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), _LETTERS.upper(), _LETTERS)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """The words of `text`, still in their own letter case."""
+    return F.array_remove(F.split(text_or_empty(), f"[{_SEPARATORS}]+"), "")
+
+
+def _lowered(text: Column) -> Column:
+    """`text` with A-Z lower-cased. `lower` is far cheaper, but would change other letters too."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _LETTERS.upper(), _LETTERS))
+
+
+def _with_words(positions: DataFrame, steps: Iterable[int]) -> DataFrame:
+    """Add, as `word_<step>`, the lower-cased word that stands each step after `position`."""
+    words = {f"word_{step}": F.get("words", F.col("position") + step) for step in steps}
+    return positions.withColumns(words).withColumns({name: _lowered(F.col(name)) for name in words})
 
 
 def _gram(widths: list[int]) -> Column:
-    """The hashes of the runs of each width that start at `position` of `words`."""
-    words = [F.get("words", F.col("position") + step) for step in range(max(widths, default=0))]
+    """The hashes of the runs of each width that start at `word_0`."""
+    words = [f"word_{step}" for step in range(max(widths))]
     return F.array(*(F.xxhash64(F.lit(width), *words[:width]) for width in widths))
 
 
 def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
     is_base = F.coalesce("is_base", F.lit(False)).alias("is_base")
-    worded = templates.select("label", is_base, _words().alias("words")).distinct()
+    words = F.transform(_words(), _lowered).alias("words")
+    worded = templates.select("label", is_base, words).distinct()
     return checkpointed(
         worded.where("size(words) > 0 AND label IS NOT NULL").select(
             F.xxhash64("label", "is_base", "words").alias("template"),
@@ -107,22 +122,35 @@ def _gram_hits(texts: DataFrame, templates: DataFrame) -> DataFrame:
     """Every hit, and for each document one row without a `template` that carries `n_words`."""
     widths = sorted(templates.agg(F.collect_set("width")).first()[0]) or [1]
     own_width = F.array_position(F.lit(widths), F.col("width")).cast("int")
+    opening = F.xxhash64("word_0")
     places = checkpointed(
         templates.withColumn("words", F.split("wording", " "))
         .withColumn("position", F.explode(F.expr("sequence(0, length - width)")))
+        .transform(_with_words, range(max(widths)))
         .withColumn("gram", F.element_at(_gram(widths), own_width))
-        .selectExpr("gram", "template", "position AS place", "length", "width", "tolerant")
+        .withColumns({"opening": opening, "place": F.col("position")})
+        .select("opening", "gram", "template", "place", "length", "width", "tolerant")
     )
     # Position -1 has a single hash, which matches nothing. It spares splitting each text twice.
     is_marker = F.col("position") < 0
-    grams = (
+    positions = (
         with_columns_once(texts, id=F.col("id"), fingerprint=F.col("fingerprint"), words=_words())
         .withColumn("n_words", F.size("words"))
         .withColumn("position", F.explode(F.expr("sequence(-1, n_words - 1)")))
+        .transform(_with_words, [0])
+    )
+    # Most words open no run of any template, so the runs that they open need no hashes. These rows
+    # still refer to all `words` of their text, which must not be shuffled.
+    if fits_broadcast(openings := places.select("opening")):
+        listed = F.broadcast(openings.distinct())
+        positions = positions.join(listed, opening == F.col("opening"), "left")
+        positions = positions.where(is_marker | F.col("opening").isNotNull())
+    grams = (
+        _with_words(positions, range(1, max(widths)))
         .withColumn("grams", F.when(is_marker, F.array("fingerprint")).otherwise(_gram(widths)))
         .select("doc_id", *_DOCUMENT, "n_words", "position", F.explode_outer("grams").alias("gram"))
     )
-    hits = lookup_join(grams, places, ["gram"], "left")
+    hits = lookup_join(grams, places.drop("opening"), ["gram"], "left")
     return hits.where(is_marker | F.col("template").isNotNull()).drop("gram")
 
 
@@ -170,6 +198,7 @@ def _verify(
         with_columns_once(voted_for.distinct().join(spans, _DOCUMENT), words=_words())
         .select("doc_id", *_DOCUMENT, "words", F.inline("spans"))
         .withColumn("passage", F.expr("array_join(slice(words, start + 1, end - start), ' ')"))
+        .withColumn("passage", _lowered(F.col("passage")))
         .drop("words")
     )
     longer = F.greatest(F.length("passage"), F.length("wording"))

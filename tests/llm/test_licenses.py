@@ -3,9 +3,13 @@
 import random
 import re
 
+import pytest
+
 from beatledger.llm import queries
-from beatledger.llm.license_texts import KEY_PHRASES, NOTICES
-from beatledger.llm.licenses import scan_licenses
+from beatledger.llm.license_texts import KEY_PHRASES, NOTICES, standard_templates
+from beatledger.llm.licenses import _gram_hits, _prepare, scan_licenses
+from beatledger.plans.hints import BROADCAST_BYTES_SETTING
+from beatledger.session import session_settings
 from beatledger.sources.tables import small_table
 from tests.llm.corpora import ascii_lower, corpus_rows, documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -70,6 +74,39 @@ def test_own_templates_without_any_broadcast(spark, as_if_large):
     ]
 
 
+def test_runs_are_hashed_only_where_a_template_has_their_first_word(spark):
+    docs = documents(spark, [(1, "plain words " * 1000 + "All Rights Reserved")])
+    texts = docs.selectExpr("doc_id", "'1' AS id", "1L AS fingerprint", "text")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        hits = _gram_hits(texts, _prepare(standard_templates(spark), gram_words=3))
+        assert sorted(hit.position for hit in hits.collect()) == [-1, 2000]
+    node = hits._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().head()
+    assert 0 < node.metrics().apply("numOutputRows").value() < 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_only_ascii_is_lower_cased_or_divides_words(spark, broadcast_bytes):
+    wordings = [("french", "Œuvre Libre", True), ("keep", "KEEP this notice", True)]
+    templates = small_table(spark, wordings, "label string, text string, is_base boolean")
+    # Ids, texts that are made up for the test, and their numbers of words and of matches.
+    cases = [
+        (1, "--ŒUVRE_libre--", 2, 1),
+        (2, "œuvre libre", 2, 0),
+        (3, "\N{KELVIN SIGN}eep this notice", 3, 0),
+        (4, "keep\N{NO-BREAK SPACE}this notice", 2, 0),
+        *[(5, "😀 Keep\x00THIS\x7fnotice", 4, 1)] * 2,
+        (5, "".join(map(chr, range(129))), 4, 0),
+        (None, "keep this notice", 3, 1),
+        *((6, text, 0, 0) for text in (None, "", " .\n")),
+    ]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        scan = scan_licenses(documents(spark, [case[:2] for case in cases]), templates)
+        found = rows_of(scan.documents.select("doc_id", "n_words", "n_base"))
+    assert_same_rows(found, [(doc_id, *counts) for doc_id, _, *counts in cases])
+
+
 def test_query_matches_brute_force(spark, medium_dir):
     texts = corpus_rows("SELECT doc_id, text FROM documents", medium_dir)
     rows = queries.license_scan(spark, medium_dir).collect()
