@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import uniform
 from beatledger.llm.pii_examples import annotate
-from beatledger.llm.pii_features import FEATURES, MAX_ENTITY_TOKENS, segment_features
+from beatledger.llm.pii_features import (
+    FEATURES,
+    MAX_ENTITY_TOKENS,
+    joint_features,
+    segment_features,
+)
 from beatledger.llm.pii_patterns import BASE_KINDS, Span, base_spans
 from beatledger.llm.semi_crf import Example, Planes, Segment, SemiCrf, fit_semi_crf, stacked
 from beatledger.llm.steps import text_or_empty
@@ -28,6 +33,7 @@ from beatledger.llm.tasks import Batches, batch_of, in_portions, map_batches
 
 _WINDOW = 20_000
 _OVERLAP = 1_000
+_EXAMPLES_AT_ONCE = 64
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _ANNOTATED = pa.schema([("text", pa.string()), ("spans", _SPANS)])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("base_spans", _SPANS), ("spans", _SPANS)])
@@ -60,16 +66,21 @@ class Tagger(NamedTuple):
         """
         found = [[] for _ in texts]
         for windows in _window_groups(texts):
-            described = segment_features([window.passage for window in windows])
-            for (number, _, offset, middle), (places, features) in zip(windows, described):
-                spans = self._decode(places + offset, features)
-                found[number] += (span for span in spans if span.start in middle)
+            for window, span in self._decode(windows):
+                if span.start in window.middle:
+                    found[window.number].append(span)
         return found
 
-    def _decode(self, places: np.ndarray, features: Planes) -> Iterator[Span]:
-        for start, length, label in self.field.entities(features):
-            first, last = places[start, 0], places[start + length - 1, 1]
-            yield Span(self.kinds[label - 1], int(first), int(last))
+    def _decode(self, windows: Sequence[_Window]) -> Iterator[tuple[_Window, Span]]:
+        places, stretches, planes = joint_features([window.passage for window in windows])
+        owner, room = np.zeros((2, planes[0].shape[1]), np.int64)
+        for number, stretch in enumerate(stretches):
+            owner[stretch], room[stretch] = number, np.arange(len(places[number]), 0, -1)
+        for start, length, label in self.field.entities(planes, room):
+            number = owner[start]
+            window, token = windows[number], start - stretches[number].start
+            own = places[number][token : token + length] + window.offset
+            yield window, Span(self.kinds[label - 1], int(own[0, 0]), int(own[-1, 1]))
 
 
 def bootstrap_examples(docs: DataFrame, sample_docs: int = 1500, seed: int = 0) -> DataFrame:
@@ -106,7 +117,11 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 10_000, epochs: int = 3
     marked = [(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in rows]
     further = {span.kind for _, spans in marked for span in spans}.difference(BASE_KINDS)
     kinds = (*BASE_KINDS, *sorted(further))
-    sequences = [_segmented(text, spans, kinds) for text, spans in marked if text.strip()]
+    marked, sequences = [(text, spans) for text, spans in marked if text.strip()], []
+    for first in range(0, len(marked), _EXAMPLES_AT_ONCE):
+        texts, spans = zip(*marked[first : first + _EXAMPLES_AT_ONCE])
+        for (places, features), own_spans in zip(segment_features(texts), spans):
+            sequences.append(_segmented(places, features, own_spans, kinds))
     field = fit_semi_crf(sequences, FEATURES, len(kinds) + 1, epochs)
     return Tagger(kinds, SemiCrf(field.weights.astype(np.float32), field.transitions))
 
@@ -153,8 +168,9 @@ def _all_spans(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span
         yield base, sorted(base + added, key=lambda s: (tagger.kinds.index(s.kind), s.start, s.end))
 
 
-def _segmented(text: str, spans: Iterable[Span], kinds: tuple[str, ...]) -> Example:
-    [(places, features)] = segment_features([text])
+def _segmented(
+    places: np.ndarray, features: Planes, spans: Iterable[Span], kinds: tuple[str, ...]
+) -> Example:
     starting = {span.start: span for span in reversed(list(spans))}
     tokens_up_to = {end: number + 1 for number, (_, end) in enumerate(places)}
     segments, token = [], 0

@@ -6,7 +6,7 @@ Every run of up to `MAX_ENTITY_TOKENS` tokens is a candidate, wherever it stands
 import re
 import struct
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, lru_cache
 from itertools import accumulate, pairwise
 
@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from beatledger.llm import pii_words
 from beatledger.llm.pii_patterns import base_spans, digits_of
-from beatledger.llm.semi_crf import Planes
+from beatledger.llm.semi_crf import Index, Plane, Planes, at_starts, pick
 
 FEATURES = 1 << 17
 MAX_ENTITY_TOKENS = 9
@@ -39,8 +39,15 @@ _CUES = {word.lower(): kind for kind, words in pii_words.CUE_WORDS.items() for w
 _LISTED_WORDS = {*_WORD_CLASSES, *_CUES}
 
 
-def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, Planes]]:
-    """For each passage, the places of its tokens and the hashed features of every run of them.
+def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each passage, the places of its tokens and the hashed features of every run of them."""
+    places, stretches, planes = joint_features(passages)
+    planes = list(at_starts(planes, np.arange(planes[0].shape[1])))
+    return [(own, [plane[:, part] for plane in planes]) for own, part in zip(places, stretches)]
+
+
+def joint_features(passages: Sequence[str]) -> tuple[list[np.ndarray], list[slice], Planes]:
+    """The places of each passage's tokens, its stretch of the planes, and the planes of them all.
 
     The passages are hashed together, with margins between them that no feature reaches across.
     """
@@ -54,8 +61,7 @@ def segment_features(passages: Sequence[str]) -> list[tuple[np.ndarray, Planes]]
     kinds = np.full((MAX_ENTITY_TOKENS, len(tokens) - len(margin)), _pattern_feature(None))
     for passage, own, stretch in zip(passages, places, stretches):
         _mark_pattern_kinds(kinds[:, stretch], passage, own)
-    planes = _run_features(tokens + margin, kinds)
-    return [(own, [plane[:, part] for plane in planes]) for own, part in zip(places, stretches)]
+    return places, stretches, _run_features(tokens + margin, kinds)
 
 
 def tokenize(passages: Sequence[str]) -> list[tuple[list[str], np.ndarray]]:
@@ -91,7 +97,10 @@ def _character_roles() -> np.ndarray:
 
 
 def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
-    """The features of every run of `tokens`, which have a margin at either end."""
+    """The features of every run of `tokens`, which have a margin at either end.
+
+    Those that need a hash of their own for each run are computed on request.
+    """
     traits = b"".join(map(_KNOWN_TRAITS.__getitem__, tokens))
     by_token = np.frombuffer(traits, np.uint64).reshape(len(tokens), -1)
     word, shape, outline, cue, digits, size = by_token.T.copy()
@@ -104,11 +113,18 @@ def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
         ahead = values[MAX_ENTITY_TOKENS + shift :]
         return np.ndarray(pattern_kinds.shape, ahead.dtype, ahead, strides=ahead.strides * 2)
 
+    def total(counts: np.ndarray, unit: int, most: int) -> Plane:
+        sums = counts.cumsum(dtype=np.int64)
+        before, after = first(sums, -1), last(sums)
+        return lambda extra, at: np.minimum((after[extra, at] - before[0, at]) // unit, most)
+
+    def on_request(feature: Callable[..., np.ndarray], number: int, *traits: Plane) -> Plane:
+        return lambda extra, at: feature(number, *(pick(trait, extra, at) for trait in traits))
+
     length = np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.uint64)[:, None]
     whole_shape = _running_sums(_scramble(last(shape) + length))
     whole_outline = _running_sums(_scramble(last(outline) + length))
-    digit_count = np.minimum(_running_sums(last(digits).astype(np.int64, order="C")), 20)
-    span_size = np.minimum(_running_sums(last(size).astype(np.int64, order="C")) // 4, 12)
+    digit_count, span_size = total(digits, unit=1, most=20), total(size, unit=4, most=12)
     announced = first(cue, -4)
     for shift in (-3, -2, -1):
         announced = np.where(first(cue, shift) == _hash(""), announced, first(cue, shift))
@@ -117,12 +133,12 @@ def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
         np.broadcast_to(_feature(0, length), pattern_kinds.shape),
         np.where(first(word) == last(word), alike, unlike),
         _feature(2, announced, first(outline)),
-        _feature(3, announced, whole_outline),
-        _feature(4, whole_shape),
-        _feature(5, whole_outline),
+        on_request(_feature, 3, announced, whole_outline),
+        on_request(_feature, 4, whole_shape),
+        on_request(_feature, 5, whole_outline),
         pattern_kinds,
-        _counted_feature(7, digit_count, first(outline)),
-        _counted_feature(8, span_size, first(outline), last(outline)),
+        on_request(_counted_feature, 7, digit_count, first(outline)),
+        on_request(_counted_feature, 8, span_size, first(outline), last(outline)),
         _feature(9, first(shape), first(outline, -1)),
         last(_feature(10, shape[:-1], outline[1:])),
         _feature(11, first(word)),
@@ -131,7 +147,7 @@ def _run_features(tokens: list[str], pattern_kinds: np.ndarray) -> Planes:
         _feature(14, first(word, -2)),
         _feature(15, first(word, -3)),
         _feature(16, first(word, -1), first(word, -2)),
-        _feature(17, first(word, -1), whole_outline),
+        on_request(_feature, 17, first(word, -1), whole_outline),
         last(_feature(18, word), 1),
     )
 

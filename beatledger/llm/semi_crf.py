@@ -5,15 +5,19 @@ A sequence is given as an array of hashed features: `features[start, length - 1]
 one candidate segment. Label 0 means "outside", and its segments are one token long.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Features one by one, as `plane[length - 1, start]`. One that ignores the length has a single row.
-Planes = Sequence[np.ndarray]
+# A costly one can be a function of the same two indices, which is called only where it matters.
+Index = np.ndarray | slice | int
+Plane = np.ndarray | Callable[[Index, Index], np.ndarray]
+Planes = Sequence[Plane]
 
 _IMPOSSIBLE = -1e9
 # Far more than single precision can lose in the sum of a segment's weights.
@@ -44,55 +48,89 @@ class SemiCrf:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each candidate segment under each label."""
-        scores = sum(self.weights.take(feature, axis=0) for feature in np.moveaxis(features, -1, 0))
+        return self._scores(np.moveaxis(features, -1, 0))
+
+    def _scores(self, one_by_one: Iterable[np.ndarray]) -> np.ndarray:
+        scores = sum(self.weights.take(feature, axis=0) for feature in one_by_one)
         scores[..., 1:, 0] = _IMPOSSIBLE
         return scores
 
     def decode(self, features: np.ndarray) -> list[Segment]:
         """The best segmentation, with boundaries and labels chosen jointly."""
-        return self._best_path(features, closing=0)
+        return self._best_path(self.scores(features), closing=0)
 
-    def entities(self, planes: Planes) -> list[Segment]:
+    def entities(self, planes: Planes, room: np.ndarray | None = None) -> list[Segment]:
         """The segments of `decode` that are not outside, found much faster where they are few.
 
         A token that no viable segment covers is outside in the best segmentation, so the stretches
         between such tokens can be decoded each on its own.
+
+        The planes may hold several sequences with gaps between them. `room[start]` is then the
+        number of tokens from there to the end of the sequence, and 0 in a gap.
         """
-        starts, lengths = self._viable(planes)
+        _, tokens = _shape(planes)
+        if room is None:
+            room = np.arange(tokens, 0, -1)
+        starts, lengths = self._viable(planes, room)
         if not len(starts):
             return []
-        tokens = planes[0].shape[1]
         begun, ended = (np.bincount(at, minlength=tokens + 1) for at in (starts, starts + lengths))
-        edges = np.flatnonzero(np.diff((begun - ended).cumsum() > 0, prepend=False))
+        covered = (begun - ended).cumsum() > 0
+        edges = np.flatnonzero(np.diff(covered, prepend=False))
+        scores = self._scores(plane.T for plane in at_starts(planes, np.flatnonzero(covered)))
         found = []
         for first, end in edges.reshape(-1, 2).tolist():
-            closing = self.transitions[:, 0] if end < tokens else 0
-            path = self._best_path(stacked([plane[:, first:end] for plane in planes]), closing)
+            own, scores = scores[: end - first], scores[end - first :]
+            path = self._best_path(own, self.transitions[:, 0] if room[end - 1] > 1 else 0)
             found += [Segment(first + start, n, label) for start, n, label in path if label]
         return found
 
-    def _viable(self, planes: Planes) -> tuple[np.ndarray, np.ndarray]:
+    def _viable(self, planes: Planes, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of all segments that can be an entity of the best segmentation.
 
         Any other loses to labelling its tokens outside, whatever its label and its neighbours.
         Every segment is judged by an upper bound of its score, and if it passes, by its score.
         """
-        longest, tokens = max(plane.shape for plane in planes)
-        outside_weights, top_weights, bonus = self._bounds
+        longest, tokens = _shape(planes)
+        outside_weights, _, bonus = self._bounds
         staying = self.transitions[0, 0]
-        outside = _at(outside_weights, np.array([plane[0] for plane in planes])).sum(axis=0)
+        singles = np.array([pick(plane, 0, slice(None)) for plane in planes])
+        outside = _at(outside_weights, singles).sum(axis=0)
         totals = np.concatenate([[0], (outside + staying).cumsum(), np.full(longest, np.inf)])
-        ends = np.arange(1, longest + 1)[:, None] + np.arange(tokens)
-        to_beat = _at(totals, ends) - (totals[:tokens] + staying + _ROUNDING)
-        ceilings = sum(_at(top_weights, plane) for plane in sorted(planes, key=len))
-        extra, starts = np.divmod(np.flatnonzero(ceilings + bonus.max() >= to_beat), tokens)
+        at_ends = sliding_window_view(totals, tokens)[1 : longest + 1]
+        to_beat = at_ends - (totals[:tokens] + staying + _ROUNDING)
+        to_beat[np.arange(longest)[:, None] >= room] = np.inf
+        extra, starts = self._within_reach(planes, singles, to_beat)
         if not len(starts):
             return starts, extra
-        features = np.array([plane[extra if len(plane) > 1 else 0, starts] for plane in planes])
-        scores = self.weights.take(features, axis=0).sum(axis=0)
+        scores = sum(self.weights.take(pick(plane, extra, starts), axis=0) for plane in planes)
         passes = (scores[:, 1:] + bonus).max(axis=1) >= to_beat[extra, starts]
         return starts[passes], extra[passes] + 1
 
+    def _within_reach(
+        self, planes: Planes, singles: np.ndarray, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of the segments whose features' top entity weights add up to `to_beat`.
+
+        A costly feature counts with the model's greatest weight until it is computed, which is done
+        only for the segments that still pass. `singles` are the features of one-token segments.
+        """
+        _, top_weights, bonus = self._bounds
+        greatest = top_weights.max()
+        costly = [number for number, plane in enumerate(planes) if callable(plane)]
+        at_hand = sorted((plane for plane in planes if not callable(plane)), key=len)
+        lacking = to_beat - sum(_at(top_weights, plane) for plane in at_hand)
+        lacking -= bonus.max()
+        passes = lacking <= len(costly) * greatest
+        passes[0] = lacking[0] <= _at(top_weights, singles[costly]).sum(axis=0)
+        extra, starts = np.divmod(np.flatnonzero(passes), passes.shape[1])
+        lacking = lacking[extra, starts]
+        while costly and len(starts):
+            lacking -= _at(top_weights, planes[costly.pop()](extra, starts))
+            passes = np.flatnonzero(lacking <= len(costly) * greatest)
+            extra, starts, lacking = extra[passes], starts[passes], lacking[passes]
+        return extra, starts
+
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each feature's outside weight and top entity weight, and each entity label's bonus.
@@ -103,9 +141,8 @@ class SemiCrf:
         leaving = (self.transitions[1:] - self.transitions[0]).max(axis=1, initial=0)
         return self.weights[:, 0].copy(), self.weights[:, 1:].max(axis=1), entering + leaving
 
-    def _best_path(self, features: np.ndarray, closing: np.ndarray | float) -> list[Segment]:
+    def _best_path(self, scores: np.ndarray, closing: np.ndarray | float) -> list[Segment]:
         """The best segmentation when `closing[label]` is added for the label that it ends with."""
-        scores = self.scores(features)
         tokens, longest, labels = scores.shape
         # For each position and label, the best score of a segment that ends there, and its start.
         best = np.full((tokens + longest, labels), -np.inf)
@@ -147,8 +184,21 @@ class SemiCrf:
         return segments, transitions
 
 
-def stacked(planes: Planes) -> np.ndarray:
-    """The array of features that `planes` stand for."""
+def pick(plane: Plane, extra: Index, starts: Index) -> np.ndarray:
+    """The values of `plane` for the segments that have `extra` tokens after the one at `starts`."""
+    if callable(plane):
+        return plane(extra, starts)
+    return plane[extra if len(plane) > 1 else 0, starts]
+
+
+def at_starts(planes: Planes, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """The planes of just the segments that begin at `starts`, with costly features computed."""
+    extra = np.arange(_shape(planes)[0])[:, None]
+    return (plane(extra, starts) if callable(plane) else plane[:, starts] for plane in planes)
+
+
+def stacked(planes: Sequence[np.ndarray]) -> np.ndarray:
+    """The array of features that computed `planes` stand for."""
     return np.stack([plane.T for plane in np.broadcast_arrays(*planes)], axis=-1)
 
 
@@ -199,6 +249,11 @@ def _gradient(model: SemiCrf, batch: Sequence[Example]) -> tuple[np.ndarray, ...
     return touched, weights, transitions
 
 
+def _shape(planes: Planes) -> tuple[int, int]:
+    """The length of the longest segments, and the number of starts."""
+    return max(plane.shape for plane in planes if not callable(plane))
+
+
 def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """`values[indices]` for indices known to be in range; checking them doubles the time."""
     return values.take(indices, mode="wrap")

@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beatledger.llm import queries
+from beatledger.llm import pii_features, queries
 from beatledger.llm.pii import bootstrap_examples, find_personal_data, fit_tagger
 from beatledger.llm.pii_examples import annotate
 from beatledger.llm.pii_features import segment_features, tokenize
@@ -188,6 +188,48 @@ def test_a_fitted_field_loses_no_entity_to_its_bounds(tagger, medium_dir):
         assert tagger.field.entities(planes) == [segment for segment in best if segment.label]
 
 
+def test_costly_features_and_gaps_between_sequences_change_no_entity():
+    for seed in range(300):
+        rng = np.random.default_rng(seed)
+        weights = rng.normal(size=(50, 4)) + [seed % 5 / 2, 0, 0, 0] - seed % 4
+        model = SemiCrf(weights, rng.normal(size=(4, 4)) * (seed % 3))
+        planes = [rng.integers(50, size=(rows, 30)) for rows in (1, 3, 3, 3)]
+        room, wanted = np.zeros(30, int), []
+        for first, end in ((0, 12), (13, 14), (17, 30)):
+            room[first:end] = range(end - first, 0, -1)
+            best = model.decode(stacked(planes)[first:end])
+            wanted += [(first + start, n, label) for start, n, label in best if label]
+        costly = [lambda extra, at, plane=plane: plane[extra, at] for plane in planes[2:]]
+        assert model.entities([*planes[:2], *costly], room) == wanted
+
+
+def test_tagging_agrees_with_decoding_every_run_of_each_text(tagger):
+    rng = random.Random(5)
+    texts = [passage for seed in range(150) for passage, _ in annotate(prose(rng, 40), seed)]
+    texts += [" ".join(texts[:200]), "", " \n", "=", "Laura", "😀 漢字 x²", "Name: Laura"]
+    for text, spans in zip(texts, tagger.tag_all(texts), strict=True):
+        [(places, planes)] = segment_features([text])
+        assert spans == [
+            (tagger.kinds[label - 1], places[start, 0], places[start + length - 1, 1])
+            for start, length, label in tagger.field.decode(stacked(planes))
+            if label
+        ]
+
+
+def test_most_runs_of_plain_words_get_no_hashes_of_their_own(tagger, monkeypatch):
+    mix_in, sizes = pii_features._mix_in, []
+
+    def counted(*arguments) -> np.ndarray:
+        features = mix_in(*arguments)
+        sizes.append(features.size)
+        return features
+
+    monkeypatch.setattr(pii_features, "_mix_in", counted)
+    assert list(tagger.tag(prose(random.Random(3), 5000))) == []
+    runs = 5000 * pii_features.MAX_ENTITY_TOKENS
+    assert 0 < sum(sizes) < 3 * runs
+
+
 def test_a_passage_of_many_windows_loses_and_repeats_nothing(tagger):
     line = "or call (202) 555-0173 today "
     starts = range(8, 3000 * len(line), len(line))
